@@ -39,7 +39,8 @@ def _per_id(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def _fields_through(last: str) -> tuple[str, ...]:
+def fields_through(last: str) -> tuple[str, ...]:
+    """The fields of ``PRECEDENCE`` up to and including ``last``."""
     return PRECEDENCE[: PRECEDENCE.index(last) + 1]
 
 
@@ -98,13 +99,13 @@ def kept_impressions(records: DataFrame, through: str = PRECEDENCE[-1]) -> DataF
     Only the fields of ``PRECEDENCE`` up to ``through`` are shuffled and returned; later fields
     cannot change them.
     """
-    per_id = _per_id(valid(records), _fields_through(through))
+    per_id = _per_id(valid(records), fields_through(through))
     return per_id.where(F.col("shown").isNotNull()).select("impression_id", "shown.*", "clicks")
 
 
 def valid_ids(records: DataFrame, through: str) -> DataFrame:
     """:func:`kept_impressions` and the ids of orphan clicks, told apart by ``has_impression``."""
-    per_id = _per_id(valid(records), _fields_through(through))
+    per_id = _per_id(valid(records), fields_through(through))
     return per_id.select("impression_id", "shown.*", "clicks", F.col("shown").isNotNull().alias("has_impression"))
 
 

@@ -93,6 +93,11 @@ def campaign_rates(impressions: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def catalog_rates(impressions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalog with each ad's ``rate``, which is 0.0 if it was never shown."""
+    return catalog.join(click_totals(impressions, "ad_id"), "ad_id", "left").select(*catalog.columns, rate_column())
+
+
 def host_rates(impressions: DataFrame) -> DataFrame:
     """Rates per site. Each distinct referrer is turned into its host once."""
     return (

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickdex.corpus.documents import token_positions
-from clickdex.corpus.index import term_totals
 from clickdex.functions import text
 from clickdex.functions.stats import ranking_score
 from clickdex.operators.joins import look_up
@@ -16,7 +15,7 @@ from clickdex.sources.scratch import materialize
 
 def with_document_frequency(postings: DataFrame) -> DataFrame:
     """Add to materialized postings the number of ``docs`` that hold each term."""
-    return look_up(postings, term_totals(postings).select("term", "docs"), ["term"], weight="docs")
+    return look_up(postings, postings.groupBy("term").agg(F.count("*").alias("docs")), ["term"], weight="docs")
 
 
 def tf_idf(postings: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
-"""Rates, confidence bounds and relevance weights."""
+"""Rates, confidence bounds and test statistics."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,15 +33,6 @@ def two_proportion_z(successes: Column, trials: Column, base_successes: Column,
     return ratio(successes / trials - base_successes / base_trials, error)
 
 
-def log_gamma(x: Column) -> Column:
-    """``ln Γ(x)`` for positive ``x``: Stirling's series at ``x + 6``, accurate to about 1e-9."""
-    z = x + 6.0
-    inverse_square = 1 / (z * z)
-    series = (1 / 12 - (1 / 360 - inverse_square / 1260) * inverse_square) / z
-    steps = x * (x + 1.0) * (x + 2.0) * (x + 3.0) * (x + 4.0) * (x + 5.0)
-    return (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + series - F.log(steps)
-
-
 def ranking_score(score: Column | str) -> Column:
     """A score to nine decimals, so that floating-point noise does not decide between equals."""
     return F.round(score, 9)
