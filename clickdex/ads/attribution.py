@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickdex.ads.records import valid, valid_clicks, valid_impressions
 from clickdex.functions.clock import MINUTE_MS
+from clickdex.operators.copies import count_copies, restore_copies
 from clickdex.operators.joins import look_up
 from clickdex.operators.timeline import as_of_join
 from clickdex.sources.scratch import materialize
@@ -144,35 +145,20 @@ def orphan_clicks(records: DataFrame) -> DataFrame:
 def recover_orphans(records: DataFrame, window_ms: int = ATTRIBUTION_WINDOW_MS) -> DataFrame:
     """Match each orphan click to the last impression that its user saw within ``window_ms``."""
     ids = materialize(valid_ids(records, through="user_id"))
-    clicks = valid_clicks(records).groupBy("impression_id", "user_id", "ts").agg(F.count("*").alias("copies"))
+    clicks = count_copies(valid_clicks(records).select("impression_id", "user_id", "ts"))
     orphans = materialize(
         with_impression(clicks, ids)
         .where(~F.col("has_impression"))
         .select(F.col("impression_id").alias("orphan_id"), "user_id", "ts", "copies")
     )
     seen = ids.where("has_impression").select("user_id", "ts", F.col("impression_id").alias("matched_id"), *PAIR)
-    matched = as_of_join(orphans, seen, "user_id", "ts", window_ms)
-    return _repeat_rows(matched, "copies").select(
-        "orphan_id", "user_id", F.col("ts").alias("click_ts"), "matched_id", *PAIR
-    )
-
-
-def _repeat_rows(rows: DataFrame, times: str, step: int = 4096) -> DataFrame:
-    """Undo a count of copies, in steps so that no array is as long as the count."""
-    steps = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-step))))
-    copies = steps.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(step)))))
-    return copies.drop("_left", "_copy", times)
+    return restore_copies(as_of_join(orphans, seen, "user_id", "ts", window_ms)).withColumnRenamed("ts", "click_ts")
 
 
 def click_ad_mismatches(records: DataFrame) -> DataFrame:
     """Clicks that name another ad than their impression showed, counted per pair of ads."""
     ids = materialize(valid_ids(records, through="ad_id").where(F.col("clicks") > 0))
-    named = (
-        valid_clicks(records)
-        .where(F.col("ad_id").isNotNull())
-        .groupBy("impression_id", F.col("ad_id").alias("clicked_ad_id"))
-        .agg(F.count("*").alias("copies"))
-    )
+    named = count_copies(valid_clicks(records).select("impression_id", F.col("ad_id").alias("clicked_ad_id")).dropna())
     return (
         with_impression(named, ids, "ad_id")
         .where(F.col("has_impression") & ~F.col("ad_id").eqNullSafe(F.col("clicked_ad_id")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickdex.ads.attribution import valid_ids, with_impression
 from clickdex.ads.records import valid_clicks
 from clickdex.functions.clock import MINUTE_MS
+from clickdex.operators.copies import count_copies, restore_copies
 from clickdex.operators.graph import connected_components
 from clickdex.operators.joins import look_up
 from clickdex.operators.timeline import sliding_sum
@@ -34,10 +35,10 @@ def click_bursts(records: DataFrame, window_ms: int = MINUTE_MS, min_clicks: int
 
 def click_rings(records: DataFrame) -> DataFrame:
     """Each clicking user's ring: all users that chains of shared addresses connect them to."""
-    uses = materialize(valid_clicks(records).select("user_id", "ip").dropna().groupBy("user_id", "ip").count())
+    uses = materialize(count_copies(valid_clicks(records).select("user_id", "ip").dropna()))
     user_node, address_node = F.concat(F.lit("u"), "user_id"), F.concat(F.lit("a"), "ip")
     components = connected_components(uses.select(user_node.alias("a"), address_node.alias("b")))
-    users = uses.groupBy("user_id").agg(F.sum("count").alias("clicks")).withColumn("node", user_node)
+    users = uses.groupBy("user_id").agg(F.sum("copies").alias("clicks")).withColumn("node", user_node)
     members = materialize(users.join(components, "node").select("user_id", "clicks", "component"))
     rings = members.groupBy("component").agg(
         F.min("user_id").alias("ring_id"), F.count("*").alias("ring_users"), F.sum("clicks").alias("ring_clicks")
@@ -56,27 +57,28 @@ def invalid_click_scores(records: DataFrame) -> DataFrame:
         .where(F.col("clicks") > 0)
         .withColumnsRenamed({"ts": "shown_ts", "user_id": "shown_to"})
     )
-    clicks = materialize(valid_clicks(records).select("log_file", "line_no", "impression_id", "user_id", "ip", "ts"))
+    lines = valid_clicks(records).select("log_file", "line_no", "impression_id", "user_id", "ip", "ts")
+    clicks = materialize(count_copies(lines))
     addresses = (
         clicks.dropna(subset="ip")
         .groupBy("ip")
-        .agg(F.count("*").alias("address_clicks"), F.count_distinct("user_id").alias("address_users"))
+        .agg(F.sum("copies").alias("address_clicks"), F.count_distinct("user_id").alias("address_users"))
     )
     described = with_impression(clicks, ids, "shown_ts", "shown_to")
     described = look_up(described, addresses, ["ip"], weight="address_clicks")
     for key in ("user_id", "ip"):
-        described = look_up(described, _pace(clicks, key), [key, "ts"], weight="copies").drop("copies")
+        described = look_up(described, _pace(clicks, key), [key, "ts"], weight="at_once").drop("at_once")
 
     signs = {name: F.coalesce(strength, F.lit(0.0)) for name, strength in _signs().items()}
     all_miss = functools.reduce(operator.mul, (1 - strength for strength in signs.values()))
     reasons = F.array_compact(F.array(*(F.when(strength > 0, name) for name, strength in signs.items())))
-    return described.select(*clicks.columns, (1 - all_miss).alias("score"), reasons.alias("reasons"))
+    return restore_copies(described.select(*clicks.columns, (1 - all_miss).alias("score"), reasons.alias("reasons")))
 
 
 def _pace(clicks: DataFrame, key: str) -> DataFrame:
     """Per ``key`` and time, its clicks within a minute either way."""
-    instants = clicks.select(key, "ts").dropna().groupBy(key, "ts").agg(F.count("*").alias("copies"))
-    return sliding_sum(instants, [key], "ts", "copies", (-MINUTE_MS, MINUTE_MS), f"{key}_pace")
+    instants = clicks.dropna(subset=[key, "ts"]).groupBy(key, "ts").agg(F.sum("copies").alias("at_once"))
+    return sliding_sum(instants, [key], "ts", "at_once", (-MINUTE_MS, MINUTE_MS), f"{key}_pace")
 
 
 def _excess(count: str, usual: int, telling: int) -> Column:

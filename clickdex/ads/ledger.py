@@ -52,7 +52,7 @@ class RateLedger:
             return
         with self.store.commit(load) as commit:
             arrived = commit.write(IMPRESSIONS, attribute_clicks(parse_lines(lines, RATE_FIELDS)))
-            known = self.store.read(IMPRESSIONS, matching=arrived.select("impression_id"))
+            known = self.store.parts(IMPRESSIONS, matching=arrived.select("impression_id")).select(*arrived.columns)
             commit.write(RATES, _changed_rates(self.rates(), _corrections(known, arrived)))
         self.store.compact(IMPRESSIONS, RATES)
 

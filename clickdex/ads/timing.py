@@ -12,7 +12,8 @@ from clickdex.ads.rates import click_totals
 from clickdex.ads.records import valid_clicks
 from clickdex.functions import stats
 from clickdex.functions.clock import SECOND_MS
-from clickdex.operators.joins import join_null_safe
+from clickdex.operators.copies import count_copies
+from clickdex.operators.joins import join_null_safe, look_up
 from clickdex.operators.ordering import sums_before_position
 from clickdex.sources.scratch import materialize
 
@@ -21,12 +22,7 @@ DOUBLE_CLICK_MS = 10 * SECOND_MS
 
 def _click_delays(records: DataFrame, ids: DataFrame, group: str) -> DataFrame:
     """Per impression and ``delay`` of at least 0: the clicks (``copies``) and the impression's ``group``."""
-    instants = (
-        valid_clicks(records)
-        .dropna(subset="ts")
-        .groupBy("impression_id", F.col("ts").alias("click_ts"))
-        .agg(F.count("*").alias("copies"))
-    )
+    instants = count_copies(valid_clicks(records).select("impression_id", F.col("ts").alias("click_ts")).dropna())
     return (
         with_impression(instants, ids, group, "ts")
         .select("impression_id", group, (F.col("click_ts") - F.col("ts")).alias("delay"), "copies")
@@ -79,7 +75,7 @@ def delay_percentiles(records: DataFrame, percents: Sequence[int] = (50, 90, 99)
         for percent in percents
     )
     return (
-        join_null_safe(ranked, sizes, ["referrer"], "left")
+        look_up(ranked, sizes, ["referrer"], weight="delays")
         .groupBy("referrer", "delays")
         .agg(*percentiles, F.max("delay").alias("max_ms"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickdex.corpus.documents import token_positions
+from clickdex.corpus.index import with_document_frequency
 from clickdex.functions import text
 from clickdex.functions.stats import ranking_score
 from clickdex.operators.joins import look_up
@@ -13,11 +14,6 @@ from clickdex.operators.ranking import top_per_group
 from clickdex.sources.scratch import materialize
 
 
-def with_document_frequency(postings: DataFrame) -> DataFrame:
-    """Add to materialized postings the number of ``docs`` that hold each term."""
-    return look_up(postings, postings.groupBy("term").agg(F.count("*").alias("docs")), ["term"], weight="docs")
-
-
 def tf_idf(postings: DataFrame) -> DataFrame:
     """Add to materialized postings ``docs`` and ``score``: occurrences times the log inverse share of docs."""
     doc_count = postings.select("doc").distinct().count()

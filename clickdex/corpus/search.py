@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickdex.corpus.documents import token_positions
+from clickdex.corpus.index import with_document_frequency
 from clickdex.corpus.offsets import line_offsets
 from clickdex.functions import text
 from clickdex.functions.stats import ranking_score
@@ -29,10 +30,10 @@ def holding_all_terms(held: DataFrame, wanted: DataFrame, unit: Sequence[str], *
     """The pairs of search and ``unit`` where ``held``, with one row per unit and term, has every term."""
     return (
         held.join(wanted, "term")
-        .groupBy("search_id", "term_count", *unit)
-        .agg(F.count("*").alias("terms_held"), *aggregates)
-        .where(F.col("terms_held") == F.col("term_count"))
-        .drop("term_count", "terms_held")
+        .groupBy("search_id", *unit)
+        .agg((F.count("*") == F.max("term_count")).alias("has_all"), *aggregates)
+        .where("has_all")
+        .drop("has_all")
     )
 
 
@@ -122,15 +123,15 @@ def ranked_search(
     lengths = materialize(lengths)
     doc_count, mean_length = lengths.agg(F.count("*"), F.coalesce(F.avg("length"), F.lit(1.0))).first()
 
-    idf = F.log(1 + (doc_count - F.count("*") + 0.5) / (F.count("*") + 0.5))
-    weighted = wanted.join(matches.groupBy("term").agg(idf.alias("idf")), "term")
+    idf = F.log(1 + (doc_count - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
     frequency = F.col("occurrences")
     saturation = (k1 + 1) * frequency / (frequency + k1 * (1 - b + b * F.col("length") / mean_length))
     scores = (
-        matches.join(lengths, "doc")
-        .join(weighted, "term")
+        with_document_frequency(matches)
+        .join(lengths, "doc")
+        .join(wanted, "term")
         .groupBy("search_id", "doc")
-        .agg(F.sum(F.col("idf") * saturation).alias("score"))
+        .agg(F.sum(idf * saturation).alias("score"))
     )
     best = top_per_group(scores, ["search_id"], [ranking_score("score").desc(), "doc"], count)
     return best.select("search_id", "place", "doc", "score")

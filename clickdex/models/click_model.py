@@ -51,7 +51,7 @@ def score_impressions(model: PipelineModel, impressions: DataFrame) -> DataFrame
 
 def backtest(impressions: DataFrame, split_ts: int, model_path: str) -> DataFrame:
     """Train on materialized impressions before ``split_ts``, save the model, and score the later ones."""
-    model = train_click_model(impressions.where(F.col("ts") < split_ts))
-    model.save(model_path)
-    scored = score_impressions(model, impressions.where(F.col("ts") >= split_ts))
+    train_click_model(impressions.where(F.col("ts") < split_ts)).save(model_path)
+    # A model fresh from training holds on to its session, which Spark cannot always send to executors.
+    scored = score_impressions(PipelineModel.load(model_path), impressions.where(F.col("ts") >= split_ts))
     return scored.select("impression_id", (F.col("clicks") > 0).alias("clicked"), "probability")

@@ -13,7 +13,7 @@ from clickdex.ads.attribution import PAIR
 from clickdex.models.effects import PairTable, fit_effects
 from clickdex.operators.ordering import sums_before
 from clickdex.operators.ranking import top_per_group
-from clickdex.sources.scratch import cut_lineage, materialize
+from clickdex.sources.scratch import materialize
 
 _EFFECT_PRIOR_CLICKS = 3.0
 _LIFT_PRIOR_CLICKS = 8.0
@@ -28,7 +28,7 @@ def recommend_ads(impressions: DataFrame, count: int = 5, segment_count: int = 4
     pairs = PairTable(impressions)
     effects = fit_effects(pairs, iterations=3, prior_clicks=_EFFECT_PRIOR_CLICKS)
     referrers = effects.referrers.select("referrer", (pairs.clicked_share * F.col("effect")).alias("base_share"))
-    ads = cut_lineage(effects.ads.select("ad_id", "effect"))
+    ads = materialize(effects.ads.select("ad_id", "effect"))
     observed = materialize(
         pairs.rows.join(pairs.joinable(referrers, "referrer"), "referrer")
         .join(pairs.joinable(ads, "ad_id"), "ad_id")
@@ -79,7 +79,7 @@ def _fit_segments(pairs: PairTable, observed: DataFrame, segment_count: int, ite
     assigned = observed.withColumn("segment", F.pmod(F.hash("referrer"), F.lit(segment_count)))
     for _ in range(iterations):
         totals = pairs.joinable(_segment_totals(assigned, segment_count), "ad_id")
-        members = cut_lineage(
+        members = materialize(
             assigned.join(totals, "ad_id")
             .groupBy("referrer")
             .agg(F.array_max(fits)["no"].alias("segment"), F.count("*").alias("ads_shown"))

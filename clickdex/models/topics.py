@@ -1,126 +1,102 @@
-"""Subjects of documents: hard clusters by k-means, and mixtures by latent Dirichlet allocation.
+"""Topics as distributions over terms, and documents as mixtures of topics.
 
-A model has one weight per subject and term, so it uses a vocabulary of bounded size: the most
-widespread terms that are in at least two documents and at most half of them.
+The model is probabilistic latent semantic analysis (Hofmann, 1999) with Dirichlet smoothing, fitted
+by expectation maximization. It starts from the document clusters, which finds far cleaner topics
+than the random start that MLlib's LDA is tied to. In each pass the tasks share out their documents'
+tokens among the topics, and Spark sums those shares into a matrix of fixed size.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from clickdex.corpus.index import term_totals
-from clickdex.sources.scratch import materialize
+from clickdex.models.clusters import BagsOfWords, cluster_documents
 
-VOCABULARY_SIZE = 4096
-DOCS_PER_LDA_STEP = 1024
+_TERM_PRIOR = 0.05
 
+_Fit = tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]
 
-@dataclass(frozen=True)
-class _Vectors:
-    """``vocabulary`` has ``term`` and ``index``. ``documents`` has ``doc``, ``term_count`` and ``features``."""
 
-    vocabulary: DataFrame
-    documents: DataFrame
+def topic_mixtures(bags: BagsOfWords, topic_count: int = 12, passes: int = 4, label_terms: int = 8) -> DataFrame:
+    """Per document and ``topic_no``, the topic's ``weight`` in it and its leading ``topic_terms``.
 
-    @property
-    def described(self) -> DataFrame:
-        return self.documents.where(F.col("features").isNotNull())
+    A document's weights sum to 1, and are equal if it has no term of the vocabulary.
+    """
+    seeds = cluster_documents(bags, topic_count).select((F.col("cluster_no") - 1).alias("topic"), F.inline("entries"))
+    topics = _topics_from(seeds, bags.size, topic_count)
+    for _ in range(passes):
+        topics = _topics_from(_token_shares(bags.documents, topics), bags.size, topic_count)
 
-    @property
-    def undescribed(self) -> DataFrame:
-        """The documents without any term of the vocabulary."""
-        return self.documents.where(F.col("features").isNull())
+    terms = np.array(bags.vocabulary.toArrow().sort_by("index")["term"].to_pylist(), dtype=object)
+    labels = [F.lit(terms[order[:label_terms]].tolist()).cast("array<string>") for order in _most_telling(topics, len(terms))]
+    return (
+        _mixtures(bags.documents, topics)
+        .select("doc", F.posexplode("weights").alias("topic", "weight"))
+        .select("doc", (F.col("topic") + 1).alias("topic_no"), "weight", F.get(F.array(*labels), "topic").alias("topic_terms"))
+    )
 
 
-def _sparse_vector(size: int, entries: Column) -> Column:
-    """An MLlib vector from sorted ``(index, weight)`` structs, by way of JSON so that it stays in the JVM."""
-    stored = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        entries["index"].alias("indices"),
-        entries["weight"].alias("values"),
-    )
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
-
-
-def _vectorize(postings: DataFrame, weight: Column, vocabulary_size: int) -> _Vectors:
-    postings = materialize(postings)
-    doc_count = postings.select("doc").distinct().count()
-    widespread = [F.desc("docs"), "term"]
-    vocabulary = materialize(
-        term_totals(postings)
-        .where(F.col("docs").between(2, doc_count // 2))
-        .orderBy(*widespread)
-        .limit(vocabulary_size)
-        .select(
-            "term",
-            (F.row_number().over(Window.orderBy(*widespread)) - 1).alias("index"),
-            F.log(doc_count / F.col("docs")).alias("idf"),
-        )
-    )
-    entry = F.when(F.col("index").isNotNull(), F.struct("index", weight.cast("double").alias("weight")))
-    entries = F.col("entries")
-    documents = (
-        postings.join(F.broadcast(vocabulary), "term", "left")
-        .groupBy("doc")
-        .agg(F.count("*").alias("term_count"), F.sort_array(F.collect_list(entry)).alias("entries"))
-        .withColumn("features", F.when(F.array_size(entries) > 0, _sparse_vector(vocabulary_size, entries)))
-    )
-    return _Vectors(vocabulary, materialize(documents.drop("entries")))
+def _topics_from(shares: DataFrame, size: int, topic_count: int) -> np.ndarray:
+    """The probability of each term (row) in each topic (column), from ``index``, ``topic``, ``occurrences``."""
+    cells = shares.groupBy("index", "topic").agg(F.sum("occurrences").alias("tokens")).toArrow()
+    counts = np.full((size, topic_count), _TERM_PRIOR)
+    counts[cells["index"].to_numpy(), cells["topic"].to_numpy()] += cells["tokens"].to_numpy()
+    return counts / counts.sum(axis=0)
 
 
-def cluster_documents(
-    postings: DataFrame, cluster_count: int = 12, vocabulary_size: int = VOCABULARY_SIZE, seed: int = 1
-) -> DataFrame:
-    """Give each document a ``cluster_no`` from 1 by the cosine of its TF-IDF weights.
+def _most_telling(topics: np.ndarray, term_count: int) -> np.ndarray:
+    """Per topic, the indexes of the terms in order of how much they set it apart from the others."""
+    used = topics[:term_count]
+    return np.argsort(-used * np.log(used / used.mean(axis=1, keepdims=True)), axis=0, kind="stable").T
 
-    A document that shares no term with the vocabulary is equally far from all, and goes to the first.
-    """
-    vectors = _vectorize(postings, F.col("occurrences") * F.col("idf"), vocabulary_size)
-    clusters = vectors.undescribed.withColumn("prediction", F.lit(0))
-    if not vectors.described.isEmpty():
-        means = KMeans(k=cluster_count, distanceMeasure="cosine", maxIter=15, tol=1e-3, seed=seed)
-        clusters = means.fit(vectors.described).transform(vectors.described).unionByName(clusters)
-    return clusters.select("doc", "term_count", (F.col("prediction") + 1).alias("cluster_no"))
-
-
-def topic_mixtures(
-    postings: DataFrame,
-    topic_count: int = 12,
-    steps: int = 30,
-    vocabulary_size: int = VOCABULARY_SIZE,
-    seed: int = 1,
-) -> DataFrame:
-    """Per document and ``topic_no``, the topic's ``weight`` in it and its eight leading ``topic_terms``.
-
-    A document's weights sum to 1. Training is online LDA (Hoffman, Blei and Bach, 2010), each of whose
-    ``steps`` learns from a random batch of documents; then all documents are scored.
-    """
-    vectors = _vectorize(postings, F.col("occurrences"), vocabulary_size)
-    mixtures = vectors.undescribed.select("doc", F.array_repeat(F.lit(1 / topic_count), topic_count).alias("weights"))
-    labels = postings.sparkSession.range(0).select(F.col("id").alias("topic"), F.array(F.lit("")).alias("topic_terms"))
-    if doc_count := vectors.described.count():
-        batch_share = min(1.0, max(DOCS_PER_LDA_STEP / doc_count, 1 / steps))
-        lda = LDA(k=topic_count, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
-        model = lda.fit(vectors.described)
-        fitted = model.transform(vectors.described)
-        mixtures = fitted.select("doc", vector_to_array(F.col("topicDistribution")).alias("weights")).union(mixtures)
-        labels = _topic_terms(model.describeTopics(8), vectors.vocabulary)
-    return (
-        mixtures.select("doc", F.posexplode("weights").alias("topic", "weight"))
-        .join(F.broadcast(labels), "topic", "left")
-        .select("doc", (F.col("topic") + 1).alias("topic_no"), "weight", "topic_terms")
-    )
 
+def _fitter(
+    topics: np.ndarray, topic_prior: float = 0.1, steps: int = 12, docs_at_once: int = 256
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[_Fit]]:
+    """The task-side fit. It yields some documents, their mixtures, their terms and each term's shares."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[_Fit]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, docs_at_once):
+                docs = batch.slice(start, docs_at_once)
+                entries = docs["entries"].flatten()
+                owner = np.repeat(np.arange(docs.num_rows), docs["entries"].value_lengths().to_numpy())
+                terms, counts = entries.field("index").to_numpy(), entries.field("occurrences").to_numpy()
+                likelihoods = topics.T[:, terms]
+                mixtures = np.ones((topics.shape[1], docs.num_rows))
+                for _ in range(steps):
+                    shares = likelihoods * mixtures[:, owner]
+                    shares *= counts / shares.sum(axis=0)
+                    mixtures = topic_prior + np.array([np.bincount(owner, row, docs.num_rows) for row in shares])
+                yield docs["doc"], (mixtures / mixtures.sum(axis=0)).T, terms, shares
+
+    return fit
+
+
+def _token_shares(documents: DataFrame, topics: np.ndarray) -> DataFrame:
+    """Per task, how many tokens of each term belong to each topic."""
+    fit = _fitter(topics)
+
+    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(topics.T.shape)
+        for _, _, terms, shares in fit(batches):
+            totals += [np.bincount(terms, row, len(topics)) for row in shares]
+        topic, index = np.nonzero(totals)
+        yield pa.record_batch({"index": index, "topic": topic, "occurrences": totals[topic, index]})
+
+    return documents.mapInArrow(share_out, "index bigint, topic bigint, occurrences double")
+
+
+def _mixtures(documents: DataFrame, topics: np.ndarray) -> DataFrame:
+    fit = _fitter(topics)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, mixtures, _, _ in fit(batches):
+            yield pa.record_batch({"doc": docs, "weights": mixtures.tolist()})
 
-def _topic_terms(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    leading = descriptions.select("topic", F.posexplode("termIndices").alias("place", "index")).join(vocabulary, "index")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))
-    return leading.groupBy("topic").agg(in_order["term"].alias("topic_terms"))
+    return documents.mapInArrow(weigh, "doc string, weights array<double>")

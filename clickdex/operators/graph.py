@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickdex.operators.joins import broadcast_if_small, look_up, measure_keys
@@ -32,23 +32,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         )
     )
 
-    inflows = nodes.limit(0).withColumn("inflow", F.lit(0.0))
-    equal_part = 1 / max(node_count, 1)
-
-    def with_score(rows: DataFrame) -> DataFrame:
+    def with_score(rows: DataFrame, inflows: DataFrame) -> DataFrame:
+        equal_part = (1 - inflows.agg(F.coalesce(F.sum("inflow"), F.lit(0.0))).scalar()) / max(node_count, 1)
         joined = rows.join(broadcast_if_small(inflows, node_bytes), "node", "left")
         return joined.withColumn("score", F.coalesce("inflow", F.lit(0.0)) + equal_part)
 
-    for _ in range(0 if links.isEmpty() else iterations):
-        flowed = Observation()
+    inflows = nodes.limit(0).withColumn("inflow", F.lit(0.0))
+    for _ in range(iterations):
         inflows = cut_lineage(
-            with_score(links)
+            with_score(links, inflows)
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
-            .observe(flowed, F.sum("inflow").alias("total"))
         )
-        equal_part = (1 - flowed.get["total"]) / node_count
-    return with_score(nodes).select("node", "score")
+    return with_score(nodes, inflows).select("node", "score")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

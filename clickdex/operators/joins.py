@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEYS = 4096
+HOT_WEIGHT = 256
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 96
@@ -36,16 +37,18 @@ def look_up(
 ) -> DataFrame:
     """Left-join ``rows`` to a ``table`` with one row per key, however unevenly the keys occur.
 
-    The table's column ``weight`` says how frequent each key is. The ``hot_keys`` heaviest entries
-    are broadcast, and the rows that find their entry there are scattered instead of being sent to
-    their key's task. No other key can hold more than one ``hot_keys``-th of the weight. Adaptive
-    execution cannot be left to do this, because it does not split a join that an aggregate feeds.
+    The table's column ``weight`` says how frequent each key is. Its heaviest entries, at most
+    ``hot_keys`` of them, are broadcast, and the rows that find their entry there are scattered
+    instead of being sent to their key's task. Any other key has less than ``HOT_WEIGHT``, or less
+    than one ``hot_keys``-th of all weight. Adaptive execution cannot be left to do this, because it
+    does not split a join that an aggregation feeds.
 
-    The table is read twice, so it should be materialized. Null keys match each other.
+    The table is read twice, so it should be cheap to compute. Null keys match each other.
     """
     values = [name for name in table.columns if name not in keys]
     entries = table.select(*keys, F.struct(*values).alias("_entry"))
-    hot = table.orderBy(F.desc(weight), *keys).limit(hot_keys).select(*keys, F.struct(*values).alias("_hot"))
+    heaviest = table.where(F.col(weight) >= HOT_WEIGHT).orderBy(F.desc(weight), *keys).limit(hot_keys)
+    hot = heaviest.select(*keys, F.struct(*values).alias("_hot"))
 
     route = F.when(F.col("_hot").isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64(*rows.columns))
     routed = join_null_safe(rows, F.broadcast(hot), keys, "left").withColumn("_route", route)

@@ -20,6 +20,11 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.posting_lists(inputs.postings(spark, data_dir))
 
 
+def index_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the index report, in order, from the corpus table instead of text files."""
+    return index.index_report(inputs.postings(spark, data_dir)).select("term", "postings_text").orderBy("term")
+
+
 def posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same index over a text column: for each term, the ids of its rows, once per occurrence."""
     texts = use_all_cores(read_table(spark, data_dir, "documents"))

@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickdex.ads import rates, timing
+from clickdex.ads import rates, report, timing
 from clickdex.ads.ledger import RATES, RateLedger
 from clickdex.ads.records import RATE_FIELDS
 from clickdex.models import click_model, effects, recommend, smoothing
@@ -23,6 +23,11 @@ def click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.click_rates(inputs.attributed(spark, data_dir))
 
 
+def rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the click-rate report, in order, from the log tables instead of text files."""
+    return report.rate_report(inputs.attributed(spark, data_dir)).orderBy("pair_label")
+
+
 def click_rate_rollup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Save the per-impression table, and total it by pair, referrer, ad and overall."""
     return rates.rate_rollup(clicks.attribute_clicks(spark, data_dir, path))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickdex.ads.rates import catalog_rates
 from clickdex.corpus import mining, sketches
-from clickdex.models import thesaurus, topics
+from clickdex.models import clusters, thesaurus, topics
 from clickdex.plans import inputs
 from clickdex.sources.tables import read_table
 
@@ -44,9 +44,9 @@ def contextual_ad_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cluster, out of twelve, by vocabulary."""
-    return topics.cluster_documents(inputs.postings(spark, data_dir))
+    return clusters.cluster_documents(clusters.BagsOfWords(inputs.postings(spark, data_dir))).drop("entries")
 
 
 def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's mixture of twelve learned topics, with the leading terms of each."""
-    return topics.topic_mixtures(inputs.postings(spark, data_dir))
+    return topics.topic_mixtures(clusters.BagsOfWords(inputs.postings(spark, data_dir)))

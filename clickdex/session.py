@@ -15,7 +15,7 @@ def session_builder(app_name: str = "clickdex") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Recording the Python call site of every expression triples the time to build a plan.
+        # Recording the Python call site of every expression slows the building of plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

@@ -37,3 +37,9 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
     if not system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"could not rename {draft} to {path}")
+
+
+def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a working folder that this run has made removed when the application ends."""
+    system, location = _locate(spark, own_folder)
+    system.deleteOnExit(location)

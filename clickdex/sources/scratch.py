@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickdex.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -44,14 +46,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, for a result that is read more than once.
 
     A Parquet table lets each reader prune columns, and tells Spark its true size when it chooses
-    whether to broadcast it.
+    whether to broadcast it. The table is removed when the application ends.
     """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
+    filesystem.discard_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now as a reliable checkpoint, for the state of an iteration."""
+    """Compute ``rows`` now as a reliable checkpoint, for the state of an iteration.
+
+    A checkpoint keeps Spark's estimate of its size. Where a step uses the state twice, that estimate
+    is squared each time and soon stalls the planner, so such a state needs :func:`materialize`.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

@@ -126,17 +126,19 @@ class TableStore:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table.name}")
         return reader.parquet(*folders).select(*table.columns, COMMIT)
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table.
+    def parts(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """The rows that :meth:`read` would merge, each with the name of its commit.
 
-        ``matching`` holds key columns, and narrows the result to their values before anything is
-        merged, so that the shuffle grows with the request and not with the table.
+        ``matching`` holds key columns and narrows the result to their values, so that the work of
+        merging grows with the request and not with the table.
         """
-        commits = self._current(table)
-        rows = self.scan(table, [self.folder(table, name) for name in commits])
-        if matching is not None:
-            rows = join_null_safe(rows, matching, matching.columns, "left_semi")
-        if table.fold is not None and len(commits) > 1:
+        rows = self.scan(table, [self.folder(table, name) for name in self._current(table)])
+        return rows if matching is None else join_null_safe(rows, matching, matching.columns, "left_semi")
+
+    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table, or of its keys in ``matching``."""
+        rows = self.parts(table, matching)
+        if table.fold is not None and len(self._current(table)) > 1:
             rows = table.fold(rows, table.keys)
         rows = rows.select(*table.columns)
         return rows if table.live is None else rows.where(table.live)
@@ -151,8 +153,9 @@ class TableStore:
         """Rewrite as one commit each table that has more than ``beyond``, with only the rows to ``keep``."""
         for table in tables:
             if len(self._current(table)) > beyond:
+                rows = self.read(table).where(keep)
                 with self.commit(_COMPACTION) as commit:
-                    commit.write(table, self.read(table).where(keep).sortWithinPartitions(*table.keys))
+                    commit.write(table, rows.sortWithinPartitions(*table.keys) if table.keys else rows)
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that :meth:`read` no longer needs, for a retention policy to remove."""
