@@ -44,20 +44,16 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = tuple(FIELDS), on_malf
         raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}, not {on_malformed!r}")
     payload, parsed, malformed = F.col("payload"), F.col("_parsed"), F.col("malformed")
     key_types = dict(FIELDS[name] for name in ("impression_id", *fields))
-    records = (
+    typed = (
         lines.withColumn("payload", payloads.payload_of(F.coalesce("raw_line", F.lit(""))))
-        .withColumn("_parsed", _once(payloads.read_object(payload, key_types)))
-        .withColumn("is_object", _once(payloads.is_single_object(payload, parsed)))
+        .withColumns({"is_impression": payload.contains(IMPRESSION_MARK), "_parsed": payloads.read_object(payload, key_types)})
+        .withColumn("is_object", payloads.is_single_object(payload, parsed))
         .withColumn("malformed", ~F.col("is_object") | parsed["impressionId"].isNull())
-        .select(
-            *lines.columns,
-            "payload",
-            payload.contains(IMPRESSION_MARK).alias("is_impression"),
-            "is_object",
-            "malformed",
-            *(_field(name, payload, parsed, malformed).alias(name) for name in fields),
-        )
+        .withColumns({name: _field(name, payload, parsed, malformed) for name in fields})
     )
+    # Spark would copy the parsing into every filter on its results, but it pushes none through a generator.
+    results = F.inline_outer(F.array(F.struct("is_object", "malformed", *fields)))
+    records = typed.select(*lines.columns, "payload", "is_impression", results)
     if on_malformed == "drop":
         return valid(records)
     if on_malformed == "fail":
@@ -65,11 +61,6 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = tuple(FIELDS), on_malf
     return records
 
 
-def _once(value: Column) -> Column:
-    """``value`` as a one-row generator, which Spark does not copy into the filters that use it."""
-    return F.explode_outer(F.array(value))
-
-
 def _field(name: str, payload: Column, parsed: Column, malformed: Column) -> Column:
     key, kind = FIELDS[name]
     value = parsed[key]

@@ -9,26 +9,16 @@ from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from clickdex.ads.records import MALFORMED_POLICIES
 from clickdex.ads.report import write_rate_report
 from clickdex.corpus.reports import write_index_report, write_offset_report
-from clickdex.plans import clicks, indexing, listing, logs, performance, searching, subjects, visitors
+from clickdex.plans.catalog import ready_made_queries
 from clickdex.session import session_builder
 from clickdex.sources.textfiles import require_absent
 
 
-def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the query modules, by name."""
-    return {
-        name: function
-        for module in (logs, clicks, performance, visitors, indexing, listing, searching, subjects)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _write_query(spark: SparkSession, name: str, data_dir: str, output: str, store: str | None) -> None:
     query = ready_made_queries()[name]
     if store is not None and "path" not in inspect.signature(query).parameters:

@@ -94,7 +94,9 @@ def posting_blocks(files: DataFrame, numbers: DataFrame, block_size: int = 128)
     """Each term's documents as blocks of ``block_size`` gaps between :func:`document_numbers`."""
     numbered_files = look_up(files.select("file_path", "doc", "file_text"), numbers, ["doc"], weight="file_count")
     postings = postings_of(numbered_files, "doc_no")
-    ranked = sums_before_position(postings, ["term"], "doc_no", {"docs_before": F.sign("occurrences").cast("long")})
+    # Always 1. By using the count, both readers of the postings need the same columns and share one shuffle.
+    one = F.least("occurrences", F.lit(1))
+    ranked = sums_before_position(postings, ["term"], "doc_no", {"docs_before": one}, slice_positions=2**18)
     blocks = ranked.groupBy("term", (period_no(F.col("docs_before"), block_size) + 1).alias("block_no")).agg(
         F.sort_array(F.collect_list(F.struct("doc_no", "occurrences"))).alias("entries")
     )

@@ -61,14 +61,32 @@ def related_documents(postings: DataFrame, rare_docs: int = 50, count: int = 5)
 
 
 def matching_ads(postings: DataFrame, ads: DataFrame, count: int = 3) -> DataFrame:
-    """Each document's ads by keywords matched, then by rate. ``ads`` has ``ad_id``, ``keyword_text``, ``rate``."""
+    """Each document's ads by keywords matched, then by rate. ``ads`` has ``ad_id``, ``keyword_text``, ``rate``.
+
+    An ad that matches on one keyword alone can win only if it is among that keyword's best ``count``.
+    So each ad leaves out its most crowded keyword when it looks for documents, unless it leads there,
+    and checks it only on those it found. That is exact, and keeps a crowded keyword from pairing all
+    of its ads with all of its documents.
+    """
+    by_rate = [F.desc("rate"), "ad_id"]
     keyword = F.explode(F.array_distinct(text.tokens("keyword_text"))).alias("term")
     targets = materialize(ads.select("ad_id", "rate", keyword))
+    held = materialize(postings.join(targets, "term", "left_semi").select("term", "doc"))
+
+    crowds = targets.groupBy("term").agg(F.count("*").alias("crowd"))
+    deferred = (
+        look_up(targets, crowds, ["term"], weight="crowd")
+        .join(top_per_group(targets, ["term"], by_rate, count), ["term", "ad_id"], "left_anti")
+        .groupBy("ad_id")
+        .agg(F.max_by("term", F.struct("crowd", "term")).alias("deferred"))
+    )
+    probes = targets.join(deferred, "ad_id", "left").where(~F.col("term").eqNullSafe(F.col("deferred")))
     matches = (
-        postings.join(targets, "term", "left_semi")
-        .join(targets, "term")
-        .groupBy("doc", "ad_id", "rate")
-        .agg(F.count("*").alias("matched"))
+        held.join(probes, "term")
+        .groupBy("doc", "ad_id", "rate", "deferred")
+        .count()
+        .join(held.select("doc", F.col("term").alias("deferred"), F.lit(1).alias("extra")), ["doc", "deferred"], "left")
+        .withColumn("matched", F.col("count") + F.coalesce("extra", F.lit(0)))
     )
-    best = top_per_group(matches, ["doc"], [F.desc("matched"), F.desc("rate"), "ad_id"], count)
+    best = top_per_group(matches, ["doc"], [F.desc("matched"), *by_rate], count)
     return best.select("doc", "place", "ad_id", "matched", "rate")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickdex.corpus.index import index_report, postings_of
@@ -10,13 +10,16 @@ from clickdex.sources import textfiles
 from clickdex.sources.scratch import materialize
 
 
-def write_index_report(spark: SparkSession, source: str, output: str, wrap_bytes: int | None = None) -> None:
+def write_index_report(
+    spark: SparkSession, source: str, output: str, wrap_bytes: int | None = None, doc: Column | None = None
+) -> None:
     """Write ``term<TAB>postings`` for the text files at ``source`` to the new folder ``output``.
 
-    With ``wrap_bytes``, a longer list continues on further lines of the same term.
+    With ``wrap_bytes``, a longer list continues on further lines of the same term. A file is posted
+    under its base name, or under ``doc``, an expression of the column ``file_name``.
     """
     textfiles.require_absent(spark, output)
-    lines = textfiles.read_lines(spark, source).withColumnRenamed("file_name", "doc")
+    lines = textfiles.read_lines(spark, source).withColumn("doc", F.col("file_name") if doc is None else doc)
     report = index_report(postings_of(lines, column="line_text"), wrap_bytes)
     textfiles.write_report(report, "term", "postings_text", output, tie_breaker="part")
 

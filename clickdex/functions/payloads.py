@@ -44,7 +44,8 @@ def is_single_object(payload: Column, parsed: Column) -> Column:
     The others are parsed again inside an array that ends in the payload's hash: the hash comes out
     as the second and last element only if the payload was exactly one value.
     """
-    flat = parsed[ERROR_FIELD].isNull() & payload.endswith("}") & ~F.rlike(payload, F.lit(r"(?s)^[^}]*+\}."))
+    all_but_last_byte = F.substr(payload.cast("binary"), F.lit(1), F.octet_length(payload) - 1).cast("string")
+    flat = parsed[ERROR_FIELD].isNull() & ~all_but_last_byte.contains("}")
     seal = F.xxhash64(payload).cast("string")
     elements = F.from_json(F.format_string("[%s,%s]", payload, seal), "array<string>", _STANDARD_JSON)
     return payload.startswith("{") & (flat | F.slice(elements, 2, 2).eqNullSafe(F.array(seal)))

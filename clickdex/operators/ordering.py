@@ -15,10 +15,11 @@ from clickdex.functions.clock import period_no
 from clickdex.operators.joins import join_null_safe
 from clickdex.sources.scratch import materialize
 
-SLICE_POSITIONS = 65_536
+SLICE_POSITIONS = 8192
 
 _SLICE = "_slice"
 _PLACE = "_place_in_slice"
+_CARRIED = "_is_carried"
 _ROWS_PER_PARTITION_ID = 1 << 33
 
 
@@ -43,10 +44,9 @@ def sums_before(
     sliced = _sort_into_slices(rows, [*keys, *order])
     cut = sliced
     if keys:
+        # Only a group that opens some slice has anything to carry, and that is one group per slice.
         cut = join_null_safe(sliced, F.broadcast(_slice_heads(sliced).select(*keys)), keys, "left_semi")
-    # Only a group that opens some slice carries anything: at most two rows per slice.
-    carried = F.broadcast(_carried(cut, keys, amounts))
-    return _continue_sums(sliced, carried, keys, order, amounts).select(*rows.columns, *amounts)
+    return _continue_sums(sliced, _carried(cut, keys, amounts), keys, order, amounts).select(*rows.columns, *amounts)
 
 
 def sums_before_position(
@@ -63,7 +63,7 @@ def sums_before_position(
     """
     sliced = rows.withColumn(_SLICE, period_no(F.col(position), slice_positions))
     carried = _carried(sliced, keys, amounts)
-    # Most groups fit in one slice and carry nothing, which keeps this side of the join small.
+    # Most groups fit in one slice and carry nothing, so their rows need not be shuffled again.
     carried = carried.where(F.greatest(*(F.abs(name) for name in amounts), F.lit(0)) > 0)
     return _continue_sums(sliced, carried, keys, [position], amounts).select(*rows.columns, *amounts)
 
@@ -71,12 +71,11 @@ def sums_before_position(
 def with_successor(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add as ``name`` the ``value`` of the group's next row; null for the group's last row."""
     sliced = _sort_into_slices(rows, [*keys, *order])
-    handed_back = _slice_heads(sliced).select(
-        *keys, F.lag(_SLICE).over(Window.orderBy(_SLICE)).alias(_SLICE), F.struct(value).alias("_across_cut")
-    )
-    within = F.lead(F.struct(value)).over(Window.partitionBy(*keys, _SLICE).orderBy(_PLACE))
-    joined = join_null_safe(sliced.withColumn("_within", within), F.broadcast(handed_back), [*keys, _SLICE], "left")
-    return joined.select(*rows.columns, F.coalesce("_within", "_across_cut")[value].alias(name))
+    # The first row of each slice is lent to the end of the slice before it.
+    lent = _slice_heads(sliced).select(*keys, value, F.lag(_SLICE).over(Window.orderBy(_SLICE)).alias(_SLICE))
+    successor = F.lead(value).over(Window.partitionBy(*keys, _SLICE).orderBy(F.asc_nulls_last(_PLACE)))
+    followed = sliced.unionByName(lent, allowMissingColumns=True).withColumn(name, successor)
+    return followed.dropna(subset=_PLACE).select(*rows.columns, name)
 
 
 def _sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -104,7 +103,7 @@ def _carried(sliced: DataFrame, keys: Sequence[str], amounts: Mapping[str, Colum
 def _continue_sums(
     sliced: DataFrame, carried: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    local = sliced.withColumns({f"_local_{name}": _sum_of_earlier(amount, window) for name, amount in amounts.items()})
-    joined = join_null_safe(local, carried, [*keys, _SLICE], "left")
-    return joined.withColumns({name: F.col(f"_local_{name}") + F.coalesce(name, F.lit(0)) for name in amounts})
+    """Running sums per slice. What is carried into a slice joins it as a leading row, which saves a join."""
+    both = sliced.withColumns(dict(amounts)).unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
+    window = Window.partitionBy(*keys, _SLICE).orderBy(F.asc_nulls_last(_CARRIED), *order)
+    return both.withColumns({name: _sum_of_earlier(name, window) for name in amounts}).where(F.col(_CARRIED).isNull())

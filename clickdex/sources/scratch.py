@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = _folder_for_this_process()
     if checkpoints is None:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return filesystem.qualified(spark, folder)
 
 
 def _folder_for_this_process() -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +37,17 @@ def read_lines_with_offsets(spark: SparkSession, path: str, split_bytes: int = S
     """One row per line under ``path``: its ``byte_offset`` in its own file, and ``line_text``.
 
     Spark's text source does not tell where a line starts, so this uses the Hadoop input format that
-    does. Large files are cut, and small ones combined, into splits of about ``split_bytes``.
+    does. Large files are cut, and small ones combined, into splits of up to about ``split_bytes``.
     """
-    lines = spark.sparkContext.newAPIHadoopFile(
+    lines = _hadoop_lines(spark, path, split_bytes)
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < lines.getNumPartitions() < cores:
+        lines = _hadoop_lines(spark, path, max(split_bytes * lines.getNumPartitions() // (4 * cores), 1))
+    return spark.createDataFrame(lines, "byte_offset bigint, line_text string", verifySchema=False)
+
+
+def _hadoop_lines(spark: SparkSession, path: str, split_bytes: int) -> RDD:
+    return spark.sparkContext.newAPIHadoopFile(
         path,
         "org.apache.hadoop.mapreduce.lib.input.CombineTextInputFormat",
         "org.apache.hadoop.io.LongWritable",
@@ -49,7 +58,6 @@ def read_lines_with_offsets(spark: SparkSession, path: str, split_bytes: int = S
             "mapreduce.input.fileinputformat.split.maxsize": str(split_bytes),
         },
     )
-    return spark.createDataFrame(lines, "byte_offset bigint, line_text string", verifySchema=False)
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickdex.cli import ready_made_queries
+from clickdex.plans.catalog import ready_made_queries
 from clickdex.plans.definitions import defined_queries, definition
 from tests.support.compare import assert_same_result, run_sql
 from tests.support.concurrent import run_together

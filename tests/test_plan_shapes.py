@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from clickdex.cli import ready_made_queries
+from clickdex.plans.catalog import ready_made_queries
 
 QUERIES = ready_made_queries()
 
