@@ -28,7 +28,11 @@ def click_bursts(records: DataFrame, window_ms: int = MINUTE_MS, min_clicks: int
     peak = F.max(F.struct("in_window", (-F.col("ts")).alias("earliness")))
     return (
         windows.groupBy("user_id")
-        .agg(F.sum("clicks").alias("clicks"), peak["in_window"].alias("peak_clicks"), (-peak["earliness"]).alias("peak_ts"))
+        .agg(
+            F.sum("clicks").alias("clicks"),
+            peak["in_window"].alias("peak_clicks"),
+            (-peak["earliness"]).alias("peak_ts"),
+        )
         .where(F.col("peak_clicks") >= min_clicks)
     )
 

@@ -77,7 +77,8 @@ class LogWarehouse:
         """One of the three tables. Each day comes from the last load that had any line of that day."""
         days_held = {each: self._days_by_load(each) for each in (IMPRESSIONS, CLICKS, QUARANTINE)}
         last_load = {day: load for load, day in sorted(set().union(*days_held.values()))}
-        folders = [f"{self.store.folder(table, load)}/{day}" for load, day in days_held[table] if last_load[day] == load]
+        current = [(load, day) for load, day in days_held[table] if last_load[day] == load]
+        folders = [f"{self.store.folder(table, load)}/{day}" for load, day in current]
         return self.store.scan(table, folders).drop(COMMIT)
 
     def records(self) -> DataFrame:

@@ -46,7 +46,8 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = tuple(FIELDS), on_malf
     key_types = dict(FIELDS[name] for name in ("impression_id", *fields))
     typed = (
         lines.withColumn("payload", payloads.payload_of(F.coalesce("raw_line", F.lit(""))))
-        .withColumns({"is_impression": payload.contains(IMPRESSION_MARK), "_parsed": payloads.read_object(payload, key_types)})
+        .withColumn("is_impression", payload.contains(IMPRESSION_MARK))
+        .withColumn("_parsed", payloads.read_object(payload, key_types))
         .withColumn("is_object", payloads.is_single_object(payload, parsed))
         .withColumn("malformed", ~F.col("is_object") | parsed["impressionId"].isNull())
         .withColumns({name: _field(name, payload, parsed, malformed) for name in fields})

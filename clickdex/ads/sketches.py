@@ -18,7 +18,7 @@ SKETCH_LOG_SIZE = 14
 
 def _user_key() -> Column:
     """Sketches skip the empty text, which is a user id like any other here."""
-    return F.xxhash64("user_id")
+    return F.xxhash64("user_id").alias("user")
 
 
 def _merge_summaries(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,7 +65,7 @@ def audience_overlap(impressions: DataFrame, referrer_count: int = 50) -> DataFr
     Only the chosen referrers get a theta sketch, so the pairing handles ``referrer_count`` rows of
     bounded size, however large the audiences are.
     """
-    visits = materialize(impressions.select("referrer", "user_id").dropna().select("referrer", _user_key().alias("user")))
+    visits = materialize(impressions.dropna(subset=["referrer", "user_id"]).select("referrer", _user_key()))
     busiest = visits.groupBy("referrer").count().orderBy(F.desc("count"), "referrer").limit(referrer_count)
     audiences = (
         visits.join(F.broadcast(busiest), "referrer", "left_semi")

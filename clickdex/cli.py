@@ -1,4 +1,4 @@
-"""The command line: the three file-to-file jobs, and any ready-made query."""
+"""The command line: the three file-to-file jobs, the ready-made queries and the streaming jobs."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from clickdex.corpus.reports import write_index_report, write_offset_report
 from clickdex.plans.catalog import ready_made_queries
 from clickdex.session import session_builder
 from clickdex.sources.textfiles import require_absent
+from clickdex.streaming.catalog import JOBS, follow_folders
 
 
 def _write_query(spark: SparkSession, name: str, data_dir: str, output: str, store: str | None) -> None:
@@ -28,6 +29,10 @@ def _write_query(spark: SparkSession, name: str, data_dir: str, output: str, sto
     rows.write.parquet(output)
 
 
+def _run_stream(spark: SparkSession, **options) -> None:
+    follow_folders(spark, **options).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickdex", description="Ad-log analytics and text indexing on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -53,6 +58,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("output")
     query.add_argument("--store", help="where to keep the tables or the model that the query builds")
+
+    stream = command("stream", _run_stream, "keep tables current from folders in which Parquet files land")
+    stream.add_argument("name", choices=JOBS)
+    stream.add_argument("path", help="the folder of the job's tables and checkpoint")
+    stream.add_argument("inboxes", nargs="+")
+    stream.add_argument("--every", help='keep running, with a batch every so often, such as "1 minute"')
+    stream.add_argument("--files-per-batch", type=int)
     return parser
 
 

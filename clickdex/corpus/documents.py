@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickdex.functions import text
+from clickdex.sources.scratch import materialize
 
 
 def visible_files(files: DataFrame) -> DataFrame:
@@ -17,6 +18,14 @@ def visible_files(files: DataFrame) -> DataFrame:
     return named.where(~text.is_hidden(F.col("doc")))
 
 
+def shared_names(files: DataFrame) -> DataFrame:
+    """The documents that have several files. Finding them reads no text.
+
+    They are materialized, so Spark broadcasts them if they are few, and else can split a hot name.
+    """
+    return materialize(files.groupBy("doc").count().where(F.col("count") > 1).select("doc"))
+
+
 def tokenize(texts: DataFrame, *keep: str, column: str = "file_text") -> DataFrame:
     """One row per token of a text column: the columns ``keep``, and ``term``."""
     return texts.select(*keep, F.explode(text.tokens(column)).alias("term"))
@@ -66,25 +75,26 @@ def located_tokens(files: DataFrame) -> DataFrame:
 
 
 def document_stats(files: DataFrame) -> DataFrame:
-    """Files, bytes, lines, tokens, distinct terms and the longest line of each document."""
+    """Files, bytes, lines, tokens, distinct terms and the longest line of each document.
+
+    Terms are shuffled only for the documents that have several files.
+    """
     line_bytes = F.transform("lines", lambda line: F.octet_length(text.without_terminator(line)))
     sizes = (
-        files.withColumn("lines", text.terminated_lines("file_text"))
+        files.withColumns({"lines": text.terminated_lines("file_text"), "words": text.tokens("file_text")})
         .groupBy("doc")
         .agg(
             F.count("*").alias("file_count"),
             F.sum(F.octet_length("file_text")).alias("byte_count"),
             F.sum(F.array_size("lines")).alias("line_count"),
-            F.max(F.array_max(line_bytes)).cast("long").alias("longest_line"),
+            F.sum(F.array_size("words")).alias("token_count"),
+            F.max(F.array_size(F.array_distinct("words"))).alias("term_count"),
+            F.coalesce(F.max(F.array_max(line_bytes)), F.lit(0)).cast("long").alias("longest_line"),
         )
     )
-    vocabularies = (
-        tokenize(files, "doc")
+    pooled = (
+        tokenize(files.join(shared_names(files), "doc", "left_semi"), "doc")
         .groupBy("doc")
-        .agg(F.count("*").alias("token_count"), F.count_distinct("term").alias("term_count"))
-    )
-    return (
-        sizes.join(vocabularies, "doc", "left")
-        .select("doc", "file_count", "byte_count", "line_count", "token_count", "term_count", "longest_line")
-        .fillna(0)
+        .agg(F.count_distinct("term").alias("pooled"))
     )
+    return sizes.join(pooled, "doc", "left").withColumn("term_count", F.coalesce("pooled", "term_count")).drop("pooled")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickdex.corpus.documents import token_positions, tokenize
+from clickdex.corpus.documents import shared_names, token_positions, tokenize
 from clickdex.functions import text
 from clickdex.functions.clock import period_no
 from clickdex.operators.joins import look_up
@@ -27,6 +27,28 @@ def term_totals(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("docs"))
 
 
+def vocabulary_of(files: DataFrame) -> DataFrame:
+    """:func:`term_totals` straight from the files, without shuffling most of the postings.
+
+    A file that is alone in having its name can tell its distinct terms by itself.
+    """
+    shared = shared_names(files)
+    lone = files.join(shared, "doc", "left_anti").select(text.tokens("file_text").alias("words"))
+    # Every token once, and then every distinct token once more.
+    listed = lone.select(
+        F.array_size("words").alias("tokens"),
+        F.posexplode(F.concat("words", F.array_distinct("words"))).alias("index", "term"),
+    )
+    is_token = (F.col("index") < F.col("tokens")).cast("long")
+    pooled = postings_of(files.join(shared, "doc", "left_semi")).select("term", "occurrences", F.lit(1).alias("docs"))
+    return (
+        listed.select("term", is_token.alias("occurrences"), (1 - is_token).alias("docs"))
+        .unionByName(pooled)
+        .groupBy("term")
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("docs").alias("docs"))
+    )
+
+
 def with_document_frequency(postings: DataFrame) -> DataFrame:
     """Add to materialized postings the number of ``docs`` that hold each term."""
     return look_up(postings, postings.groupBy("term").agg(F.count("*").alias("docs")), ["term"], weight="docs")
@@ -59,10 +81,10 @@ def index_report(postings: DataFrame, wrap_bytes: int | None = None) -> DataFram
     return parts.groupBy("term", "part").agg(F.array_join(names, "").alias("postings_text"))
 
 
-def term_dictionary(postings: DataFrame) -> DataFrame:
+def term_dictionary(vocabulary: DataFrame) -> DataFrame:
     """:func:`term_totals` with each term's number in byte order and the occurrences before it."""
     amounts = {"terms_before": F.lit(1), "postings_before": F.col("occurrences")}
-    return sums_before(term_totals(postings), [], ["term"], amounts).select(
+    return sums_before(vocabulary, [], ["term"], amounts).select(
         "term", (F.col("terms_before") + 1).alias("term_no"), "occurrences", "docs", "postings_before"
     )
 
@@ -101,7 +123,7 @@ def posting_blocks(files: DataFrame, numbers: DataFrame, block_size: int = 128)
         F.sort_array(F.collect_list(F.struct("doc_no", "occurrences"))).alias("entries")
     )
     entries = F.col("entries")
-    gaps = F.transform(entries, lambda entry, index: entry["doc_no"] - entries[F.greatest(index - 1, F.lit(0))]["doc_no"])
+    gaps = F.transform(entries, lambda entry, at: entry["doc_no"] - entries[F.greatest(at - 1, F.lit(0))]["doc_no"])
     return blocks.select(
         "term",
         "block_no",

@@ -17,7 +17,8 @@ from clickdex.sources.scratch import materialize
 def tf_idf(postings: DataFrame) -> DataFrame:
     """Add to materialized postings ``docs`` and ``score``: occurrences times the log inverse share of docs."""
     doc_count = postings.select("doc").distinct().count()
-    return with_document_frequency(postings).withColumn("score", F.col("occurrences") * F.log(doc_count / F.col("docs")))
+    score = F.col("occurrences") * F.log(doc_count / F.col("docs"))
+    return with_document_frequency(postings).withColumn("score", score)
 
 
 def keywords(postings: DataFrame, count: int = 5) -> DataFrame:
@@ -46,7 +47,8 @@ def related_documents(postings: DataFrame, rare_docs: int = 50, count: int = 5)
     Common terms are counted and removed before any list is built, so a list has at most ``rare_docs``
     entries and the work is linear in the postings. Terms with the same documents are expanded once.
     """
-    rare = with_document_frequency(materialize(postings.select("term", "doc"))).where(F.col("docs").between(2, rare_docs))
+    held = materialize(postings.select("term", "doc"))
+    rare = with_document_frequency(held).where(F.col("docs").between(2, rare_docs))
     holders = rare.groupBy("term").agg(F.sort_array(F.collect_list("doc")).alias("holders"))
     shared = (
         holders.groupBy("holders")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickdex.functions import text
 from clickdex.functions.clock import period_no
-from clickdex.operators.ordering import number_rows, sums_before_position
+from clickdex.operators.ordering import number_rows, sums_before_position, with_successor
 
 LINE_COLUMNS = ("file_path", "line_no", "line_text", "line_end")
 
@@ -59,3 +59,15 @@ def seek_index(lines: DataFrame, block_bytes: int = 4096) -> DataFrame:
         F.count("*").alias("line_count"),
         F.sum("bytes").alias("byte_count"),
     )
+
+
+def missing_lines(lines: DataFrame) -> DataFrame:
+    """The ranges of line numbers from 1 on that a file lacks although a later line has arrived.
+
+    The offsets of all lines after such a range are too low.
+    """
+    numbers = lines.select("file_path", F.explode(F.array(F.lit(0), F.greatest("line_no", F.lit(0)))).alias("line_no"))
+    steps = with_successor(numbers.distinct(), ["file_path"], ["line_no"], "line_no", "next_line_no")
+    return steps.where(F.col("next_line_no") - 1 > F.col("line_no")).select(
+        "file_path", (F.col("line_no") + 1).alias("first_line_no"), (F.col("next_line_no") - 1).alias("last_line_no")
+    )

@@ -104,7 +104,8 @@ def proximity_search(positions: DataFrame, searches: DataFrame) -> DataFrame:
     hits = complete.select("search_id", "file_path", "all_seen", F.explode("lists").alias("positions")).select(
         "search_id", "file_path", "all_seen", F.inline(text.ngrams("positions", "start_pos", "next_pos"))
     )
-    behind = Window.partitionBy("search_id", "file_path").orderBy("start_pos").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("search_id", "file_path").orderBy("start_pos")
+    behind = in_file.rowsBetween(Window.unboundedPreceding, -1)
     end = F.greatest("all_seen", F.max(F.coalesce("next_pos", never)).over(behind))
     return (
         hits.withColumn("span_tokens", end - F.col("start_pos") + 1)

@@ -39,9 +39,8 @@ class Effects:
 
     def as_table(self) -> DataFrame:
         """Both sides in one table, told apart by ``side``."""
-        referrers = self.referrers.select(F.lit("referrer").alias("side"), "*").withColumnRenamed("referrer", "name_text")
-        ads = self.ads.select(F.lit("ad").alias("side"), "*").withColumnRenamed("ad_id", "name_text")
-        return referrers.unionByName(ads)
+        referrers = self.referrers.select(F.lit("referrer").alias("side"), "*")
+        return referrers.union(self.ads.select(F.lit("ad"), "*")).withColumnRenamed("referrer", "name_text")
 
 
 def fit_effects(pairs: PairTable, iterations: int = 10, prior_clicks: float = 1.0) -> Effects:
@@ -54,7 +53,8 @@ def fit_effects(pairs: PairTable, iterations: int = 10, prior_clicks: float = 1.
         if other is None:
             weighted = pairs.rows.withColumn("effect", F.lit(1.0))
         else:
-            weighted = pairs.rows.join(pairs.joinable(other.select(other_side, "effect"), other_side), other_side, "left")
+            known = pairs.joinable(other.select(other_side, "effect"), other_side)
+            weighted = pairs.rows.join(known, other_side, "left")
         predicted = pairs.clicked_share * F.sum(F.col("impressions") * F.col("effect"))
         return weighted.groupBy(side).agg(
             F.sum("impressions").alias("impressions"),

@@ -75,7 +75,7 @@ def _fit_segments(pairs: PairTable, observed: DataFrame, segment_count: int, ite
         lift = _lift(*(F.col("totals")[segment][name] - own * F.col(name) for name in ("clicked", "expected")))
         return F.sum(F.col("clicked") * F.log(lift) - F.col("expected") * lift)
 
-    fits = F.array(*(F.struct(poisson_fit(each).alias("fit"), F.lit(each).alias("no")) for each in range(segment_count)))
+    fits = F.array(*(F.struct(poisson_fit(each), F.lit(each).alias("no")) for each in range(segment_count)))
     assigned = observed.withColumn("segment", F.pmod(F.hash("referrer"), F.lit(segment_count)))
     for _ in range(iterations):
         totals = pairs.joinable(_segment_totals(assigned, segment_count), "ad_id")

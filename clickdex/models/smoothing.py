@@ -69,7 +69,9 @@ def _split(strength: float, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return strength / (1 + np.exp(-log_odds)), strength / (1 + np.exp(log_odds))
 
 
-def _maximize(function: Callable[[np.ndarray], np.ndarray], low: float, high: float, passes: int) -> tuple[float, float]:
+def _maximize(
+    function: Callable[[np.ndarray], np.ndarray], low: float, high: float, passes: int
+) -> tuple[float, float]:
     """The best point of a grid that closes in on it tenfold in each pass, and the value there."""
     for _ in range(passes):
         grid = np.linspace(low, high, 21)

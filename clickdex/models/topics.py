@@ -33,11 +33,11 @@ def topic_mixtures(bags: BagsOfWords, topic_count: int = 12, passes: int = 4, la
         topics = _topics_from(_token_shares(bags.documents, topics), bags.size, topic_count)
 
     terms = np.array(bags.vocabulary.toArrow().sort_by("index")["term"].to_pylist(), dtype=object)
-    labels = [F.lit(terms[order[:label_terms]].tolist()).cast("array<string>") for order in _most_telling(topics, len(terms))]
-    return (
-        _mixtures(bags.documents, topics)
-        .select("doc", F.posexplode("weights").alias("topic", "weight"))
-        .select("doc", (F.col("topic") + 1).alias("topic_no"), "weight", F.get(F.array(*labels), "topic").alias("topic_terms"))
+    leading = terms[_most_telling(topics, len(terms))[:, :label_terms]].tolist()
+    labels = F.array(*(F.lit(words).cast("array<string>") for words in leading))
+    weights = _mixtures(bags.documents, topics).select("doc", F.posexplode("weights").alias("topic", "weight"))
+    return weights.select(
+        "doc", (F.col("topic") + 1).alias("topic_no"), "weight", F.get(labels, "topic").alias("topic_terms")
     )
 
 

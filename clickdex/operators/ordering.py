@@ -104,6 +104,7 @@ def _continue_sums(
     sliced: DataFrame, carried: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Running sums per slice. What is carried into a slice joins it as a leading row, which saves a join."""
-    both = sliced.withColumns(dict(amounts)).unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
+    leading = carried.withColumn(_CARRIED, F.lit(True))
+    both = sliced.withColumns(dict(amounts)).unionByName(leading, allowMissingColumns=True)
     window = Window.partitionBy(*keys, _SLICE).orderBy(F.asc_nulls_last(_CARRIED), *order)
     return both.withColumns({name: _sum_of_earlier(name, window) for name in amounts}).where(F.col(_CARRIED).isNull())

@@ -43,7 +43,7 @@ def document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's frequency, document frequency and number in the sorted index."""
-    return index.term_dictionary(inputs.postings(spark, data_dir))
+    return index.term_dictionary(inputs.vocabulary(spark, data_dir))
 
 
 def folded_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickdex.ads.attribution import PRECEDENCE, attribute_clicks, fields_through, kept_impressions
 from clickdex.ads.records import FIELDS, RATE_FIELDS, parse_lines
 from clickdex.corpus.documents import visible_files
-from clickdex.corpus.index import postings_of
+from clickdex.corpus.index import postings_of, vocabulary_of
 from clickdex.sources.tables import read_logs, read_table, use_all_cores
 
 
@@ -38,6 +38,11 @@ def postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings_of(files(spark, data_dir))
 
 
+def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The occurrences and documents of each term of the corpus."""
+    return vocabulary_of(files(spark, data_dir))
+
+
 def searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved searches."""
     return read_table(spark, data_dir, "saved_searches")

@@ -26,3 +26,8 @@ def numbered_offset_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_seek_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each 4 KB block of a shipped file, the lines that start in it."""
     return offsets.seek_index(inputs.shipped_lines(spark, data_dir))
+
+
+def missing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of lines that never arrived, and have to be shipped again."""
+    return offsets.missing_lines(inputs.shipped_lines(spark, data_dir))

@@ -22,8 +22,8 @@ def parse_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that cannot be read, what is wrong with each, and as which kind the rates count it."""
-    malformed = inputs.records(spark, data_dir, fields=()).where("malformed")
-    return malformed.select("source_log", "log_file", "line_no", outcome().alias("outcome"), "is_impression", "raw_line")
+    malformed = inputs.records(spark, data_dir, fields=()).where("malformed").withColumn("outcome", outcome())
+    return malformed.select("source_log", "log_file", "line_no", "outcome", "is_impression", "raw_line")
 
 
 def ingest_ad_logs(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -47,10 +47,10 @@ def term_skip_filters(spark: SparkSession, data_dir: str, path: str | None = Non
 
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commoner terms within two edits of the words of the searches."""
-    vocabulary = index.term_totals(inputs.postings(spark, data_dir))
+    vocabulary = inputs.vocabulary(spark, data_dir)
     return suggest.spelling_suggestions(vocabulary, search.search_terms(inputs.searches(spark, data_dir)))
 
 
 def prefix_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most widespread terms for every prefix of up to four characters."""
-    return suggest.prefix_completions(index.term_totals(inputs.postings(spark, data_dir)))
+    return suggest.prefix_completions(inputs.vocabulary(spark, data_dir))

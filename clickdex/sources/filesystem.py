@@ -22,12 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def list_names(spark: SparkSession, folder: str, skip: int = 0) -> list[str]:
+    """The sorted names in a folder, less the first ``skip``; none if the folder does not exist."""
+    system, pattern = _locate(spark, f"{folder}/*")
+    entries = system.globStatus(pattern)
+    return [entries[place].getPath().getName() for place in range(skip, len(entries))]
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -1,8 +1,9 @@
 """Parquet tables that jobs can update safely, although any job may stop at any time.
 
 A job writes its changes to new folders ``<table>/commit=<name>`` and then creates the empty file
-``_commits/<name>``. Readers ignore folders without that marker, so they see all of a commit or none
-of it, across tables. Nothing is overwritten, moved or deleted. A store has one writer at a time.
+``_commits/<name>+<table>+...``. Readers ignore folders without such a marker, so they see all of a
+commit or none of it, across tables. Nothing is overwritten, moved or deleted. A store has one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +74,13 @@ class Commit:
 
     store: TableStore
     name: str
+    tables: list[str] = field(default_factory=list)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write this commit's rows of ``table`` and return them as written."""
         folder = self.store.folder(table, self.name)
         rows.select(*table.columns).write.partitionBy(*table.partition_by).parquet(folder)
+        self.tables.append(table.name)
         return self.store.scan(table, [folder]).drop(COMMIT)
 
 
@@ -92,14 +95,15 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._markers: list[list[str]] = []
 
     def commits(self, table: Table | None = None) -> list[str]:
         """The finished commits, oldest first; with ``table``, those that wrote to it."""
-        finished = filesystem.list_names(self.spark, f"{self.path}/_commits")
-        if table is None:
-            return finished
-        folders = set(filesystem.list_names(self.spark, f"{self.path}/{table.name}"))
-        return [name for name in finished if f"{COMMIT}={name}" in folders]
+        # Markers are only ever added at the end, so a long-running job fetches just the new ones.
+        known = self._markers
+        added = filesystem.list_names(self.spark, f"{self.path}/_commits", skip=len(known))
+        self._markers = markers = known + [marker.split("+") for marker in added]
+        return [name for name, *tables in markers if table is None or table.name in tables]
 
     def labels(self) -> list[str]:
         """The labels of the finished commits, oldest first. Jobs skip work whose label is here."""
@@ -111,8 +115,9 @@ class TableStore:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"a commit label may hold only letters, digits, '_' and '-': {label!r}")
         name = f"{len(self.commits()) + 1:010d}.{uuid.uuid4().hex[:12]}.{label}"
-        yield Commit(self, name)
-        filesystem.create_marker(self.spark, f"{self.path}/_commits/{name}")
+        commit = Commit(self, name)
+        yield commit
+        filesystem.create_marker(self.spark, f"{self.path}/_commits/" + "+".join([name, *commit.tables]))
 
     def folder(self, table: Table, commit: str) -> str:
         """Where one commit keeps its rows of a table."""
@@ -158,9 +163,10 @@ class TableStore:
                     commit.write(table, rows.sortWithinPartitions(*table.keys) if table.keys else rows)
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders that :meth:`read` no longer needs, for a retention policy to remove."""
+        """The folders that only :meth:`history` still needs, for a retention policy to remove."""
         current = set(self._current(table))
-        return [self.folder(table, name) for name in self.commits(table) if name not in current]
+        folders = (self.folder(table, name) for name in self.commits(table) if name not in current)
+        return [folder for folder in folders if filesystem.exists(self.spark, folder)]
 
     def _current(self, table: Table) -> list[str]:
         commits = self.commits(table)

@@ -55,6 +55,7 @@ WORDS = [
     *("x" * 300, "x" * 299 + "y", *(f"rare{number}" for number in range(150))),
 ]
 SEPARATORS = [*[" "] * 8, "  ", "\t", "\f", "\n", "\r\n", "\r", "\n\n", " \r\r\n"]
+LINE_ENDS = ["\n", "\r\n", "\r", None]
 SEARCHES = [
     *(("the", None), ("the", "the"), ("cat dog", None), ("cat dog", None), ("the the", "cat"), ("the cat the", "")),
     *((" dog\tthe  cat ", "Zebra 42"), (None, "cat"), ("", None), (" \t", None), ("missing the", None), ("ct", None)),
@@ -102,7 +103,8 @@ def _number(chance: random.Random, usual: int) -> object:
 def _log_lines(chance: random.Random) -> list[tuple[int, str]]:
     lines = []
     for number in range(1200):
-        shown = START + chance.randrange(24) * DAY + chance.randrange(-6, 6) * 30 * MINUTE + chance.choice([0, 0, 1, -1])
+        midnight = START + chance.randrange(24) * DAY
+        shown = midnight + chance.randrange(-6, 6) * 30 * MINUTE + chance.choice([0, 0, 1, -1])
         user = _hot(chance, "hot-user", USERS)
         for _ in range(chance.choice([0, *[1] * 8, 2, 3])):
             keys = {
@@ -124,7 +126,8 @@ def _log_lines(chance: random.Random) -> list[tuple[int, str]]:
     lines.append((clicked, impression("hot-id", "hot.example", "ad1", ts=clicked, userId="hot-user")))
     for _ in range(700):
         clicked += chance.choice([0, 1, *[2 * SECOND] * 9, 10 * SECOND + 1, MINUTE - 1, MINUTE, MINUTE + 1])
-        lines.append((clicked, click("hot-id", ts=clicked, userId=_hot(chance, "bot", ["bot", "bot2", None]), ip="hot")))
+        bot = _hot(chance, "bot", ["bot", "bot2", None])
+        lines.append((clicked, click("hot-id", ts=clicked, userId=bot, ip="hot")))
     for link in range(60):
         lines.append((START, click("chain", userId=f"link{link // 2:02}", ip=f"hop{(link + 1) // 2}")))
 
@@ -150,7 +153,8 @@ def _text(chance: random.Random, words: int, separators: list[str] = SEPARATORS)
 def _files(chance: random.Random) -> dict[str, str | None]:
     files = {f"shelf{number % 3}/doc{number}.txt": _text(chance, chance.randrange(30)) for number in range(280)}
     files |= {f"box{number}/notes.txt": _text(chance, 10) for number in range(140)}
-    files |= {path: _text(chance, 12) for path in ("a b+c%20.txt", "_dir/seen.txt", "x/_hidden", "x/.hidden", "x/é😀.txt")}
+    odd_paths = ("a b+c%20.txt", "_dir/seen.txt", "x/_hidden", "x/.hidden", "x/é😀.txt")
+    files |= {path: _text(chance, 12) for path in odd_paths}
     files |= {"x/null.txt": None, "x/empty.txt": "", "x/blank.txt": " \r\n\n\t", "x/one.txt": "the"}
     return files | {"deep/er/large.txt": _text(chance, 3000), "x/copy.txt": files["shelf1/doc1.txt"]}
 
@@ -176,7 +180,7 @@ def _shipped_lines(chance: random.Random) -> list[tuple]:
         "sparse.txt": [-70_000, -1, 0, 1, 2, 65_535, 65_536, 65_537, 10**6, 2**62, 2**62 + 1],
     }
     rows = [
-        (path, number, _text(chance, chance.choice([0, 0, 3, 8]), [" ", "\t"]), chance.choice(["\n", "\r\n", "\r", None]))
+        (path, number, _text(chance, chance.choice([0, 0, 3, 8]), [" ", "\t"]), chance.choice(LINE_ENDS))
         for path, line_numbers in numbers.items()
         for number in line_numbers
     ]

@@ -19,7 +19,9 @@ from clickdex.plans import clicks, performance, visitors
 from tests.support.compare import rows_of, select
 from tests.support.tables import HOUR, SECOND, START, click, frame, impression, log
 
-IMPRESSIONS = "impression_id string, referrer string, ad_id string, ts bigint, device string, slot bigint, clicks bigint"
+IMPRESSIONS = (
+    "impression_id string, referrer string, ad_id string, ts bigint, device string, slot bigint, clicks bigint"
+)
 
 
 def area_under_curve(labels, scores):
@@ -95,7 +97,14 @@ def test_smoothed_shares(spark, data_dir):
 
 @pytest.mark.parametrize(
     "groups",
-    [[(9, 0)] * 5, [(4, 4)] * 5, [(50, 0), (50, 50)] * 9, [(1000, 100)] * 50, [(1, 0), (1, 1)], [(10**7, 10**6), (3, 2)]],
+    [
+        [(9, 0)] * 5,
+        [(4, 4)] * 5,
+        [(50, 0), (50, 50)] * 9,
+        [(1000, 100)] * 50,
+        [(1, 0), (1, 1)],
+        [(10**7, 10**6), (3, 2)],
+    ],
 )
 def test_prior_at_the_edges_of_its_range(spark, groups):
     totals = frame(spark, [(n, k, n - k) for n, k in groups], "impressions bigint, clicked bigint, unclicked bigint")
@@ -110,7 +119,8 @@ def test_click_prediction_on_later_impressions(spark, sample_dir, tmp_path):
     assert area_under_curve(labels, probabilities) >= 0.66
     assert 0.8 <= sum(probabilities) / sum(labels) <= 1.2
 
-    strangers = frame(spark, [("1", None, None, 0, None, None, 0), ("2", "new", "new", 0, "new", 10**12, 0)], IMPRESSIONS)
+    unseen = [("1", None, None, 0, None, None, 0), ("2", "new", "new", 0, "new", 10**12, 0)]
+    strangers = frame(spark, unseen, IMPRESSIONS)
     scored = click_model.score_impressions(PipelineModel.load(str(tmp_path / "model")), strangers)
     assert all(0.01 < row.probability < 0.5 for row in scored.collect())
 

@@ -128,7 +128,8 @@ def test_frequent_phrases(spark, data_dir):
 
 def test_frequent_phrases_when_the_sketches_overflow(spark):
     texts = {str(file): "a b c " * 12 + " ".join(f"{file}-{word}" for word in range(900)) for file in range(20)}
-    exact = Counter(" ".join(gram) for words in map(str.split, texts.values()) for gram in zip(words, words[1:], words[2:]))
+    grams = (gram for words in map(str.split, texts.values()) for gram in zip(words, words[1:], words[2:]))
+    exact = Counter(map(" ".join, grams))
     reported = dict(rows_of(frequent_phrases(corpus(spark, texts), one_in=100)))
     assert "a b c" in reported
     assert_frequent_items(reported, exact, 100)
@@ -136,7 +137,8 @@ def test_frequent_phrases_when_the_sketches_overflow(spark):
 
 def test_skip_filters_miss_no_file_and_stay_small(spark, data_dir, tmp_path):
     candidates = rows_of(searching.term_skip_filters(spark, data_dir, str(tmp_path)))
-    files = {path: set(terms) for path, terms in select(data_dir, "SELECT file_path, list(term) FROM tokens GROUP BY ALL")}
+    tokens = select(data_dir, "SELECT file_path, list(term) FROM tokens GROUP BY ALL")
+    files = {path: set(terms) for path, terms in tokens}
     searches = select(data_dir, "SELECT search_id, words FROM searches WHERE len(words) > 0")
     considered = {(search_id, path): files[path].issuperset(words) for search_id, words in searches for path in files}
     matching = {pair for pair, matches in considered.items() if matches}

@@ -87,7 +87,8 @@ def test_a_changed_index_equals_a_rebuild(spark, tmp_path):
     first = changes((5, "old", "delete", None), (3, "x/n", "put", "cat cat"), (4, "new", "put", "dog"))
     with stopping_before_commit():
         index.apply(first)
-    assert rows_of(index.apply(first)) == [("bye", "old", 1, 0), ("cat", "n", 2, 3), ("dog", "n", 1, 0), ("dog", "new", 0, 1)]
+    changed = rows_of(index.apply(first))
+    assert changed == [("bye", "old", 1, 0), ("cat", "n", 2, 3), ("dog", "n", 1, 0), ("dog", "new", 0, 1)]
     assert index.apply(first.union(changes((2, "old", "put", "stale")))).isEmpty()
 
     rebuilt = postings_of(corpus(spark, {"x/n": "cat cat", "y/n": "cat", "new": "dog"}))

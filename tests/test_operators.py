@@ -93,7 +93,8 @@ def test_as_of_join_takes_the_latest_and_then_the_greatest(spark, events):
     def match(key, time):
         if key is None or time is None:
             return None
-        return max(((at, amount) for k, at, amount in candidates if k == key and 0 <= time - at <= 3), default=(0, None))[1]
+        recent = [(at, amount) for other, at, amount in candidates if other == key and 0 <= time - at <= 3]
+        return max(recent)[1] if recent else None
 
     joined = timeline.as_of_join(
         frame(spark, probes, "key string, at bigint"), frame(spark, candidates, EVENTS), "key", "at", tolerance=3

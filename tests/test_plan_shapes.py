@@ -30,7 +30,14 @@ def test_click_queries_set_impressions_aside_before_parsing(plan):
 
 @pytest.mark.parametrize(
     "name",
-    ["click_rate", "inverted_index", "offset_listing", "visitor_sessions", "spelling_suggestions", "large_file_offsets"],
+    [
+        "click_rate",
+        "inverted_index",
+        "offset_listing",
+        "visitor_sessions",
+        "spelling_suggestions",
+        "large_file_offsets",
+    ],
 )
 def test_no_python_no_cross_join_and_no_single_task(plan, name):
     assert not re.search("Python|MapIn|CartesianProduct|NestedLoop|SinglePartition", plan(name))

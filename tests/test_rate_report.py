@@ -109,7 +109,8 @@ def test_a_label_with_a_tab_is_read_back_whole(spark, tmp_path):
 
 
 def test_typed_tables_are_joined_and_saved_with_null_and_empty_intact(spark, tmp_path):
-    shown = frame(spark, [("1", None, ""), ("2", '~^}"\n', None)], "impression_id string, referrer string, ad_id string")
+    rows = [("1", None, ""), ("2", '~^}"\n', None)]
+    shown = frame(spark, rows, "impression_id string, referrer string, ad_id string")
     clicked = frame(spark, [("2",), ("2",), ("3",)], "impression_id string")
     save_attribution(attribute_clicks(as_records(shown, clicked)), str(tmp_path))
     assert rows_of(load_attribution(spark, str(tmp_path))) == [

@@ -36,9 +36,8 @@ def test_no_close_term_is_missed(spark, max_edits):
     terms = ["".join(letters) for length in range(1, 7) for letters in itertools.product("aé😀", repeat=length)]
     vocabulary = {term: chance.randint(1, 9) for term in terms}
     words = {*terms[:14], *chance.sample(terms, 30), "z", "zz", "aèa😁a", "aaaaaaaa"}
-    found = spelling_suggestions(
-        frame(spark, vocabulary.items(), "term string, docs bigint"), frame(spark, zip(words), "term string"), max_edits, 2000
-    )
+    table = frame(spark, vocabulary.items(), "term string, docs bigint")
+    found = spelling_suggestions(table, frame(spark, zip(words), "term string"), max_edits, 2000)
     assert rows_of(found) == suggest_in_python(vocabulary, words, max_edits, 2000)
 
 

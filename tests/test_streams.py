@@ -6,6 +6,7 @@ import functools
 import pyarrow.parquet as pq
 import pytest
 
+from clickdex.cli import main
 from clickdex.sources.store import TableStore
 from clickdex.sources.tables import stream_table
 from clickdex.streaming import clicks, texts, traffic
@@ -97,7 +98,8 @@ def test_a_log_that_runs_ahead_does_not_make_the_other_late(spark, inbox, path):
 def test_every_line_is_counted_or_set_aside(spark, inbox, path):
     job = traffic.HourlyTraffic(spark, path)
     odd = ["junk", click("1"), click("1", ts=0), click("1", ts=START + DAY)]
-    feed(job, inbox(), [impression("1", ts=START), click("1", ts=START - 1)], [click("1", adId="a", ts=START + 1), *odd])
+    first = [impression("1", ts=START), click("1", ts=START - 1)]
+    feed(job, inbox(), first, [click("1", adId="a", ts=START + 1), *odd])
     midnight = datetime.datetime(2025, 3, 3)
     assert rows_of(job.result()) == [(midnight - datetime.timedelta(hours=1), None, 0, 1), (midnight, "a", 1, 1)]
     reasons = ["malformed", "untimed", "late", "future"]
@@ -171,6 +173,16 @@ def test_files_of_one_name_are_pooled_across_batches(spark, inbox, path):
     assert rows_of(job.result()) == [("cat", "n", 3, 2), ("dog", "n", 1, 1)]
 
 
+def test_stream_command_works_off_an_inbox(spark, inbox, path):
+    files = inbox("corpus_files")
+    files.deliver([("a", "cat")])
+    files.deliver([("b", "cat")])
+    assert main(["stream", "index", path, str(files.folder), "--files-per-batch", "1"]) == 0
+    job = texts.GrowingIndex(spark, path)
+    assert {"batch-0", "batch-1"} <= set(job.store.labels())
+    assert rows_of(job.result()) == [("cat", "a", 1, 1), ("cat", "b", 1, 1)]
+
+
 def test_a_stale_update_cannot_revive_a_deleted_file(spark, inbox, path):
     def changes(*rows):
         return [(*row, moment(START)) for row in rows]
