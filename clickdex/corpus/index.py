@@ -14,6 +14,7 @@ from clickdex.functions import text
 from clickdex.functions.clock import period_no
 from clickdex.operators.joins import look_up
 from clickdex.operators.ordering import number_rows, sums_before, sums_before_position
+from clickdex.sources.scratch import materialize
 
 
 def postings_of(texts: DataFrame, *unit: str, column: str = "file_text") -> DataFrame:
@@ -65,20 +66,39 @@ def posting_lists(postings: DataFrame, doc: str = "doc") -> DataFrame:
     return postings.groupBy("term").agg(expanded.alias("postings"), F.sum("occurrences").alias("occurrences"))
 
 
-def index_report(postings: DataFrame, wrap_bytes: int | None = None) -> DataFrame:
-    """Per term, ``postings_text``: a name and a space for each occurrence, in order of name.
+def index_report(postings: DataFrame, *part: str) -> DataFrame:
+    """Per term, or per term and ``part``: ``postings_text``, a name and a space for each occurrence in order."""
+    names = F.transform(_runs("doc"), lambda run: F.repeat(F.concat(run["doc"], F.lit(" ")), run["n"]))
+    return postings.groupBy("term", *part).agg(F.array_join(names, "").alias("postings_text"))
+
+
+def split_long_lists(postings: DataFrame, part_bytes: int) -> DataFrame:
+    """Add ``part``, from 0, which cuts each term's :func:`index_report` text into about ``part_bytes``.
 
-    A Spark value ends at 2 GB. For a corpus whose commonest terms go beyond that, ``wrap_bytes``
-    continues a list in further rows of about that length, which ascend in ``part``.
+    Only the postings of the terms that are that long get sorted. One document's occurrences may be
+    shared among several parts.
     """
-    if wrap_bytes is None:
-        parts = postings.withColumn("part", F.lit(0))
-    else:
-        size = (F.octet_length("doc") + 1) * F.col("occurrences")
-        placed = sums_before(postings, ["term"], ["doc"], {"start": size})
-        parts = placed.withColumn("part", period_no(F.col("start"), wrap_bytes))
-    names = F.transform(_runs("doc"), lambda run: F.repeat(F.concat(run["doc"], F.lit(" ")), run["n"]))
-    return parts.groupBy("term", "part").agg(F.array_join(names, "").alias("postings_text"))
+    postings = materialize(postings)
+    name_bytes, count, start = F.octet_length("doc") + 1, F.col("occurrences"), F.col("start")
+    lengths = postings.groupBy("term").agg(F.sum(name_bytes * count).alias("bytes"))
+    long_terms = materialize(lengths.where(F.col("bytes") > part_bytes).select("term"))
+    if long_terms.isEmpty():
+        return postings.withColumn("part", F.lit(0))
+
+    def starting_before(part: Column) -> Column:
+        names = F.ceil((part * part_bytes - start) / name_bytes)
+        return F.least(F.greatest(names, F.lit(0)), count)
+
+    long = postings.join(long_terms, "term", "left_semi")
+    parts = F.sequence(period_no(start, part_bytes), period_no(start + name_bytes * (count - 1), part_bytes))
+    split = (
+        sums_before(long, ["term"], ["doc"], {"start": name_bytes * count})
+        .withColumn("part", F.explode(parts))
+        .withColumn("occurrences", starting_before(F.col("part") + 1) - starting_before(F.col("part")))
+        .where(count > 0)
+        .drop("start")
+    )
+    return postings.join(long_terms, "term", "left_anti").withColumn("part", F.lit(0)).unionByName(split)
 
 
 def term_dictionary(vocabulary: DataFrame) -> DataFrame:

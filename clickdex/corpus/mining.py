@@ -82,12 +82,14 @@ def matching_ads(postings: DataFrame, ads: DataFrame, count: int = 3) -> DataFra
         .groupBy("ad_id")
         .agg(F.max_by("term", F.struct("crowd", "term")).alias("deferred"))
     )
-    probes = targets.join(deferred, "ad_id", "left").where(~F.col("term").eqNullSafe(F.col("deferred")))
+    probes = materialize(targets.join(deferred, "ad_id", "left").where(~F.col("term").eqNullSafe(F.col("deferred"))))
+    # Postings compress so well that their size on disk would tempt Spark to broadcast them.
+    checks = held.select("doc", F.col("term").alias("deferred"), F.lit(1).alias("extra")).hint("merge")
     matches = (
         held.join(probes, "term")
         .groupBy("doc", "ad_id", "rate", "deferred")
         .count()
-        .join(held.select("doc", F.col("term").alias("deferred"), F.lit(1).alias("extra")), ["doc", "deferred"], "left")
+        .join(checks, ["doc", "deferred"], "left")
         .withColumn("matched", F.col("count") + F.coalesce("extra", F.lit(0)))
     )
     best = top_per_group(matches, ["doc"], [F.desc("matched"), *by_rate], count)

@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickdex.corpus.index import index_report, postings_of
+from clickdex.corpus.index import index_report, postings_of, split_long_lists
 from clickdex.sources import textfiles
 from clickdex.sources.scratch import materialize
 
+WRAP_BYTES = 256 * 1024 * 1024
+
 
 def write_index_report(
-    spark: SparkSession, source: str, output: str, wrap_bytes: int | None = None, doc: Column | None = None
+    spark: SparkSession, source: str, output: str, wrap_bytes: int = WRAP_BYTES, doc: Column | None = None
 ) -> None:
     """Write ``term<TAB>postings`` for the text files at ``source`` to the new folder ``output``.
 
-    With ``wrap_bytes``, a longer list continues on further lines of the same term. A file is posted
-    under its base name, or under ``doc``, an expression of the column ``file_name``.
+    No posting is ever dropped. A line has to fit in the memory of whoever writes or reads it, so a list
+    of more than ``wrap_bytes`` continues on further lines of the same term, which other tasks build.
+    A file is posted under its base name, or under ``doc``, an expression of the column ``file_name``.
     """
     textfiles.require_absent(spark, output)
     lines = textfiles.read_lines(spark, source).withColumn("doc", F.col("file_name") if doc is None else doc)
-    report = index_report(postings_of(lines, column="line_text"), wrap_bytes)
+    report = index_report(split_long_lists(postings_of(lines, column="line_text"), wrap_bytes), "part")
     textfiles.write_report(report, "term", "postings_text", output, tie_breaker="part")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickdex.operators.ranking import top_per_group
+from clickdex.sources.scratch import materialize
 
 
 def prefix_completions(vocabulary: DataFrame, longest_prefix: int = 4, count: int = 5) -> DataFrame:
@@ -25,31 +26,27 @@ def spelling_suggestions(vocabulary: DataFrame, words: DataFrame, max_edits: int
     into ``max_edits + 1`` segments, of which the edits must leave one whole and near its place. That
     misses no match and takes a fixed number of keys per term, however long the term is.
     """
-    known = words.select("term").distinct().join(vocabulary, "term", "left")
-    segment_no = F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("segment_no")
-    segments = known.select(
-        F.col("term").alias("query_term"),
-        F.coalesce("docs", F.lit(0)).alias("own_docs"),
-        F.length("term").alias("word_length"),
-        segment_no,
-    ).withColumn("segment", _segment("query_term", F.lit(0), max_edits))
-
+    vocabulary = materialize(vocabulary.select("term", "docs"))
+    segments = (
+        words.select(F.col("term").alias("query_term"), F.length("term").alias("word_length"))
+        .distinct()
+        .withColumn("segment_no", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+        .withColumn("segment", _segment("query_term", F.lit(0), max_edits))
+    )
     probes = (
         vocabulary.select("term", "docs", F.inline(_alignments(max_edits)))
         .withColumn("word_length", F.length("term") - F.col("growth"))
         .withColumn("segment", _segment("term", F.col("shift"), max_edits))
     )
+    # Beyond its bound the distance is -1.
+    distance = F.levenshtein("query_term", "term", max_edits).alias("distance")
     close = (
         probes.join(segments, ["word_length", "segment_no", "segment"])
-        .where(F.col("docs") > F.col("own_docs"))
-        .select(
-            "query_term",
-            F.col("term").alias("suggestion"),
-            F.levenshtein("query_term", "term", max_edits).alias("distance"),
-            "docs",
-        )
+        .select("query_term", F.col("term").alias("suggestion"), distance, "docs")
         .where(F.col("distance") > 0)
         .distinct()
+        .join(vocabulary.toDF("query_term", "own_docs"), "query_term", "left")
+        .where(F.col("docs") > F.coalesce("own_docs", F.lit(0)))
     )
     best = top_per_group(close, ["query_term"], ["distance", F.desc("docs"), "suggestion"], count)
     return best.select("query_term", "place", "suggestion", "distance", "docs")

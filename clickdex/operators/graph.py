@@ -27,7 +27,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     edges = materialize(edges)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     links = materialize(
-        edges.join(broadcast_if_small(outgoing, node_bytes), "source").select(
+        look_up(edges, outgoing, ["source"], weight="outgoing").select(
             F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
         )
     )

@@ -6,7 +6,7 @@ on the slices in parallel, and carry one summary row per slice across the cuts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -46,7 +46,8 @@ def sums_before(
     if keys:
         # Only a group that opens some slice has anything to carry, and that is one group per slice.
         cut = join_null_safe(sliced, F.broadcast(_slice_heads(sliced).select(*keys)), keys, "left_semi")
-    return _continue_sums(sliced, _carried(cut, keys, amounts), keys, order, amounts).select(*rows.columns, *amounts)
+    both = _one_slice_per_task(_with_carried_rows(sliced, _carried(cut, keys, amounts), amounts))
+    return _sum_within_slices(both, keys, order, amounts).select(*rows.columns, *amounts)
 
 
 def sums_before_position(
@@ -65,7 +66,8 @@ def sums_before_position(
     carried = _carried(sliced, keys, amounts)
     # Most groups fit in one slice and carry nothing, so their rows need not be shuffled again.
     carried = carried.where(F.greatest(*(F.abs(name) for name in amounts), F.lit(0)) > 0)
-    return _continue_sums(sliced, carried, keys, [position], amounts).select(*rows.columns, *amounts)
+    both = _with_carried_rows(sliced, carried, amounts)
+    return _sum_within_slices(both, keys, [position], amounts).select(*rows.columns, *amounts)
 
 
 def with_successor(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -74,7 +76,7 @@ def with_successor(rows: DataFrame, keys: Sequence[str], order: Sequence[str], v
     # The first row of each slice is lent to the end of the slice before it.
     lent = _slice_heads(sliced).select(*keys, value, F.lag(_SLICE).over(Window.orderBy(_SLICE)).alias(_SLICE))
     successor = F.lead(value).over(Window.partitionBy(*keys, _SLICE).orderBy(F.asc_nulls_last(_PLACE)))
-    followed = sliced.unionByName(lent, allowMissingColumns=True).withColumn(name, successor)
+    followed = _one_slice_per_task(sliced.unionByName(lent, allowMissingColumns=True)).withColumn(name, successor)
     return followed.dropna(subset=_PLACE).select(*rows.columns, name)
 
 
@@ -85,6 +87,11 @@ def _sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
 
 
+def _one_slice_per_task(rows: DataFrame) -> DataFrame:
+    """Hashing would send several of these large slices to one task and none to others."""
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
+
+
 def _slice_heads(sliced: DataFrame) -> DataFrame:
     return sliced.where(F.col(_PLACE) == 0)
 
@@ -100,11 +107,12 @@ def _carried(sliced: DataFrame, keys: Sequence[str], amounts: Mapping[str, Colum
     return totals.select(*keys, _SLICE, *(_sum_of_earlier(name, slices).alias(name) for name in amounts))
 
 
-def _continue_sums(
-    sliced: DataFrame, carried: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
-) -> DataFrame:
-    """Running sums per slice. What is carried into a slice joins it as a leading row, which saves a join."""
+def _with_carried_rows(sliced: DataFrame, carried: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """What is carried into a slice becomes a leading row of it, which saves a join."""
     leading = carried.withColumn(_CARRIED, F.lit(True))
-    both = sliced.withColumns(dict(amounts)).unionByName(leading, allowMissingColumns=True)
+    return sliced.withColumns(dict(amounts)).unionByName(leading, allowMissingColumns=True)
+
+
+def _sum_within_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], names: Iterable[str]) -> DataFrame:
     window = Window.partitionBy(*keys, _SLICE).orderBy(F.asc_nulls_last(_CARRIED), *order)
-    return both.withColumns({name: _sum_of_earlier(name, window) for name in amounts}).where(F.col(_CARRIED).isNull())
+    return rows.withColumns({name: _sum_of_earlier(name, window) for name in names}).where(F.col(_CARRIED).isNull())

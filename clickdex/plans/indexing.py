@@ -22,7 +22,7 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the index report, in order, from the corpus table instead of text files."""
-    return index.index_report(inputs.postings(spark, data_dir)).select("term", "postings_text").orderBy("term")
+    return index.index_report(inputs.postings(spark, data_dir)).orderBy("term")
 
 
 def posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from clickdex.streaming import clicks, texts, traffic
 
 # Each job, and the input table whose columns its files have. Both ad logs have the same columns.
 JOBS = {
-    "click-rates": (traffic.LiveClickRates, "impression_log"),
+    "click-rates": (traffic.LiveRates, "impression_log"),
     "distinct-events": (traffic.DistinctEvents, "impression_log"),
     "hourly-traffic": (traffic.HourlyTraffic, "impression_log"),
     "frequency-caps": (traffic.FrequencyCaps, "impression_log"),

@@ -16,7 +16,7 @@ from clickdex.streaming.event_time import timed_records, with_watermark
 from clickdex.streaming.job import StreamingJob, cached
 
 
-class LiveClickRates(StreamingJob):
+class LiveRates(StreamingJob):
     """The click-rate table, corrected after every batch. No line is too late for it."""
 
     def __init__(self, spark: SparkSession, path: str):

@@ -62,6 +62,11 @@ def test_running_sums_continue_across_slices(spark, events):
     assert Counter(rows_of(ordering.sums_before_position(rows, ["key"], "at", amounts, slice_positions=16))) == expected
 
 
+def test_the_hot_group_is_summed_by_several_tasks(spark, events):
+    summed = ordering.sums_before(frame(spark, events, EVENTS), ["key"], ["at"], {"before": F.col("amount")})
+    assert largest_task(summed) < len(events) / 5
+
+
 def test_successors_are_found_across_slices_even_if_null(spark, events):
     events = [(key, at, amount if amount > 1 else None) for key, at, amount in events]
     followed = ordering.with_successor(frame(spark, events, EVENTS), ["key"], ["at"], "amount", "next")

@@ -71,7 +71,7 @@ def state_rows(query):
 
 
 def test_click_rates_follow_late_impressions(spark, inbox, path):
-    job = traffic.LiveClickRates(spark, path)
+    job = traffic.LiveRates(spark, path)
     feed(job, inbox(), [click("1"), impression("2")], [impression("1", "q"), click("1")], [impression("1"), click("1")])
     assert rows_of(job.result()) == [("r", "a", 3, 1, 0.75)]
 

@@ -53,6 +53,13 @@ def test_a_wrapped_list_continues_in_order_and_loses_nothing(spark, many_tasks,
     assert "".join(line.removeprefix("the\t") for line in lines) == "".join(f"{name} " * 2 for name in names)
 
 
+def test_one_file_with_a_term_very_often_is_wrapped_too(spark, many_tasks, tmp_path):
+    source = write_files(tmp_path / "in", {"a": "the " * 7 + "cat", "a-very-long-name": "the the", "z": "the zoo"})
+    reports.write_index_report(spark, source, str(tmp_path / "out"), wrap_bytes=6)
+    wrapped = ["a a a ", "a a a ", "a a-very-long-name ", "a-very-long-name ", "z "]
+    assert report_text(tmp_path / "out").splitlines() == ["cat\ta ", *(f"the\t{part}" for part in wrapped), "zoo\tz "]
+
+
 def test_offset_report_interleaves_files_in_numeric_order(spark, many_tasks, tmp_path):
     files = {"a.txt": "alpha\n\ncafé\nlast", "sub/b.gz": gzip.compress(b"beta\r\nx\ty\r\n"), "_no": "x", "empty": ""}
     assert main(["offsets", write_files(tmp_path / "in", files), str(tmp_path / "out")]) == 0
