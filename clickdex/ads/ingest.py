@@ -9,20 +9,25 @@ from clickdex.ads.attribution import as_records
 from clickdex.ads.records import FIELDS, parse_lines, record_kind
 from clickdex.functions.clock import day_of
 from clickdex.sources import filesystem
-from clickdex.sources.scratch import materialize
-from clickdex.sources.store import COMMIT, Table, TableStore
+from clickdex.sources.store import Table, TableStore
 
+IMPRESSIONS, CLICKS, QUARANTINE = "impressions", "clicks", "quarantine"
 
-def _daily_table(name: str, columns: str) -> Table:
-    schema = f"log_file string, line_no bigint, received_at timestamp, {columns}, received_day date"
-    return Table(name, schema, partition_by=("received_day",))
+_ORIGIN = ("log_file", "line_no", "received_at", "received_day")
+COLUMNS = {
+    IMPRESSIONS: (*_ORIGIN, *FIELDS),
+    CLICKS: (*_ORIGIN, *FIELDS),
+    QUARANTINE: (*_ORIGIN, "raw_line", "outcome"),
+}
 
-
-_RECORD_COLUMNS = ", ".join(f"{name} {kind}" for name, (_, kind) in FIELDS.items())
-
-IMPRESSIONS = _daily_table("impressions", _RECORD_COLUMNS)
-CLICKS = _daily_table("clicks", _RECORD_COLUMNS)
-QUARANTINE = _daily_table("quarantine", "raw_line string, outcome string")
+# The three tables are folders of one write, so a load parses, shuffles and writes each line once.
+_LOAD = Table(
+    "loads",
+    "log_file string, line_no bigint, received_at timestamp, "
+    + "".join(f"{name} {kind}, " for name, (_, kind) in FIELDS.items())
+    + "raw_line string, outcome string, table_name string, received_day date",
+    partition_by=("table_name", "received_day"),
+)
 
 
 class MalformedLogError(ValueError):
@@ -50,36 +55,24 @@ class LogWarehouse:
 
         With ``strict``, a malformed line raises :class:`MalformedLogError` and nothing is published.
         """
-        parsed = materialize(
-            parse_lines(lines).select(
-                "log_file",
-                "line_no",
-                "received_at",
-                *FIELDS,
-                F.when(F.col("malformed"), F.col("raw_line")).alias("raw_line"),
-                outcome().alias("outcome"),
-                day_of("received_at").alias("received_day"),
-            )
+        malformed = F.col("malformed")
+        routed = parse_lines(lines).withColumns(
+            {
+                "outcome": outcome(),
+                "raw_line": F.when(malformed, F.col("raw_line")),
+                "table_name": F.when(malformed, QUARANTINE).when(F.col("is_impression"), IMPRESSIONS).otherwise(CLICKS),
+                "received_day": day_of("received_at"),
+            }
         )
-        parts = {
-            IMPRESSIONS: parsed.where(F.col("outcome") == "impression"),
-            CLICKS: parsed.where(F.col("outcome") == "click"),
-            QUARANTINE: parsed.where(~F.col("outcome").isin("impression", "click")),
-        }
-        if strict and (bad := parts[QUARANTINE].first()):
-            raise MalformedLogError(f"{bad.log_file}, line {bad.line_no}: {bad.outcome}")
         with self.store.commit("load") as commit:
-            for table, rows in parts.items():
-                # Rebalancing gathers small days into one file and splits large ones among tasks.
-                commit.write(table, rows.hint("rebalance", "received_day"))
+            # Rebalancing gathers a small day into one file and splits a large one among tasks.
+            written = commit.write(_LOAD, routed.select(*_LOAD.columns).hint("rebalance", *_LOAD.partition_by))
+            if strict and (bad := written.where(F.col("table_name") == QUARANTINE).first()):
+                raise MalformedLogError(f"{bad.log_file}, line {bad.line_no}: {bad.outcome}")
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         """One of the three tables. Each day comes from the last load that had any line of that day."""
-        days_held = {each: self._days_by_load(each) for each in (IMPRESSIONS, CLICKS, QUARANTINE)}
-        last_load = {day: load for load, day in sorted(set().union(*days_held.values()))}
-        current = [(load, day) for load, day in days_held[table] if last_load[day] == load]
-        folders = [f"{self.store.folder(table, load)}/{day}" for load, day in current]
-        return self.store.scan(table, folders).drop(COMMIT)
+        return self._scan(table).select(*COLUMNS[table])
 
     def records(self) -> DataFrame:
         """The stored valid records, as the other jobs take them."""
@@ -87,17 +80,31 @@ class LogWarehouse:
 
     def summary(self) -> DataFrame:
         """The stored lines and distinct impression ids per day and outcome."""
-        stored = self.records().withColumn("outcome", record_kind())
+        valid_id = F.when(F.col("table_name") != QUARANTINE, F.col("impression_id"))
         return (
-            stored.unionByName(self.read(QUARANTINE), allowMissingColumns=True)
+            self._scan(*COLUMNS)
             .groupBy("received_day", "outcome")
-            .agg(F.count("*").alias("line_count"), F.count_distinct("impression_id").alias("distinct_ids"))
+            .agg(F.count("*").alias("line_count"), F.count_distinct(valid_id).alias("distinct_ids"))
         )
 
-    def _days_by_load(self, table: Table) -> list[tuple[str, str]]:
+    def superseded(self, table: str) -> list[str]:
+        """The folders of the days that a later load has replaced, for a retention policy to remove."""
+        return self._day_folders((table,), current=False)
+
+    def _scan(self, *tables: str) -> DataFrame:
+        return self.store.scan(_LOAD, self._day_folders(tables, current=True))
+
+    def _day_folders(self, tables: tuple[str, ...], current: bool) -> list[str]:
+        loads = [self.store.folder(_LOAD, commit) for commit in self.store.commits(_LOAD)]
+        held = [
+            (load, table, day)
+            for load in loads
+            for table in COLUMNS
+            for day in filesystem.list_names(self.store.spark, f"{load}/table_name={table}")
+        ]
+        last_load = {day: load for load, _, day in held}
         return [
-            (load, name)
-            for load in self.store.commits(table)
-            for name in filesystem.list_names(self.store.spark, self.store.folder(table, load))
-            if name.startswith("received_day=")
+            f"{load}/table_name={table}/{day}"
+            for load, table, day in held
+            if table in tables and (load == last_load[day]) == current
         ]

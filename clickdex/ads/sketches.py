@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from clickdex.ads.records import record_kind, valid
 from clickdex.functions.clock import day_of, day_of_millis
+from clickdex.functions.distinct import SKETCH_LOG_SIZE, estimate_of, sketch_of
 from clickdex.sources.scratch import materialize
 from clickdex.sources.store import Table, TableStore
 
-# Sketches have 2^14 slots, for a standard error of 0.8%.
-SKETCH_LOG_SIZE = 14
-
 
 def _user_key() -> Column:
     """Sketches skip the empty text, which is a user id like any other here."""
@@ -46,7 +44,7 @@ class ReachSummaries:
         summaries = (
             impressions.dropna(subset=["user_id", "ts"])
             .groupBy("ad_id", day_of_millis(F.col("ts")).alias("event_day"))
-            .agg(F.count("*").alias("impressions"), F.hll_sketch_agg(_user_key(), SKETCH_LOG_SIZE).alias("users"))
+            .agg(F.count("*").alias("impressions"), sketch_of(_user_key()).alias("users"))
         )
         with self.store.commit(load) as commit:
             commit.write(DAILY_REACH, summaries)
@@ -55,8 +53,8 @@ class ReachSummaries:
     def week_reach(self) -> DataFrame:
         """Per ad and day, the estimated distinct users of that day and the six before it."""
         week = Window.partitionBy("ad_id").orderBy(F.unix_date("event_day")).rangeBetween(-6, 0)
-        reach = F.hll_sketch_estimate(F.hll_union_agg("users").over(week))
-        return self.store.read(DAILY_REACH).select("ad_id", "event_day", "impressions", reach.alias("week_reach"))
+        weeks = self.store.read(DAILY_REACH).withColumn("users", F.hll_union_agg("users").over(week))
+        return weeks.select("ad_id", "event_day", "impressions", estimate_of("users").alias("week_reach"))
 
 
 def audience_overlap(impressions: DataFrame, referrer_count: int = 50) -> DataFrame:

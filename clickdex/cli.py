@@ -1,4 +1,4 @@
-"""The command line: the three file-to-file jobs, the ready-made queries and the streaming jobs."""
+"""The command line: the file-to-file jobs, log loading, the ready-made queries and the streaming jobs."""
 
 from __future__ import annotations
 
@@ -11,11 +11,13 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from clickdex.ads.ingest import LogWarehouse
 from clickdex.ads.records import MALFORMED_POLICIES
 from clickdex.ads.report import write_rate_report
 from clickdex.corpus.reports import WRAP_BYTES, write_index_report, write_offset_report
 from clickdex.plans.catalog import ready_made_queries
 from clickdex.session import session_builder
+from clickdex.sources.tables import read_logs
 from clickdex.sources.textfiles import require_absent
 from clickdex.streaming.catalog import JOBS, follow_folders
 
@@ -29,6 +31,10 @@ def _write_query(spark: SparkSession, name: str, data_dir: str, output: str, sto
     rows.write.parquet(output)
 
 
+def _ingest(spark: SparkSession, data_dir: str, path: str, strict: bool) -> None:
+    LogWarehouse(spark, path).load(read_logs(spark, data_dir), strict)
+
+
 def _run_stream(spark: SparkSession, **options) -> None:
     follow_folders(spark, **options).awaitTermination()
 
@@ -53,6 +59,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("offsets", write_offset_report, "list all lines by byte offset", "source", "output")
 
+    ingest = command("ingest", _ingest, "load the log tables into typed daily tables", "data_dir", "path")
+    ingest.add_argument("--strict", action="store_true", help="fail on a malformed line and publish nothing")
+
     query = command("query", _write_query, "write the result of a ready-made query as Parquet")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")

@@ -79,12 +79,13 @@ class LiveIndex:
             .distinct()
         )
         added = tokenize(new_texts, "doc", "file_path").withColumn("occurrences", F.lit(1))
-        removed = self.store.read(FILE_POSTINGS, matching=accepted.select("file_path"))
+        removed = self.store.parts(FILE_POSTINGS, matching=accepted.select("file_path")).select(*added.columns)
         both = added.unionByName(removed.withColumn("occurrences", -F.col("occurrences")))
         return summed(both, FILE_POSTINGS.keys).where(F.col("occurrences") != 0)
 
     def _changed_postings(self, differences: DataFrame, accepted: DataFrame) -> DataFrame:
-        before = self.store.read(FILE_POSTINGS, matching=accepted.select(base_name("file_path").alias("doc")))
+        touched = accepted.select(base_name("file_path").alias("doc")).distinct()
+        before = self.store.parts(FILE_POSTINGS, matching=touched)
         old = F.coalesce(F.sum("occurrences"), F.lit(0))
         return (
             before.unionByName(differences.withColumnRenamed("occurrences", "difference"), allowMissingColumns=True)

@@ -40,7 +40,9 @@ def line_offsets(lines: DataFrame) -> DataFrame:
 
 def offset_listing(placed_lines: DataFrame) -> DataFrame:
     """The lines of all files, sorted by byte offset and then by text. Equal rows all stay."""
-    return placed_lines.select("byte_offset", "line_text").orderBy("byte_offset", "line_text")
+    # The origin lets the sort divide a line that very many files have at the same offset.
+    lines = placed_lines.select("byte_offset", "line_text", F.hash("file_path", "line_no").alias("origin"))
+    return lines.orderBy(*lines.columns).drop("origin")
 
 
 def numbered_listing(placed_lines: DataFrame) -> DataFrame:

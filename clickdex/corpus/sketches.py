@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from clickdex.corpus.documents import token_positions, tokenize
 from clickdex.corpus.search import holding_all_terms, search_terms
 from clickdex.functions import text
+from clickdex.functions.distinct import estimate_of, sketch_of
 from clickdex.sources.store import Table, TableStore
 
-# Sketches have 2^14 slots, for a standard error of 0.8%.
-SKETCH_LOG_SIZE = 14
-
 _TASKS_PER_MERGE = 256
 
 FINGERPRINTS = Table("fingerprints", "file_path string, fingerprints array<int>", replaced=True)
@@ -28,10 +26,10 @@ def vocabulary_sizes(files: DataFrame) -> DataFrame:
     folders = (
         tokenize(files.withColumn("folder", text.folder_name("file_path")), "folder")
         .groupBy("folder")
-        .agg(F.count("*").alias("tokens"), F.hll_sketch_agg("term", SKETCH_LOG_SIZE).alias("terms"))
+        .agg(F.count("*").alias("tokens"), sketch_of("term").alias("terms"))
     )
     return folders.rollup("folder").agg(
-        F.sum("tokens").alias("token_count"), F.hll_sketch_estimate(F.hll_union_agg("terms")).alias("term_count")
+        F.sum("tokens").alias("token_count"), estimate_of(F.hll_union_agg("terms")).alias("term_count")
     )
 
 

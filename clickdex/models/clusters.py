@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,13 +62,9 @@ def cluster_documents(bags: BagsOfWords, cluster_count: int = 12, restarts: int
     clusters = bags.documents.where(~has_terms).withColumn("prediction", F.lit(0))
     vectors = bags.documents.where(has_terms).withColumn("features", _sparse_vector(bags.size, F.col("entries")))
     vectors = materialize(vectors)
-
-    @inheritable_thread_target(vectors.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=cluster_count, distanceMeasure="cosine", maxIter=10, seed=seed).fit(vectors)
-
     if not vectors.isEmpty():
-        with ThreadPoolExecutor(restarts) as pool:
-            best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+        means = KMeans(k=cluster_count, distanceMeasure="cosine", maxIter=10)
+        runs = (means.fit(vectors, {means.seed: seed}) for seed in range(restarts))
+        best = min(runs, key=lambda model: model.summary.trainingCost)
         clusters = best.transform(vectors).drop("features").unionByName(clusters)
     return clusters.select(*bags.documents.columns, (F.col("prediction") + 1).alias("cluster_no"))

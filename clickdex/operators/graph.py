@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in itertools.count():
         merges = materialize(_choose_merges(edges, seed))
         levels.append(merges)
-        edges = materialize(_contract(edges, merges))
+        edges = materialize(_merge_ends(edges, merges))
         if edges.isEmpty():
             break
 
@@ -102,8 +102,8 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    # The old ends stay until both are looked up. They keep the rows of a hub distinct, and so scattered.
     for end in "ab":
-        moved = look_up(edges, merges.withColumnRenamed("node", end), [end], weight="degree")
-        edges = moved.withColumn(end, F.col("into")).select("a", "b")
-    return edges.where(F.col("a") != F.col("b")).distinct()
+        edges = look_up(edges, merges.toDF(end, f"new_{end}", "degree"), [end], weight="degree").drop("degree")
+    return edges.select("new_a", "new_b").toDF("a", "b").where(F.col("a") != F.col("b")).distinct()

@@ -43,7 +43,8 @@ def look_up(
     than one ``hot_keys``-th of all weight. Adaptive execution cannot be left to do this, because it
     does not split a join that an aggregation feeds.
 
-    The table is read twice, so it should be cheap to compute. Null keys match each other.
+    The table is read twice, so it should be cheap to compute. Rows are scattered by their content,
+    so copies should be counted first. Null keys match each other.
     """
     values = [name for name in table.columns if name not in keys]
     entries = table.select(*keys, F.struct(*values).alias("_entry"))

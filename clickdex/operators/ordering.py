@@ -29,6 +29,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     Rows that tie in ``order`` stay in one task, so the order should end in a unique key.
     """
     sliced = _sort_into_slices(rows, order)
+    # One row per shuffle partition, which bounds both its window and its broadcast.
     earlier = _carried(sliced, [], {name: F.lit(1)})
     numbered = sliced.join(F.broadcast(earlier), _SLICE)
     return numbered.select(*rows.columns, (F.col(name) + F.col(_PLACE) + 1).alias(name))

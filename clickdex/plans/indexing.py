@@ -8,7 +8,7 @@ from clickdex.corpus import documents, index, sketches, stored
 from clickdex.corpus.maintenance import LiveIndex
 from clickdex.plans import inputs
 from clickdex.sources.scratch import scratch_path
-from clickdex.sources.tables import read_table, use_all_cores
+from clickdex.sources.tables import read_table
 
 
 def _folder(spark: SparkSession, path: str | None) -> stored.IndexFolder:
@@ -27,7 +27,8 @@ def index_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same index over a text column: for each term, the ids of its rows, once per occurrence."""
-    texts = use_all_cores(read_table(spark, data_dir, "documents"))
+    # Ids are unique, so this shuffle of the texts is even, and it saves the larger one of their postings.
+    texts = read_table(spark, data_dir, "documents").repartition("doc_id")
     return index.posting_lists(index.postings_of(texts, "doc_id", column="text"), "doc_id")
 
 

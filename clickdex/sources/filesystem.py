@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -44,7 +46,10 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not rename {draft} to {path}")
 
 
-def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a working folder that this run has made removed when the application ends."""
-    system, location = _locate(spark, own_folder)
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder inside ``parent``. That folder alone is removed when the application ends."""
+    folder = f"{parent}/clickdex-temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder

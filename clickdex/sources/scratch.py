@@ -48,10 +48,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table lets each reader prune columns, and tells Spark its true size when it chooses
     whether to broadcast it. The table is removed when the application ends.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    spark = rows.sparkSession
+    path = f"{filesystem.make_temporary_folder(spark, shared_folder(spark))}/rows"
     rows.write.parquet(path)
-    filesystem.discard_at_exit(rows.sparkSession, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

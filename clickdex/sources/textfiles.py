@@ -8,6 +8,7 @@ extension. Lines end at LF, CRLF or CR.
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 
 from pyspark import RDD
@@ -47,8 +48,10 @@ def read_lines_with_offsets(spark: SparkSession, path: str, split_bytes: int = S
 
 
 def _hadoop_lines(spark: SparkSession, path: str, split_bytes: int) -> RDD:
+    # Hadoop would take a comma outside braces for the start of a second path.
+    pattern = re.sub(r",(?![^{]*})", r"{\\,}", path)
     return spark.sparkContext.newAPIHadoopFile(
-        path,
+        pattern,
         "org.apache.hadoop.mapreduce.lib.input.CombineTextInputFormat",
         "org.apache.hadoop.io.LongWritable",
         "org.apache.hadoop.io.Text",

@@ -30,6 +30,8 @@ class StreamingJob(ABC):
     with that number, so the repeat either finishes it or finds it done.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, path: str):
         self.store = TableStore(spark, path)
 
@@ -42,7 +44,7 @@ class StreamingJob(ABC):
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         rows = self.combine(functools.reduce(DataFrame.unionByName, map(self.prepare, streams)))
         writer = rows.writeStream.option("checkpointLocation", f"{self.store.path}/_checkpoint")
-        return writer.trigger(**trigger).foreachBatch(self._process_once).start()
+        return writer.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self._process_once).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps on each input. A watermark that is set here waits for the slowest input."""

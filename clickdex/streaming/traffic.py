@@ -31,7 +31,13 @@ class LiveRates(StreamingJob):
 
 
 class DistinctEvents(StreamingJob):
-    """On-time records as typed events, each once. An event is forgotten once it cannot recur on time."""
+    """On-time records as typed events, each once. An event is forgotten once it cannot recur on time.
+
+    ``dropDuplicates`` would send every copy of a line to one task. An aggregation combines them on the
+    map side, and an event is new in the batch that is both the first and the last to have seen it.
+    """
+
+    output_mode = "update"
 
     EVENTS = Table(
         "events",
@@ -45,7 +51,10 @@ class DistinctEvents(StreamingJob):
         return counted.select("event_time", *self.EVENTS.columns)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates()
+        # In a stream this is the time of the batch, which Spark restores when it repeats the batch.
+        stamped = rows.withColumn("batch_time", F.current_timestamp())
+        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+        return stamped.groupBy(*rows.columns).agg(is_new).where("is_new")
 
     def process(self, batch: DataFrame, label: str) -> None:
         with self.store.commit(label) as commit:
@@ -133,7 +142,7 @@ class FrequencyCaps(StreamingJob):
             arrived = commit.write(self.EXPOSURES, batch)
             first_day = arrived.agg(F.min("event_day")).first()[0]
             if first_day is not None:
-                earlier = self.store.read(self.EXPOSURES, matching=arrived.select(*self.VIEWER))
+                earlier = self.store.read(self.EXPOSURES, matching=arrived.select(*self.VIEWER).distinct())
                 exposures = arrived.unionByName(earlier.where(F.col("event_day") >= first_day))
                 commit.write(self.EXCEEDED, self._exceeded(exposures))
         if first_day is not None:

@@ -26,6 +26,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture
 def many_tasks(spark: SparkSession) -> Iterator[None]:
     """Treat small data like large: shuffles keep seven partitions, and nothing is broadcast unasked."""
@@ -34,12 +43,13 @@ def many_tasks(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    yield from _with_settings(spark, settings)
+
+
+@pytest.fixture
+def two_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream saves every partition's state in every batch, however little it holds."""
+    yield from _with_settings(spark, {"spark.sql.shuffle.partitions": "2"})
 
 
 @pytest.fixture(scope="session")

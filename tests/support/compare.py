@@ -36,7 +36,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[index] is not None, row[index]) for index in order])
 
 
-def assert_same_result(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_result(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same column names, types and bag of rows, with floats equal to nine digits."""
     actual, expected = _plain(actual), _plain(expected)
     assert actual.column_names == expected.column_names

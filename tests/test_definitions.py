@@ -1,5 +1,8 @@
 """Every exact query against its SQL definition."""
 
+import itertools
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clickdex.plans.catalog import ready_made_queries
@@ -11,14 +14,25 @@ from tests.support.tables import write_tables
 QUERIES = ready_made_queries()
 
 
-@pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(spark, awkward_dir, sample_dir, name):
-    def check(data_dir):
-        expected = run_sql(data_dir, definition(name))
-        assert expected.num_rows > 0
-        assert_same_result(QUERIES[name](spark, data_dir), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir, sample_dir):
+    """The selected queries on both data folders. They run side by side while the tests wait for each."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.originalname == test_query_matches_its_definition.__name__
+    ]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        cases = itertools.product(dict.fromkeys(selected), [awkward_dir, sample_dir])
+        yield {case: pool.submit(lambda name, folder: QUERIES[name](spark, folder).toArrow(), *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
-    run_together(check, [awkward_dir, sample_dir])
+
+@pytest.mark.parametrize("name", defined_queries())
+def test_query_matches_its_definition(results, data_dir, name):
+    expected = run_sql(data_dir, definition(name))
+    assert expected.num_rows > 0
+    assert_same_result(results[name, data_dir].result(), expected)
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):

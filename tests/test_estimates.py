@@ -7,6 +7,7 @@ from collections import Counter
 from clickdex.ads.attribution import sample_ids
 from clickdex.ads.sketches import ReachSummaries
 from clickdex.corpus.sketches import FINGERPRINTS, frequent_phrases
+from clickdex.functions.distinct import estimate_of, sketch_of
 from clickdex.plans import clicks, indexing, logs, searching, subjects, visitors
 from clickdex.sources.store import TableStore
 from tests.support.compare import rows_of, select
@@ -47,6 +48,13 @@ def test_reach_summaries_of_large_audiences_merge_across_loads(spark, tmp_path):
     assert_mostly_close([(reach, 300_000, 300_000)])
 
 
+def test_distinct_estimates_do_not_depend_on_order_or_repeats(spark):
+    values = spark.range(40_000).selectExpr("floor(log2(id + 1)) AS size", "id")
+    layouts = [values.coalesce(1), values.repartition(2), values.repartition(9), values.union(values).repartition(30)]
+    estimates = [rows_of(layout.groupBy("size").agg(estimate_of(sketch_of("id")))) for layout in layouts]
+    assert all(estimate == estimates[0] for estimate in estimates)
+
+
 def test_audience_overlap(spark, data_dir):
     visits = select(data_dir, "SELECT referrer, user_id FROM kept WHERE referrer IS NOT NULL AND user_id IS NOT NULL")
     busiest = sorted(referrer for referrer, _ in Counter(referrer for referrer, _ in visits).most_common(50))

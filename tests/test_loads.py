@@ -9,6 +9,7 @@ import pytest
 from clickdex.ads import ingest
 from clickdex.ads.attribution import kept_impressions
 from clickdex.ads.ledger import RateLedger
+from clickdex.cli import main
 from clickdex.corpus import stored
 from clickdex.corpus.index import postings_of, term_totals
 from clickdex.corpus.maintenance import LiveIndex
@@ -31,9 +32,11 @@ def test_a_reload_replaces_its_days_in_all_tables(spark, tmp_path):
         warehouse.load(repaired, strict=True)
         assert rows_of(warehouse.summary()) == [(MONDAY, "impression", 1, 1), (TUESDAY, "click", 2, 1)]
     assert rows_of(kept_impressions(warehouse.records(), through="ad_id")) == [("1", "r", "a", 2)]
+    assert [len(warehouse.superseded(table)) for table in (ingest.IMPRESSIONS, ingest.CLICKS)] == [0, 2]
 
 
-def test_a_strict_or_stopped_load_publishes_nothing(spark, tmp_path):
+def test_a_strict_or_stopped_load_publishes_nothing(spark, awkward_dir, tmp_path):
+    assert main(["ingest", awkward_dir, str(tmp_path), "--strict"]) == 1
     warehouse = ingest.LogWarehouse(spark, str(tmp_path))
     with pytest.raises(ingest.MalformedLogError, match="test.log, line 2: no_id"):
         warehouse.load(log(spark, [click("1"), "{}"]), strict=True)

@@ -14,6 +14,8 @@ from tests.support.compare import rows_of
 from tests.support.stops import stopping_after_commit, stopping_before_commit
 from tests.support.tables import DAY, HOUR, MINUTE, START, arrow_table, click, corpus, impression, log_rows, moment
 
+pytestmark = pytest.mark.usefixtures("two_state_partitions")
+
 CLOSING = [(START + 50 * DAY, ""), (START + 51 * DAY, "")]
 
 

@@ -1,5 +1,6 @@
 """Models of texts, on the sample corpus and on made-up texts with planted subjects."""
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -101,3 +102,26 @@ def test_words_that_fill_the_same_gaps_are_related(spark):
     nearest = {term: related for term, place, related, _, _ in rows if place == 1}
     assert all(nearest[f"x{gap}"] == f"y{gap}" and nearest[f"y{gap}"] == f"x{gap}" for gap in range(30))
     assert all(term != related and 0 < similarity <= 1 for term, _, related, similarity, _ in rows)
+
+
+def test_related_terms_equal_a_comparison_of_all_pairs(spark, planted):
+    meetings = Counter()
+    for words in ((text or "").split() for text in planted.values()):
+        for one, other in itertools.chain(zip(words, words[1:]), zip(words, words[2:])):
+            meetings.update([(one, other), (other, one)] if one != other else [])
+    totals = Counter(term for term, _ in meetings.elements())
+    vectors = defaultdict(dict)
+    for (term, context), count in meetings.items():
+        lift = count * totals.total() / totals[term] / totals[context]
+        if count > 1 and lift >= 3 and count * 200 >= max(totals[term], totals[context]):
+            vectors[term][context] = math.log(lift)
+
+    expected = {}
+    for (term, one), (related, other) in itertools.permutations(vectors.items(), 2):
+        products = [one[context] * other[context] for context in one.keys() & other.keys()]
+        if len(products) >= 2:
+            expected[term, related] = sum(products) / math.hypot(*one.values()) / math.hypot(*other.values())
+
+    found = thesaurus.related_terms(thesaurus.telling_contexts(corpus(spark, planted)), count=1000).collect()
+    assert {(row.term, row.related_term): row.similarity for row in found} == pytest.approx(expected)
+    assert found and all(row.term[0] == row.related_term[0] for row in found)

@@ -12,6 +12,7 @@ from clickdex.cli import main
 from clickdex.corpus import reports
 from clickdex.corpus.documents import located_tokens
 from clickdex.corpus.offsets import file_lines
+from clickdex.plans.catalog import ready_made_queries
 from clickdex.sources.textfiles import read_lines, read_lines_with_offsets
 from tests.support.compare import rows_of
 from tests.support.files import report_text, write_files
@@ -62,7 +63,7 @@ def test_one_file_with_a_term_very_often_is_wrapped_too(spark, many_tasks, tmp_p
 
 def test_offset_report_interleaves_files_in_numeric_order(spark, many_tasks, tmp_path):
     files = {"a.txt": "alpha\n\ncafé\nlast", "sub/b.gz": gzip.compress(b"beta\r\nx\ty\r\n"), "_no": "x", "empty": ""}
-    assert main(["offsets", write_files(tmp_path / "in", files), str(tmp_path / "out")]) == 0
+    assert main(["offsets", write_files(tmp_path / "in, here", files), str(tmp_path / "out")]) == 0
     lines = report_text(tmp_path / "out").splitlines()
     assert [int(line.split("\t")[0]) for line in lines] == [0, 0, 6, 6, 7, 13]
     expected = [(0, "alpha"), (0, "beta"), (6, ""), (6, "x\ty"), (7, "café"), (13, "last")]
@@ -106,3 +107,9 @@ def test_query_command_writes_parquet_and_keeps_its_store(spark, awkward_dir, tm
     assert main(["query", "click_rate", awkward_dir, output, "--store", store]) == 1
     assert main(["query", "attribute_clicks", awkward_dir, output, "--store", store]) == 0
     assert spark.read.parquet(output).count() == spark.read.parquet(f"{store}/attribution").count() > 0
+
+
+@pytest.mark.parametrize("name", ["rate_report", "index_report", "offset_listing"])
+def test_reports_from_tables_come_sorted(spark, many_tasks, awkward_dir, name):
+    rows = ready_made_queries()[name](spark, awkward_dir).collect()
+    assert rows == sorted(rows)
