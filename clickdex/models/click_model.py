@@ -28,7 +28,7 @@ def train_click_model(impressions: DataFrame, hash_slots: int = 2**16, prior_pre
     """
     totals = click_totals(_with_features(impressions), *_FEATURES)
     # One featureless impression of each kind keeps the fit finite where all outcomes are alike.
-    prior = impressions.sparkSession.range(1).select(F.lit(1).alias("clicked"), F.lit(1).alias("unclicked"))
+    prior = impressions.sparkSession.sql("SELECT 1 AS clicked, 1 AS unclicked")
     outcomes = F.stack(F.lit(2), F.lit(1.0), "clicked", F.lit(0.0), "unclicked").alias("label", "weight")
     examples = totals.unionByName(prior, allowMissingColumns=True).select(*_FEATURES, outcomes).where("weight > 0")
     hasher = FeatureHasher(inputCols=_FEATURES, categoricalCols=["slot"], outputCol="features", numFeatures=hash_slots)

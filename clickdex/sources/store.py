@@ -11,8 +11,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from clickdex.sources import filesystem
 
 COMMIT = "commit"
 
-_COMPACTION = "compaction"
+# No job can choose this label.
+_COMPACTION = "_compaction"
 
 Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -63,7 +65,7 @@ class Table:
     replaced: bool = False
     partition_by: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
@@ -109,11 +111,14 @@ class TableStore:
         """The labels of the finished commits, oldest first. Jobs skip work whose label is here."""
         return [label_of(name) for name in self.commits()]
 
-    @contextmanager
-    def commit(self, label: str) -> Iterator[Commit]:
+    def commit(self, label: str) -> AbstractContextManager[Commit]:
         """Publish what the block writes, if it ends without an error."""
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
-            raise ValueError(f"a commit label may hold only letters, digits, '_' and '-': {label!r}")
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", label):
+            raise ValueError(f"a commit label has only letters, digits and inner '_' or '-': {label!r}")
+        return self._commit(label)
+
+    @contextmanager
+    def _commit(self, label: str) -> Iterator[Commit]:
         name = f"{len(self.commits()) + 1:010d}.{uuid.uuid4().hex[:12]}.{label}"
         commit = Commit(self, name)
         yield commit
@@ -159,7 +164,7 @@ class TableStore:
         for table in tables:
             if len(self._current(table)) > beyond:
                 rows = self.read(table).where(keep)
-                with self.commit(_COMPACTION) as commit:
+                with self._commit(_COMPACTION) as commit:
                     commit.write(table, rows.sortWithinPartitions(*table.keys) if table.keys else rows)
 
     def superseded(self, table: Table) -> list[str]:

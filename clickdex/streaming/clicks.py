@@ -96,20 +96,27 @@ class ClickFloods(StreamingJob):
         )
 
     def process(self, batch: DataFrame, label: str) -> None:
-        arrived = batch.dropna(subset="ip").select(*self.OPEN_RUNS.columns)
-        runs = self._join_up(arrived.unionByName(self.store.read(self.OPEN_RUNS)))
-        with cached(batch), cached(runs), self.store.commit(label) as commit:
-            complete_until = batch.agg(F.max(F.unix_millis("window.end"))).first()[0] or 0
-            is_over = F.col("end_ts") + self.max_gap_ms < complete_until
-            finished = runs.where(is_over).groupBy("ip", "start_ts", "end_ts").agg(
-                F.sum("clicks").alias("clicks"), F.count("user_id").alias("user_count")
-            )
-            commit.write(self.ALERTS, finished.where(F.col("clicks") >= self.min_clicks))
-            commit.write(self.OPEN_RUNS, runs.where(~is_over))
+        with cached(batch):
+            complete_until = batch.agg(F.max(F.unix_millis("window.end"))).first()[0]
+            if complete_until is not None:
+                self._advance(batch.dropna(subset="ip").select(*self.OPEN_RUNS.columns), complete_until, label)
 
     def result(self) -> DataFrame:
         return self.store.read(self.ALERTS)
 
+    def _advance(self, arrived: DataFrame, complete_until: int, label: str) -> None:
+        """Extend the open runs, and close those that no click from ``complete_until`` on can continue."""
+        runs = self._join_up(arrived.unionByName(self.store.read(self.OPEN_RUNS)))
+        is_over = F.col("end_ts") + self.max_gap_ms < complete_until
+        finished = (
+            runs.where(is_over)
+            .groupBy("ip", "start_ts", "end_ts")
+            .agg(F.sum("clicks").alias("clicks"), F.count("user_id").alias("user_count"))
+        )
+        with cached(runs), self.store.commit(label) as commit:
+            commit.write(self.ALERTS, finished.where(F.col("clicks") >= self.min_clicks))
+            commit.write(self.OPEN_RUNS, runs.where(~is_over))
+
     def _join_up(self, pieces: DataFrame) -> DataFrame:
         """Merge pieces of runs into one row per run and user, with the times of the whole run."""
         pieces = pieces.withColumn("period", period_no(F.col("start_ts"), self.max_gap_ms))

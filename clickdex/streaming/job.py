@@ -10,17 +10,22 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickdex.sources import filesystem
 from clickdex.sources.store import TableStore
 
+_BATCH = "batch-"
+
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Cache rows for one batch. Lost blocks are recomputed, and nothing is left behind."""
-    rows.persist()
+def cached(*steps: DataFrame) -> Iterator[None]:
+    """Cache some steps, given in order, for one batch. Lost blocks are recomputed, and nothing is left behind."""
+    for rows in steps:
+        rows.persist()
     try:
         yield
     finally:
-        rows.unpersist()
+        for rows in reversed(steps):
+            rows.unpersist()
 
 
 class StreamingJob(ABC):
@@ -41,9 +46,13 @@ class StreamingJob(ABC):
         It runs a batch ``every`` so often, such as ``"1 minute"``. Without that, it works off the
         input that is there and then ends.
         """
+        checkpoint = f"{self.store.path}/_checkpoint"
+        has_batches = any(label.startswith(_BATCH) for label in self.store.labels())
+        if has_batches and not filesystem.exists(self.store.spark, checkpoint):
+            raise FileNotFoundError(f"{checkpoint} is gone, so it is unknown which input the tables already hold")
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         rows = self.combine(functools.reduce(DataFrame.unionByName, map(self.prepare, streams)))
-        writer = rows.writeStream.option("checkpointLocation", f"{self.store.path}/_checkpoint")
+        writer = rows.writeStream.option("checkpointLocation", checkpoint)
         return writer.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self._process_once).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -63,7 +72,7 @@ class StreamingJob(ABC):
         """The job's main table, as of the last finished batch."""
 
     def _process_once(self, batch: DataFrame, batch_no: int) -> None:
-        label = f"batch-{batch_no}"
+        label = f"{_BATCH}{batch_no}"
         if label not in self.store.labels():
             self.process(batch, label)
         else:

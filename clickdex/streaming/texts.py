@@ -9,8 +9,8 @@ from clickdex.corpus.documents import visible_files
 from clickdex.corpus.index import postings_of
 from clickdex.corpus.maintenance import LiveIndex
 from clickdex.corpus.offsets import LINE_COLUMNS, line_bytes
-from clickdex.operators.joins import look_up
-from clickdex.operators.ordering import sums_before_position
+from clickdex.functions.clock import period_no
+from clickdex.operators.ordering import SLICE_POSITIONS, sums_before_position
 from clickdex.sources.store import Table, newest, summed
 from clickdex.streaming.job import StreamingJob, cached
 
@@ -80,7 +80,7 @@ class LineFollower(StreamingJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         files = self._files_in(batch)
-        pending = self._pending_lines(batch, files)
+        pending = _not_yet_released(self._with_woken_lines(batch, files), files)
         placed = _place(pending)
         ready = placed.where("is_ready")
         progress = ready.groupBy("file_path").agg(
@@ -89,7 +89,7 @@ class LineFollower(StreamingJob):
         # New lines that are not ready enter the table. Waiting ones that are ready leave it, by a null text.
         moves = placed.where(F.col("is_ready") == F.col("was_waiting"))
         waiting = moves.withColumn("line_text", F.when(~F.col("is_ready"), F.col("line_text")))
-        with cached(files), cached(pending), cached(placed), self.store.commit(label) as commit:
+        with cached(pending, placed), self.store.commit(label) as commit:
             commit.write(self.RELEASED, ready)
             commit.write(self.PROGRESS, progress)
             commit.write(self.WAITING, waiting)
@@ -103,15 +103,21 @@ class LineFollower(StreamingJob):
         return self.store.read(self.WAITING)
 
     def _files_in(self, batch: DataFrame) -> DataFrame:
-        arrivals = batch.groupBy("file_path").agg(F.count("*").alias("arrivals"), F.min("line_no").alias("lowest"))
+        arrivals = batch.groupBy("file_path").agg(F.min("line_no").alias("lowest"))
         return arrivals.join(self.store.read(self.PROGRESS), "file_path", "left").fillna(0)
 
-    def _pending_lines(self, batch: DataFrame, files: DataFrame) -> DataFrame:
+    def _with_woken_lines(self, batch: DataFrame, files: DataFrame) -> DataFrame:
         unblocked = files.where(F.col("lowest") <= F.col("lines_done") + 1).select("file_path")
         woken = self.store.read(self.WAITING, matching=unblocked).withColumn("was_waiting", F.lit(True))
         lines = batch.withColumn("was_waiting", F.lit(False)).unionByName(woken)
-        distinct = lines.groupBy(*LINE_COLUMNS).agg(F.bool_or("was_waiting").alias("was_waiting"))
-        return look_up(distinct, files, ["file_path"], weight="arrivals").where(F.col("line_no") > F.col("lines_done"))
+        return lines.groupBy(*LINE_COLUMNS).agg(F.bool_or("was_waiting").alias("was_waiting"))
+
+
+def _not_yet_released(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Add each file's progress to its lines. The join is by stretches of lines, so a large file is divided."""
+    stretches = lines.withColumn("stretch", period_no(F.col("line_no"), SLICE_POSITIONS))
+    progress = stretches.select("file_path", "stretch").distinct().join(files, "file_path")
+    return stretches.join(progress, ["file_path", "stretch"]).where(F.col("line_no") > F.col("lines_done"))
 
 
 def _place(pending: DataFrame) -> DataFrame:

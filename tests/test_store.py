@@ -32,7 +32,7 @@ def contents(store):
 def store(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "a store"))
     write(store, "first", [(None, 1), ("gone", 2), ("kept", 3)])
-    write(store, "second", [(None, 4), ("gone", -2)])
+    write(store, "compaction", [(None, 4), ("gone", -2)])
     return store
 
 
@@ -50,7 +50,7 @@ def test_a_stopped_commit_changes_no_table(store):
     before = contents(store)
     with stopping_before_commit():
         write(store, "third", [("kept", 100)])
-    assert store.labels() == ["first", "second"]
+    assert store.labels() == ["first", "compaction"]
     assert contents(store) == before
 
 

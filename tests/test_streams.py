@@ -185,6 +185,13 @@ def test_stream_command_works_off_an_inbox(spark, inbox, path):
     assert rows_of(job.result()) == [("cat", "a", 1, 1), ("cat", "b", 1, 1)]
 
 
+def test_tables_without_their_checkpoint_are_not_continued(spark, inbox, path):
+    job = texts.GrowingIndex(spark, path)
+    job.process(corpus(spark, {"a": "cat"}), "batch-0")
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        run(job, inbox("corpus_files"))
+
+
 def test_a_stale_update_cannot_revive_a_deleted_file(spark, inbox, path):
     def changes(*rows):
         return [(*row, moment(START)) for row in rows]
