@@ -13,10 +13,13 @@ from pyspark.ml import PipelineModel
 from clickdex.ads.fraud import invalid_click_scores
 from clickdex.ads.records import parse_lines
 from clickdex.models import click_model
+from clickdex.models.effects import PairTable, fit_effects
 from clickdex.models.recommend import recommend_ads
 from clickdex.models.smoothing import fit_beta_prior
+from clickdex.operators import joins
+from clickdex.operators.graph import page_rank
 from clickdex.plans import clicks, performance, visitors
-from tests.support.compare import rows_of, select
+from tests.support.compare import assert_same_result, rows_of, select
 from tests.support.tables import HOUR, SECOND, START, click, frame, impression, log
 
 IMPRESSIONS = (
@@ -67,6 +70,23 @@ def test_referrer_and_ad_effects(spark, data_dir):
     assert {row[:4]: row[4] for row in fitted} == pytest.approx(expected, rel=1e-9)
 
 
+def test_sides_too_large_to_broadcast_give_the_same_fits(spark, monkeypatch):
+    chance = random.Random(8)
+    rows = [(chance.choice("abcdef"), chance.choice("abcdefgh"), chance.randrange(2)) for _ in range(200)]
+    shown = frame(spark, rows, "referrer string, ad_id string, clicks bigint")
+    edges = shown.groupBy("referrer", "ad_id").count().toDF("source", "target", "weight")
+
+    def fits():
+        ranks = page_rank(frame(spark, zip("abcdefgh"), "node string"), edges, iterations=2)
+        return [ranks, fit_effects(PairTable(shown), iterations=2).as_table()]
+
+    broadcast = fits()
+    monkeypatch.setattr(joins, "_ROW_OVERHEAD_BYTES", joins.BROADCAST_BYTES)
+    for shuffled, expected in zip(fits(), broadcast):
+        assert "Broadcast" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert_same_result(shuffled, expected)
+
+
 def assert_best_prior(groups, alpha, beta):
     """No point of a grid over the whole range, or close to the answer, explains the groups better."""
     tallies = Counter(groups)
