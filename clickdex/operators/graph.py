@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickdex.operators.joins import broadcast_if_small, look_up, measure_keys
-from clickdex.sources.scratch import cut_lineage, materialize
+from clickdex.sources.scratch import cut_lineage, materialize, release
 
 _BATCHES_PER_FOREST = 64
 
@@ -44,6 +44,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
         )
+    release(edges, links)
     return with_score(nodes, inflows).select("node", "score")
 
 
@@ -58,7 +59,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in itertools.count():
         merges = materialize(_choose_merges(edges, seed))
         levels.append(merges)
-        edges = materialize(_merge_ends(edges, merges))
+        earlier, edges = edges, materialize(_merge_ends(edges, merges))
+        if seed:
+            release(earlier)
         if edges.isEmpty():
             break
 

@@ -46,10 +46,15 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not rename {draft} to {path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder inside ``parent``. That folder alone is removed when the application ends."""
-    folder = f"{parent}/clickdex-temporary-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new folder inside ``parent``. That folder alone is removed, at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/clickdex-temporary-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -9,6 +9,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from clickdex.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS: weakref.WeakKeyDictionary[DataFrame, filesystem.TemporaryFolder] = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -46,12 +49,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, for a result that is read more than once.
 
     A Parquet table lets each reader prune columns, and tells Spark its true size when it chooses
-    whether to broadcast it. The table is removed when the application ends.
+    whether to broadcast it. The table stays until :func:`release` or the end of the application.
     """
     spark = rows.sparkSession
-    path = f"{filesystem.make_temporary_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
+    rows.write.parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of :func:`materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
