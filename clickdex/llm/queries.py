@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickdex.llm import bpe, exact_dedup, line_dedup
+from clickdex.llm import bpe, decontamination, exact_dedup, language_id, line_dedup, near_dedup, suffix_dedup
 from clickdex.llm.documents import whole_text
 from clickdex.llm.tables import multilingual_vocabulary, read_input
 from clickdex.sources.tables import use_all_cores
@@ -34,3 +34,37 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     docs = read_input(spark, data_dir, "documents").withColumn("text_sha256", F.sha2(whole_text(), 256))
     return exact_dedup.mark_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document and benchmark item that it holds, with up to a tenth of the item's words edited."""
+    docs, items = (read_input(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_items(docs, items).select("doc_id", "item_id", "item_words", "edit_distance")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 200 bytes that occur twice."""
+    docs = read_input(spark, data_dir, "documents")
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return suffix_dedup.remove_spans(docs, suffix_dedup.repeated_spans(docs, min_bytes=200)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that links of 85% similarity connect, of which the smallest id stays."""
+    marked = near_dedup.mark_near_copies(read_input(spark, data_dir, "documents"), near_dedup.Similarity(0.85))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that has not seen the quarter of them that is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_input(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = language_id.fit_languages(docs.where(~F.col("held_out")))
+    predicted = language_id.predict_languages(use_all_cores(docs.select("doc_id", "held_out", "text")), model)
+    return predicted.drop("text")
