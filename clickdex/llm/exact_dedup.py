@@ -102,7 +102,7 @@ def _verdicts(docs: DataFrame, fingerprinter: Fingerprinter) -> DataFrame:
         release(open_documents, members)
         open_documents = passes[-1].where("differs").select(*KEY, "rows", *_FINGERPRINT)
 
-    equal = reduce(DataFrame.union, passes).where(F.col("differs").isNull()).select(*KEY, *_KEEPER, "rows", "kept")
+    equal = reduce(DataFrame.unionByName, passes).where(F.col("differs").isNull()).select(*KEY, *_KEEPER, "rows", "kept")
     sizes = equal.groupBy(*_KEEPER).agg(F.sum("rows").alias("group_size"))
     verdicts = materialize(look_up(equal, sizes, _KEEPER, "group_size").withColumn("repeated", F.col("rows") > 1))
     release(*passes)
