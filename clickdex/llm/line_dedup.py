@@ -98,7 +98,7 @@ def _stream_occurrences(lines: DataFrame) -> DataFrame:
     return (
         parted.repartitionByRange("hash", "part")
         .sortWithinPartitions("hash", "part", *KEY, "position")
-        .withColumns({"is_first": F.row_number().over(in_order) == 1, "opens_document": opens_document})
+        .withColumns({"is_first": F.rank().over(in_order) == 1, "opens_document": opens_document})
         .withColumns({"documents": F.count_if("opens_document").over(part), "is_divided": F.col("part").isNotNull()})
         .drop("part", "opens_document")
     )
@@ -107,7 +107,7 @@ def _stream_occurrences(lines: DataFrame) -> DataFrame:
 def _join_parts(streamed: DataFrame) -> DataFrame:
     """Make ``is_first`` and ``documents`` hold for the whole of each divided hash."""
     place = F.struct(*KEY, "position")
-    heads = streamed.where(F.col("is_divided") & F.col("is_first"))
+    heads = streamed.where(F.col("is_divided") & F.col("is_first")).distinct()
     totals = heads.groupBy("hash").agg(F.sum("documents").alias("total"), F.min(place).alias("first"))
     return streamed.join(F.broadcast(totals), "hash", "left").withColumns(
         {"documents": F.coalesce("total", "documents"), "is_first": F.coalesce(place == F.col("first"), "is_first")}
