@@ -83,7 +83,7 @@ def save_attribution(attributed: DataFrame, path: str, label: str = "saved") ->
 def load_attribution(spark: SparkSession, path: str) -> DataFrame:
     """The last complete per-impression table saved at ``path``."""
     store = TableStore(spark, path)
-    if not store.commits(ATTRIBUTION):
+    if not store.current(ATTRIBUTION):
         raise FileNotFoundError(f"no complete per-impression table at {path}")
     return store.read(ATTRIBUTION)
 

@@ -12,7 +12,9 @@ from clickdex.ads.attribution import ATTRIBUTION, PAIR, attribute_clicks, attrib
 from clickdex.ads.rates import rate_column
 from clickdex.ads.records import RATE_FIELDS, parse_lines
 from clickdex.functions.clock import week_of
-from clickdex.sources.store import Table, TableStore, newest
+from clickdex.functions.distinct import checksum_of
+from clickdex.sources.scratch import materialize, release
+from clickdex.sources.store import Table, TableStore, newest, summed
 
 
 def _greatest_pair(among: Column) -> Column:
@@ -46,26 +48,37 @@ class RateLedger:
     def __init__(self, spark: SparkSession, path: str):
         self.store = TableStore(spark, path)
 
-    def merge(self, lines: DataFrame, load: str) -> None:
-        """Merge raw log lines under the name ``load``. A load that is already in does nothing."""
-        if load in self.store.labels():
-            return
-        with self.store.commit(load) as commit:
+    def merge(self, lines: DataFrame, load: str, note: str = "") -> None:
+        """Merge raw log lines as one commit with the label ``load``. The caller sees to it that they are new."""
+        with self.store.commit(load, note) as commit:
             arrived = commit.write(IMPRESSIONS, attribute_clicks(parse_lines(lines, RATE_FIELDS)))
             known = self.store.parts(IMPRESSIONS, matching=arrived.select("impression_id")).select(*arrived.columns)
-            commit.write(RATES, _changed_rates(self.rates(), _corrections(known, arrived)))
+            corrections = materialize(summed(_corrections(known, arrived), PAIR))
+            commit.write(RATES, _changed_rates(self.store.read(RATES, matching=corrections.select(*PAIR)), corrections))
+            release(corrections)
         self.store.compact(IMPRESSIONS, RATES)
 
     def merge_weeks(self, lines: DataFrame) -> None:
         """Merge one load per week of ``received_at``, in order, each named by its Monday.
 
-        A week is merged once, so ``lines`` should hold only weeks that are over.
+        A week that is already in is skipped, and of one that has grown since, the later lines are merged.
+        If the lines that were merged for a week are no longer the same, that raises a ``ValueError``.
         """
-        mondays = lines.select(week_of("received_at").alias("monday")).distinct().collect()
-        for monday in sorted(row.monday for row in mondays):
+        arrival, checksum = F.unix_micros("received_at"), checksum_of("log_file", "line_no", "received_at")
+        weeks = lines.groupBy(week_of("received_at")).agg(F.max(arrival), checksum)
+        for monday, last_arrival, whole_week in sorted(weeks.collect()):
             start = datetime.datetime.combine(monday, datetime.time(), datetime.timezone.utc)
             in_week = (F.col("received_at") >= start) & (F.col("received_at") < start + datetime.timedelta(weeks=1))
-            self.merge(lines.where(in_week), monday.isoformat())
+            week, note = lines.where(in_week), f"{last_arrival} {whole_week}"
+            merged = self.store.note_of(monday.isoformat())
+            if merged == note:
+                continue
+            if merged is not None:
+                merged_until, merged_lines = merged.split()
+                if week.where(arrival <= int(merged_until)).agg(checksum).first()[0] != merged_lines:
+                    raise ValueError(f"the week of {monday} was merged with other lines than it has now")
+                week = week.where(arrival > int(merged_until))
+            self.merge(week, monday.isoformat(), note)
 
     def impressions(self) -> DataFrame:
         """The per-impression table of all loads so far."""

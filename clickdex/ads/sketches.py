@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from clickdex.ads.records import record_kind, valid
 from clickdex.functions.clock import day_of, day_of_millis
-from clickdex.functions.distinct import SKETCH_LOG_SIZE, estimate_of, sketch_of
-from clickdex.sources.scratch import materialize
+from clickdex.functions.distinct import SKETCH_LOG_SIZE, checksum_of, estimate_of, sketch_of
+from clickdex.sources.scratch import materialize, release
 from clickdex.sources.store import Table, TableStore
 
 
@@ -19,6 +19,12 @@ def _user_key() -> Column:
     return F.xxhash64("user_id").alias("user")
 
 
+def _summarize(impressions: DataFrame) -> DataFrame:
+    days = impressions.dropna(subset=["user_id", "ts"]).groupBy("ad_id", day_of_millis(F.col("ts")).alias("event_day"))
+    checksum = checksum_of("impression_id", "user_id", "ts").alias("checksum")
+    return days.agg(F.count("*").alias("impressions"), sketch_of(_user_key()).alias("users"), checksum)
+
+
 def _merge_summaries(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return parts.groupBy(*keys).agg(F.sum("impressions").alias("impressions"), F.hll_union_agg("users").alias("users"))
 
@@ -38,17 +44,25 @@ class ReachSummaries:
         self.store = TableStore(spark, path)
 
     def add(self, impressions: DataFrame, load: str) -> None:
-        """Add kept impressions under the name ``load``. A load that is already in does nothing."""
-        if load in self.store.labels():
-            return
-        summaries = (
-            impressions.dropna(subset=["user_id", "ts"])
-            .groupBy("ad_id", day_of_millis(F.col("ts")).alias("event_day"))
-            .agg(F.count("*").alias("impressions"), sketch_of(_user_key()).alias("users"))
-        )
-        with self.store.commit(load) as commit:
-            commit.write(DAILY_REACH, summaries)
-        self.store.compact(DAILY_REACH)
+        """Add new kept impressions under the name ``load``.
+
+        Adding the same load again does nothing. Other impressions under a used name raise a ``ValueError``.
+        """
+        summaries = materialize(_summarize(impressions))
+        checksum = summaries.agg(checksum_of("ad_id", "checksum")).first()[0]
+        earlier = self.store.note_of(load)
+        if earlier is None:
+            with self.store.commit(load, checksum) as commit:
+                commit.write(DAILY_REACH, summaries)
+            self.store.compact(DAILY_REACH)
+        release(summaries)
+        if earlier not in (None, checksum):
+            raise ValueError(f"the load {load} was added with other impressions")
+
+    def rebuild(self, impressions: DataFrame) -> None:
+        """Replace all summaries by those of ``impressions``, which include every load so far."""
+        with self.store.commit("rebuild") as commit:
+            commit.write(DAILY_REACH, _summarize(impressions), replace=True)
 
     def week_reach(self) -> DataFrame:
         """Per ad and day, the estimated distinct users of that day and the six before it."""

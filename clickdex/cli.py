@@ -19,7 +19,7 @@ from clickdex.plans.catalog import ready_made_queries
 from clickdex.session import session_builder
 from clickdex.sources.tables import read_logs
 from clickdex.sources.textfiles import require_absent
-from clickdex.streaming.catalog import JOBS, follow_folders
+from clickdex.streaming.catalog import JOBS, finish_folders, follow_folders
 
 
 def _write_query(spark: SparkSession, name: str, data_dir: str, output: str, store: str | None) -> None:
@@ -35,8 +35,11 @@ def _ingest(spark: SparkSession, data_dir: str, path: str, strict: bool) -> None
     LogWarehouse(spark, path).load(read_logs(spark, data_dir), strict)
 
 
-def _run_stream(spark: SparkSession, **options) -> None:
-    follow_folders(spark, **options).awaitTermination()
+def _run_stream(spark: SparkSession, every: str | None, final: bool, **options) -> None:
+    if final:
+        finish_folders(spark, **options)
+    else:
+        follow_folders(spark, every=every, **options).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -72,7 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=JOBS)
     stream.add_argument("path", help="the folder of the job's tables and checkpoint")
     stream.add_argument("inboxes", nargs="+")
-    stream.add_argument("--every", help='keep running, with a batch every so often, such as "1 minute"')
+    pace = stream.add_mutually_exclusive_group()
+    pace.add_argument("--every", help='keep running, with a batch every so often, such as "1 minute"')
+    pace.add_argument("--final", action="store_true", help="no more files will land: close all that is still open")
     stream.add_argument("--files-per-batch", type=int)
     return parser
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickdex.corpus.documents import tokenize, visible_files
 from clickdex.corpus.index import postings_of, term_totals
 from clickdex.functions.text import base_name
+from clickdex.sources.scratch import materialize, release
 from clickdex.sources.store import Table, TableStore, newest, summed
 
 FILE_POSTINGS = Table(
@@ -20,7 +21,9 @@ FILE_POSTINGS = Table(
 # Deleted files stay in this table, so that an older update which arrives later cannot revive them.
 LAST_CHANGE = Table("last_change", "file_path string, change_id bigint", keys=("file_path",), fold=newest)
 DICTIONARY = Table("dictionary", "term string, occurrences bigint, docs bigint", ("term",), summed, live="docs > 0")
-CHANGED_POSTINGS = Table("changed_postings", "term string, doc string, old_occurrences bigint, new_occurrences bigint")
+CHANGED_POSTINGS = Table(
+    "changed_postings", "term string, doc string, old_occurrences bigint, new_occurrences bigint", replaced=True
+)
 
 
 def _pool_files(file_postings: DataFrame) -> DataFrame:
@@ -35,7 +38,7 @@ class LiveIndex:
 
     def build(self, files: DataFrame, with_dictionary: bool = False) -> None:
         """Index the visible files that the changes start from, unless that has been done."""
-        if self.store.commits():
+        if self.store.current(FILE_POSTINGS):
             return
         with self.store.commit("build") as commit:
             stored = commit.write(FILE_POSTINGS, postings_of(files.repartition("file_path"), "doc", "file_path"))
@@ -51,9 +54,12 @@ class LiveIndex:
         changes = visible_files(changes)
         with self.store.commit(label) as commit:
             accepted = commit.write(LAST_CHANGE, self._accept(changes))
-            differences = commit.write(FILE_POSTINGS, self._differences(changes, accepted))
-            changed = commit.write(CHANGED_POSTINGS, self._changed_postings(differences, accepted))
-            if self.store.commits(DICTIONARY):
+            touched = accepted.select(base_name("file_path").alias("doc")).distinct()
+            before = materialize(self.store.parts(FILE_POSTINGS, matching=touched).select(*FILE_POSTINGS.columns))
+            differences = commit.write(FILE_POSTINGS, _differences(before, changes, accepted))
+            changed = commit.write(CHANGED_POSTINGS, _changed_postings(before, differences))
+            release(before)
+            if self.store.current(DICTIONARY):
                 commit.write(DICTIONARY, _dictionary_differences(changed))
         self.store.compact(FILE_POSTINGS, LAST_CHANGE, DICTIONARY)
         return changed
@@ -64,35 +70,34 @@ class LiveIndex:
 
     def dictionary(self) -> DataFrame:
         """The current ``occurrences`` and ``docs`` per ``term``: stored if so built, else computed."""
-        return self.store.read(DICTIONARY) if self.store.commits(DICTIONARY) else term_totals(self.postings())
+        return self.store.read(DICTIONARY) if self.store.current(DICTIONARY) else term_totals(self.postings())
 
     def _accept(self, changes: DataFrame) -> DataFrame:
         latest = changes.groupBy("file_path").agg(F.max("change_id").alias("change_id"))
-        applied = self.store.read(LAST_CHANGE).withColumnRenamed("change_id", "applied")
+        applied = self.store.read(LAST_CHANGE, matching=latest.select("file_path")).toDF("file_path", "applied")
         return latest.join(applied, "file_path", "left").where("applied IS NULL OR change_id > applied")
 
-    def _differences(self, changes: DataFrame, accepted: DataFrame) -> DataFrame:
-        new_texts = (
-            changes.where(F.col("change_kind") != "delete")
-            .join(accepted, ["file_path", "change_id"], "left_semi")
-            .select("doc", "file_path", "file_text")
-            .distinct()
-        )
-        added = tokenize(new_texts, "doc", "file_path").withColumn("occurrences", F.lit(1))
-        removed = self.store.parts(FILE_POSTINGS, matching=accepted.select("file_path")).select(*added.columns)
-        both = added.unionByName(removed.withColumn("occurrences", -F.col("occurrences")))
-        return summed(both, FILE_POSTINGS.keys).where(F.col("occurrences") != 0)
-
-    def _changed_postings(self, differences: DataFrame, accepted: DataFrame) -> DataFrame:
-        touched = accepted.select(base_name("file_path").alias("doc")).distinct()
-        before = self.store.parts(FILE_POSTINGS, matching=touched)
-        old = F.coalesce(F.sum("occurrences"), F.lit(0))
-        return (
-            before.unionByName(differences.withColumnRenamed("occurrences", "difference"), allowMissingColumns=True)
-            .groupBy("term", "doc")
-            .agg(old.alias("old_occurrences"), (old + F.sum("difference")).alias("new_occurrences"))
-            .where(F.col("old_occurrences") != F.col("new_occurrences"))
-        )
+
+def _differences(before: DataFrame, changes: DataFrame, accepted: DataFrame) -> DataFrame:
+    new_texts = (
+        changes.where(F.col("change_kind") != "delete")
+        .join(accepted, ["file_path", "change_id"], "left_semi")
+        .select("doc", "file_path", "file_text")
+        .distinct()
+    )
+    added = tokenize(new_texts, "doc", "file_path").withColumn("occurrences", F.lit(1))
+    removed = before.join(accepted, "file_path", "left_semi").withColumn("occurrences", -F.col("occurrences"))
+    return summed(added.unionByName(removed), FILE_POSTINGS.keys).where(F.col("occurrences") != 0)
+
+
+def _changed_postings(before: DataFrame, differences: DataFrame) -> DataFrame:
+    old = F.coalesce(F.sum("occurrences"), F.lit(0))
+    return (
+        before.unionByName(differences.withColumnRenamed("occurrences", "difference"), allowMissingColumns=True)
+        .groupBy("term", "doc")
+        .agg(old.alias("old_occurrences"), (old + F.sum("difference")).alias("new_occurrences"))
+        .where(F.col("old_occurrences") != F.col("new_occurrences"))
+    )
 
 
 def _dictionary_differences(changed: DataFrame) -> DataFrame:

@@ -21,3 +21,9 @@ def estimate_of(sketch: Column | str) -> Column:
     could report another figure. Merging it with itself leaves only what the set of values decides.
     """
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
+def checksum_of(*columns: str) -> Column:
+    """An aggregate text that tells one bag of rows from another, whatever their order."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(38, 0)"))
+    return F.concat_ws("-", F.count("*"), F.lower(F.hex(F.xxhash64(total))))

@@ -41,7 +41,7 @@ def referrer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ad_reach(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store a sketch of users per ad and day, and estimate each trailing week's reach from them."""
     summaries = sketches.ReachSummaries(spark, path or scratch_path(spark, "reach"))
-    summaries.add(_seen(spark, data_dir), load="backfill")
+    summaries.rebuild(_seen(spark, data_dir))
     return summaries.week_reach()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,11 +25,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str, skip: int = 0) -> list[str]:
-    """The sorted names in a folder, less the first ``skip``; none if the folder does not exist."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, or in all that match a pattern, sorted by path; none if there is no such folder."""
     system, pattern = _locate(spark, f"{folder}/*")
-    entries = system.globStatus(pattern)
-    return [entries[place].getPath().getName() for place in range(skip, len(entries))]
+    return [entry.getPath().getName() for entry in system.globStatus(pattern)]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, failing if it exists."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -1,19 +1,21 @@
 """Parquet tables that jobs can update safely, although any job may stop at any time.
 
-A job writes its changes to new folders ``<table>/commit=<name>`` and then creates the empty file
-``_commits/<name>+<table>+...``. Readers ignore folders without such a marker, so they see all of a
-commit or none of it, across tables. Nothing is overwritten, moved or deleted. A store has one writer
-at a time.
+A job writes its changes to new folders ``<table>/commit=<name>``, lists in ``_manifests/<name>`` the
+commits that each table now consists of, and then creates the empty file ``_commits/<number>/<name>+<table>+...``.
+Readers ignore whatever has no such marker, so they see all of a commit or none of it, across tables.
+Nothing is overwritten, moved or deleted. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
+import operator
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +29,15 @@ COMMIT = "commit"
 # No job can choose this label.
 _COMPACTION = "_compaction"
 
+# A lookup becomes at most this many ranges of keys, and reads only the pages that they touch.
+_KEY_RANGES = 64
+_PAGE_ROWS = 2048
+
 Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+# Per table, its commits in order, each with the number of compactions that its rows have been through.
+Manifest = dict[str, dict[str, int]]
+
 
 def _value_columns(changes: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in changes.columns if name not in (*keys, COMMIT)]
@@ -50,7 +59,7 @@ class Table:
     """A stored table. By default each commit appends rows to it.
 
     Attributes:
-        keys: the columns that identify a row.
+        keys: the columns that identify a row. Files are sorted by them, and lookups use the first.
         fold: merges the rows that several commits wrote for one key.
         live: a SQL condition; a key whose merged row fails it is deleted.
         replaced: each commit holds the whole table.
@@ -76,13 +85,20 @@ class Commit:
 
     store: TableStore
     name: str
+    manifest: Manifest
     tables: list[str] = field(default_factory=list)
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write this commit's rows of ``table`` and return them as written."""
+    def write(self, table: Table, rows: DataFrame, replace: bool = False) -> DataFrame:
+        """Write this commit's rows of ``table``, with ``replace`` in place of all others, and return them as written."""
         folder = self.store.folder(table, self.name)
-        rows.select(*table.columns).write.partitionBy(*table.partition_by).parquet(folder)
+        rows = rows.select(*table.columns)
+        writer = rows.write
+        if table.keys and not table.partition_by:
+            writer = rows.sortWithinPartitions(*table.keys).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.partitionBy(*table.partition_by).parquet(folder)
         self.tables.append(table.name)
+        earlier = {} if replace or table.replaced else self.manifest.get(table.name, {})
+        self.manifest[table.name] = earlier | {self.name: 0}
         return self.store.scan(table, [folder]).drop(COMMIT)
 
 
@@ -91,38 +107,61 @@ def label_of(commit: str) -> str:
     return commit.rpartition(".")[2]
 
 
+def _covering(keys: DataFrame, key: str) -> Column:
+    """A condition of bounded size, fit to be pushed into a scan, that every ``key`` of ``keys`` meets."""
+    spread = keys.select(key).distinct().repartitionByRange(_KEY_RANGES, key)
+    ranges = spread.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).dropna().collect()
+    return reduce(operator.or_, (F.col(key).between(low, high) for _, low, high in ranges), F.col(key).isNull())
+
+
 class TableStore:
     """A folder of tables that change together."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._markers: list[list[str]] = []
+        self._number = 0
+        self._manifest: Manifest = {}
 
     def commits(self, table: Table | None = None) -> list[str]:
-        """The finished commits, oldest first; with ``table``, those that wrote to it."""
-        # Markers are only ever added at the end, so a long-running job fetches just the new ones.
-        known = self._markers
-        added = filesystem.list_names(self.spark, f"{self.path}/_commits", skip=len(known))
-        self._markers = markers = known + [marker.split("+") for marker in added]
+        """The finished commits, oldest first; with ``table``, those that wrote to it.
+
+        This lists the whole history. Reading and writing tables needs only the last commit.
+        """
+        markers = (marker.split("+") for marker in filesystem.list_names(self.spark, f"{self.path}/_commits/*"))
         return [name for name, *tables in markers if table is None or table.name in tables]
 
     def labels(self) -> list[str]:
-        """The labels of the finished commits, oldest first. Jobs skip work whose label is here."""
+        """The labels of all :meth:`commits`."""
         return [label_of(name) for name in self.commits()]
 
-    def commit(self, label: str) -> AbstractContextManager[Commit]:
+    def current(self, table: Table) -> list[str]:
+        """The commits that a table now consists of, oldest first."""
+        return list(self._last_manifest().get(table.name, {}))
+
+    def note_of(self, label: str) -> str | None:
+        """The note of the last finished commit with this label, or None. By it jobs know the work they have done."""
+        for name in reversed(filesystem.list_names(self.spark, f"{self.path}/_labels/{label}")):
+            if name == self._name_of(int(name.partition(".")[0])):
+                return filesystem.read_text(self.spark, f"{self.path}/_labels/{label}/{name}")
+        return None
+
+    def commit(self, label: str, note: str = "") -> AbstractContextManager[Commit]:
         """Publish what the block writes, if it ends without an error."""
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", label):
             raise ValueError(f"a commit label has only letters, digits and inner '_' or '-': {label!r}")
-        return self._commit(label)
+        return self._commit(label, note)
 
     @contextmanager
-    def _commit(self, label: str) -> Iterator[Commit]:
-        name = f"{len(self.commits()) + 1:010d}.{uuid.uuid4().hex[:12]}.{label}"
-        commit = Commit(self, name)
+    def _commit(self, label: str, note: str = "") -> Iterator[Commit]:
+        manifest = dict(self._last_manifest())
+        number = f"{self._number + 1:010d}"
+        commit = Commit(self, f"{number}.{uuid.uuid4().hex[:12]}.{label}", manifest)
         yield commit
-        filesystem.create_marker(self.spark, f"{self.path}/_commits/" + "+".join([name, *commit.tables]))
+        filesystem.write_text(self.spark, f"{self.path}/_manifests/{commit.name}", json.dumps(manifest))
+        filesystem.write_text(self.spark, f"{self.path}/_labels/{label}/{commit.name}", note)
+        marker = "+".join([commit.name, *commit.tables])
+        filesystem.create_marker(self.spark, f"{self.path}/_commits/{number}/{marker}")
 
     def folder(self, table: Table, commit: str) -> str:
         """Where one commit keeps its rows of a table."""
@@ -139,41 +178,80 @@ class TableStore:
     def parts(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The rows that :meth:`read` would merge, each with the name of its commit.
 
-        ``matching`` holds key columns and narrows the result to their values, so that the work of
-        merging grows with the request and not with the table.
+        ``matching`` holds key columns and narrows the result to their values. If the first key is among
+        them, the scan skips all pages outside their ranges, so a small or clustered request reads little
+        of a large table. ``matching`` is read more than once.
         """
-        rows = self.scan(table, [self.folder(table, name) for name in self._current(table)])
-        return rows if matching is None else join_null_safe(rows, matching, matching.columns, "left_semi")
+        commits = self.current(table)
+        rows = self.scan(table, [self.folder(table, name) for name in commits])
+        if matching is None or not commits:
+            return rows
+        if table.keys[0] in matching.columns:
+            rows = rows.where(_covering(matching, table.keys[0]))
+        return join_null_safe(rows, matching, matching.columns, "left_semi")
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The current rows of a table, or of its keys in ``matching``."""
         rows = self.parts(table, matching)
-        if table.fold is not None and len(self._current(table)) > 1:
+        if table.fold is not None and len(self.current(table)) > 1:
             rows = table.fold(rows, table.keys)
         rows = rows.select(*table.columns)
         return rows if table.live is None else rows.where(table.live)
 
     def history(self, table: Table) -> DataFrame:
-        """Every change ever written to a table, with the ``label`` of its commit."""
+        """What the commits of each ``label`` have written to a table, merged per label."""
         commits = [name for name in self.commits(table) if label_of(name) != _COMPACTION]
         rows = self.scan(table, [self.folder(table, name) for name in commits])
-        return rows.withColumn("label", F.substring_index(COMMIT, ".", -1)).drop(COMMIT)
+        rows = rows.withColumn("label", F.substring_index(COMMIT, ".", -1))
+        if table.fold is not None and len(set(map(label_of, commits))) < len(commits):
+            rows = table.fold(rows, [*table.keys, "label"])
+        return rows.select(*table.columns, "label")
+
+    def compact(self, *tables: Table, beyond: int = 32) -> None:
+        """Merge a table's latest commits into one whenever more than ``beyond`` have been compacted equally often.
 
-    def compact(self, *tables: Table, beyond: int = 32, keep: Column | str = "true") -> None:
-        """Rewrite as one commit each table that has more than ``beyond``, with only the rows to ``keep``."""
+        Older and larger parts are left alone. So after n commits, a row has been rewritten about log(n) times
+        and the table has about ``beyond`` times log(n) parts, both to the base ``beyond``.
+        """
         for table in tables:
-            if len(self._current(table)) > beyond:
-                rows = self.read(table).where(keep)
+            while tiers := self._last_manifest().get(table.name):
+                tier = min(tiers.values())
+                merged = [name for name in tiers if tiers[name] == tier]
+                if len(merged) <= beyond:
+                    break
+                older = {name: tiers[name] for name in tiers if name not in merged}
                 with self._commit(_COMPACTION) as commit:
-                    commit.write(table, rows.sortWithinPartitions(*table.keys) if table.keys else rows)
+                    commit.write(table, self._merge(table, merged, is_whole=not older))
+                    commit.manifest[table.name] = older | {commit.name: tier + 1}
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that only :meth:`history` still needs, for a retention policy to remove."""
-        current = set(self._current(table))
+        current = set(self.current(table))
         folders = (self.folder(table, name) for name in self.commits(table) if name not in current)
         return [folder for folder in folders if filesystem.exists(self.spark, folder)]
 
-    def _current(self, table: Table) -> list[str]:
-        commits = self.commits(table)
-        whole = [place for place, name in enumerate(commits) if table.replaced or label_of(name) == _COMPACTION]
-        return commits[max(whole, default=0) :]
+    def _merge(self, table: Table, commits: Sequence[str], is_whole: bool) -> DataFrame:
+        rows = self.scan(table, [self.folder(table, name) for name in commits])
+        if table.fold is not None:
+            rows = table.fold(rows, table.keys)
+        # A row that deletes its key has to stay as long as an older part may hold that key.
+        if table.live is not None and is_whole:
+            rows = rows.where(table.live)
+        return rows.repartitionByRange(*table.keys, F.xxhash64(*table.columns)) if table.keys else rows
+
+    def _name_of(self, number: int) -> str | None:
+        markers = filesystem.list_names(self.spark, f"{self.path}/_commits/{number:010d}")
+        return markers[0].partition("+")[0] if markers else None
+
+    def _last_manifest(self) -> Manifest:
+        """Numbers have no gaps, so the last commit is found by doubling and halving a step."""
+        step, number, last = 1, self._number, None
+        while step:
+            if name := self._name_of(number + step):
+                step, number, last = 2 * step, number + step, name
+            else:
+                step //= 2
+        if last is not None:
+            self._manifest = json.loads(filesystem.read_text(self.spark, f"{self.path}/_manifests/{last}"))
+            self._number = number
+        return self._manifest

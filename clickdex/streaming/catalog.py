@@ -36,3 +36,11 @@ def follow_folders(
     job, table = JOBS[name]
     streams = (stream_table(spark, inbox, table, files_per_batch) for inbox in inboxes)
     return job(spark, path).start(*streams, every=every)
+
+
+def finish_folders(
+    spark: SparkSession, name: str, path: str, inboxes: Sequence[str], files_per_batch: int | None = None
+) -> None:
+    """Run the job ``name`` to its end, for ``inboxes`` in which no more files will land."""
+    job, table = JOBS[name]
+    job(spark, path).finish(*(stream_table(spark, inbox, table, files_per_batch) for inbox in inboxes))

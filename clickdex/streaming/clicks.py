@@ -13,12 +13,12 @@ from clickdex.ads.attribution import ATTRIBUTION_WINDOW_MS, PAIR
 from clickdex.ads.records import RATE_FIELDS
 from clickdex.functions.clock import MINUTE_MS, period_no
 from clickdex.operators.timeline import number_runs
-from clickdex.sources.store import Table
-from clickdex.streaming.event_time import timed_records, with_watermark
-from clickdex.streaming.job import StreamingJob, cached
+from clickdex.sources.store import Commit, Table
+from clickdex.streaming.event_time import WindowedJob, timed_records, with_watermark
+from clickdex.streaming.job import cached
 
 
-class LiveAttribution(StreamingJob):
+class LiveAttribution(WindowedJob):
     """Close each on-time impression with the on-time clicks of its first ``window_ms``.
 
     A stream-stream join would keep a hot id's clicks under one key and pair each with every copy of
@@ -61,12 +61,13 @@ class LiveAttribution(StreamingJob):
         )
         with self.store.commit(label) as commit:
             commit.write(self.CLOSED, closed)
+        self.store.compact(self.CLOSED)
 
     def result(self) -> DataFrame:
         return self.store.read(self.CLOSED)
 
 
-class ClickFloods(StreamingJob):
+class ClickFloods(WindowedJob):
     """Alert on each run of at least ``min_clicks`` clicks from one address, none over ``max_gap_ms`` apart.
 
     A session window would hold all users of a run in one value, and a busy address's run may never
@@ -96,15 +97,16 @@ class ClickFloods(StreamingJob):
         )
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with cached(batch):
+        with cached(batch), self.store.commit(label) as commit:
             complete_until = batch.agg(F.max(F.unix_millis("window.end"))).first()[0]
             if complete_until is not None:
-                self._advance(batch.dropna(subset="ip").select(*self.OPEN_RUNS.columns), complete_until, label)
+                self._advance(batch.dropna(subset="ip").select(*self.OPEN_RUNS.columns), complete_until, commit)
+        self.store.compact(self.ALERTS)
 
     def result(self) -> DataFrame:
         return self.store.read(self.ALERTS)
 
-    def _advance(self, arrived: DataFrame, complete_until: int, label: str) -> None:
+    def _advance(self, arrived: DataFrame, complete_until: int, commit: Commit) -> None:
         """Extend the open runs, and close those that no click from ``complete_until`` on can continue."""
         runs = self._join_up(arrived.unionByName(self.store.read(self.OPEN_RUNS)))
         is_over = F.col("end_ts") + self.max_gap_ms < complete_until
@@ -113,7 +115,7 @@ class ClickFloods(StreamingJob):
             .groupBy("ip", "start_ts", "end_ts")
             .agg(F.sum("clicks").alias("clicks"), F.count("user_id").alias("user_count"))
         )
-        with cached(runs), self.store.commit(label) as commit:
+        with cached(runs):
             commit.write(self.ALERTS, finished.where(F.col("clicks") >= self.min_clicks))
             commit.write(self.OPEN_RUNS, runs.where(~is_over))
 

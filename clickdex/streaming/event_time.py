@@ -1,23 +1,29 @@
 """Event time for log streams whose lines come in order of ``received_at``.
 
 Only on-time records count. Every other line still moves the clock, by its time of arrival. So a
-quiet log is kept going with blank heartbeat lines, and a log that has ended is closed by two of
-them, each received more than three hours after the line before.
+quiet log is kept going with blank heartbeat lines.
 """
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickdex.ads.records import ON_TIME_MS, parse_lines, timeliness
 from clickdex.functions.clock import SECOND_MS
+from clickdex.sources import filesystem
+from clickdex.streaming.job import StreamingJob
 
 # One record may be an hour ahead of its arrival and the next an hour behind it.
 DISORDER_MS = 2 * ON_TIME_MS + SECOND_MS
 
+_END_OF_TIME = datetime.datetime(9000, 1, 1, tzinfo=datetime.timezone.utc)
+_CLOSING = "closing"
+
 
 def timed_records(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Parsed lines with ``ts``, ``fields``, the flag ``on_time`` and their clock reading ``event_ms``."""
@@ -29,3 +35,49 @@ def with_watermark(records: DataFrame, extra_ms: int = 0) -> DataFrame:
     """Add ``event_time``, with a watermark that no on-time record can fall behind."""
     stamped = records.withColumn("event_time", F.timestamp_millis("event_ms"))
     return stamped.withWatermark("event_time", f"{DISORDER_MS + extra_ms} milliseconds")
+
+
+class WindowedJob(StreamingJob):
+    """A job that holds each result back until the clock has passed it, or until :meth:`finish`.
+
+    Only lines move Spark's clock. So every input also follows a folder of the job's own, which stays
+    empty until blank lines from the end of time are put there.
+    """
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self.store.note_of(_CLOSING) is not None:
+            raise ValueError(f"the input of {self.store.path} has been declared ended, so the job can only finish")
+        return self._start(streams, every)
+
+    def finish(self, *streams: DataFrame) -> None:
+        """Work off inputs that have ended, and hand over all that is still open. After a stop, call it again.
+
+        Lines that arrive after that cannot count any more, and raise a ``ValueError``.
+        """
+        if self.store.note_of(_CLOSING) is None:
+            self._start(streams).awaitTermination()
+            with self.store.commit(_CLOSING):
+                pass
+        # The second line closes the window of the first, whose end shows that nothing can follow.
+        received_at = F.lit(_END_OF_TIME) + F.make_dt_interval(F.col("id").cast("int"))
+        lines = self.store.spark.range(2, numPartitions=1).select(received_at.alias("received_at"))
+        lines.write.mode("append").parquet(self._closing_folder())
+        query = self._start(streams)
+        query.awaitTermination()
+        observed = (lines for batch in query.recentProgress for lines in batch.observedMetrics.values())
+        if any(lines["count"] for lines in observed):
+            raise ValueError(f"lines arrived after the input of {self.store.path} was declared ended")
+
+    def _start(self, streams: Sequence[DataFrame], every: str | None = None) -> StreamingQuery:
+        def with_closing_lines(number: int, stream: DataFrame) -> DataFrame:
+            closing = self.store.spark.readStream.schema("received_at timestamp").parquet(self._closing_folder())
+            counted = stream.observe(f"input-{number}", F.count("*").alias("count"))
+            return counted.unionByName(closing, allowMissingColumns=True)
+
+        return super().start(*(with_closing_lines(*each) for each in enumerate(streams)), every=every)
+
+    def _closing_folder(self) -> str:
+        folder = f"{self.store.path}/closing-lines"
+        if not filesystem.exists(self.store.spark, folder):
+            filesystem.write_text(self.store.spark, f"{folder}/_empty", "")
+        return folder

@@ -47,7 +47,7 @@ class StreamingJob(ABC):
         input that is there and then ends.
         """
         checkpoint = f"{self.store.path}/_checkpoint"
-        has_batches = any(label.startswith(_BATCH) for label in self.store.labels())
+        has_batches = self.store.note_of(f"{_BATCH}0") is not None
         if has_batches and not filesystem.exists(self.store.spark, checkpoint):
             raise FileNotFoundError(f"{checkpoint} is gone, so it is unknown which input the tables already hold")
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
@@ -55,6 +55,10 @@ class StreamingJob(ABC):
         writer = rows.writeStream.option("checkpointLocation", checkpoint)
         return writer.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self._process_once).start()
 
+    def finish(self, *streams: DataFrame) -> None:
+        """Work off inputs that have ended, so that :meth:`result` is final."""
+        self.start(*streams).awaitTermination()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps on each input. A watermark that is set here waits for the slowest input."""
         return stream
@@ -73,7 +77,7 @@ class StreamingJob(ABC):
 
     def _process_once(self, batch: DataFrame, batch_no: int) -> None:
         label = f"{_BATCH}{batch_no}"
-        if label not in self.store.labels():
+        if self.store.note_of(label) is None:
             self.process(batch, label)
         else:
             # Spark saves the state of a batch only when the batch has been read to its end.

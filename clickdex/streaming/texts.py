@@ -11,6 +11,7 @@ from clickdex.corpus.maintenance import LiveIndex
 from clickdex.corpus.offsets import LINE_COLUMNS, line_bytes
 from clickdex.functions.clock import period_no
 from clickdex.operators.ordering import SLICE_POSITIONS, sums_before_position
+from clickdex.sources.scratch import materialize, release
 from clickdex.sources.store import Table, newest, summed
 from clickdex.streaming.job import StreamingJob, cached
 
@@ -93,7 +94,8 @@ class LineFollower(StreamingJob):
             commit.write(self.RELEASED, ready)
             commit.write(self.PROGRESS, progress)
             commit.write(self.WAITING, waiting)
-        self.store.compact(self.PROGRESS, self.WAITING)
+        release(files)
+        self.store.compact(self.RELEASED, self.PROGRESS, self.WAITING)
 
     def result(self) -> DataFrame:
         return self.store.read(self.RELEASED)
@@ -104,7 +106,8 @@ class LineFollower(StreamingJob):
 
     def _files_in(self, batch: DataFrame) -> DataFrame:
         arrivals = batch.groupBy("file_path").agg(F.min("line_no").alias("lowest"))
-        return arrivals.join(self.store.read(self.PROGRESS), "file_path", "left").fillna(0)
+        progress = self.store.read(self.PROGRESS, matching=arrivals.select("file_path"))
+        return materialize(arrivals.join(progress, "file_path", "left").fillna(0))
 
     def _with_woken_lines(self, batch: DataFrame, files: DataFrame) -> DataFrame:
         unblocked = files.where(F.col("lowest") <= F.col("lines_done") + 1).select("file_path")

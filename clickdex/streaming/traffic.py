@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +57,7 @@ class DistinctEvents(StreamingJob):
     def process(self, batch: DataFrame, label: str) -> None:
         with self.store.commit(label) as commit:
             commit.write(self.EVENTS, batch)
+        self.store.compact(self.EVENTS)
 
     def result(self) -> DataFrame:
         return self.store.read(self.EVENTS)
@@ -98,7 +97,7 @@ class HourlyTraffic(StreamingJob):
         with cached(batch), self.store.commit(label) as commit:
             commit.write(self.COUNTS, counts)
             commit.write(self.SET_ASIDE, batch.where("aside IS NOT NULL").select("aside.*"))
-        self.store.compact(self.COUNTS)
+        self.store.compact(self.COUNTS, self.SET_ASIDE)
 
     def result(self) -> DataFrame:
         return self.store.read(self.COUNTS)
@@ -112,7 +111,7 @@ class FrequencyCaps(StreamingJob):
     """The users who were shown one ad more than ``cap`` times in a UTC day, updated after every batch.
 
     Exposures are rows of a table and not entries in one user's state, so a hot user is counted by many
-    tasks. Compaction forgets the days that lie more than ``retain_days`` before the current batch.
+    tasks. No day is forgotten, so a log may lag by any time, and a batch reads only the days that it has.
     """
 
     VIEWER = ("user_id", "ad_id", "event_day")
@@ -128,10 +127,9 @@ class FrequencyCaps(StreamingJob):
         fold=newest,
     )
 
-    def __init__(self, spark: SparkSession, path: str, cap: int = 3, retain_days: int = 7):
+    def __init__(self, spark: SparkSession, path: str, cap: int = 3):
         super().__init__(spark, path)
         self.cap = cap
-        self.retain_days = retain_days
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         records = timed_records(stream, ["impression_id", "ad_id", "user_id"]).where("is_impression AND on_time")
@@ -140,15 +138,9 @@ class FrequencyCaps(StreamingJob):
     def process(self, batch: DataFrame, label: str) -> None:
         with self.store.commit(label) as commit:
             arrived = commit.write(self.EXPOSURES, batch)
-            first_day = arrived.agg(F.min("event_day")).first()[0]
-            if first_day is not None:
-                earlier = self.store.read(self.EXPOSURES, matching=arrived.select(*self.VIEWER).distinct())
-                exposures = arrived.unionByName(earlier.where(F.col("event_day") >= first_day))
-                commit.write(self.EXCEEDED, self._exceeded(exposures))
-        if first_day is not None:
-            retained = F.col("event_day") >= first_day - datetime.timedelta(days=self.retain_days)
-            self.store.compact(self.EXPOSURES, keep=retained)
-            self.store.compact(self.EXCEEDED)
+            earlier = self.store.read(self.EXPOSURES, matching=arrived.select(*self.VIEWER).distinct())
+            commit.write(self.EXCEEDED, self._exceeded(arrived.unionByName(earlier)))
+        self.store.compact(self.EXPOSURES, self.EXCEEDED)
 
     def result(self) -> DataFrame:
         return self.store.read(self.EXCEEDED)

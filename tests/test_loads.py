@@ -9,14 +9,15 @@ import pytest
 from clickdex.ads import ingest
 from clickdex.ads.attribution import kept_impressions
 from clickdex.ads.ledger import RateLedger
+from clickdex.ads.sketches import ReachSummaries
 from clickdex.cli import main
 from clickdex.corpus import stored
 from clickdex.corpus.index import postings_of, term_totals
 from clickdex.corpus.maintenance import LiveIndex
-from clickdex.plans import indexing
+from clickdex.plans import indexing, visitors
 from tests.support.compare import rows_of, select
 from tests.support.stops import stopping_after_commit, stopping_before_commit
-from tests.support.tables import DAY, START, click, corpus, frame, impression, log, moment
+from tests.support.tables import DAY, START, click, corpus, frame, impression, log, log_rows, moment, write_tables
 
 MONDAY, TUESDAY = datetime.date(2025, 3, 3), datetime.date(2025, 3, 4)
 
@@ -66,6 +67,34 @@ def test_weekly_merge_resumes_and_moves_clicks_to_a_late_impression(spark, tmp_p
     ]
 
 
+def test_a_week_that_has_grown_is_completed_and_one_that_has_changed_is_refused(spark, tmp_path):
+    ledger, early = RateLedger(spark, str(tmp_path)), [(START + 1, impression("1")), (START + 1, impression("2"))]
+    grown = [*early, (START + DAY, click("1"))]
+    for lines in (early, grown, grown):
+        ledger.merge_weeks(log(spark, lines))
+    with pytest.raises(ValueError, match="2025-03-03"):
+        ledger.merge_weeks(log(spark, [*grown, (START, click("2"))]))
+    assert rows_of(ledger.rate_changes()) == [("r", "a", 1, 1, 0.5, "2025-03-03")]
+    assert len(ledger.store.commits()) == 2
+
+
+def test_reach_takes_in_new_data_or_says_why_not(spark, tmp_path):
+    lines = [impression(user, ts=START, userId=user) for user in "abc"]
+    for count in (1, 3):
+        data_dir = write_tables(tmp_path / str(count), impression_log=log_rows(lines[:count]))
+        assert rows_of(visitors.approx_ad_reach(spark, data_dir, str(tmp_path))) == [("a", MONDAY, count, count)]
+
+    def seen_by(user):
+        return frame(spark, [("x", "a", START, user)], "impression_id string, ad_id string, ts bigint, user_id string")
+
+    summaries = ReachSummaries(spark, str(tmp_path))
+    summaries.add(seen_by("d"), "today")
+    summaries.add(seen_by("d"), "today")
+    with pytest.raises(ValueError, match="today"):
+        summaries.add(seen_by("e"), "today")
+    assert rows_of(summaries.week_reach()) == [("a", MONDAY, 4, 4)]
+
+
 def test_a_term_is_fetched_from_one_bucket_of_the_last_complete_build(spark, tmp_path):
     folder = stored.IndexFolder(spark, str(tmp_path))
     postings = postings_of(corpus(spark, {"a": "cat cat " + " ".join(map(str, range(50))), "b": "cat"}))

@@ -3,8 +3,9 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from clickdex.sources import scratch
+from clickdex.sources import filesystem, scratch
 from clickdex.sources.store import Table, TableStore, newest, summed
 from tests.support.compare import rows_of
 from tests.support.stops import stopping_before_commit
@@ -50,7 +51,7 @@ def test_a_stopped_commit_changes_no_table(store):
     before = contents(store)
     with stopping_before_commit():
         write(store, "third", [("kept", 100)])
-    assert store.labels() == ["first", "compaction"]
+    assert store.labels() == ["first", "compaction"] and store.note_of("third") is None
     assert contents(store) == before
 
 
@@ -67,6 +68,46 @@ def test_compaction_keeps_rows_and_history(store):
     assert rows_of(store.read(COUNTED)) == [(None, 5), ("kept", 4)]
 
 
+def test_compaction_leaves_older_parts_alone_and_remembers_deletions(store):
+    store.compact(*TABLES, beyond=1)
+    oldest = store.current(UPSERTED)
+    for label, rows in (("third", [("kept", -3)]), ("fourth", [("new", 1)]), ("fifth", [("new", 1)])):
+        write(store, label, rows)
+    before = contents(store)
+    store.compact(*TABLES, beyond=2)
+    assert store.current(UPSERTED)[:-1] == oldest
+    assert contents(store) == before and before["counted"] == [(None, 5), ("new", 2)]
+
+
+def test_a_small_request_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(1, 400_001, numPartitions=2).select(F.md5(F.col("id").cast("string")), "id").toDF("key", "value")
+    with store.commit("large") as commit:
+        commit.write(UPSERTED, rows)
+    found = store.read(UPSERTED, matching=rows.where("value <= 4").select("key"))
+    assert sorted(row.value for row in found.collect()) == [1, 2, 3, 4]
+    scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() < 20_000
+
+
+def test_a_long_history_is_not_listed_to_read_or_write(spark, tmp_path, monkeypatch):
+    store, listed, list_names = TableStore(spark, str(tmp_path)), [], filesystem.list_names
+    for number in range(60):
+        with store.commit(f"load-{number}", note=str(number)):
+            pass
+
+    def counting(*arguments):
+        listed.extend(names := list_names(*arguments))
+        return names
+
+    monkeypatch.setattr(filesystem, "list_names", counting)
+    fresh = TableStore(spark, str(tmp_path))
+    assert (fresh.current(APPENDED), fresh.note_of("load-7"), fresh.note_of("load-60")) == ([], "7", None)
+    with fresh.commit("last") as commit:
+        assert commit.name.startswith("0000000061.")
+    assert len(listed) < 15
+
+
 def test_a_new_store_is_empty_and_refuses_odd_labels(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     assert store.read(UPSERTED).dtypes == [("key", "string"), ("value", "bigint")]
@@ -80,6 +121,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_intermediate_results_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "mine"))
+    mine, temporary = spark.read.parquet(str(tmp_path / "mine")), scratch.materialize(spark.range(3))
+    scratch.release(mine, temporary, temporary)
+    assert [filesystem.exists(spark, rows.inputFiles()[0]) for rows in (mine, temporary)] == [True, False]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -124,6 +124,39 @@ def test_event_time_decides_when_a_cap_was_exceeded(spark, inbox, path):
     assert rows_of(job.result()) == [("u", "a", datetime.date(2025, 3, 3), 5, START + 20)]
 
 
+def test_a_log_that_lags_nine_days_still_exceeds_its_caps_despite_compaction(spark, inbox, path):
+    job, fast, slow = traffic.FrequencyCaps(spark, path), inbox(), inbox("click_log")
+    slow.deliver([impression(name, ts=START, userId="u") for name in "abc"])
+    run(job, fast, slow)
+    fast.deliver([(START + 9 * DAY, impression("x", ts=START + 9 * DAY, userId="v"))])
+    run(job, fast, slow)
+    assert job.store.superseded(job.EXPOSURES)
+    slow.deliver([impression("d", ts=START + 1, userId="u")])
+    run(job, fast, slow)
+    assert rows_of(job.result()) == [("u", "a", datetime.date(2025, 3, 3), 4, START + 1)]
+
+
+def test_the_final_run_of_the_command_hands_over_open_impressions(spark, inbox, path):
+    lines = inbox()
+    lines.deliver([impression("1", ts=START), *(click("1", ts=START + at) for at in range(6))])
+    command = ["stream", "attribution", path, str(lines.folder)]
+    assert [main([*command, "--final"]), main([*command, "--final"]), main(command)] == [0, 0, 1]
+    lines.deliver([impression("2", ts=START)])
+    assert main([*command, "--final"]) == 1
+    assert rows_of(clicks.LiveAttribution(spark, path).result()) == [("1", START, "r", "a", 6, START)]
+
+
+def test_an_open_run_is_handed_over_once_despite_stops_while_closing(spark, inbox, path):
+    job, lines, silent = clicks.ClickFloods(spark, path), inbox(), inbox("click_log")
+    lines.deliver([click("1", ts=START + at, ip="x") for at in range(6)])
+    run(job, lines, silent)
+    for stopping in (stopping_after_commit, stopping_after_commit, stopping_before_commit, stopping_after_commit):
+        with stopping():
+            job.finish(lines.stream, silent.stream)
+    job.finish(lines.stream, silent.stream)
+    assert rows_of(job.result()) == [("x", START, START + 5, 6, 0)]
+
+
 def test_impressions_close_with_the_clicks_of_their_first_half_hour(spark, inbox, path):
     shown = START + 29 * MINUTE
     end = shown + 30 * MINUTE
