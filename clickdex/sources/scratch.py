@@ -45,7 +45,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/clickdex-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now, for a result that is read more than once.
 
     A Parquet table lets each reader prune columns, and tells Spark its true size when it chooses
@@ -53,7 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
-    rows.write.parquet(f"{folder.path}/rows")
+    rows.write.parquet(f"{folder.path}/rows", compression=compression)
     table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _FOLDERS[table] = folder
     return table
