@@ -8,10 +8,3 @@ Those on documents take a DataFrame with an integer ``doc_id`` and a ``text``, a
 - An empty table gives an empty result with the usual columns.
 - A text of any length that Spark can hold in a row is processed whole.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code of this package with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
