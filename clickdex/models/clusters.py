@@ -2,69 +2,105 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from clickdex.corpus.index import term_totals
-from clickdex.sources.scratch import materialize
+from clickdex.corpus.index import with_document_frequency
+from clickdex.models.matrices import Bags, sum_over
+from clickdex.sources.scratch import materialize, release
 
+_SEEDS_PER_CLUSTER = 20
 
-class BagsOfWords:
-    """Documents as counts over a vocabulary of bounded ``size``, which also bounds the models of them.
 
-    The vocabulary is the most widespread terms that are in at least two documents and at most half.
+class BagsOfWords:
+    """Documents as vectors of ``size`` features. Every term is hashed to one, so every posting counts.
 
     Attributes:
-        vocabulary: each ``term`` with its ``index`` from 0.
-        documents: each ``doc`` with its whole ``term_count``, and with ``entries`` of ``index``,
-            ``occurrences`` and TF-IDF ``weight`` for its terms that are in the vocabulary.
+        postings: each ``term`` and ``doc`` with the term's feature ``index``, its TF-IDF ``weight``, and
+            ``tokens``: its occurrences, discounted if over a third of the documents have the term.
+        documents: each ``doc`` with its ``term_count`` and ``entries`` of ``index``, ``tokens`` and ``weight``.
     """
 
-    def __init__(self, postings: DataFrame, size: int = 4096):
+    def __init__(self, postings: DataFrame, size: int = 2**15):
         self.size = size
         postings = materialize(postings)
-        doc_count = postings.select("doc").distinct().count()
-        widespread = [F.desc("docs"), "term"]
-        chosen = term_totals(postings).where(F.col("docs").between(2, doc_count // 2)).orderBy(*widespread).limit(size)
-        index = F.row_number().over(Window.orderBy(*widespread)) - 1
-        self.vocabulary = materialize(chosen.select("term", "docs", index.alias("index")))
-
-        weight = F.col("occurrences") * F.log(doc_count / F.col("docs"))
-        entry = F.when(F.col("index").isNotNull(), F.struct("index", "occurrences", weight.alias("weight")))
-        self.documents = materialize(
-            postings.join(F.broadcast(self.vocabulary), "term", "left")
-            .groupBy("doc")
-            .agg(F.count("*").alias("term_count"), F.sort_array(F.collect_list(entry)).alias("entries"))
+        rarity = F.log(postings.select("doc").distinct().count() / F.col("docs"))
+        self.postings = materialize(
+            with_document_frequency(postings).select(
+                "term",
+                "doc",
+                F.pmod(F.xxhash64("term"), F.lit(size)).alias("index"),
+                (F.col("occurrences") * F.least(rarity, F.lit(1.0))).alias("tokens"),
+                (F.col("occurrences") * rarity).alias("weight"),
+            )
         )
+        release(postings)
+        features = self.postings.repartition("doc").groupBy("doc", "index")
+        features = features.agg(F.count("*").alias("terms"), *(F.sum(name).alias(name) for name in ("tokens", "weight")))
+        entries = F.sort_array(F.collect_list(F.struct("index", "tokens", "weight"))).alias("entries")
+        self.documents = materialize(features.groupBy("doc").agg(F.sum("terms").alias("term_count"), entries))
+
 
+def cluster_documents(bags: BagsOfWords, cluster_count: int = 12, restarts: int = 5, passes: int = 6) -> DataFrame:
+    """Each ``doc`` with its ``term_count`` and a ``cluster_no`` from 1. Of equally near clusters it joins the first."""
+    centres = fit_centres(bags, cluster_count, restarts, passes)
 
-def _sparse_vector(size: int, entries: Column) -> Column:
-    """The weights as an MLlib vector, built by way of JSON so that no row leaves the JVM."""
-    stored = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        entries["index"].alias("indices"),
-        entries["weight"].alias("values"),
-    )
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in Bags.of(batches):
+            yield some.docs.append_column("cluster_no", pa.array(nearest(centres, some) + 1, pa.int32()))
 
+    return bags.documents.mapInArrow(assign, "doc string, term_count bigint, cluster_no int")
 
-def cluster_documents(bags: BagsOfWords, cluster_count: int = 12, restarts: int = 5) -> DataFrame:
-    """Add to each document a ``cluster_no`` from 1.
 
-    One run of k-means often merges two subjects and splits a third, so the best of several is kept.
-    A document without any term of the vocabulary is equally far from all clusters and joins the first.
+def fit_centres(bags: BagsOfWords, cluster_count: int, restarts: int = 5, passes: int = 6) -> np.ndarray:
+    """One row per cluster.
+
+    One run of k-means often merges two subjects and splits a third, so several advance together in each
+    pass over the documents. The run whose clusters have the longest sums, and so the nearest members, wins.
     """
-    has_terms = F.array_size("entries") > 0
-    clusters = bags.documents.where(~has_terms).withColumn("prediction", F.lit(0))
-    vectors = bags.documents.where(has_terms).withColumn("features", _sparse_vector(bags.size, F.col("entries")))
-    vectors = materialize(vectors)
-    if not vectors.isEmpty():
-        means = KMeans(k=cluster_count, distanceMeasure="cosine", maxIter=10)
-        runs = (means.fit(vectors, {means.seed: seed}) for seed in range(restarts))
-        best = min(runs, key=lambda model: model.summary.trainingCost)
-        clusters = best.transform(vectors).drop("features").unionByName(clusters)
-    return clusters.select(*bags.documents.columns, (F.col("prediction") + 1).alias("cluster_no"))
+    sums = _first_centres(bags, cluster_count, restarts)
+    for _ in range(passes):
+        sums = sum_over(bags.documents, sums.shape, partial(_add_to_nearest, _unit_rows(sums)))
+    return _unit_rows(sums[np.linalg.norm(sums, axis=2).sum(axis=1).argmax()])
+
+
+def nearest(centres: np.ndarray, bags: Bags) -> np.ndarray:
+    """The row of ``centres`` that each document has the greatest cosine with."""
+    return bags.sum_by_doc(centres[:, bags.index] * bags.weight).argmax(axis=0)
+
+
+def _add_to_nearest(runs: np.ndarray, sums: np.ndarray, bags: Bags) -> None:
+    lengths = np.sqrt(bags.sum_by_doc([bags.weight**2])[0])
+    unit_weights = (bags.weight / np.maximum(lengths, 1e-30)[bags.owner]).astype(sums.dtype)
+    for centres, own_sums in zip(runs, sums):
+        np.add.at(own_sums.ravel(), nearest(centres, bags)[bags.owner] * centres.shape[1] + bags.index, unit_weights)
+
+
+def _first_centres(bags: BagsOfWords, cluster_count: int, restarts: int) -> np.ndarray:
+    """For each run, greedy k-means++ among a few documents. They only say where the search begins."""
+    drawn = bags.documents.orderBy(F.xxhash64("doc"), "doc").limit(_SEEDS_PER_CLUSTER * cluster_count).toArrow()
+    seeds, row = np.zeros((max(len(drawn), 1), bags.size), np.float32), 0
+    for some in Bags.of(drawn.to_batches()):
+        seeds[row + some.owner, some.index] = some.weight
+        row += len(some.docs)
+    seeds = _unit_rows(seeds)
+    cosines, random = (seeds @ seeds.T).astype(float), np.random.default_rng(0)
+
+    def choose() -> Iterator[int]:
+        covered = np.zeros(len(seeds))
+        for _ in range(cluster_count):
+            odds = np.maximum(1 - covered, 1e-9)
+            options = random.choice(len(seeds), size=_SEEDS_PER_CLUSTER, p=odds / odds.sum())
+            yield (best := options[np.maximum(cosines[options], covered).sum(axis=1).argmax()])
+            covered = np.maximum(covered, cosines[best])
+
+    return seeds[[list(choose()) for _ in range(restarts)]]
+
+
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-30)

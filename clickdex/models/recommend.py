@@ -13,7 +13,7 @@ from clickdex.ads.attribution import PAIR
 from clickdex.models.effects import PairTable, fit_effects
 from clickdex.operators.ordering import sums_before
 from clickdex.operators.ranking import top_per_group
-from clickdex.sources.scratch import materialize
+from clickdex.sources.scratch import materialize, release
 
 _EFFECT_PRIOR_CLICKS = 3.0
 _LIFT_PRIOR_CLICKS = 8.0
@@ -77,12 +77,15 @@ def _fit_segments(pairs: PairTable, observed: DataFrame, segment_count: int, ite
 
     fits = F.array(*(F.struct(poisson_fit(each), F.lit(each).alias("no")) for each in range(segment_count)))
     assigned = observed.withColumn("segment", F.pmod(F.hash("referrer"), F.lit(segment_count)))
+    members = None
     for _ in range(iterations):
         totals = pairs.joinable(_segment_totals(assigned, segment_count), "ad_id")
-        members = materialize(
+        earlier, members = members, materialize(
             assigned.join(totals, "ad_id")
             .groupBy("referrer")
             .agg(F.array_max(fits)["no"].alias("segment"), F.count("*").alias("ads_shown"))
         )
         assigned = observed.join(pairs.joinable(members, "referrer"), "referrer")
+        if earlier is not None:
+            release(earlier)
     return members

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickdex.corpus.documents import token_positions
+from clickdex.functions.clock import period_no
 from clickdex.functions.stats import ranking_score
 from clickdex.operators.joins import look_up
+from clickdex.operators.ordering import sums_before
 from clickdex.operators.ranking import top_per_group
 from clickdex.sources.scratch import materialize
 
+_SKETCHES = 8
+_SHORTLIST_FACTOR = 4
 
-def telling_contexts(files: DataFrame, reach: int = 2, one_in: int = 200, min_lift: float = 3.0) -> DataFrame:
+
+def telling_contexts(files: DataFrame, reach: int = 2, min_lift: float = 3.0) -> DataFrame:
     """The words that tell something about a ``term`` when they stand within ``reach`` of it.
 
-    A ``context`` word is telling if the two meet more than once, ``min_lift`` times as often as by
-    chance, and in at least one in ``one_in`` of the meetings of each. So no word can be on either side
-    of more than ``one_in`` rows. ``weight`` is the pointwise mutual information.
+    A ``context`` word is telling if the two meet more than once, and ``min_lift`` times as often as by
+    chance. ``weight`` is the pointwise mutual information.
     """
     followers = [f"next_{step}" for step in range(1, reach + 1)]
     meetings = token_positions(files, "word", *followers).select("word", F.explode(F.array(*followers)).alias("other"))
@@ -34,32 +38,56 @@ def telling_contexts(files: DataFrame, reach: int = 2, one_in: int = 200, min_li
         repeated = look_up(repeated, totals.toDF(side, f"{side}_total"), [side], weight=f"{side}_total")
     lift = (F.col("count") / F.col("term_total")) * (totals.agg(F.sum("total")).scalar() / F.col("context_total"))
     return (
-        repeated.where(F.col("count") * one_in >= F.greatest("term_total", "context_total"))
-        .withColumn("lift", lift)
+        repeated.withColumn("lift", lift)
         .where(F.col("lift") >= min_lift)
         .select("term", "context", F.log("lift").alias("weight"))
     )
 
 
-def related_terms(contexts: DataFrame, count: int = 5, min_shared: int = 2) -> DataFrame:
-    """Per term, the terms that share at least ``min_shared`` of its :func:`telling_contexts`, by cosine.
+def related_terms(contexts: DataFrame, count: int = 5, min_shared: int = 1, bucket_size: int = 64) -> DataFrame:
+    """Per term, the ``count`` terms whose :func:`telling_contexts` are most alike, by their exact cosine.
 
-    Both sides of those rows are bounded, so the work is linear in their number.
+    Neighbours are found by hashing. Every context is a bucket of its terms. A larger one than
+    ``bucket_size`` is cut into several, in an order that keeps similar terms together, so the work is linear
+    in the number of contexts. The terms that meet most weightily are then compared on all of theirs.
     """
-    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("term")))
-    users = (
-        contexts.withColumn("weight", F.col("weight") / norm)
-        .groupBy("context")
-        .agg(F.collect_list(F.struct("term", "weight")).alias("users"))
-    )
-    similar = (
-        users.select("users", F.explode("users").alias("one"))
+    vectors = materialize(_unit_vectors(contexts))
+    placed = sums_before(vectors, ["context"], ["sketch", "weight", "term"], {"earlier": F.lit(1)})
+    buckets = placed.groupBy("context", period_no(F.col("earlier"), bucket_size))
+    met = (
+        buckets.agg(F.collect_list(F.struct("term", "weight")).alias("users"))
+        .select("users", F.explode("users").alias("one"))
         .select("one", F.explode("users").alias("other"))
         .where(F.col("one.term") != F.col("other.term"))
         .groupBy(F.col("one.term").alias("term"), F.col("other.term").alias("related_term"))
-        .agg(F.sum(F.col("one.weight") * F.col("other.weight")).alias("cosine"), F.count("*").alias("shared_contexts"))
+        .agg(F.sum(F.col("one.weight") * F.col("other.weight")).alias("at_least"))
+    )
+    shortlist = top_per_group(met, ["term"], [ranking_score("at_least").desc(), "related_term"], _SHORTLIST_FACTOR * count)
+
+    theirs = vectors.select(F.col("term").alias("related_term"), "context", F.col("weight").alias("their_weight"))
+    similar = (
+        shortlist.join(vectors, "term")
+        .join(theirs, ["related_term", "context"])
+        .groupBy("term", "related_term")
+        .agg(F.sum(F.col("weight") * F.col("their_weight")).alias("cosine"), F.count("*").alias("shared_contexts"))
         .where(F.col("shared_contexts") >= min_shared)
         .withColumn("similarity", F.least("cosine", F.lit(1.0)))
     )
     best = top_per_group(similar, ["term"], [ranking_score("similarity").desc(), "related_term"], count)
     return best.select("term", "place", "related_term", "similarity", "shared_contexts")
+
+
+def _unit_vectors(contexts: DataFrame) -> DataFrame:
+    """The weights scaled to length 1 per term, and a ``sketch`` on which similar terms of a context tend to agree.
+
+    Terms that a context dominates are all alike, and have none. For the others it is a weighted MinHash.
+    """
+    own, weight = Window.partitionBy("term"), F.col("weight")
+
+    def min_hash(seed: int) -> Column:
+        draw = F.xxhash64(F.lit(seed), "context")
+        return F.max_by(draw, F.log((F.pmod(draw, F.lit(2**52)) + 1) / 2**52) / weight**2).over(own)
+
+    sketch = F.get(F.array(*map(min_hash, range(_SKETCHES))), F.pmod(F.hash("context"), F.lit(_SKETCHES)))
+    scaled = contexts.withColumns({"sketch": sketch, "weight": weight / F.sqrt(F.sum(weight**2).over(own))})
+    return scaled.withColumn("sketch", F.when(weight < 0.3, F.col("sketch")))

@@ -8,95 +8,79 @@ tokens among the topics, and Spark sums those shares into a matrix of fixed size
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickdex.models.clusters import BagsOfWords, cluster_documents
+from clickdex.models.clusters import BagsOfWords, fit_centres, nearest
+from clickdex.models.matrices import Bags, sum_over
+from clickdex.operators.ranking import top_per_group
+from clickdex.sources.scratch import materialize
 
-_TERM_PRIOR = 0.05
-
-_Fit = tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]
+_TERM_PRIOR = 0.01
+_TOPIC_PRIOR = 0.1
+_STEPS_PER_DOCUMENT = 12
 
 
 def topic_mixtures(bags: BagsOfWords, topic_count: int = 12, passes: int = 4, label_terms: int = 8) -> DataFrame:
     """Per document and ``topic_no``, the topic's ``weight`` in it and its leading ``topic_terms``.
 
-    A document's weights sum to 1, and are equal if it has no term of the vocabulary.
+    A document's weights sum to 1, and are equal if it has only terms that every document has.
     """
-    seeds = cluster_documents(bags, topic_count).select((F.col("cluster_no") - 1).alias("topic"), F.inline("entries"))
-    topics = _topics_from(seeds, bags.size, topic_count)
+    shape = topic_count, bags.size
+    topics = _probabilities(sum_over(bags.documents, shape, partial(_add_by_cluster, fit_centres(bags, topic_count))))
     for _ in range(passes):
-        topics = _topics_from(_token_shares(bags.documents, topics), bags.size, topic_count)
+        topics = _probabilities(sum_over(bags.documents, shape, partial(_add_shares, topics)))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in Bags.of(batches):
+            yield pa.record_batch({"doc": some.docs["doc"], "weights": _fit_documents(topics, some)[0].T.tolist()})
 
-    terms = np.array(bags.vocabulary.toArrow().sort_by("index")["term"].to_pylist(), dtype=object)
-    leading = terms[_most_telling(topics, len(terms))[:, :label_terms]].tolist()
-    labels = F.array(*(F.lit(words).cast("array<string>") for words in leading))
-    weights = _mixtures(bags.documents, topics).select("doc", F.posexplode("weights").alias("topic", "weight"))
+    mixtures = materialize(bags.documents.mapInArrow(weigh, "doc string, weights array<double>"))
+    labels = _labels(bags.postings.join(mixtures, "doc"), topic_count, label_terms)
+    weights = mixtures.select("doc", F.posexplode("weights").alias("topic", "weight"))
     return weights.select(
         "doc", (F.col("topic") + 1).alias("topic_no"), "weight", F.get(labels, "topic").alias("topic_terms")
     )
 
 
-def _topics_from(shares: DataFrame, size: int, topic_count: int) -> np.ndarray:
-    """The probability of each term (row) in each topic (column), from ``index``, ``topic``, ``occurrences``."""
-    cells = shares.groupBy("index", "topic").agg(F.sum("occurrences").alias("tokens")).toArrow()
-    counts = np.full((size, topic_count), _TERM_PRIOR)
-    counts[cells["index"].to_numpy(), cells["topic"].to_numpy()] += cells["tokens"].to_numpy()
-    return counts / counts.sum(axis=0)
-
-
-def _most_telling(topics: np.ndarray, term_count: int) -> np.ndarray:
-    """Per topic, the indexes of the terms in order of how much they set it apart from the others."""
-    used = topics[:term_count]
-    return np.argsort(-used * np.log(used / used.mean(axis=1, keepdims=True)), axis=0, kind="stable").T
+def _probabilities(tokens: np.ndarray) -> np.ndarray:
+    """The probability of each feature (column) in each topic (row)."""
+    return (tokens + _TERM_PRIOR) / (tokens + _TERM_PRIOR).sum(axis=1, keepdims=True)
 
 
-def _fitter(
-    topics: np.ndarray, topic_prior: float = 0.1, steps: int = 12, docs_at_once: int = 256
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[_Fit]]:
-    """The task-side fit. It yields some documents, their mixtures, their terms and each term's shares."""
+def _add_by_cluster(centres: np.ndarray, totals: np.ndarray, bags: Bags) -> None:
+    np.add.at(totals, (nearest(centres, bags)[bags.owner], bags.index), bags.tokens)
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[_Fit]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, docs_at_once):
-                docs = batch.slice(start, docs_at_once)
-                entries = docs["entries"].flatten()
-                owner = np.repeat(np.arange(docs.num_rows), docs["entries"].value_lengths().to_numpy())
-                terms, counts = entries.field("index").to_numpy(), entries.field("occurrences").to_numpy()
-                likelihoods = topics.T[:, terms]
-                mixtures = np.ones((topics.shape[1], docs.num_rows))
-                for _ in range(steps):
-                    shares = likelihoods * mixtures[:, owner]
-                    shares *= counts / shares.sum(axis=0)
-                    mixtures = topic_prior + np.array([np.bincount(owner, row, docs.num_rows) for row in shares])
-                yield docs["doc"], (mixtures / mixtures.sum(axis=0)).T, terms, shares
 
-    return fit
+def _add_shares(topics: np.ndarray, totals: np.ndarray, bags: Bags) -> None:
+    totals += [np.bincount(bags.index, row, topics.shape[1]) for row in _fit_documents(topics, bags)[1]]
 
 
-def _token_shares(documents: DataFrame, topics: np.ndarray) -> DataFrame:
-    """Per task, how many tokens of each term belong to each topic."""
-    fit = _fitter(topics)
+def _fit_documents(topics: np.ndarray, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
+    """Per topic (row), its weight in each document and its share of each entry's tokens."""
+    likelihoods, mixtures = topics[:, bags.index], np.ones((len(topics), len(bags.docs)))
+    for _ in range(_STEPS_PER_DOCUMENT):
+        shares = likelihoods * mixtures[:, bags.owner]
+        shares *= bags.tokens / shares.sum(axis=0)
+        mixtures = _TOPIC_PRIOR + bags.sum_by_doc(shares)
+    return mixtures / mixtures.sum(axis=0), shares
 
-    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(topics.T.shape)
-        for _, _, terms, shares in fit(batches):
-            totals += [np.bincount(terms, row, len(topics)) for row in shares]
-        topic, index = np.nonzero(totals)
-        yield pa.record_batch({"index": index, "topic": topic, "occurrences": totals[topic, index]})
 
-    return documents.mapInArrow(share_out, "index bigint, topic bigint, occurrences double")
-
-
-def _mixtures(documents: DataFrame, topics: np.ndarray) -> DataFrame:
-    fit = _fitter(topics)
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs, mixtures, _, _ in fit(batches):
-            yield pa.record_batch({"doc": docs, "weights": mixtures.tolist()})
+def _labels(postings: DataFrame, topic_count: int, label_terms: int) -> Column:
+    """Per topic, the terms that most set it apart from the others, given each posting's document ``weights``."""
+    shares = F.array(*(F.sum(F.col("tokens") * F.col("weights")[topic]) for topic in range(topic_count)))
+    terms = materialize(postings.where(F.col("tokens") > 0).groupBy("term").agg(shares.alias("shares")))
+    totals = terms.agg(*(F.sum(F.col("shares")[topic]) for topic in range(topic_count))).first()
 
-    return documents.mapInArrow(weigh, "doc string, weights array<double>")
+    chances = [F.col("shares")[topic] / (total or 1.0) for topic, total in enumerate(totals)]
+    chances = terms.select("term", (sum(chances) / topic_count).alias("mean"), F.posexplode(F.array(*chances)))
+    telling = F.col("col") * F.log(F.col("col") / F.col("mean"))
+    best = top_per_group(chances.withColumn("telling", telling), ["pos"], [F.desc("telling"), "term"], label_terms)
+    best = sorted(best.select("pos", "place", "term").collect())
+    words = ([term for each, _, term in best if each == topic] for topic in range(topic_count))
+    return F.array(*(F.lit(each).cast("array<string>") for each in words))

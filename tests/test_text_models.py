@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from clickdex.corpus.index import postings_of
 from clickdex.models import thesaurus, topics
 from clickdex.models.clusters import BagsOfWords, cluster_documents
-from clickdex.plans import subjects
+from clickdex.plans import inputs, subjects
 from tests.support.compare import rows_of, select
 from tests.support.tables import corpus
 
@@ -40,19 +41,34 @@ def assert_subjects_are_separated(labels):
 
 
 def test_clusters_recover_planted_subjects(spark, planted):
-    rows = rows_of(cluster_documents(bags_of(spark, planted), cluster_count=3).drop("entries"))
+    rows = rows_of(cluster_documents(bags_of(spark, planted), cluster_count=3))
     assert len(rows) == len(planted) - 2
     assert_subjects_are_separated({doc: cluster_no for doc, _, cluster_no in rows})
 
 
-def test_a_corpus_too_small_to_learn_from_still_has_all_documents(spark):
-    bags = bags_of(spark, {"a": "x y", "b": "x"})
-    assert rows_of(cluster_documents(bags).drop("entries")) == [("a", 2, 1), ("b", 1, 1)]
+def test_a_corpus_with_nothing_to_learn_from_still_has_all_documents(spark):
+    bags = bags_of(spark, {"a": "x x", "b": "x"})
+    assert rows_of(cluster_documents(bags)) == [("a", 1, 1), ("b", 1, 1)]
     assert [row[:3] for row in rows_of(topics.topic_mixtures(bags, topic_count=2))] == [
         (doc, topic_no, 0.5) for doc in "ab" for topic_no in (1, 2)
     ]
 
 
+def test_subjects_are_found_below_thousands_of_commoner_terms(spark):
+    chance = random.Random(8)
+    texts = {
+        f"{subject}{number}": " ".join(
+            [*map(str, chance.sample(range(5000), 2300)), *(f"{subject}-{word}" for word in chance.sample(range(30), 12) * 8)]
+        )
+        for subject in SUBJECTS
+        for number in range(40)
+    }
+    spread = Counter(term for text in texts.values() for term in set(text.split()))
+    assert all(term.isdigit() for term, _ in spread.most_common(4096))
+    rows = rows_of(cluster_documents(bags_of(spark, texts), cluster_count=3))
+    assert_subjects_are_separated({doc: cluster_no for doc, _, cluster_no in rows})
+
+
 def test_documents_of_a_cluster_are_more_alike_than_others(spark, sample_dir):
     rows = rows_of(subjects.document_clusters(spark, sample_dir))
     assert [row[:2] for row in rows] == select(sample_dir, "SELECT doc, count(*) FROM postings GROUP BY doc")
@@ -84,12 +100,50 @@ def test_topics_recover_planted_subjects(spark, planted):
         totals[row.doc] += row.weight
     assert totals == pytest.approx(dict.fromkeys(planted.keys() - {"odd-null", "odd-blank"}, 1.0))
 
-    leading = {row.doc: row for row in rows if row.weight > 0.8}
+    leading = {row.doc: row for row in rows if row.weight > 0.8 and row.doc not in ODD_TEXTS}
     assert len(leading) == 120
     assert_subjects_are_separated({doc: row.topic_no for doc, row in leading.items()})
     assert all(term[0] == doc[0] for doc, row in leading.items() for term in row.topic_terms)
 
 
+def test_topic_labels_of_the_sample_tell_their_documents_from_the_rest(spark, sample_dir):
+    rows = subjects.corpus_topics(spark, sample_dir).collect()
+    held = set(select(sample_dir, "SELECT doc, term FROM postings"))
+    assert len(rows) == 12 * len({doc for doc, _ in held})
+
+    def share_with_label_terms(chosen):
+        return statistics.fmean((row.doc, term) in held for row in rows if chosen(row) for term in row.topic_terms)
+
+    assert share_with_label_terms(lambda row: row.weight > 0.5) > 4 * share_with_label_terms(lambda row: row.weight < 0.1)
+
+
+def test_related_terms_of_the_sample_cover_the_searches_and_are_nearly_the_best(spark, sample_dir):
+    vectors, users, answers = defaultdict(dict), defaultdict(list), defaultdict(list)
+    for term, context, weight in rows_of(thesaurus.telling_contexts(inputs.files(spark, sample_dir))):
+        vectors[term][context] = weight
+    for term, vector in vectors.items():
+        length = math.hypot(*vector.values())
+        for context in vector:
+            vector[context] /= length
+            users[context].append(term)
+    for row in subjects.related_terms(spark, sample_dir).collect():
+        answers[row.term].append(row)
+
+    found = wanted = 0
+    for term, vector in vectors.items():
+        cosines = Counter()
+        for context, weight in vector.items():
+            cosines.update({other: weight * vectors[other][context] for other in users[context] if other != term})
+        best = [cosine for _, cosine in cosines.most_common(5)]
+        assert all(row.similarity == pytest.approx(cosines[row.related_term]) for row in answers[term])
+        found, wanted = found + sum(row.similarity > best[-1] - 1e-9 for row in answers[term]), wanted + len(best)
+    assert found >= 0.9 * wanted
+
+    asked = "SELECT unnest(regexp_extract_all(query_text, '\\S+')) FROM saved_searches"
+    words = select(sample_dir, f"SELECT term FROM vocabulary WHERE occurrences >= 10 AND term IN ({asked})")
+    assert statistics.fmean(bool(answers[word]) for (word,) in words) >= 0.8
+
+
 def test_words_that_fill_the_same_gaps_are_related(spark):
     chance = random.Random(7)
 
@@ -113,7 +167,7 @@ def test_related_terms_equal_a_comparison_of_all_pairs(spark, planted):
     vectors = defaultdict(dict)
     for (term, context), count in meetings.items():
         lift = count * totals.total() / totals[term] / totals[context]
-        if count > 1 and lift >= 3 and count * 200 >= max(totals[term], totals[context]):
+        if count > 1 and lift >= 3:
             vectors[term][context] = math.log(lift)
 
     expected = {}
@@ -122,6 +176,6 @@ def test_related_terms_equal_a_comparison_of_all_pairs(spark, planted):
         if len(products) >= 2:
             expected[term, related] = sum(products) / math.hypot(*one.values()) / math.hypot(*other.values())
 
-    found = thesaurus.related_terms(thesaurus.telling_contexts(corpus(spark, planted)), count=1000).collect()
+    found = thesaurus.related_terms(thesaurus.telling_contexts(corpus(spark, planted)), count=1000, min_shared=2).collect()
     assert {(row.term, row.related_term): row.similarity for row in found} == pytest.approx(expected)
     assert found and all(row.term[0] == row.related_term[0] for row in found)
