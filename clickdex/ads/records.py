@@ -64,9 +64,10 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = tuple(FIELDS), on_malf
 
 def _field(name: str, payload: Column, parsed: Column, malformed: Column) -> Column:
     key, kind = FIELDS[name]
-    value = parsed[key]
     if kind == "bigint":
-        value = F.when(value.between(0, NUMBER_LIMIT - 1), payloads.integer_at(payload, parsed, key))
+        value = F.when(parsed[key].between(0, NUMBER_LIMIT - 1), payloads.integer_at(payload, parsed, key))
+    else:
+        value = payloads.text_at(payload, parsed, key)
     return F.when(malformed, "" if name in RATE_FIELDS else None).otherwise(value)
 
 

@@ -51,6 +51,21 @@ def is_single_object(payload: Column, parsed: Column) -> Column:
     return payload.startswith("{") & (flat | F.slice(elements, 2, 2).eqNullSafe(F.array(seal)))
 
 
+def text_at(payload: Column, parsed: Column, key: str) -> Column:
+    """The last value of a top-level key as text, with the numbers in it spelt as they were written.
+
+    ``from_json`` prints ``1.50`` as ``1.5``. A value that may have come about so is read again, from a payload
+    in which every number is a string between two copies of the payload's hash.
+    """
+    seal = F.hex(F.xxhash64(payload))
+    up_to_number = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+    sealed = F.regexp_replace(payload, F.lit(up_to_number), F.format_string('$1"#%s#$2#%1$s#"', seal))
+    reread = F.from_json(sealed, f"`{key}` string", _STANDARD_JSON)[key]
+    as_written = F.regexp_replace(reread, F.format_string('"?#%s#([^#]*)#%1$s#"?', seal), F.lit("$1"))
+    respelt = parsed[key].rlike(r'^(?:[\[{]|(?:0|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z)')
+    return F.when(respelt, F.coalesce(as_written, parsed[key])).otherwise(parsed[key])
+
+
 def integer_at(payload: Column, parsed: Column, key: str) -> Column:
     """The last value of a top-level key if it is a JSON integer, else null.
 

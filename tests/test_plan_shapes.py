@@ -8,6 +8,9 @@ from clickdex.plans.catalog import ready_made_queries
 
 QUERIES = ready_made_queries()
 
+# The parse of a whole record. Single keys are read again only for rare values.
+PARSE = "from_json(StructField(impressionId,StringType,true), StructField("
+
 
 @pytest.fixture
 def plan(spark, sample_dir):
@@ -17,15 +20,15 @@ def plan(spark, sample_dir):
 def test_click_rate_parses_once_and_shuffles_twice(plan):
     text = plan("click_rate")
     assert text.count("ReadSchema: struct<raw_line:string>") == text.count("FileScan") == 2
-    assert text.count("from_json(StructField(impressionId") == 1
+    assert text.count(PARSE) == 1
     assert text.count("Exchange hashpartitioning") == 2
     assert "partial_max" in text
 
 
 def test_click_queries_set_impressions_aside_before_parsing(plan):
     text = plan("click_bursts")
-    assert text.count("from_json(StructField(impressionId") == 1
-    assert "NOT Contains" in text.partition("from_json(StructField(impressionId")[2]
+    assert text.count(PARSE) == 1
+    assert "NOT Contains" in text.partition(PARSE)[2]
 
 
 @pytest.mark.parametrize(

@@ -92,3 +92,10 @@ def test_profile_takes_the_last_of_a_repeated_key_and_skips_nested_ones(spark):
         "g": "number",
         "h": "string",
     }
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    values = ["1.50", "1e3", "-0", "1E+400", "12345678901234567890.5", '[1.50,"2.50 \\" 3.0",{"a":-1e-2}]', "7"]
+    lines = [f'{{"x":"\\\\","impressionId":2.0,"ts":5,"impressionId":{value},"ip":"1.5"}}' for value in values]
+    fields = parse_lines(log(spark, lines)).select("line_no", "impression_id", "ts", "ip")
+    assert rows_of(fields) == [(number, value, 5, "1.5") for number, value in enumerate(values, 1)]
