@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickdex.corpus.index import document_numbers, posting_blocks, term_totals
 from clickdex.operators.ordering import sums_before
-from clickdex.sources.scratch import materialize
+from clickdex.sources.scratch import materialize, release
 from clickdex.sources.store import Table, TableStore
 
 TERM_BUCKETS = 16
@@ -57,15 +57,23 @@ class IndexFolder:
         common term spreads over several tasks and files.
         """
         layout = ["term_bucket", *table.keys]
-        bucketed = rows.withColumn("term_bucket", _term_bucket(F.col("term")))
+        # The sort reads its input twice.
+        bucketed = materialize(rows.withColumn("term_bucket", _term_bucket(F.col("term"))))
         with self.store.commit(table.name) as commit:
             commit.write(table, bucketed.repartitionByRange(*layout).sortWithinPartitions(*layout))
+        release(bucketed)
 
     def fetch(self, term: str, table: Table = POSTINGS) -> DataFrame:
         """One term's rows. This opens one bucket, and there only the pages whose range has the term."""
         wanted = (F.col("term_bucket") == _term_bucket(F.lit(term))) & (F.col("term") == term)
         return self.store.read(table).where(wanted).drop("term_bucket")
 
+    def fetch_all(self, terms: DataFrame, table: Table = POSTINGS) -> DataFrame:
+        """The rows of every ``term`` of a table of them, from the pages whose range may have one."""
+        if not self.store.current(table):
+            raise FileNotFoundError(f"{self.store.path} holds no table of {table.name}")
+        return self.store.read(table, matching=terms.select("term")).drop("term_bucket")
+
     def write_blocks(self, files: DataFrame, block_size: int = 128) -> None:
         """Write ``DOCUMENT_NUMBERS`` and the gap-encoded ``BLOCKS`` that refer to them."""
         with self.store.commit(BLOCKS.name) as commit:
@@ -81,6 +89,7 @@ class IndexFolder:
             shard_no = sum(((F.col("term") >= first).cast("int") for first in first_terms), F.lit(0))
             sharded = postings.repartitionByRange("term", "doc").withColumn("shard_no", shard_no)
             commit.write(SHARDS, sharded.sortWithinPartitions("shard_no", "term", "doc"))
+        release(postings)
 
 
 def shard_routing(postings: DataFrame, shard_count: int) -> DataFrame:

@@ -1,18 +1,29 @@
-"""Queries that answer the saved searches, or help with typing them."""
+"""Queries that answer the saved searches, or help with typing them.
+
+Given the ``path`` at which ``term_document_index`` or ``positional_index`` has stored its table, a search
+reads its few terms from there and does not tokenize the corpus.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickdex.corpus import documents, index, search, suggest
+from clickdex.corpus import documents, index, search, stored, suggest
 from clickdex.corpus.sketches import SkipFilters
 from clickdex.plans import inputs
 from clickdex.sources.scratch import scratch_path
+from clickdex.sources.store import Table
+
 
+def _stored(spark: SparkSession, path: str, searches: DataFrame, table: Table = stored.POSTINGS) -> DataFrame:
+    terms = search.search_terms(searches).union(search.search_terms(searches, "exclude_text"))
+    return stored.IndexFolder(spark, path).fetch_all(terms, table)
 
-def boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def boolean_search(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The documents with every wanted word of a search and no excluded one."""
-    return search.boolean_search(inputs.postings(spark, data_dir), inputs.searches(spark, data_dir))
+    searches = inputs.searches(spark, data_dir)
+    return search.boolean_search(_stored(spark, path, searches) if path else inputs.postings(spark, data_dir), searches)
 
 
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,17 +31,22 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.phrase_search(inputs.files(spark, data_dir), inputs.searches(spark, data_dir))
 
 
-def proximity_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def proximity_search(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Each file's shortest passage with all words of a search."""
-    positions = index.positional_postings(inputs.files(spark, data_dir))
-    return search.proximity_search(positions, inputs.searches(spark, data_dir))
+    searches = inputs.searches(spark, data_dir)
+    if path:
+        return search.proximity_search(_stored(spark, path, searches, stored.POSITIONS), searches)
+    return search.proximity_search(index.positional_postings(inputs.files(spark, data_dir)), searches)
+
 
+def ranked_search(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The ten most relevant documents for each search, by BM25.
 
-def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most relevant documents for each search, by BM25."""
-    files = inputs.files(spark, data_dir)
-    lengths = documents.document_lengths(files)
-    return search.ranked_search(index.postings_of(files), lengths, inputs.searches(spark, data_dir))
+    The documents' lengths are not in a stored index, and are always counted in the corpus.
+    """
+    files, searches = inputs.files(spark, data_dir), inputs.searches(spark, data_dir)
+    postings = _stored(spark, path, searches) if path else index.postings_of(files)
+    return search.ranked_search(postings, documents.document_lengths(files), searches)
 
 
 def search_hit_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from clickdex.cli import main
 from clickdex.corpus import stored
 from clickdex.corpus.index import postings_of, term_totals
 from clickdex.corpus.maintenance import LiveIndex
-from clickdex.plans import indexing, visitors
-from tests.support.compare import rows_of, select
+from clickdex.plans import indexing, searching, visitors
+from tests.support.compare import assert_same_result, rows_of, select
 from tests.support.stops import stopping_after_commit, stopping_before_commit
 from tests.support.tables import DAY, START, click, corpus, frame, impression, log, log_rows, moment, write_tables
 
@@ -110,6 +110,15 @@ def test_a_term_is_fetched_from_one_bucket_of_the_last_complete_build(spark, tmp
     assert "EqualTo(term,cat)" in plan
 
 
+def test_searches_give_the_same_answers_from_a_stored_index(spark, awkward_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        searching.boolean_search(spark, awkward_dir, str(tmp_path))
+    for build in (indexing.term_document_index, indexing.positional_index):
+        build(spark, awkward_dir, str(tmp_path))
+    for search in (searching.boolean_search, searching.proximity_search, searching.ranked_search):
+        assert_same_result(search(spark, awkward_dir, str(tmp_path)), search(spark, awkward_dir))
+
+
 def test_a_changed_index_equals_a_rebuild(spark, tmp_path):
     def changes(*rows):
         return frame(spark, [(*row, moment(START)) for row in rows], "corpus_changes")
