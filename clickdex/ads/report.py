@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickdex.ads.attribution import attribute_clicks, load_attribution, save_attribution
@@ -20,7 +20,13 @@ def rate_report(attributed: DataFrame) -> DataFrame:
     referrer, ad_id = (F.coalesce(name, F.lit("null")) for name in ("referrer", "ad_id"))
     label = F.concat(F.lit("["), referrer, F.lit(", "), ad_id, F.lit("]"))
     totals = click_totals(attributed, label.alias("pair_label"))
-    return totals.select("pair_label", rate_column().cast("string").alias("rate_text"))
+    return totals.select("pair_label", shortest_text(rate_column()).alias("rate_text"))
+
+
+def shortest_text(rate: Column) -> Column:
+    """Java 17 prints a few small powers of two, such as 2**-24, with 17 digits where 16 tell them apart."""
+    text, shorter = rate.cast("string"), F.regexp_replace(F.format_string("%.15e", rate), "0*e-0?", "E-")
+    return F.when(text.rlike(r"\.\d{16}E") & (shorter.cast("double") == rate), shorter).otherwise(text)
 
 
 def write_rate_report(
@@ -40,9 +46,11 @@ def write_rate_report(
     attribution_path = attribution_path or f"{output.rstrip('/')}.attribution"
     label = f"{on_malformed}-{textfiles.fingerprint(spark, first_log, second_log)}"
     if TableStore(spark, attribution_path).labels()[-1:] != [label]:
-        lines = textfiles.read_lines(spark, first_log, second_log).select(F.col("line_text").alias("raw_line"))
+        lines = textfiles.read_lines(spark, first_log, second_log).toDF("raw_line")
         save_attribution(attribute_clicks(parse_lines(lines, RATE_FIELDS, on_malformed)), attribution_path, label)
-    textfiles.write_report(rate_report(load_attribution(spark, attribution_path)), "pair_label", "rate_text", output)
+    attributed = load_attribution(spark, attribution_path)
+    line_feeds = attributed.agg(F.bool_or(F.concat_ws("", "referrer", "ad_id").contains("\n"))).first()[0]
+    textfiles.write_report(rate_report(attributed), "pair_label", "rate_text", output, line_feeds_in_key=line_feeds)
 
 
 def read_rate_report(spark: SparkSession, path: str) -> DataFrame:

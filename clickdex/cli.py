@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from clickdex.ads.ingest import LogWarehouse
 from clickdex.ads.records import MALFORMED_POLICIES
 from clickdex.ads.report import write_rate_report
-from clickdex.corpus.reports import WRAP_BYTES, write_index_report, write_offset_report
+from clickdex.corpus.reports import write_index_report, write_offset_report
 from clickdex.plans.catalog import ready_made_queries
 from clickdex.session import session_builder
 from clickdex.sources.tables import read_logs
@@ -57,9 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     rates.add_argument("--attribution-path", help="where to save the per-impression table")
     rates.add_argument("--on-malformed", choices=MALFORMED_POLICIES, default="keep")
 
-    index = command("index", write_index_report, "report the files of each token", "source", "output")
-    index.add_argument("--wrap-bytes", type=int, default=WRAP_BYTES, help="continue longer lists on further lines")
-
+    command("index", write_index_report, "report the files of each token", "source", "output")
     command("offsets", write_offset_report, "list all lines by byte offset", "source", "output")
 
     ingest = command("ingest", _ingest, "load the log tables into typed daily tables", "data_dir", "path")

@@ -16,6 +16,8 @@ from clickdex.operators.joins import look_up
 from clickdex.operators.ordering import number_rows, sums_before, sums_before_position
 from clickdex.sources.scratch import materialize
 
+PART_BYTES = 16 * 1024 * 1024
+
 
 def postings_of(texts: DataFrame, *unit: str, column: str = "file_text") -> DataFrame:
     """Count each term's ``occurrences`` per ``unit`` of text, by default per ``doc``."""
@@ -60,30 +62,52 @@ def _runs(doc: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(F.col(doc).alias("doc"), F.col("occurrences").cast("int").alias("n"))))
 
 
-def posting_lists(postings: DataFrame, doc: str = "doc") -> DataFrame:
-    """Per term, the sorted array ``postings`` with one entry per occurrence. A list must fit in a row."""
-    expanded = F.flatten(F.transform(_runs(doc), lambda run: F.array_repeat(run["doc"], run["n"])))
-    return postings.groupBy("term").agg(expanded.alias("postings"), F.sum("occurrences").alias("occurrences"))
+def _expanded(runs: Column) -> Column:
+    return F.flatten(F.transform(runs, lambda run: F.array_repeat(run["doc"], run["n"]))).alias("postings")
+
+
+def posting_chunks(postings: DataFrame, chunk_ids: int) -> DataFrame:
+    """Per term and ``chunk`` of so many consecutive values of ``doc_id``, its sorted ``runs`` and ``occurrences``."""
+    chunks = postings.groupBy("term", period_no(F.col("doc_id"), chunk_ids).alias("chunk"))
+    return chunks.agg(_runs("doc_id").alias("runs"), F.sum("occurrences").alias("occurrences"))
+
+
+def posting_lists(postings: DataFrame, chunk_ids: int = 2**18) -> DataFrame:
+    """Per term, the sorted array ``postings`` with its ``doc_id`` for each occurrence. A list must fit in a row.
+
+    Many tasks sort the chunks of a long list, and one only puts them end to end.
+    """
+    runs = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "runs")))["runs"])
+    terms = posting_chunks(postings, chunk_ids).groupBy("term")
+    return terms.agg(_expanded(runs), F.sum("occurrences").alias("occurrences"))
+
+
+def inverted_index(postings: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Per term and ``part`` of :func:`split_long_lists`, the sorted ``postings`` with a name for each occurrence."""
+    parts = split_long_lists(postings, part_bytes).groupBy("term", "part")
+    return parts.agg(_expanded(_runs("doc")), F.sum("occurrences").alias("occurrences"))
 
 
-def index_report(postings: DataFrame, *part: str) -> DataFrame:
-    """Per term, or per term and ``part``: ``postings_text``, a name and a space for each occurrence in order."""
+def index_report(postings: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """:func:`inverted_index` in order, as ``postings_text`` with a space after each name. Only counts are shuffled."""
     names = F.transform(_runs("doc"), lambda run: F.repeat(F.concat(run["doc"], F.lit(" ")), run["n"]))
-    return postings.groupBy("term", *part).agg(F.array_join(names, "").alias("postings_text"))
+    parts = split_long_lists(postings, part_bytes).repartitionByRange("term", "part").groupBy("term", "part")
+    return parts.agg(F.array_join(names, "").alias("postings_text")).sortWithinPartitions("term", "part")
 
 
 def split_long_lists(postings: DataFrame, part_bytes: int) -> DataFrame:
-    """Add ``part``, from 0, which cuts each term's :func:`index_report` text into about ``part_bytes``.
+    """Add ``part``, from 0, which cuts each term's names, with a byte after each, into about ``part_bytes``.
 
     Only the postings of the terms that are that long get sorted. One document's occurrences may be
     shared among several parts.
     """
-    postings = materialize(postings)
+    postings = materialize(postings.withColumn("part", F.lit(0).cast("long")))
     name_bytes, count, start = F.octet_length("doc") + 1, F.col("occurrences"), F.col("start")
     lengths = postings.groupBy("term").agg(F.sum(name_bytes * count).alias("bytes"))
-    long_terms = materialize(lengths.where(F.col("bytes") > part_bytes).select("term"))
+    long_terms = lengths.where(F.col("bytes") > part_bytes).select("term")
     if long_terms.isEmpty():
-        return postings.withColumn("part", F.lit(0))
+        return postings
+    long_terms = materialize(long_terms)
 
     def starting_before(part: Column) -> Column:
         names = F.ceil((part * part_bytes - start) / name_bytes)
@@ -98,7 +122,7 @@ def split_long_lists(postings: DataFrame, part_bytes: int) -> DataFrame:
         .where(count > 0)
         .drop("start")
     )
-    return postings.join(long_terms, "term", "left_anti").withColumn("part", F.lit(0)).unionByName(split)
+    return postings.join(long_terms, "term", "left_anti").unionByName(split)
 
 
 def term_dictionary(vocabulary: DataFrame) -> DataFrame:

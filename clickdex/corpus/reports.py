@@ -5,26 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickdex.corpus.index import index_report, postings_of, split_long_lists
-from clickdex.sources import textfiles
-from clickdex.sources.scratch import materialize
-
-WRAP_BYTES = 256 * 1024 * 1024
+from clickdex.corpus.index import postings_of
+from clickdex.sources import fileranges, textfiles
+from clickdex.sources.longlines import FRAGMENT_BYTES, write_long_lines
 
 
 def write_index_report(
-    spark: SparkSession, source: str, output: str, wrap_bytes: int = WRAP_BYTES, doc: Column | None = None
+    spark: SparkSession, source: str, output: str, fragment_bytes: int = FRAGMENT_BYTES, doc: Column | None = None
 ) -> None:
     """Write ``term<TAB>postings`` for the text files at ``source`` to the new folder ``output``.
 
-    No posting is ever dropped. A line has to fit in the memory of whoever writes or reads it, so a list
-    of more than ``wrap_bytes`` continues on further lines of the same term, which other tasks build.
-    A file is posted under its base name, or under ``doc``, an expression of the column ``file_name``.
+    Each term has one line, however long: tasks write it ``fragment_bytes`` at a time. A file is posted
+    under its base name, or under ``doc``, an expression of the column ``file_name``.
     """
     textfiles.require_absent(spark, output)
-    lines = textfiles.read_lines(spark, source).withColumn("doc", F.col("file_name") if doc is None else doc)
-    report = index_report(split_long_lists(postings_of(lines, column="line_text"), wrap_bytes), "part")
-    textfiles.write_report(report, "term", "postings_text", output, tie_breaker="part")
+    blocks = fileranges.read_blocks(spark, source).withColumn("doc", F.col("file_name") if doc is None else doc)
+    write_long_lines(postings_of(blocks, column="block_text").toDF("key", "item", "count"), output, fragment_bytes)
 
 
 def read_index_report(spark: SparkSession, path: str) -> DataFrame:
@@ -35,10 +31,9 @@ def read_index_report(spark: SparkSession, path: str) -> DataFrame:
 def write_offset_report(spark: SparkSession, source: str, output: str) -> None:
     """Write ``offset<TAB>line`` for the text files at ``source`` to the new folder ``output``."""
     textfiles.require_absent(spark, output)
-    # Every file has a line at offset 0, and a row number lets the sort divide that key. The sort
-    # reads its input twice, so the scan, which passes through Python, is written down first.
-    lines = textfiles.read_lines_with_offsets(spark, source).withColumn("row", F.monotonically_increasing_id())
-    textfiles.write_report(materialize(lines), "byte_offset", "line_text", output, tie_breaker="row")
+    # Every file has a line at offset 0, and the file's number lets the sort divide that key.
+    lines = fileranges.read_lines_with_offsets(spark, source)
+    textfiles.write_report(lines, "byte_offset", "line_text", output, tie_breaker="file_no")
 
 
 def read_offset_report(spark: SparkSession, path: str) -> DataFrame:

@@ -16,20 +16,20 @@ def _folder(spark: SparkSession, path: str | None) -> stored.IndexFolder:
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each term, the names of its files, once per occurrence."""
-    return index.posting_lists(inputs.postings(spark, data_dir))
+    """For each term, the names of its files, once per occurrence, in parts of up to 16 MB."""
+    return index.inverted_index(inputs.postings(spark, data_dir))
 
 
 def index_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the index report, in order, from the corpus table instead of text files."""
-    return index.index_report(inputs.postings(spark, data_dir)).orderBy("term")
+    """The same parts as text, in order: the index report from the corpus table instead of text files."""
+    return index.index_report(inputs.postings(spark, data_dir))
 
 
 def posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same index over a text column: for each term, the ids of its rows, once per occurrence."""
     # Ids are unique, so this shuffle of the texts is even, and it saves the larger one of their postings.
     texts = read_table(spark, data_dir, "documents").repartition("doc_id")
-    return index.posting_lists(index.postings_of(texts, "doc_id", column="text"), "doc_id")
+    return index.posting_lists(index.postings_of(texts, "doc_id", column="text"))
 
 
 def tokenize_with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,24 @@
 """Folders of text files in, sorted key/value reports out.
 
-A path may name a file, a folder or a glob pattern. Folders are read with their subfolders, files
-whose name starts with ``_`` or ``.`` are skipped, and compressed files are recognized by their
+A path may name a file, a folder or a glob pattern. Folders are read with their subfolders, files and
+subfolders whose name starts with ``_`` or ``.`` are skipped, and compressed files are recognized by their
 extension. Lines end at LF, CRLF or CR.
 """
 
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickdex.functions.text import is_hidden
 from clickdex.sources import filesystem
 
-SPLIT_BYTES = 32 * 1024 * 1024
+_SPLIT_ROWS = "_split/rows"
 
 
 def _scan(spark: SparkSession, file_format: str, paths: tuple[str, ...]) -> DataFrame:
@@ -28,39 +28,8 @@ def _scan(spark: SparkSession, file_format: str, paths: tuple[str, ...]) -> Data
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """One row per line under any of ``paths``: ``file_name`` without its folder, and ``line_text``."""
-    # The name arrives percent-encoded, but a plus sign in it stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return _scan(spark, "text", paths).select(name.alias("file_name"), F.col("value").alias("line_text"))
-
-
-def read_lines_with_offsets(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """One row per line under ``path``: its ``byte_offset`` in its own file, and ``line_text``.
-
-    Spark's text source does not tell where a line starts, so this uses the Hadoop input format that
-    does. Large files are cut, and small ones combined, into splits of up to about ``split_bytes``.
-    """
-    lines = _hadoop_lines(spark, path, split_bytes)
-    cores = spark.sparkContext.defaultParallelism
-    if 0 < lines.getNumPartitions() < cores:
-        lines = _hadoop_lines(spark, path, max(split_bytes * lines.getNumPartitions() // (4 * cores), 1))
-    return spark.createDataFrame(lines, "byte_offset bigint, line_text string", verifySchema=False)
-
-
-def _hadoop_lines(spark: SparkSession, path: str, split_bytes: int) -> RDD:
-    # Hadoop would take a comma outside braces for the start of a second path.
-    pattern = re.sub(r",(?![^{]*})", r"{\\,}", path)
-    return spark.sparkContext.newAPIHadoopFile(
-        pattern,
-        "org.apache.hadoop.mapreduce.lib.input.CombineTextInputFormat",
-        "org.apache.hadoop.io.LongWritable",
-        "org.apache.hadoop.io.Text",
-        conf={
-            "mapreduce.input.fileinputformat.input.dir.recursive": "true",
-            "mapreduce.input.fileinputformat.list-status.num-threads": "16",
-            "mapreduce.input.fileinputformat.split.maxsize": str(split_bytes),
-        },
-    )
+    """The ``line_text`` of each line under any of ``paths``."""
+    return _scan(spark, "text", paths).toDF("line_text")
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
@@ -76,24 +45,38 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
-def write_report(rows: DataFrame, key: str, value: str, path: str, tie_breaker: str | None = None) -> None:
-    """Write unquoted ``key<TAB>value`` lines, sorted by key across the folder's part files.
-
-    The folder appears only once it is complete, and must not exist. Where keys repeat, a
-    ``tie_breaker`` column lets the rows of one key be divided among several tasks.
-    """
-    spark = rows.sparkSession
+@contextmanager
+def drafted(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path for the block to write a folder to, which then becomes ``path``. That must not exist."""
     require_absent(spark, path)
     parent, name = posixpath.split(path.rstrip("/"))
     draft = posixpath.join(parent, f"_{name}.draft-{uuid.uuid4().hex}")
-    ordered = rows.orderBy(key) if tie_breaker is None else rows.orderBy(key, tie_breaker)
-    ordered.select(F.concat_ws("\t", key, value)).write.text(draft)
+    yield draft
     filesystem.publish(spark, draft, path)
 
 
+def write_report(
+    rows: DataFrame, key: str, value: str, path: str, tie_breaker: str | None = None, line_feeds_in_key: bool = False
+) -> None:
+    """Write unquoted ``key<TAB>value`` lines, sorted by key across the folder's part files.
+
+    The folder appears only once it is complete, and must not exist. Where keys repeat, a
+    ``tie_breaker`` column lets the rows of one key be divided among several tasks. With
+    ``line_feeds_in_key``, the rows that take several lines are also listed in a hidden table for the reader.
+    """
+    with drafted(rows.sparkSession, path) as draft:
+        ordered = rows.orderBy(key) if tie_breaker is None else rows.orderBy(key, tie_breaker)
+        line = F.concat_ws("\t", key, value).alias("value")
+        ordered.select(line).write.text(draft)
+        if line_feeds_in_key:
+            rows.where(F.col(key).contains("\n")).select(line).write.parquet(f"{draft}/{_SPLIT_ROWS}")
+
+
 def read_report(spark: SparkSession, path: str, key: str, value: str, tabs_in_key: bool = False) -> DataFrame:
-    """The lines of a report as two text columns, cut at the first tab, or with ``tabs_in_key`` the last."""
+    """The rows of a report as two text columns, cut at the first tab, or with ``tabs_in_key`` the last."""
+    lines = spark.read.text(path, lineSep="\n")
+    if filesystem.exists(spark, f"{path}/{_SPLIT_ROWS}"):
+        split_rows = spark.read.parquet(f"{path}/{_SPLIT_ROWS}")
+        lines = lines.exceptAll(split_rows.select(F.explode(F.split("value", "\n")))).union(split_rows)
     pattern = r"(?s)^(.*)\t(.*)" if tabs_in_key else r"(?s)^([^\t]*)\t(.*)"
-    return spark.read.text(path, lineSep="\n").select(
-        F.regexp_extract("value", pattern, 1).alias(key), F.regexp_extract("value", pattern, 2).alias(value)
-    )
+    return lines.select(*(F.regexp_extract("value", pattern, at).alias(name) for at, name in ((1, key), (2, value))))

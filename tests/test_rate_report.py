@@ -108,6 +108,20 @@ def test_a_label_with_a_tab_is_read_back_whole(spark, tmp_path):
     assert rows_of(report.read_rate_report(spark, str(tmp_path / "out"))) == [("[x\ty, a]", "0.0")]
 
 
+def test_a_label_with_a_line_feed_is_written_as_it_is_and_read_back_as_one_row(spark, tmp_path):
+    first = write_files(tmp_path / "a", {"a.log": impression("1", "r, a]\t0.0\n[x") + "\n" + impression("2")})
+    report.write_rate_report(spark, first, write_files(tmp_path / "b", {"b.log": ""}), str(tmp_path / "out"))
+    assert report_text(tmp_path / "out") == "[r, a]\t0.0\n[r, a]\t0.0\n[x, a]\t0.0\n"
+    rows = rows_of(report.read_rate_report(spark, str(tmp_path / "out")))
+    assert rows == [("[r, a]", "0.0"), ("[r, a]\t0.0\n[x, a]", "0.0")]
+
+
+def test_rates_are_printed_with_the_fewest_digits(spark):
+    texts = ["5.960464477539063E-8", "4.656612873077393E-10", "1.4285714285714287E-4", "0.30000000000000004", "0.0"]
+    rates = frame(spark, [(float(text),) for text in texts], "rate double")
+    assert [row[0] for row in rates.select(report.shortest_text(rates.rate)).collect()] == texts
+
+
 def test_typed_tables_are_joined_and_saved_with_null_and_empty_intact(spark, tmp_path):
     rows = [("1", None, ""), ("2", '~^}"\n', None)]
     shown = frame(spark, rows, "impression_id string, referrer string, ad_id string")

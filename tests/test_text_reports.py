@@ -1,5 +1,6 @@
 """The index and offset jobs from files to files."""
 
+import bz2
 import gzip
 import itertools
 import re
@@ -7,16 +8,19 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clickdex.cli import main
-from clickdex.corpus import reports
+from clickdex.corpus import index, reports
 from clickdex.corpus.documents import located_tokens
 from clickdex.corpus.offsets import file_lines
 from clickdex.plans.catalog import ready_made_queries
-from clickdex.sources.textfiles import read_lines, read_lines_with_offsets
+from clickdex.sources import fileranges
+from clickdex.sources.longlines import write_long_lines
+from clickdex.sources.textfiles import read_lines
 from tests.support.compare import rows_of
 from tests.support.files import report_text, write_files
-from tests.support.tables import corpus
+from tests.support.tables import corpus, frame
 
 TEXTS = st.lists(st.text("ab é😀\t\n\r\f\x0b\x85\xa0 \x00", max_size=30), min_size=12, max_size=12)
 
@@ -45,20 +49,59 @@ def test_names_are_posted_verbatim_and_pooled_across_folders(spark, tmp_path):
     assert rows_of(reports.read_index_report(spark, str(tmp_path / "out")))[-1] == ("😀", "a.txt a.txt ")
 
 
-def test_a_wrapped_list_continues_in_order_and_loses_nothing(spark, many_tasks, tmp_path):
-    names = [f"{number:02}.txt" for number in range(20)]
-    source = write_files(tmp_path / "in", dict.fromkeys(names, "the the"))
-    assert main(["index", source, str(tmp_path / "out"), "--wrap-bytes", "28"]) == 0
-    lines = report_text(tmp_path / "out").splitlines()
-    assert len(lines) == 10
-    assert "".join(line.removeprefix("the\t") for line in lines) == "".join(f"{name} " * 2 for name in names)
+@pytest.mark.parametrize("fragment_bytes", [6, 256 * 1024 * 1024])
+def test_a_term_has_one_line_whatever_the_size_of_fragments(spark, many_tasks, tmp_path, fragment_bytes):
+    files = {f"{number:03}.txt": f"the {number % 40} the z{number % 7}" for number in range(300)}
+    files |= {"a": "the " * 700, "a b": "the", "a-very-long-name": "the the cat"}
+    reports.write_index_report(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"), fragment_bytes)
+    postings = sorted((term, name) for name, text in files.items() for term in text.split())
+    lists = itertools.groupby(postings, key=lambda posting: posting[0])
+    expected = [(term, "".join(f"{name} " for _, name in group)) for term, group in lists]
+    assert report_text(tmp_path / "out") == "".join(f"{term}\t{names}\n" for term, names in expected)
+    assert rows_of(reports.read_index_report(spark, str(tmp_path / "out"))) == expected
+
+
+def test_lines_go_on_across_the_batches_of_a_task(spark, tmp_path):
+    rows = spark.range(70_000).selectExpr("string(int(sqrt(id) / 30)) AS key", "string(id + 100000) AS item", "1 AS count")
+    write_long_lines(rows, str(tmp_path / "out"))
+    lists = (range(900 * key**2, min(900 * (key + 1) ** 2, 70_000)) for key in range(9))
+    lines = (f"{key}\t{''.join(f'{number + 100_000} ' for number in numbers)}\n" for key, numbers in enumerate(lists))
+    assert report_text(tmp_path / "out") == "".join(lines)
+
+
+def test_a_hot_term_is_built_in_bounded_parts_by_several_tasks(spark, many_tasks):
+    postings = index.postings_of(corpus(spark, {"a": "the " * 7 + "cat", "a-very-long-name": "the the", "z": "the zoo"}))
+    parts = ["a a a ", "a a a ", "a a-very-long-name ", "a-very-long-name ", "z "]
+    report = index.index_report(postings, part_bytes=6).select("term", "postings_text", F.spark_partition_id()).collect()
+    assert [row[:2] for row in report] == [("cat", "a "), *(("the", part) for part in parts), ("zoo", "z ")]
+    assert len({task for term, _, task in report if term == "the"}) > 2
+    lists = rows_of(index.inverted_index(postings, part_bytes=6).where("term = 'the'"))
+    assert [row[2] for row in lists] == [part.split() for part in parts]
+
+
+def test_a_whole_list_is_joined_from_chunks_that_several_tasks_sort(spark, many_tasks):
+    rows = [("the", doc_id, 2) for doc_id in [None, *range(-50, 50)]]
+    postings = frame(spark, rows[::-1], "term string, doc_id bigint, occurrences bigint")
+    assert index.posting_chunks(postings, 8).select(F.spark_partition_id()).distinct().count() > 2
+    assert rows_of(index.posting_lists(postings, 8)) == [("the", [row[1] for row in rows for _ in range(2)], 202)]
+
+
+def test_both_jobs_skip_a_file_by_its_own_name_alone(spark, tmp_path):
+    files = {"_dir/a.txt": "a", ".git/10:30.txt": "b", "d._COPYING_": "c", "e.bz2": bz2.compress(b"d"), "x/_f": "no"}
+    source = write_files(tmp_path / "in 100% [{a,b}]", files)
+    for command in ("index", "offsets"):
+        assert main([command, source, str(tmp_path / command)]) == 0
+    assert report_text(tmp_path / "index") == "a\ta.txt \nb\t10:30.txt \nc\td._COPYING_ \nd\te.bz2 \n"
+    assert sorted(report_text(tmp_path / "offsets").splitlines()) == ["0\ta", "0\tb", "0\tc", "0\td"]
+    chosen = fileranges.read_blocks(spark, f"{tmp_path}/in?1*/{{_dir,x,[d].*}}")
+    assert rows_of(chosen) == [("a.txt", "a"), ("d._COPYING_", "c")]
 
 
-def test_one_file_with_a_term_very_often_is_wrapped_too(spark, many_tasks, tmp_path):
-    source = write_files(tmp_path / "in", {"a": "the " * 7 + "cat", "a-very-long-name": "the the", "z": "the zoo"})
-    reports.write_index_report(spark, source, str(tmp_path / "out"), wrap_bytes=6)
-    wrapped = ["a a a ", "a a a ", "a a-very-long-name ", "a-very-long-name ", "z "]
-    assert report_text(tmp_path / "out").splitlines() == ["cat\ta ", *(f"the\t{part}" for part in wrapped), "zoo\tz "]
+def test_lines_longer_than_a_block_and_a_range_stay_whole(spark, tmp_path):
+    text = "a" * (2**20 - 1) + "\r\n" + "b" * 3_000_000 + "\r" + "short\n" * 200_000
+    source = write_files(tmp_path, {"plain": text, "packed.gz": gzip.compress(text.encode())})
+    lines = fileranges.read_lines_with_offsets(spark, source, 2**20).drop("file_no")
+    assert rows_of(lines) == sorted(lines_in_python(text) * 2)
 
 
 def test_offset_report_interleaves_files_in_numeric_order(spark, many_tasks, tmp_path):
@@ -85,7 +128,7 @@ def test_offsets_are_the_same_however_files_are_divided(spark, tmp_path_factory,
     files = {f"{number}.txt": text for number, text in enumerate([*texts, "a\r\n" * 9, "b\r" * 20])}
     source = write_files(tmp_path_factory.mktemp("texts"), files)
     expected = sorted(line for text in files.values() for line in lines_in_python(text))
-    assert rows_of(read_lines_with_offsets(spark, source, split_bytes)) == expected
+    assert rows_of(fileranges.read_lines_with_offsets(spark, source, split_bytes).drop("file_no")) == expected
     assert rows_of(file_lines(corpus(spark, files)).select("byte_offset", "line_text")) == expected
     assert rows_of(read_lines(spark, source).select("line_text")) == sorted((line,) for _, line in expected)
 
