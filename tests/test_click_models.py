@@ -4,7 +4,9 @@ import itertools
 import math
 import random
 import statistics
+import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -170,6 +172,31 @@ def test_recommendations_recover_held_out_tastes(spark):
     assert statistics.fmean(abs(share - true_share(referrer, ad)) for referrer, _, ad, share in picks) < 0.06
 
 
+def test_recommendations_do_no_worse_on_held_out_pairs_than_the_best_ads_overall(spark, sample_dir):
+    known = "SELECT referrer, ad_id, clicks FROM kept WHERE referrer IS NOT NULL AND ad_id IS NOT NULL"
+    seen, held_out, overall = [], defaultdict(lambda: defaultdict(list)), defaultdict(list)
+    for referrer, ad, count in select(str(Path(sample_dir).with_name("sf0.1")), known):
+        if zlib.crc32(f"{referrer} {ad}".encode()) % 3:
+            seen.append((referrer, ad, count))
+            overall[ad].append(count > 0)
+        else:
+            held_out[referrer][ad].append(count > 0)
+    ranked = recommend_ads(frame(spark, seen, "referrer string, ad_id string, clicks bigint"), count=len(overall))
+    asked = frame(spark, [(referrer, ad) for referrer in held_out for ad in held_out[referrer]], "referrer string, ad_id string")
+    places = {(referrer, ad): place for referrer, ad, place, _ in ranked.join(asked, asked.columns).collect()}
+    share = statistics.fmean(count > 0 for *_, count in seen)
+
+    def clicked_share_of_best_fifth(rank):
+        """Each pair counts once, so that a few huge ones do not decide."""
+        orders = ((site, [ad for ad in ads if (site, ad) in places]) for site, ads in held_out.items())
+        best = ((site, ad) for site, ads in orders for ad in sorted(ads, key=lambda ad: rank(site, ad))[: len(ads) // 5])
+        return statistics.fmean(statistics.fmean(held_out[referrer][ad]) for referrer, ad in best)
+
+    ours = clicked_share_of_best_fifth(lambda referrer, ad: places[referrer, ad])
+    plain = clicked_share_of_best_fifth(lambda _, ad: -statistics.fmean(overall[ad]))
+    assert ours >= plain and ours > 1.2 * share
+
+
 def test_planted_bots_score_above_people(spark):
     chance = random.Random(4)
     lines = []
