@@ -35,7 +35,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 1, keep_first: bool = Tru
         keep_first: spare the key's first line, in the document of lowest id.
         min_chars: shorter keys always stay. By default these are the blank lines.
     """
-    lines = materialize(_hashed_lines(docs, min_chars))
+    lines = materialize(_hashed_lines(docs, min_chars).distinct())
     recurs = F.col("documents") >= min_documents
     dropped = recurs & ~(F.col("is_first") & F.lit(keep_first))
     streamed = materialize(_stream_occurrences(lines.dropna(subset="hash")).where(F.col("is_divided") | dropped))
@@ -43,7 +43,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 1, keep_first: bool = Tru
 
     sizes = lines.where(F.col("position") == 0).select(*KEY, "n_lines")
     gathered = sizes.unionByName(drops, allowMissingColumns=True).groupBy(*KEY)
-    gathered = gathered.agg(F.max("n_lines").alias("n_lines"), F.sort_array(F.collect_set("position")).alias("drops"))
+    gathered = gathered.agg(F.max("n_lines").alias("n_lines"), F.sort_array(F.collect_list("position")).alias("drops"))
     bitmaps = materialize(gathered.select(*KEY, "n_lines", _runs_between("drops", "n_lines").alias("keep_runs")))
     release(lines, streamed)
     return bitmaps
@@ -98,7 +98,7 @@ def _stream_occurrences(lines: DataFrame) -> DataFrame:
     return (
         parted.repartitionByRange("hash", "part")
         .sortWithinPartitions("hash", "part", *KEY, "position")
-        .withColumns({"is_first": F.rank().over(in_order) == 1, "opens_document": opens_document})
+        .withColumns({"is_first": F.row_number().over(in_order) == 1, "opens_document": opens_document})
         .withColumns({"documents": F.count_if("opens_document").over(part), "is_divided": F.col("part").isNotNull()})
         .drop("part", "opens_document")
     )
@@ -107,7 +107,7 @@ def _stream_occurrences(lines: DataFrame) -> DataFrame:
 def _join_parts(streamed: DataFrame) -> DataFrame:
     """Make ``is_first`` and ``documents`` hold for the whole of each divided hash."""
     place = F.struct(*KEY, "position")
-    heads = streamed.where(F.col("is_divided") & F.col("is_first")).distinct()
+    heads = streamed.where(F.col("is_divided") & F.col("is_first"))
     totals = heads.groupBy("hash").agg(F.sum("documents").alias("total"), F.min(place).alias("first"))
     return streamed.join(F.broadcast(totals), "hash", "left").withColumns(
         {"documents": F.coalesce("total", "documents"), "is_first": F.coalesce(place == F.col("first"), "is_first")}

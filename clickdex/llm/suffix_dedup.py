@@ -56,7 +56,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 200, bucket_bytes: int = 8
         .repartitionById(len(splitters) + 1, "bucket")
         .mapInArrow(partial(_receive, order, splitters), f"{KEY_SCHEMA}, start int, end int")
     )
-    edges = found.groupBy(*KEY).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")))
+    # A set, so that its size depends on the text and not on how often the row is repeated.
+    ranges = found.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    edges = ranges.select(*KEY, *(F.sort_array(f"ranges.{name}").alias(name) for name in ("start", "end")))
     return materialize(edges.select(*KEY, _merged("start", "end").alias("spans")))
 
 
