@@ -104,10 +104,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that are in one of ``languages`` (by default any learnt) with ``min_score``."""
+    """The rows of ``docs``, unchanged, that are in one of ``languages`` (by default any learnt) with ``min_score``.
+
+    Texts without a letter never stay. A model that had nothing to learn from rejects only these.
+    """
+    if model.languages == (UNDETERMINED,):
+        return docs.where(whole_text().rlike(_LETTER))
     row = unused_name()
     guesses = predict_languages(docs.select(F.struct("*").alias(row), "text"), model)
-    wanted = [language for language in (model.languages if languages is None else languages) if language != UNDETERMINED]
+    wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     return guesses.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)).select(f"`{row}`.*")
 
 

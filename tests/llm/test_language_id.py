@@ -64,6 +64,7 @@ def test_empty_tables(spark, model):
     assert not bag(predict_languages(documents(spark, []), model), "lang_pred")
     untaught = fit_languages(labelled(spark, []))
     assert bag(predict_languages(documents(spark, [(1, "abc")]), untaught), "lang_pred", "score") == {("und", 0.0): 1}
+    assert bag(keep_languages(documents(spark, [(1, "abc"), (2, "1")]), untaught), "doc_id") == {(1,): 1}
 
 
 def test_gradients_match_finite_differences():
