@@ -18,7 +18,7 @@ from clickdex.sources.scratch import materialize, release
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts in which none of them is likelier than not.
 
-    Null texts and those without a letter go too, and so does everything if no document has a ``lang``.
+    Null texts and those without a letter go too. If no document has a ``lang``, only these go.
     """
     return language_id.keep_languages(docs, language_id.fit_languages(docs))
 
