@@ -19,7 +19,7 @@ class ChatTemplate:
     """A turn is ``turn_start``, the role, a line feed, the text and ``turn_end``.
 
     Inside roles and texts, these two and the ``reserved`` strings have their first character written as
-    a character reference such as ``&#60;``. So no message can forge a turn, and each can be read back.
+    a numeric entity such as ``&#60;``. So no message can forge a turn, and each can be read back.
     """
 
     turn_start: str = "<s>"

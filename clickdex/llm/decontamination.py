@@ -53,7 +53,8 @@ def find_items(
     for block in _blocks(items, block_bytes):
         words, bounds = bare_words(block["text"].combine_chunks())
         long_enough = np.flatnonzero(np.diff(bounds) >= min_words)
-        index = ItemIndex([words[bounds[item] : bounds[item + 1]] for item in long_enough], max_edit_share, target_recall)
+        sought = [words[bounds[item] : bounds[item + 1]] for item in long_enough]
+        index = ItemIndex(sought, max_edit_share, target_recall)
         names = pa.record_batch({"item_id": block["item_id"].combine_chunks(), "item_words": np.diff(bounds)})
         matches.append(materialize(texts.mapInArrow(partial(_scan, index, names.take(long_enough)), _MATCH_SCHEMA)))
     return reduce(DataFrame.union, matches)

@@ -94,7 +94,7 @@ def fingerprints(docs: DataFrame, fingerprinter: Fingerprinter = Fingerprinter()
 def _verdicts(docs: DataFrame, fingerprinter: Fingerprinter) -> DataFrame:
     """The outcome for each document whose fingerprint more than one row has."""
     passes, open_documents = [], materialize(fingerprints(docs, fingerprinter))
-    # Documents that differ from their keeper go round again among themselves. That takes a collision.
+    # Documents that differ from their keeper are grouped again among themselves. That takes a collision.
     while not passes or not open_documents.isEmpty():
         members = materialize(_propose_keepers(open_documents))
         differing = _differing(docs, members, fingerprinter.chunk_bytes).withColumn("differs", F.lit(True))
@@ -102,7 +102,7 @@ def _verdicts(docs: DataFrame, fingerprinter: Fingerprinter) -> DataFrame:
         release(open_documents, members)
         open_documents = passes[-1].where("differs").select(*KEY, "rows", *_FINGERPRINT)
 
-    equal = reduce(DataFrame.unionByName, passes).where(F.col("differs").isNull()).select(*KEY, *_KEEPER, "rows", "kept")
+    equal = reduce(DataFrame.unionByName, passes).where("differs IS NULL").select(*KEY, *_KEEPER, "rows", "kept")
     sizes = equal.groupBy(*_KEEPER).agg(F.sum("rows").alias("group_size"))
     verdicts = materialize(look_up(equal, sizes, _KEEPER, "group_size").withColumn("repeated", F.col("rows") > 1))
     release(*passes)

@@ -59,11 +59,12 @@ def fit_languages(labelled: DataFrame, max_rows: int = 40_000, steps: int = 600,
 
     lot = F.pmod(F.xxhash64("text"), F.lit(2**52))
     start = 1 + F.pmod(F.col("lot"), F.greatest(F.octet_length("text") - WINDOW_BYTES + 1, F.lit(1)))
+    window = F.substring(F.col("text").cast("binary"), start.cast("int"), WINDOW_BYTES)
     sample = (
         rows.withColumn("lot", lot)
         .join(F.broadcast(shares), "lang")
         .where((F.col("lot") < F.col("share") * 2**52) & F.col("text").rlike(_LETTER))
-        .select("lot", "lang", F.substring(F.col("text").cast("binary"), start.cast("int"), WINDOW_BYTES).alias("window"))
+        .select("lot", "lang", window.alias("window"))
         .distinct()
         .orderBy("lot", "lang", "window")
         .limit(max_rows)

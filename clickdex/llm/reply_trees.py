@@ -61,11 +61,11 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
 
 
 def _climb(messages: DataFrame) -> list[DataFrame]:
-    """Level k has for each message the ancestor 2**k steps ``above`` it, and ``depth`` and ``total`` score up to there."""
+    """Level k has the ancestor 2**k steps ``above`` each message, and the ``depth`` and ``total`` score below it."""
     first = messages.select(*_MESSAGE, "parent_id", F.lit(1).cast("long"), "score")
     levels = [materialize(first.toDF(*_MESSAGE, "above", "depth", "total"))]
     before = None
-    # If a pass brings no message to its root, those still climbing are going round a cycle.
+    # If a pass brings no message to its root, those still climbing are caught in a cycle.
     while (climbing := levels[-1].dropna(subset="above").count()) not in (0, before):
         level, before = levels[-1], climbing
         higher = level.toDF("conv_id", "above", "higher", "more_depth", "more_total")

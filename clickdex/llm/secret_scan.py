@@ -57,10 +57,10 @@ class SecretModel:
 
 
 def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:
-    """Each ``candidate`` with its ``doc_id``, ``path``, ``start`` (characters from 0), and the text ``before`` and ``after``.
+    """Each ``candidate`` with its ``doc_id``, ``path``, ``start``, and the text ``before`` and ``after`` it.
 
-    That context ends at the line's end or the next candidate. Null and empty texts have no candidates,
-    a null path is empty, and rows that repeat id, path and text give their candidates once.
+    Starts count characters from 0, and the context ends with the line or at the next candidate. Null and empty
+    texts have no candidates, a null path is empty, and rows that repeat id, path and text give theirs once.
     """
     texts = docs.select("doc_id", F.coalesce(path, F.lit("")).alias("path"), whole_text().alias("text"))
     cut = texts.select(
@@ -99,7 +99,7 @@ def fit_secret_model(
     labelled = findings.select("candidate", "before", "after", "path", F.col("is_secret").cast("double").alias("label"))
     labelled = materialize(labelled.dropna(subset="label").distinct())
     by_lot = F.xxhash64(*labelled.columns), *labelled.columns
-    secret, harmless = (labelled.where(F.col("label") == label).orderBy(*by_lot).limit(max_rows // 2) for label in (1, 0))
+    secret, harmless = (labelled.where(f"label = {each}").orderBy(*by_lot).limit(max_rows // 2) for each in (1, 0))
 
     features = _features(dictionary)
     sample = secret.union(harmless).repartition(1).sortWithinPartitions(*by_lot)
@@ -116,7 +116,9 @@ def fit_secret_model(
     return SecretModel(score, tuple(dictionary))
 
 
-def scan_secrets(docs: DataFrame, model: SecretModel, path: Column | str = "source", min_score: float = 0.5) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: SecretModel, path: Column | str = "source", min_score: float = 0.5
+) -> DataFrame:
     """The candidates of ``docs`` whose ``score`` reaches ``min_score``."""
     # Written down first, or the filter would be pushed below the features and compute one at every tree node.
     return materialize(model.score(find_candidates(docs, path))).where(F.col("score") >= min_score)

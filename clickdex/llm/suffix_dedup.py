@@ -223,10 +223,11 @@ def _spans(texts: _Texts, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatc
     """Ascending ranges as spans of their documents, joined where they overlap."""
     opens = starts >= np.append(0, ends)[:-1]
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
-    return _with_end(texts.places(starts), 0, ends - starts)
+    return _spans_from(texts.places(starts), 0, ends - starts)
 
 
-def _with_end(places: pa.RecordBatch | pa.Table, skip: np.ndarray | int, reach: np.ndarray) -> pa.RecordBatch | pa.Table:
+def _spans_from(places: pa.RecordBatch, skip: np.ndarray | int, reach: np.ndarray) -> pa.RecordBatch:
+    """The spans from ``skip`` to ``reach`` bytes behind each place."""
     starts = places["start"].to_numpy()
     spans = places.select(list(KEY)).append_column("start", pa.array(starts + skip, pa.int32()))
     return spans.append_column("end", pa.array(starts + reach, pa.int32()))
@@ -267,12 +268,12 @@ def _repeats(order: _SuffixOrder, stretches: pa.RecordBatch) -> Iterator[pa.Reco
     coded = stretches["bytes"].dictionary_encode()
     codes, (data, bounds) = coded.indices.to_numpy(), byte_view(coded.dictionary)
     places, copies = stretches.drop_columns("bytes"), tied(codes)
-    yield _with_end(places.filter(copies), 0, np.diff(bounds)[codes[copies]])
+    yield _spans_from(places.filter(copies), 0, np.diff(bounds)[codes[copies]])
 
     places = places.take(np.unique(codes, return_index=True)[1])
     firsts, ends = true_runs(_repeated_windows(order, data, bounds, bounds[:-1] + places["lead"].to_numpy()))
     stretch = np.searchsorted(bounds, firsts, "right") - 1
-    yield _with_end(places.take(stretch), firsts - bounds[stretch], ends + order.window_bytes - 1 - bounds[stretch])
+    yield _spans_from(places.take(stretch), firsts - bounds[stretch], ends + order.window_bytes - 1 - bounds[stretch])
 
 
 def _repeated_windows(order: _SuffixOrder, data: np.ndarray, bounds: np.ndarray, leads: np.ndarray) -> np.ndarray:

@@ -69,8 +69,8 @@ def test_edits_and_appends_equal_a_fresh_encoding(spark, vocabulary, library):
         head, old, new, tail = (jumble(chance, 8) for _ in range(4))
         rows.append((number, head + old + tail, len(head.encode()), len((head + old).encode()), new))
         expected.append((number, library.encode_ordinary(head + new + tail + "ing")))
-    coded = bpe.encode(frame(spark, rows, "doc_id bigint, text string, start bigint, end bigint, new string"), vocabulary)
-    edited = bpe.apply_edit(coded, vocabulary, F.col("start"), F.col("end"), F.col("new"))
+    edits = frame(spark, rows, "doc_id bigint, text string, start bigint, end bigint, new string")
+    edited = bpe.apply_edit(bpe.encode(edits, vocabulary), vocabulary, F.col("start"), F.col("end"), F.col("new"))
     assert rows_of(bpe.append_text(edited, vocabulary, F.lit("ing")).select("doc_id", "token_ids")) == expected
 
 
@@ -84,7 +84,8 @@ def test_ranks_that_no_merges_explain_are_refused():
 def test_sample_documents(spark, sample_dir, library):
     def digests(doc_id, text):
         ids = library.encode_ordinary(text)
-        return doc_id, len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in (",".join(map(str, ids)), text))
+        listed = ",".join(map(str, ids))
+        return doc_id, len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in (listed, text))
 
     docs = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
     assert rows_of(queries.token_round_trip(spark, sample_dir)) == sorted(digests(**doc) for doc in docs)

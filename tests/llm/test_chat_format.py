@@ -36,9 +36,9 @@ def ranked_paths(rows):
 
 @pytest.mark.parametrize("branches", [2, None])
 def test_branches_of_random_trees(spark, many_tasks, branches):
-    chance = random.Random(7)
+    chance, scores = random.Random(7), [None, 1.0, 2.0]
     rows = [
-        (conv_id, at, chance.randrange(max(at - reach, 0), at) if at else None, "user", "hi", chance.choice([None, 1.0, 2.0]))
+        (conv_id, at, chance.randrange(max(at - reach, 0), at) if at else None, "user", "hi", chance.choice(scores))
         for conv_id, size, reach in [(None, 9, 9), (1, 1, 1), (2, 17, 1), (3, 16, 1), (4, 30, 3), (5, 300, 300)]
         for at in range(size)
     ]
@@ -48,7 +48,8 @@ def test_branches_of_random_trees(spark, many_tasks, branches):
         for branch, path in enumerate(paths[:branches], 1)
         for position, message_id in enumerate(path, 1)
     }
-    found = rows_of(best_branches(messages(spark, rows), branches).select("conv_id", "branch", "position", "message_id"))
+    turns = best_branches(messages(spark, rows), branches)
+    found = rows_of(turns.select("conv_id", "branch", "position", "message_id"))
     assert len(found) == len(expected) and set(found) == expected
 
 
@@ -56,7 +57,8 @@ def test_orphans_cycles_and_repeated_messages(spark):
     rows = [
         *[(1, 1, 99, "user", "Hi", 0.0), (1, 1, 99, "user", "Hi", 0.0), (1, None, 1, "assistant", "nameless", 9.0)],
         *[(1, 2, 1, "assistant", "worse", 1.0), (1, 2, 1, "assistant", "é😀", 2.0), (1, 3, 1, None, None, float("nan"))],
-        *[(2, 1, 2, "user", "a", 0.0), (2, 2, 1, "user", "b", 0.0), (2, 3, 2, "user", "c", 0.0), (3, 1, 1, "", "", 0.0)],
+        *[(2, 1, 2, "user", "a", 0.0), (2, 2, 1, "user", "b", 0.0), (2, 3, 2, "user", "c", 0.0)],
+        (3, 1, 1, "user", "answers itself", 0.0),
     ]
     assert rows_of(format_conversations(messages(spark, rows), branches=None)) == [
         (1, 1, 1.0, 2, "<s>user\nHi</s><s>assistant\né😀</s>", [{"start": 27, "end": 29}]),

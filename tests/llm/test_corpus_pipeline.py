@@ -16,8 +16,9 @@ def write_benchmark(folder, rows):
 
 
 def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
-    texts = [(1, None), (2, ""), (3, "123 !"), (4, prose(4, 50)), (5, prose(4, 50)), (6, prose(6, 99)), (7, prose(6, 95))]
-    texts += [(8, f"{prose(8, 50)} {prose('item', 20)}"), (9, prose(9, 30_000)), (9, prose(9, 30_000)), (None, "a")]
+    texts = [(1, None), (2, ""), (3, "123 !"), (4, prose(4, 50)), (5, prose(4, 50))]
+    texts += [(6, prose(6, 99)), (7, prose(6, 95)), (8, f"{prose(8, 50)} {prose('item', 20)}")]
+    texts += [(9, prose(9, 30_000)), (9, prose(9, 30_000)), (None, "a")]
     rows = [(doc_id, text, None if doc_id == 6 else "en") for doc_id, text in texts]
     docs = source = with_clashing_columns(frame(spark, rows, DOCUMENTS), "score", "kept", "token_ids", "decoded")
     data_dir = write_benchmark(tmp_path, [(1, prose("item", 20))])

@@ -44,14 +44,15 @@ def test_exactly_one_row_of_each_text_stays(spark):
 def test_colliding_fingerprints_merge_nothing(spark):
     rows = list(enumerate(["abcd", "abdc", "abcd", "bacd", "abdc"]))
     sums_only = Fingerprinter(chunk_bytes=2, bases=(1, 1))
-    assert bag(mark_copies(documents(spark, rows), sums_only), "doc_id", "keep_id", "group_size", "kept") == marks_of(rows)
+    marked = mark_copies(documents(spark, rows), sums_only)
+    assert bag(marked, "doc_id", "keep_id", "group_size", "kept") == marks_of(rows)
 
 
 @pytest.mark.parametrize("chunk_bytes", [3, 1000])
 def test_chunks_compose_to_the_polynomial_of_the_whole_text(spark, chunk_bytes):
     text, fingerprinter = "ü😀 " + prose(2, 20), Fingerprinter(chunk_bytes)
-    data = text.encode()
-    hashes = (sum(byte * base**at for at, byte in enumerate(data)) % fingerprinter.prime for base in fingerprinter.bases)
+    data, prime = text.encode(), fingerprinter.prime
+    hashes = (sum(byte * base**at for at, byte in enumerate(data)) % prime for base in fingerprinter.bases)
     found = fingerprints(documents(spark, [(1, text)] * 3), fingerprinter).select("rows", "n_bytes", "hash_a", "hash_b")
     assert rows_of(found) == [(3, len(data), *hashes)]
 

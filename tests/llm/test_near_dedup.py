@@ -14,7 +14,8 @@ from tests.llm.support import bag, defined_result, documents, prose, words
 from tests.support.compare import assert_same_result
 
 ODD_ROWS = [
-    *[(1, None), (2, ""), (2, ""), (3, " \n"), (4, "One two"), (5, "one\x0bTWO "), (6, "one two three"), (7, "É"), (8, "é")],
+    *[(1, None), (2, ""), (2, ""), (3, " \n"), (4, "One two"), (5, "one\x0bTWO "), (6, "one two three")],
+    *[(7, "É"), (8, "é")],
     *[(9, "a a a a a a a"), (10, "a a a a a"), (11, "a a a a"), (12, "twice"), (12, "twice"), (None, "one two three")],
     *[(13, prose(1, 30_000)), (14, prose(1, 29_000)), (15, prose(2, 24)), (16, prose(2, 20)), (17, prose(2, 16))],
 ]

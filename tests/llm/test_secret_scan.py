@@ -32,7 +32,8 @@ def finding(chance):
 def model(spark):
     chance = random.Random(5)
     rows = [*(finding(chance) for _ in range(900)), (None, None, None, None, False), ("a", "b", "c", "d", None)]
-    return fit_secret_model(with_clashing_columns(frame(spark, rows, FINDINGS), "label", "digits"), max_rows=600, trees=10)
+    findings = with_clashing_columns(frame(spark, rows, FINDINGS), "label", "digits")
+    return fit_secret_model(findings, max_rows=600, trees=10)
 
 
 def test_false_positives_go_and_secrets_stay_in_unseen_documents(spark, model):

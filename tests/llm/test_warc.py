@@ -59,10 +59,8 @@ def test_validators_decide_and_only_permitted_headers_are_merged(spark):
 
 def test_a_busy_url_resolves_as_a_search_of_its_history_does(spark, many_tasks):
     chance = random.Random(9)
-    events = [
-        (f"{URL}{chance.choice([5, 5, chance.randrange(9)])}", chance.randrange(60), f"{number:04}", chance.random() < 0.02)
-        for number in range(1200)
-    ]
+    urls = (f"{URL}{chance.choice([5, 5, chance.randrange(9)])}" for _ in range(1200))
+    events = [(url, chance.randrange(60), f"{number:04}", chance.random() < 0.02) for number, url in enumerate(urls)]
     records = [record(name, at, ['ETag: "1"'], name.encode() if full else None, url) for url, at, name, full in events]
 
     def latest_before(url, second):
