@@ -40,8 +40,8 @@ class BagsOfWords:
             )
         )
         release(postings)
-        features = self.postings.repartition("doc").groupBy("doc", "index")
-        features = features.agg(F.count("*").alias("terms"), *(F.sum(name).alias(name) for name in ("tokens", "weight")))
+        sums = (F.sum(name).alias(name) for name in ("tokens", "weight"))
+        features = self.postings.groupBy("doc", "index").agg(F.count("*").alias("terms"), *sums)
         entries = F.sort_array(F.collect_list(F.struct("index", "tokens", "weight"))).alias("entries")
         self.documents = materialize(features.groupBy("doc").agg(F.sum("terms").alias("term_count"), entries))
 

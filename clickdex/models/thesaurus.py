@@ -14,6 +14,7 @@ from clickdex.operators.ranking import top_per_group
 from clickdex.sources.scratch import materialize
 
 _SKETCHES = 8
+_DOMINANT_WEIGHT = 0.3
 _SHORTLIST_FACTOR = 4
 
 
@@ -62,7 +63,8 @@ def related_terms(contexts: DataFrame, count: int = 5, min_shared: int = 1, buck
         .groupBy(F.col("one.term").alias("term"), F.col("other.term").alias("related_term"))
         .agg(F.sum(F.col("one.weight") * F.col("other.weight")).alias("at_least"))
     )
-    shortlist = top_per_group(met, ["term"], [ranking_score("at_least").desc(), "related_term"], _SHORTLIST_FACTOR * count)
+    weightiest = [ranking_score("at_least").desc(), "related_term"]
+    shortlist = top_per_group(met, ["term"], weightiest, _SHORTLIST_FACTOR * count)
 
     theirs = vectors.select(F.col("term").alias("related_term"), "context", F.col("weight").alias("their_weight"))
     similar = (
@@ -90,4 +92,4 @@ def _unit_vectors(contexts: DataFrame) -> DataFrame:
 
     sketch = F.get(F.array(*map(min_hash, range(_SKETCHES))), F.pmod(F.hash("context"), F.lit(_SKETCHES)))
     scaled = contexts.withColumns({"sketch": sketch, "weight": weight / F.sqrt(F.sum(weight**2).over(own))})
-    return scaled.withColumn("sketch", F.when(weight < 0.3, F.col("sketch")))
+    return scaled.withColumn("sketch", F.when(weight < _DOMINANT_WEIGHT, F.col("sketch")))

@@ -89,7 +89,7 @@ class Commit:
     tables: list[str] = field(default_factory=list)
 
     def write(self, table: Table, rows: DataFrame, replace: bool = False) -> DataFrame:
-        """Write this commit's rows of ``table``, with ``replace`` in place of all others, and return them as written."""
+        """Write rows of ``table``, with ``replace`` in place of all others, and return them as written."""
         folder = self.store.folder(table, self.name)
         rows = rows.select(*table.columns)
         writer = rows.write

@@ -6,6 +6,7 @@ import random
 import statistics
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -182,14 +183,14 @@ def test_recommendations_do_no_worse_on_held_out_pairs_than_the_best_ads_overall
         else:
             held_out[referrer][ad].append(count > 0)
     ranked = recommend_ads(frame(spark, seen, "referrer string, ad_id string, clicks bigint"), count=len(overall))
-    asked = frame(spark, [(referrer, ad) for referrer in held_out for ad in held_out[referrer]], "referrer string, ad_id string")
+    asked = frame(spark, [(site, ad) for site in held_out for ad in held_out[site]], "referrer string, ad_id string")
     places = {(referrer, ad): place for referrer, ad, place, _ in ranked.join(asked, asked.columns).collect()}
     share = statistics.fmean(count > 0 for *_, count in seen)
 
     def clicked_share_of_best_fifth(rank):
         """Each pair counts once, so that a few huge ones do not decide."""
         orders = ((site, [ad for ad in ads if (site, ad) in places]) for site, ads in held_out.items())
-        best = ((site, ad) for site, ads in orders for ad in sorted(ads, key=lambda ad: rank(site, ad))[: len(ads) // 5])
+        best = ((site, ad) for site, ads in orders for ad in sorted(ads, key=partial(rank, site))[: len(ads) // 5])
         return statistics.fmean(statistics.fmean(held_out[referrer][ad]) for referrer, ad in best)
 
     ours = clicked_share_of_best_fifth(lambda referrer, ad: places[referrer, ad])

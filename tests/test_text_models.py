@@ -56,13 +56,12 @@ def test_a_corpus_with_nothing_to_learn_from_still_has_all_documents(spark):
 
 def test_subjects_are_found_below_thousands_of_commoner_terms(spark):
     chance = random.Random(8)
-    texts = {
-        f"{subject}{number}": " ".join(
-            [*map(str, chance.sample(range(5000), 2300)), *(f"{subject}-{word}" for word in chance.sample(range(30), 12) * 8)]
-        )
-        for subject in SUBJECTS
-        for number in range(40)
-    }
+
+    def text(subject):
+        telling = [f"{subject}-{word}" for word in chance.sample(range(30), 12)]
+        return " ".join([*map(str, chance.sample(range(5000), 2300)), *telling * 8])
+
+    texts = {f"{subject}{number}": text(subject) for subject in SUBJECTS for number in range(40)}
     spread = Counter(term for text in texts.values() for term in set(text.split()))
     assert all(term.isdigit() for term, _ in spread.most_common(4096))
     rows = rows_of(cluster_documents(bags_of(spark, texts), cluster_count=3))
@@ -111,10 +110,10 @@ def test_topic_labels_of_the_sample_tell_their_documents_from_the_rest(spark, sa
     held = set(select(sample_dir, "SELECT doc, term FROM postings"))
     assert len(rows) == 12 * len({doc for doc, _ in held})
 
-    def share_with_label_terms(chosen):
+    def labels_held(chosen):
         return statistics.fmean((row.doc, term) in held for row in rows if chosen(row) for term in row.topic_terms)
 
-    assert share_with_label_terms(lambda row: row.weight > 0.5) > 4 * share_with_label_terms(lambda row: row.weight < 0.1)
+    assert labels_held(lambda row: row.weight > 0.5) > 4 * labels_held(lambda row: row.weight < 0.1)
 
 
 def test_related_terms_of_the_sample_cover_the_searches_and_are_nearly_the_best(spark, sample_dir):
@@ -176,6 +175,7 @@ def test_related_terms_equal_a_comparison_of_all_pairs(spark, planted):
         if len(products) >= 2:
             expected[term, related] = sum(products) / math.hypot(*one.values()) / math.hypot(*other.values())
 
-    found = thesaurus.related_terms(thesaurus.telling_contexts(corpus(spark, planted)), count=1000, min_shared=2).collect()
+    contexts = thesaurus.telling_contexts(corpus(spark, planted))
+    found = thesaurus.related_terms(contexts, count=1000, min_shared=2).collect()
     assert {(row.term, row.related_term): row.similarity for row in found} == pytest.approx(expected)
     assert found and all(row.term[0] == row.related_term[0] for row in found)

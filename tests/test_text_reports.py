@@ -62,17 +62,18 @@ def test_a_term_has_one_line_whatever_the_size_of_fragments(spark, many_tasks, t
 
 
 def test_lines_go_on_across_the_batches_of_a_task(spark, tmp_path):
-    rows = spark.range(70_000).selectExpr("string(int(sqrt(id) / 30)) AS key", "string(id + 100000) AS item", "1 AS count")
-    write_long_lines(rows, str(tmp_path / "out"))
+    rows = spark.range(70_000).selectExpr("string(int(sqrt(id) / 30))", "string(id + 100000)", "1")
+    write_long_lines(rows.toDF("key", "item", "count"), str(tmp_path / "out"))
     lists = (range(900 * key**2, min(900 * (key + 1) ** 2, 70_000)) for key in range(9))
     lines = (f"{key}\t{''.join(f'{number + 100_000} ' for number in numbers)}\n" for key, numbers in enumerate(lists))
     assert report_text(tmp_path / "out") == "".join(lines)
 
 
 def test_a_hot_term_is_built_in_bounded_parts_by_several_tasks(spark, many_tasks):
-    postings = index.postings_of(corpus(spark, {"a": "the " * 7 + "cat", "a-very-long-name": "the the", "z": "the zoo"}))
+    texts = {"a": "the " * 7 + "cat", "a-very-long-name": "the the", "z": "the zoo"}
+    postings = index.postings_of(corpus(spark, texts))
     parts = ["a a a ", "a a a ", "a a-very-long-name ", "a-very-long-name ", "z "]
-    report = index.index_report(postings, part_bytes=6).select("term", "postings_text", F.spark_partition_id()).collect()
+    report = index.index_report(postings, 6).select("term", "postings_text", F.spark_partition_id()).collect()
     assert [row[:2] for row in report] == [("cat", "a "), *(("the", part) for part in parts), ("zoo", "z ")]
     assert len({task for term, _, task in report if term == "the"}) > 2
     lists = rows_of(index.inverted_index(postings, part_bytes=6).where("term = 'the'"))
