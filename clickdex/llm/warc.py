@@ -29,7 +29,8 @@ def parse_records(rows: DataFrame, record: str = "record") -> DataFrame:
     """
     # In ISO-8859-1 a byte is a character, so lengths count bytes and any payload comes back unchanged.
     parts = F.split(F.decode(F.col(record).cast("binary"), "ISO-8859-1"), _BLANK_LINE, 3)
-    cut = rows.select(parts.alias("parts")).select(*(F.get("parts", place) for place in range(3)))
+    # Spark would copy the splitting into every filter on the fields, but it pushes none through a generator.
+    cut = rows.select(parts.alias("parts")).select(F.inline_outer(F.array(F.struct(*(F.get("parts", at) for at in range(3))))))
     cut = cut.toDF("warc", "http", "rest")
 
     def field(name: str) -> Column:
@@ -78,12 +79,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = (F.lower("warc_type") == "revisit") & F.coalesce(
         F.col("profile").endswith("/server-not-modified"), F.col("status") == 304
     )
-    # Record ids should be unique, but the hash of the content keeps the result right if they are not.
-    version = F.xxhash64("record_id", "url", "fetched_at", F.map_entries("headers"), "payload").alias("version")
-    columns = "record_id", "url", canonical_url("url").alias("canonical_url"), "fetched_at", "headers", version
-    events = materialize(records.where(is_full | is_revisit).select(*columns, F.coalesce(is_full, F.lit(False)).alias("is_full")))
-    revisits = materialize(_with_latest_original(events))
-    release(events)
+    kept = records.where(is_full | is_revisit).select(
+        *("record_id", "url", "fetched_at", "headers", "payload"),
+        canonical_url("url").alias("canonical_url"),
+        F.coalesce(is_full, F.lit(False)).alias("is_full"),
+        F.xxhash64(F.map_entries("headers"), "payload").alias("version"),
+        F.monotonically_increasing_id().alias("row_no"),
+    )
+    # Once written down, the row numbers are fixed. Payloads stay out of the as-of join and are fetched by them.
+    events = materialize(kept, compression="zstd")
+    revisits = _with_latest_original(events.drop("payload"))
 
     own, stored = F.col("headers"), F.col("original.headers")
     agree = F.coalesce(*(_validator(own, name) == _validator(stored, name) for name in _VALIDATORS))
@@ -96,11 +101,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     updates = F.map_filter(own, lambda name, value: name.isin(*PERMITTED_HEADERS) & value.isNotNull())
     merged = F.map_zip_with(stored, updates, lambda _, old, new: F.coalesce(new, old))
 
-    bodies = records.where(is_full).select(version, F.col("fetched_at").alias("stored_at"), "payload")
-    wanted = revisits.where(agree).select("original.version").distinct()
-    bodies = materialize(bodies.join(wanted.hint("shuffle_hash"), "version", "left_semi").distinct())
-    same = (F.when(agree, F.col("original.version")) == F.col("version")) & (F.col("original.fetched_at") == F.col("stored_at"))
-    return revisits.join(bodies, same, "left").select(
+    bodies = events.where("is_full").select(F.col("row_no").alias("body_no"), "payload")
+    # Unresolved revisits ask for their own row, which is no body. With null they would all meet in one task.
+    wanted = F.when(agree, F.col("original.row_no")).otherwise(F.col("row_no"))
+    return revisits.join(bodies, wanted == F.col("body_no"), "left").select(
         "record_id",
         "url",
         "canonical_url",
@@ -120,7 +124,7 @@ def _with_latest_original(events: DataFrame) -> DataFrame:
     that finds no response in its own slice takes the last one of the slices before.
     """
     known = F.col("canonical_url").isNotNull() & F.col("fetched_at").isNotNull()
-    order = "canonical_url", "fetched_at", "is_full", "record_id", "version"
+    order = "canonical_url", "fetched_at", "is_full", "record_id", "version", "row_no"
     sliced = materialize(events.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
     response = F.when(F.col("is_full") & known, F.struct(*order, "headers"))
 
@@ -133,7 +137,9 @@ def _with_latest_original(events: DataFrame) -> DataFrame:
     revisits = sliced.withColumn("near", F.last(response, ignorenulls=True).over(so_far)).where(~F.col("is_full"))
     original = F.coalesce("near", F.when(F.col("carried.canonical_url") == F.col("canonical_url"), F.col("carried")))
     joined = revisits.join(F.broadcast(carried), "slice")
-    return joined.select("record_id", "url", "canonical_url", "fetched_at", "headers", original.alias("original"))
+    revisits = materialize(joined.select(*events.columns, original.alias("original")))
+    release(sliced)
+    return revisits
 
 
 def _validator(headers: Column, name: str) -> Column:
