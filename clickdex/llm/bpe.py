@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,10 @@ from clickdex.llm.documents import whole_text
 # The pattern by which the public 50k rank files split a text into pieces. No token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SLICE_BYTES = 16 * 1024 * 1024
+# So much text shares one list of distinct words. All else is done in small steps, to keep workers lean.
+_SHARED_BYTES = 16 * 1024 * 1024
+_STEP_BYTES = 512 * 1024
+_STEP_WORDS = 8192
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -35,8 +39,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in bounded_slices(byte_view(texts)[1], _SLICE_BYTES):
-                yield _encode(texts[rows], vocabulary)
+            for rows in bounded_slices(byte_view(texts)[1], _SHARED_BYTES):
+                yield from _encode(texts[rows], vocabulary)
+                pa.default_memory_pool().release_unused()
 
     # Marked so that the optimizer does not copy the call into each expression that reads the ids.
     return docs.withColumn("token_ids", encode_texts.asNondeterministic()(F.make_valid_utf8(whole_text())))
@@ -52,7 +57,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            for part in bounded_slices(lists.offsets.to_numpy().astype(np.int64), _SLICE_BYTES // 16):
+            for part in bounded_slices(lists.offsets.to_numpy().astype(np.int64), _STEP_BYTES // 4):
                 data, bounds = byte_view(tokens.take(lists[part].flatten()))
                 counts = pc.list_value_length(lists[part]).fill_null(0).to_numpy()
                 yield binary_array(data, bounds[np.append(0, np.cumsum(counts))]).cast(pa.binary())
@@ -73,7 +78,7 @@ def apply_edit(rows: DataFrame, vocabulary: Vocabulary, start: Column, end: Colu
     def edit_ids(lists: pa.Array, starts: pa.Array, ends: pa.Array, replacements: pa.Array) -> pa.Array:
         edits = zip(lists, starts.to_pylist(), ends.to_pylist(), replacements.to_pylist())
         parts = [_around_edit(ids.values, tokens, *edit) for ids, *edit in edits]
-        middles = _encode(pa.array([text for _, text, _ in parts], pa.string()), vocabulary)
+        middles = chain.from_iterable(_encode(pa.array([text for _, text, _ in parts], pa.string()), vocabulary))
         joined = (np.concatenate([head, middle.values, tail]) for (head, _, tail), middle in zip(parts, middles))
         return pa.array(joined, pa.list_(pa.int32()))
 
@@ -95,31 +100,47 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+def _encode(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    """The ids of the texts, some rows at a time."""
+    words, bounds = zip(*(_cut_into_words(texts[rows]) for rows in bounded_slices(byte_view(texts)[1], _STEP_BYTES)))
+    words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    word_ids, codes = _encode_words(words.dictionary.cast(pa.string()), vocabulary), words.indices
+    for text_bounds in bounds:
+        yield _concatenate(word_ids.take(codes[: text_bounds[-1]]), text_bounds)
+        codes = codes[text_bounds[-1] :]
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = byte_view(texts)
     starts = _word_starts(data)
     starts[bounds] = True
     starts = np.flatnonzero(starts)
-    words = binary_array(data, starts).dictionary_encode()
+    return binary_array(data, starts).cast(pa.binary()), np.searchsorted(starts, bounds)
+
 
-    split = regex.compile(SPLIT_PATTERN).findall
-    distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-    word_pieces = pa.array(map(split, distinct), pa.list_(pa.binary()))
-    pieces = word_pieces.values.dictionary_encode()
-    word_ids = _concatenate(_encode_pieces(pieces.dictionary, vocabulary).take(pieces.indices), word_pieces.offsets)
-    return _concatenate(word_ids.take(words.indices), np.searchsorted(starts, bounds))
+def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    split, kind = regex.compile(SPLIT_PATTERN).findall, pa.list_(pa.binary())
+    lists = pa.chunked_array([pa.array(map(split, some), kind) for some in _in_steps(words)], kind).combine_chunks()
+    pieces = lists.values.dictionary_encode()
+    return _concatenate(_encode_pieces(pieces.dictionary, vocabulary).take(pieces.indices), lists.offsets)
 
 
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     order = pc.sort_indices(pieces).to_numpy()
     encoder, ids, offsets = PrefixEncoder(vocabulary), array("i"), array("i", [0])
-    for piece in pieces.take(order).to_numpy(zero_copy_only=False):
+    for piece in chain.from_iterable(_in_steps(pieces.take(order))):
         encoder.rewrite(piece)
         ids.extend(encoder.token_ids())
         offsets.append(len(ids))
     return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids)).take(np.argsort(order))
 
 
+def _in_steps(values: pa.Array) -> Iterator[np.ndarray]:
+    """The values as Python objects, of which only a few exist at a time."""
+    for start in range(0, len(values), _STEP_WORDS):
+        yield values[start : start + _STEP_WORDS].to_numpy(zero_copy_only=False)
+
+
 def _concatenate(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
     """Join the lists between each two neighbouring ``bounds`` into one."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
