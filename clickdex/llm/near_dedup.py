@@ -1,14 +1,14 @@
 """Group documents whose sets of word shingles are nearly the same.
 
 Documents with equal sets first become one node, however many they are. Nodes whose SuperMinHash
-signatures agree in a band are candidates, :mod:`set_links` confirms them on their full sets, and
+signatures agree in two bands are candidates, :mod:`set_links` confirms them on their full sets, and
 union-find, within tasks and then across them, turns the links into groups.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -54,8 +54,10 @@ class Similarity:
 
     @property
     def bands(self) -> int:
-        miss = 1 - self.threshold**self.band_size
-        return math.ceil(math.log(self.max_miss, miss)) if miss else 1
+        """So many that a pair at the threshold agrees in fewer than two with probability ``max_miss`` at most."""
+        hit = self.threshold**self.band_size
+        misses = ((count, (1 - hit) ** count + count * hit * (1 - hit) ** (count - 1)) for count in itertools.count(2))
+        return next(count for count, miss in misses if miss <= self.max_miss)
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace each ``text`` by the ``size`` of its set, a 128-bit ``digest`` of the set, and its ``buckets``."""
@@ -115,14 +117,16 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    groups = materialize(group_buckets(nodes.select("node", "size", F.explode("buckets").alias("bucket"))))
-    candidates = materialize(nodes.select(*KEY, "node").join(groups, "node", "left_semi"))
-    found = join_facts(texts, sized(candidates), "inner").select("node", "text")
-    # A row may be there many times over, but its set is needed once.
-    sets = materialize(found.distinct().mapInArrow(similarity.shingle, "node bigint, elements array<bigint>"))
+    buckets = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
+    groups = materialize(group_buckets(buckets, min_buckets=2))
+    candidates = materialize(nodes.select(*KEY, "node", "rows").join(groups, "node", "left_semi"))
+    found = join_facts(texts, sized(candidates), "inner").select("node", "rows", "text")
+    shingled = materialize(found.mapInArrow(similarity.shingle, "node bigint, rows bigint, elements array<bigint>"))
+    # A node's row may be there many times over, but its set is needed once.
+    sets = shingled.where(F.col("rows") == 1).union(shingled.where(F.col("rows") > 1).distinct()).drop("rows")
     threshold = Fraction(round(similarity.threshold * 10**6), 10**6)
     links = confirm_links(groups, sets, threshold, similarity.block_sets)
-    release(groups, candidates, sets)
+    release(groups, candidates, shingled)
     return links
 
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickdex.llm.documents import sized
 from clickdex.operators.joins import look_up
 from clickdex.sources.scratch import materialize, release
 
@@ -29,12 +30,14 @@ _COLUMNS_AT_ONCE = 1 << 14
 _LINK_SCHEMA = "first bigint, a bigint, b bigint"
 
 
-def group_buckets(buckets: DataFrame) -> DataFrame:
-    """Merge buckets into groups: the distinct ``first``, ``node`` and ``size`` of all buckets with two members.
+def group_buckets(buckets: DataFrame, min_buckets: int) -> DataFrame:
+    """Merge buckets into groups of ``first``, ``node`` and ``size``, for the nodes that share ``min_buckets`` buckets.
 
     A row of ``buckets`` has a ``bucket``, a ``node`` and the ``size`` of its set.
     """
-    return _with_heads(buckets.withColumn("place", F.lit(0))).select("first", "node", "size").distinct()
+    nodes = _with_heads(buckets.withColumn("place", F.lit(0))).groupBy("node", "size")
+    nodes = nodes.agg(F.collect_list("first").alias("firsts")).where(F.size("firsts") >= min_buckets)
+    return nodes.select(F.explode(F.array_distinct("firsts")).alias("first"), "node", "size")
 
 
 def confirm_links(groups: DataFrame, sets: DataFrame, threshold: Fraction, block_sets: int = BLOCK_SETS) -> DataFrame:
@@ -44,8 +47,11 @@ def confirm_links(groups: DataFrame, sets: DataFrame, threshold: Fraction, block
     """
 
     def compare(tiles: DataFrame) -> DataFrame:
-        filled = tiles.join(sets, "node").groupBy("first", "row", "column")
-        return materialize(filled.applyInArrow(lambda tile: _spanning_forest(threshold, tile), _LINK_SCHEMA))
+        tiles = materialize(tiles)
+        filled = sets.join(sized(tiles), "node").groupBy("first", "row", "column")
+        forests = materialize(filled.applyInArrow(lambda tile: _spanning_forest(threshold, tile), _LINK_SCHEMA))
+        release(tiles)
+        return forests
 
     count_blocks = partial(_with_block_count, block_sets=block_sets)
     counted = materialize(count_blocks(groups))
