@@ -2,7 +2,7 @@
 
 Documents with equal sets first become one node, however many they are. Nodes whose SuperMinHash
 signatures agree in two bands are candidates, :mod:`set_links` confirms them on their full sets, and
-union-find, within tasks and then across them, turns the links into groups.
+union-find, within tasks and then across them, turns the links into groups. A shingle is a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -81,11 +81,11 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """``docs`` with ``n_shingles``, the smallest id that links lead to as ``component_id``, and ``kept``.
 
     A text with fewer words than a shingle is one shingle. A text without words, or null, has none and is
-    linked with nothing. Rows that repeat both id and text share one value of ``kept``. Of different
-    texts with the same smallest id, one is kept.
+    linked with nothing. Every row with its group's smallest id is ``kept``, also if several have it.
     """
-    verdicts = _verdicts(docs, similarity).select(*KEY, "n_shingles", "component_id", "kept")
-    return join_facts(docs, verdicts.hint("shuffle_hash"))
+    verdicts = _verdicts(docs, similarity).select(*KEY, "n_shingles", "component_id")
+    marked = join_facts(docs, verdicts.hint("shuffle_hash"))
+    return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -11,11 +11,10 @@ first, and those linked to it need no comparison with each other. What remains i
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickdex.llm.documents import sized
@@ -26,7 +25,8 @@ from clickdex.sources.scratch import materialize, release
 BLOCK_SETS = 128
 BLOCK_ELEMENTS = 1 << 20
 
-_COLUMNS_AT_ONCE = 1 << 14
+_LOOSE_BLOCK_FACTOR = 4
+_COLUMNS_AT_ONCE = 1 << 13
 _LINK_SCHEMA = "first bigint, a bigint, b bigint"
 
 
@@ -53,29 +53,30 @@ def confirm_links(groups: DataFrame, sets: DataFrame, threshold: Fraction, block
         release(tiles)
         return forests
 
-    count_blocks = partial(_with_block_count, block_sets=block_sets)
-    counted = materialize(count_blocks(groups))
+    counted = materialize(_with_block_count(groups, block_sets))
     fits = F.col("blocks") <= 2
     if counted.where(~fits).isEmpty():
         return compare(_whole(counted)).select("a", "b")
 
     crowded = sets.join(counted.where(~fits), "node", "left_semi")
-    regrouped = materialize(count_blocks(_group_by_rare_elements(crowded, threshold)))
+    regrouped = materialize(_with_block_count(_group_by_rare_elements(crowded, threshold), block_sets))
     large = regrouped.where(~fits)
     links = compare(_whole(counted.union(regrouped).where(fits)).distinct().union(_blocks_with_first(large)))
 
     linked = links.where(F.col("a") == F.col("first")).select("first", F.col("b").alias("node")).distinct()
-    loose = large.where(F.col("node") != F.col("first")).join(linked, ["first", "node"], "left_anti")
-    loose = materialize(loose.withColumnRenamed("blocks", "all_blocks"))
+    loose = materialize(large.where(F.col("node") != F.col("first")).join(linked, ["first", "node"], "left_anti"))
     if not loose.isEmpty():
-        links = links.union(compare(_loose_against_all(count_blocks(loose), large)))
+        # Here a set is shipped once for each block on the other side, so the blocks are larger.
+        links = links.union(compare(_loose_against_all(loose, large, _LOOSE_BLOCK_FACTOR * block_sets)))
     release(counted, regrouped, loose)
     return links.select("a", "b")
 
 
 def _with_heads(buckets: DataFrame) -> DataFrame:
-    """The rows of buckets with two members, each with its bucket's ``first`` node and that node's ``first_place``."""
-    heads = buckets.groupBy("bucket").agg(F.min(F.struct("place", "node")).alias("head"), F.count("*").alias("members"))
+    """The rows of buckets with two members, each with its bucket's ``first`` node, ``first_place`` and ``min_size``."""
+    heads = buckets.groupBy("bucket").agg(
+        F.min(F.struct("place", "node")).alias("head"), F.min("size").alias("min_size"), F.count("*").alias("members")
+    )
     shared = materialize(heads.where(F.col("members") > 1))
     headed = look_up(buckets, shared, ["bucket"], weight="members").dropna(subset="members")
     return headed.withColumns({"first": F.col("head.node"), "first_place": F.col("head.place")})
@@ -85,28 +86,34 @@ def _group_by_rare_elements(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Groups in which any two similar sets meet: the positional prefix filter of Xiao et al. (2008).
 
     With elements ordered from rare to common, let the first that two sets share be at place i of one,
-    which has n elements, and at place j of the other. Their similarity is at most (n - i) / (n + j).
+    which has n elements, and at place j of the other, which has m. They share n - i elements at most, and
+    their union has at least n + j and at least m + i.
     """
     elements = sets.select("node", F.size("elements").cast("long").alias("size"), F.explode("elements").alias("bucket"))
     counts = materialize(elements.groupBy("bucket").agg(F.count("*").alias("sets")).where(F.col("sets") > 1))
     rarest_first = Window.partitionBy("node").orderBy(F.asc_nulls_first("sets"), "bucket")
     placed = look_up(elements, counts, ["bucket"], weight="sets").withColumn("place", F.rank().over(rarest_first) - 1)
 
-    def may_reach(other_place):
-        return (F.col("size") - F.col("place")) * threshold.denominator >= (
-            (F.col("size") + other_place) * threshold.numerator
-        )
+    size, place = F.col("size"), F.col("place")
 
-    prefixes = materialize(placed.where(F.col("sets").isNotNull() & may_reach(0)).drop("sets"))
-    groups = _with_heads(prefixes).where(may_reach(F.col("first_place")) | (F.col("node") == F.col("first")))
+    def may_reach(union: Column) -> Column:
+        return (size - place) * threshold.denominator >= union * threshold.numerator
+
+    prefixes = materialize(placed.where(F.col("sets").isNotNull() & may_reach(size)).drop("sets"))
+    least_union = F.greatest(size + F.col("first_place"), F.col("min_size") + place)
+    groups = _with_heads(prefixes).where(may_reach(least_union) | (F.col("node") == F.col("first")))
     groups = materialize(groups.select("first", "node", "size").distinct())
     release(counts, prefixes)
     return groups
 
 
-def _with_block_count(groups: DataFrame, block_sets: int) -> DataFrame:
+def _block_counts(groups: DataFrame, block_sets: int) -> DataFrame:
     load = F.greatest(F.lit(1 / block_sets), F.least(F.col("size") / BLOCK_ELEMENTS, F.lit(1.0)))
-    counts = groups.groupBy("first").agg(F.ceil(F.sum(load)).alias("blocks"), F.count("*").alias("members"))
+    return groups.groupBy("first").agg(F.ceil(F.sum(load)).alias("blocks"), F.count("*").alias("members"))
+
+
+def _with_block_count(groups: DataFrame, block_sets: int) -> DataFrame:
+    counts = materialize(_block_counts(groups, block_sets))
     return look_up(groups, counts, ["first"], weight="members").drop("members")
 
 
@@ -121,13 +128,20 @@ def _blocks_with_first(groups: DataFrame) -> DataFrame:
     return groups.select("first", F.explode(rows).alias("row"), F.lit(-1).alias("column"), "node")
 
 
-def _loose_against_all(loose: DataFrame, groups: DataFrame) -> DataFrame:
+def _loose_against_all(loose: DataFrame, groups: DataFrame, block_sets: int) -> DataFrame:
     """A tile for each block of a group's loose nodes and each block of the whole group."""
-    own, every = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("all_blocks") - 1))
-    loose_blocks = loose.select("first", F.col("blocks").alias("all_blocks")).distinct()
-    rows = loose.select("first", own.alias("row"), every.alias("column"), "node")
-    columns = groups.join(materialize(loose_blocks), "first").select("first", every, own, "node")
-    return rows.union(columns)
+    heights = _block_counts(loose, block_sets).select("first", F.col("blocks").alias("height"))
+    grids = materialize(_block_counts(groups, block_sets).withColumnRenamed("blocks", "width").join(heights, "first"))
+    loose, groups = (look_up(side, grids, ["first"], weight="members").dropna() for side in (loose, groups))
+
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), count)
+
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    rows = loose.select("first", one_of("height").alias("row"), each_of("width").alias("column"), "node")
+    return rows.union(groups.select("first", each_of("height"), one_of("width"), "node"))
 
 
 def _spanning_forest(threshold: Fraction, tile: pa.Table) -> pa.Table:

@@ -43,7 +43,7 @@ def variants(seed, count, edits, replacements):
         text = words(seed, 104)
         for place in chance.sample(range(0, 104, 8), chance.choice(edits)):
             text[place] = str(chance.randrange(replacements))
-        yield " ".join(text)
+        yield " ".join(text[: chance.choice([104, 104, 104, 99, 93])])
 
 
 def assert_like_python(spark, rows, similarity):
@@ -61,7 +61,7 @@ def test_groups_too_large_for_a_task_lose_no_link(spark, many_tasks):
     mostly_linked, barely_apart = variants(1, 90, [1, 1, 2, 3], 2), variants(2, 60, [2], 10**9)
     boilerplate = (f"{prose('passage', 80)} {prose(number, 14)}" for number in range(50))
     rows = list(enumerate([*mostly_linked, *barely_apart, *variants(3, 70, [2, 3], 1), *boilerplate]))
-    assert_like_python(spark, rows, Similarity(0.85, block_sets=4))
+    assert_like_python(spark, rows, Similarity(0.85, block_sets=2))
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
