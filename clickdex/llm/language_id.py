@@ -45,7 +45,7 @@ class LanguageModel:
         return softmax(totals / np.maximum(np.diff(bounds), 1)[:, None])
 
 
-def fit_languages(labelled: DataFrame, max_rows: int = 40_000, steps: int = 600, **shape) -> LanguageModel:
+def fit_languages(labelled: DataFrame, max_rows: int = 40_000, steps: int = 1200, **shape) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_rows`` rows, an equal share for each language.
 
     Rows are drawn by a hash of their text, and each gives one window from a hashed place in it. Rows
