@@ -29,9 +29,9 @@ def parse_records(rows: DataFrame, record: str = "record") -> DataFrame:
     """
     # In ISO-8859-1 a byte is a character, so lengths count bytes and any payload comes back unchanged.
     parts = F.split(F.decode(F.col(record).cast("binary"), "ISO-8859-1"), _BLANK_LINE, 3)
+    blocks = F.struct(*(F.get("parts", place).alias(name) for place, name in enumerate(("warc", "http", "rest"))))
     # Spark would copy the splitting into every filter on the fields, but it pushes none through a generator.
-    cut = rows.select(parts.alias("parts")).select(F.inline_outer(F.array(F.struct(*(F.get("parts", at) for at in range(3))))))
-    cut = cut.toDF("warc", "http", "rest")
+    cut = rows.select(parts.alias("parts")).select(F.inline_outer(F.array(blocks)))
 
     def field(name: str) -> Column:
         return F.nullif(F.regexp_extract("warc", rf"(?i)\r\n{name}:[ \t]*([^\r]*?)[ \t]*(?:\r|\z)", 1), F.lit(""))
@@ -123,13 +123,13 @@ def _with_latest_original(events: DataFrame) -> DataFrame:
     Histories are sorted into slices of even size, so that a busy URL is spread over many tasks. A revisit
     that finds no response in its own slice takes the last one of the slices before.
     """
-    known = F.col("canonical_url").isNotNull() & F.col("fetched_at").isNotNull()
+    usable = F.col("is_full") & F.col("canonical_url").isNotNull() & F.col("fetched_at").isNotNull()
     order = "canonical_url", "fetched_at", "is_full", "record_id", "version", "row_no"
     sliced = materialize(events.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
-    response = F.when(F.col("is_full") & known, F.struct(*order, "headers"))
+    response = F.when(usable, F.struct(*order, "headers"))
 
     # One row per shuffle partition, which bounds both its window and its broadcast.
-    lasts = sliced.groupBy("slice").agg(F.max_by(response, F.when(F.col("is_full") & known, F.struct(*order))).alias("last"))
+    lasts = sliced.groupBy("slice").agg(F.max_by(response, F.when(usable, F.struct(*order))).alias("last"))
     earlier_slices = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = lasts.select("slice", F.last("last", ignorenulls=True).over(earlier_slices).alias("carried"))
 
