@@ -21,7 +21,7 @@ def _user_key() -> Column:
 
 def _summarize(impressions: DataFrame) -> DataFrame:
     days = impressions.dropna(subset=["user_id", "ts"]).groupBy("ad_id", day_of_millis(F.col("ts")).alias("event_day"))
-    checksum = checksum_of("impression_id", "user_id", "ts").alias("checksum")
+    checksum = checksum_of("user_id", "ts").alias("checksum")
     return days.agg(F.count("*").alias("impressions"), sketch_of(_user_key()).alias("users"), checksum)
 
 
