@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from clickdex.functions.clock import period_no
 from clickdex.llm.reply_trees import best_branches
 
-_BRANCH = ("conv_id", "branch", "branch_score")
+_SEGMENT = ("conv_id", "branch", "segment")
+_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -70,47 +85,73 @@ class ChatTemplate:
 
 
 def format_conversations(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int | None = 1
+    messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int = 1, segment_turns: int = 4096
 ) -> DataFrame:
-    """One row per path that :func:`best_branches` chooses, with its ``n_turns``, ``formatted`` text and ``loss_spans``.
+    """Each path that :func:`best_branches` chooses as a conversation: its ``formatted`` text and ``loss_spans``.
 
-    A span runs from ``start`` to before ``end``, in characters from 0, and covers just the text of one
-    turn of a trained role. Null roles and texts are empty. A path is one example, and must fit in a row.
+    A row is one ``segment``, from 0, of up to ``segment_turns`` of the path's ``n_turns``. So nearly every
+    conversation is one row, and none is too long. A span runs from ``start`` to before ``end``, in characters
+    of its row from 0, and covers just the text of one turn of a trained role. Null roles and texts are empty.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    turns = best_branches(messages, branches).select(
-        *_BRANCH,
+    turns = best_branches(messages, branches).withColumn("segment", period_no(F.col("position") - 1, segment_turns))
+    turns = turns.select(
+        *_SEGMENT,
+        "branch_score",
+        "n_turns",
         "position",
         role.isin(*template.trained_roles).alias("trained"),
         F.concat(F.lit(template.turn_start), template.escape(role, "\n"), F.lit("\n")).alias("head"),
         template.escape(text).alias("body"),
     )
-    so_far = Window.partitionBy(*_BRANCH[:2]).orderBy("position")
+    so_far = Window.partitionBy(*_SEGMENT).orderBy("position")
     end = F.sum(F.length("head") + F.length("body") + len(template.turn_end)).over(so_far) - len(template.turn_end)
     turn = F.struct(
         "position",
         F.concat("head", "body", F.lit(template.turn_end)).alias("text"),
         F.when(F.col("trained"), F.struct((F.col("end") - F.length("body")).alias("start"), "end")).alias("span"),
     )
-    gathered = turns.withColumn("end", end).groupBy(*_BRANCH).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return gathered.select(
-        *_BRANCH,
-        F.size("turns").cast("long").alias("n_turns"),
+    gathered = turns.withColumn("end", end).groupBy(*_SEGMENT, "branch_score", "n_turns")
+    return gathered.agg(F.sort_array(F.collect_list(turn)).alias("turns")).select(
+        *_SEGMENT,
+        "branch_score",
+        "n_turns",
         F.array_join("turns.text", "").alias("formatted"),
         F.array_compact("turns.span").alias("loss_spans"),
     )
 
 
 def conversation_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Per formatted conversation, sizes and digests of the turns and of the masked text as read back from it."""
+    """Per formatted conversation, sizes and digests of the turns and of the masked text as read back from it.
+
+    Only conversations of several segments are shuffled as text, to be streamed through the hash in order.
+    """
     turns = template.turns_of("formatted").alias("turns")
     loss = F.array_join(template.loss_texts("formatted", "loss_spans"), "").alias("loss")
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return conversations.select("conv_id", "formatted", turns, loss).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+    texts, is_whole = F.array(F.array_join(lines, ""), "loss"), F.size("turns") == F.col("n_turns")
+    segments = conversations.select(*_SEGMENT, "n_turns", "formatted", turns, loss).select(
+        *_SEGMENT,
+        F.array(F.size("turns"), F.length("loss"), F.length("formatted")).alias("sizes"),
+        F.when(is_whole, F.transform(texts, lambda text: F.sha2(text, 256))).alias("digests"),
+        F.when(~is_whole, texts.cast("array<binary>")).alias("texts"),
     )
+    in_order = segments.repartition(*_SEGMENT[:2]).sortWithinPartitions(*_SEGMENT)
+    return in_order.mapInArrow(_add_up, from_arrow_schema(_DIGESTS))
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def total(conv_id: int | None, segments: Iterator[dict]) -> tuple:
+        sizes, hashes = [0, 0, 0], [hashlib.sha256(), hashlib.sha256()]
+        for segment in segments:
+            sizes = list(map(sum, zip(sizes, segment["sizes"])))
+            for running, text in zip(hashes, segment["texts"] or ()):
+                running.update(text)
+        turns, loss = segment["digests"] or (running.hexdigest() for running in hashes)
+        return conv_id, sizes[0], turns, sizes[1], loss, sizes[2]
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    grouped = itertools.groupby(rows, key=lambda row: (row["conv_id"], row["branch"]))
+    totals = (total(conv_id, segments) for (conv_id, _), segments in grouped)
+    while some := list(itertools.islice(totals, 10_000)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_DIGESTS)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickdex.functions.clock import period_no
 from clickdex.operators.joins import join_null_safe
 from clickdex.operators.ranking import top_per_group
 from clickdex.sources.scratch import materialize, release
@@ -17,22 +18,27 @@ from clickdex.sources.scratch import materialize, release
 _MESSAGE = ["conv_id", "message_id"]
 
 
-def as_replies(turns: DataFrame) -> DataFrame:
+def as_replies(turns: DataFrame, slice_turns: int = 4096) -> DataFrame:
     """Linear conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees of one branch.
 
     Every row is a message, repeated rows too. Null turns come first, and rows of one turn are ordered
-    by role and text. A conversation is numbered in one task, as it will be formatted in one row.
+    by role and text. A long conversation is numbered in slices of ``slice_turns``, by many tasks.
     """
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
-    messages = turns.select("conv_id", number.alias("message_id"), "role", "text")
+    part = F.struct("conv_id", period_no(F.col("turn"), slice_turns).alias("number")).alias("slice")
+    sliced = turns.select(part, "turn", "role", "text")
+    so_far = F.sum("count").over(Window.partitionBy("slice.conv_id").orderBy("slice.number"))
+    earlier = sliced.groupBy("slice").count().select("slice", (so_far - F.col("count")).alias("earlier"))
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy("slice").orderBy("turn", "role", "text"))
+    joined = sliced.join(earlier.hint("merge"), "slice")
+    messages = joined.select("slice.conv_id", number.alias("message_id"), "role", "text")
     return messages.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
 
 
-def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """The turns of each conversation's best ``branches``, or of all if that is None.
+def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
+    """The turns of each conversation's best ``branches``.
 
-    The columns are ``conv_id``, the ``branch``'s rank from 1, its ``branch_score``, and each turn's
-    ``position`` from 1, ``message_id``, ``role`` and ``text``. Branches rank by the mean score of their
+    The columns are ``conv_id``, the ``branch``'s rank from 1, its ``branch_score`` and ``n_turns``, and each
+    turn's ``position`` from 1, ``message_id``, ``role`` and ``text``. Branches rank by the mean score of their
     messages, then the longer first, then by the id of their leaf.
 
     A null or NaN score is 0, and a null ``conv_id`` is a conversation like any other. A message whose parent
@@ -40,24 +46,28 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     one id, the greatest by score, parent, role and text counts.
     """
     score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
-    versions = messages.dropna(subset="message_id").groupBy(*_MESSAGE)
-    messages = materialize(versions.agg(F.max(F.struct(score, "parent_id", "role", "text")).alias("row")))
-    messages = messages.select(*_MESSAGE, "row.*")
+    rows = messages.dropna(subset="message_id").select(*_MESSAGE, score, "parent_id", "role", "text")
+    rows = materialize(rows, compression="zstd")
+    links = rows.groupBy(*_MESSAGE).agg(F.max(F.struct("score", "parent_id")).alias("link"))
 
-    levels = _climb(messages)
-    parents = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
+    levels = _climb(links.select(*_MESSAGE, "link.*"))
+    parents = levels[0].select("conv_id", F.col("above").alias("message_id")).distinct()
     leaves = join_null_safe(levels[-1].where(F.col("above").isNull()), parents, _MESSAGE, "left_anti")
     leaves = leaves.withColumn("branch_score", F.col("total") / F.col("depth"))
     order = [F.desc("branch_score"), F.desc("depth"), "message_id"]
-    chosen = top_per_group(leaves, ["conv_id"], order, 2**31 - 1 if branches is None else branches)
+    chosen = top_per_group(leaves, ["conv_id"], order, branches)
 
-    path = chosen.select(*_MESSAGE, F.col("place").alias("branch"), "branch_score", F.col("depth").alias("position"))
+    branch = F.struct(F.col("place").alias("branch"), "branch_score", F.col("depth").alias("n_turns"))
+    path = chosen.select(*_MESSAGE, branch.alias("branch"), F.col("depth").alias("position"))
     for level in reversed(levels[:-1]):
         path = _with_ancestors(path, level)
     path = materialize(path)
     release(*levels)
-    turns = join_null_safe(path, messages, _MESSAGE)
-    return turns.select("conv_id", "branch", "branch_score", "position", "message_id", "role", "text")
+
+    contents = rows.groupBy(F.struct(*_MESSAGE).alias("message"))
+    contents = contents.agg(F.max(F.struct("score", "parent_id", "role", "text")).alias("row"))
+    turns = path.join(contents, F.struct(*_MESSAGE) == F.col("message"))
+    return turns.select("conv_id", "branch.*", "position", "message_id", "row.role", "row.text")
 
 
 def _climb(messages: DataFrame) -> list[DataFrame]:
@@ -81,5 +91,5 @@ def _with_ancestors(path: DataFrame, level: DataFrame) -> DataFrame:
     joined = join_null_safe(path, level.dropna(subset="above"), _MESSAGE, "left")
     own = F.struct("message_id", "position")
     ancestor = F.struct(F.col("above").alias("message_id"), (F.col("position") - F.col("depth")).alias("position"))
-    both = joined.select("conv_id", "branch", "branch_score", F.inline(F.array(own, ancestor)))
+    both = joined.select("conv_id", "branch", F.inline(F.array(own, ancestor)))
     return both.where(F.col("position") > 0)

@@ -1,11 +1,12 @@
 """Reply trees against a recursive walk, and the template by round trip. All turns are made up for the tests."""
 
+import hashlib
 import random
 from collections import defaultdict
 
 import pytest
 
-from clickdex.llm.chat_format import ChatTemplate, format_conversations
+from clickdex.llm.chat_format import ChatTemplate, conversation_digests, format_conversations
 from clickdex.llm.reply_trees import as_replies, best_branches
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import rows_of
@@ -34,7 +35,7 @@ def ranked_paths(rows):
     return {conv_id: [path for *_, path in sorted(walk(conv_id, [], 0))] for conv_id in {row[0] for row in rows}}
 
 
-@pytest.mark.parametrize("branches", [2, None])
+@pytest.mark.parametrize("branches", [2, 1000])
 def test_branches_of_random_trees(spark, many_tasks, branches):
     chance, scores = random.Random(7), [None, 1.0, 2.0]
     rows = [
@@ -60,9 +61,9 @@ def test_orphans_cycles_and_repeated_messages(spark):
         *[(2, 1, 2, "user", "a", 0.0), (2, 2, 1, "user", "b", 0.0), (2, 3, 2, "user", "c", 0.0)],
         (3, 1, 1, "user", "answers itself", 0.0),
     ]
-    assert rows_of(format_conversations(messages(spark, rows), branches=None)) == [
-        (1, 1, 1.0, 2, "<s>user\nHi</s><s>assistant\né😀</s>", [{"start": 27, "end": 29}]),
-        (1, 2, 0.0, 2, "<s>user\nHi</s><s>\n</s>", []),
+    assert rows_of(format_conversations(messages(spark, rows), branches=9)) == [
+        (1, 1, 0, 1.0, 2, "<s>user\nHi</s><s>assistant\né😀</s>", [{"start": 27, "end": 29}]),
+        (1, 2, 0, 0.0, 2, "<s>user\nHi</s><s>\n</s>", []),
     ]
 
 
@@ -90,8 +91,23 @@ def test_any_turns_are_read_back_and_none_can_forge_another(spark):
         assert sum(map(formatted.count, template.controls)) == 2 * len(read)
 
 
+def test_a_very_long_conversation_is_built_in_segments_and_read_back_whole(spark, many_tasks):
+    said = [(("user", "assistant")[turn % 2], f"é{turn}</s>") for turn in range(3000)]
+    turns = frame(spark, [(2, 0, *said[0]), *((1, turn - 7, *each) for turn, each in enumerate(said))], TURNS)
+    formatted = format_conversations(as_replies(turns, slice_turns=70), segment_turns=100)
+    assert formatted.count() == 31
+
+    def digests(conv_id, said):
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        loss = "".join(text for role, text in said if role == "assistant")
+        whole_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+        return conv_id, len(said), whole_digest, len(loss), loss_digest, len(whole) + 10 * len(said)
+
+    assert rows_of(conversation_digests(formatted)) == [digests(1, said), digests(2, said[:1])]
+
+
 def test_an_empty_table(spark):
-    assert format_conversations(as_replies(frame(spark, [], TURNS))).isEmpty()
+    assert conversation_digests(format_conversations(as_replies(frame(spark, [], TURNS)))).isEmpty()
 
 
 def test_markers_that_escaping_could_produce_are_refused():
