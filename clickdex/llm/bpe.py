@@ -7,7 +7,7 @@ order, so that each reuses the prefix table of the one before it.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.udf import UserDefinedFunction
 
-from clickdex.llm.arrays import binary_array, bounded_slices, byte_view
+from clickdex.llm.arrays import binary_array, bounded_slices, byte_view, offsets_of
 from clickdex.llm.bpe_vocabulary import PrefixEncoder, Vocabulary
-from clickdex.llm.documents import whole_text
+from clickdex.llm.documents import unused_name, whole_text
 
 # The pattern by which the public 50k rank files split a text into pieces. No token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,13 +39,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in bounded_slices(byte_view(texts)[1], _SHARED_BYTES):
-                yield from _encode(texts[rows], vocabulary)
-                pa.default_memory_pool().release_unused()
+        return _encode_batches(batches, vocabulary)
 
-    # Marked so that the optimizer does not copy the call into each expression that reads the ids.
-    return docs.withColumn("token_ids", encode_texts.asNondeterministic()(F.make_valid_utf8(whole_text())))
+    return docs.withColumn("token_ids", _of_text(encode_texts))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -58,13 +55,25 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             for part in bounded_slices(lists.offsets.to_numpy().astype(np.int64), _STEP_BYTES // 4):
-                data, bounds = byte_view(tokens.take(lists[part].flatten()))
-                counts = pc.list_value_length(lists[part]).fill_null(0).to_numpy()
-                yield binary_array(data, bounds[np.append(0, np.cumsum(counts))]).cast(pa.binary())
+                yield _decode(lists[part], tokens)
 
     return rows.withColumn("decoded", decode_ids("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker to a task where the two would take two."""
+    tokens = pa.array(vocabulary.tokens, pa.large_binary())
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in _encode_batches(batches, vocabulary):
+            yield pa.StructArray.from_arrays([lists, _decode(lists, tokens)], ["token_ids", "decoded"])
+
+    both = unused_name()
+    results = {name: F.col(both)[name] for name in ("token_ids", "decoded")}
+    return docs.withColumn(both, _of_text(there_and_back)).withColumns(results).drop(both)
+
+
 def apply_edit(rows: DataFrame, vocabulary: Vocabulary, start: Column, end: Column, replacement: Column) -> DataFrame:
     """Update ``token_ids`` for a text whose bytes from ``start`` to before ``end`` become ``replacement``.
 
@@ -92,6 +101,16 @@ def append_text(rows: DataFrame, vocabulary: Vocabulary, more: Column) -> DataFr
     return apply_edit(rows, vocabulary, F.lit(None), F.lit(None), more)
 
 
+def _of_text(function: UserDefinedFunction) -> Column:
+    # Marked so that the optimizer does not copy the call into each expression that reads its result.
+    return function.asNondeterministic()(F.make_valid_utf8(whole_text()))
+
+
+def _decode(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    data, bounds = byte_view(tokens.take(lists.flatten()))
+    return binary_array(data, bounds[offsets_of(pc.list_value_length(lists).fill_null(0))]).cast(pa.binary())
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks the spaces that touch a visible ASCII character. Cutting a text before one changes none of its pieces."""
     visible = data - np.uint8(0x21) <= 0x7E - 0x21
@@ -100,6 +119,13 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _encode_batches(batches: Iterable[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    for texts in batches:
+        for rows in bounded_slices(byte_view(texts)[1], _SHARED_BYTES):
+            yield from _encode(texts[rows], vocabulary)
+            pa.default_memory_pool().release_unused()
+
+
 def _encode(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
     """The ids of the texts, some rows at a time."""
     words, bounds = zip(*(_cut_into_words(texts[rows]) for rows in bounded_slices(byte_view(texts)[1], _STEP_BYTES)))

@@ -13,9 +13,8 @@ from clickdex.sources.tables import use_all_cores
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the bytes they decode to."""
-    vocabulary = multilingual_vocabulary()
     docs = use_all_cores(read_input(spark, data_dir, "documents").select("doc_id", "text"))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, multilingual_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -45,7 +45,7 @@ def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(spark, vo
     chance = random.Random(1)
     texts = [None, "", " ", "a" * 5000, " " * 3000, prose(1, 40_000), *(jumble(chance) for _ in range(2000))]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
-    coded = bpe.decode(bpe.encode(documents(spark, rows, "token_ids", "decoded"), vocabulary), vocabulary)
+    coded = bpe.round_trip(documents(spark, rows, "token_ids", "decoded"), vocabulary)
     found = bag(coded.withColumn("token_ids", F.col("token_ids").cast("string")), "doc_id", "token_ids", "decoded")
     assert sorted(found.elements(), key=repr) == sorted(
         ((doc_id, str(library.encode_ordinary(text or "")), (text or "").encode()) for doc_id, text in rows), key=repr
@@ -71,7 +71,9 @@ def test_edits_and_appends_equal_a_fresh_encoding(spark, vocabulary, library):
         expected.append((number, library.encode_ordinary(head + new + tail + "ing")))
     edits = frame(spark, rows, "doc_id bigint, text string, start bigint, end bigint, new string")
     edited = bpe.apply_edit(bpe.encode(edits, vocabulary), vocabulary, F.col("start"), F.col("end"), F.col("new"))
-    assert rows_of(bpe.append_text(edited, vocabulary, F.lit("ing")).select("doc_id", "token_ids")) == expected
+    decoded = bpe.decode(bpe.append_text(edited, vocabulary, F.lit("ing")), vocabulary)
+    found = rows_of(decoded.select("doc_id", "token_ids", "decoded"))
+    assert found == [(doc_id, ids, library.decode_bytes(ids)) for doc_id, ids in expected]
 
 
 def test_ranks_that_no_merges_explain_are_refused():
