@@ -40,8 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids`` and ``n_tokens``, and whether decoding them gives its text back. Null is empty."""
-    vocabulary = multilingual_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, multilingual_vocabulary())
     round_trip = (F.col("decoded") == whole_text().cast("binary")).alias("round_trip")
     return decoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), round_trip)
 
