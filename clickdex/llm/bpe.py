@@ -7,7 +7,7 @@ order, so that each reuses the prefix table of the one before it.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -87,7 +87,8 @@ def apply_edit(rows: DataFrame, vocabulary: Vocabulary, start: Column, end: Colu
     def edit_ids(lists: pa.Array, starts: pa.Array, ends: pa.Array, replacements: pa.Array) -> pa.Array:
         edits = zip(lists, starts.to_pylist(), ends.to_pylist(), replacements.to_pylist())
         parts = [_around_edit(ids.values, tokens, *edit) for ids, *edit in edits]
-        middles = chain.from_iterable(_encode(pa.array([text for _, text, _ in parts], pa.string()), vocabulary))
+        texts = pa.array([text for _, text, _ in parts], pa.string())
+        middles = chain.from_iterable(_encode_batches([texts], vocabulary))
         joined = (np.concatenate([head, middle.values, tail]) for (head, _, tail), middle in zip(parts, middles))
         return pa.array(joined, pa.list_(pa.int32()))
 
@@ -120,15 +121,20 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 
 def _encode_batches(batches: Iterable[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    """The ids of the texts, some rows at a time, whatever the size of their batches."""
+    held, size = [], 0
     for texts in batches:
-        for rows in bounded_slices(byte_view(texts)[1], _SHARED_BYTES):
-            yield from _encode(texts[rows], vocabulary)
-            pa.default_memory_pool().release_unused()
+        for rows in bounded_slices(byte_view(texts)[1], _STEP_BYTES):
+            held.append(_cut_into_words(texts[rows]))
+            if (size := size + texts[rows].nbytes) >= _SHARED_BYTES:
+                yield from _encode(*zip(*held), vocabulary)
+                held, size = [], 0
+                pa.default_memory_pool().release_unused()
+    if held:
+        yield from _encode(*zip(*held), vocabulary)
 
 
-def _encode(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
-    """The ids of the texts, some rows at a time."""
-    words, bounds = zip(*(_cut_into_words(texts[rows]) for rows in bounded_slices(byte_view(texts)[1], _STEP_BYTES)))
+def _encode(words: Sequence[pa.Array], bounds: Sequence[np.ndarray], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
     words = pa.chunked_array(words).dictionary_encode().combine_chunks()
     word_ids, codes = _encode_words(words.dictionary.cast(pa.string()), vocabulary), words.indices
     for text_bounds in bounds:

@@ -54,8 +54,8 @@ def fit_languages(labelled: DataFrame, max_rows: int = 40_000, steps: int = 1200
     """
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna(subset="lang")
     counts = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_rows).collect())
-    shares = [(lang, max_rows / len(counts) / count) for lang, count in counts.items()]
-    shares = rows.sparkSession.createDataFrame(shares, "lang string, share double")
+    shares = {"lang": list(counts), "share": [max_rows / len(counts) / count for count in counts.values()]}
+    shares = rows.sparkSession.createDataFrame(pa.table(shares), "lang string, share double")
 
     lot = F.pmod(F.xxhash64("text"), F.lit(2**52))
     start = 1 + F.pmod(F.col("lot"), F.greatest(F.octet_length("text") - WINDOW_BYTES + 1, F.lit(1)))
