@@ -6,6 +6,9 @@ last return the rows that they keep, unchanged and with all their columns. An em
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,28 @@ from clickdex.llm.documents import whole_text
 from clickdex.llm.tables import multilingual_vocabulary, read_input
 from clickdex.sources.scratch import materialize, release
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Unless the session says otherwise, it sends texts to Python 4 MB at a time from this stage on.
+
+    A task holds several copies of a batch outside the heap, which at the default of 64 MB is most of an
+    executor's overhead.
+    """
+
+    @functools.wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            spark.conf.set(_BATCH_SETTING, "4m")
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@_in_small_batches
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts in which none of them is likelier than not.
 
@@ -23,21 +47,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return language_id.keep_languages(docs, language_id.fit_languages(docs))
 
 
+@_in_small_batches
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, that of the largest id. Null and empty are one text."""
     return exact_dedup.drop_copies(docs)
 
 
+@_in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that links of 80% on five-word shingles connect. Texts without words stay."""
     return near_dedup.drop_near_copies(docs)
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds an item of the table ``benchmark``. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids`` and ``n_tokens``, and whether decoding them gives its text back. Null is empty."""
     decoded = bpe.round_trip(docs, multilingual_vocabulary())
