@@ -67,7 +67,7 @@ def _field(name: str, payload: Column, parsed: Column, malformed: Column) -> Col
     if kind == "bigint":
         value = F.when(parsed[key].between(0, NUMBER_LIMIT - 1), payloads.integer_at(payload, parsed, key))
     else:
-        value = payloads.text_at(payload, parsed, key)
+        value = payloads.text_at("payload", "_parsed", key)
     return F.when(malformed, "" if name in RATE_FIELDS else None).otherwise(value)
 
 

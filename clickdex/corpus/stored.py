@@ -54,14 +54,12 @@ class IndexFolder:
         """Write ``POSTINGS`` or ``POSITIONS`` for :meth:`fetch`.
 
         Rows are sorted within hash buckets of the term. The sort goes on to the document, so a
-        common term spreads over several tasks and files.
+        common term spreads over several tasks and files. It reads ``rows`` twice from their last shuffle on.
         """
         layout = ["term_bucket", *table.keys]
-        # The sort reads its input twice.
-        bucketed = materialize(rows.withColumn("term_bucket", _term_bucket(F.col("term"))))
+        bucketed = rows.withColumn("term_bucket", _term_bucket(F.col("term")))
         with self.store.commit(table.name) as commit:
             commit.write(table, bucketed.repartitionByRange(*layout).sortWithinPartitions(*layout))
-        release(bucketed)
 
     def fetch(self, term: str, table: Table = POSTINGS) -> DataFrame:
         """One term's rows. This opens one bucket, and there only the pages whose range has the term."""

@@ -14,6 +14,9 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # The JSON type that each first character of a value stands for; any other starts a number.
 _TYPE_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+_MAYBE_RESPELT = r'^(?:[\[{]|(?:0|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z)'
+
 
 def payload_of(line: Column) -> Column:
     """A line from its first ``{`` on, or all of it if there is none."""
@@ -51,19 +54,17 @@ def is_single_object(payload: Column, parsed: Column) -> Column:
     return payload.startswith("{") & (flat | F.slice(elements, 2, 2).eqNullSafe(F.array(seal)))
 
 
-def text_at(payload: Column, parsed: Column, key: str) -> Column:
+def text_at(payload: str, parsed: str, key: str) -> Column:
     """The last value of a top-level key as text, with the numbers in it spelt as they were written.
 
     ``from_json`` prints ``1.50`` as ``1.5``. A value that may have come about so is read again, from a payload
-    in which every number is a string between two copies of the payload's hash.
+    in which every number is a string between two copies of the payload's hash. Columns are given by name.
     """
-    seal = F.hex(F.xxhash64(payload))
-    up_to_number = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
-    sealed = F.regexp_replace(payload, F.lit(up_to_number), F.format_string('$1"#%s#$2#%1$s#"', seal))
-    reread = F.from_json(sealed, f"`{key}` string", _STANDARD_JSON)[key]
-    as_written = F.regexp_replace(reread, F.format_string('"?#%s#([^#]*)#%1$s#"?', seal), F.lit("$1"))
-    respelt = parsed[key].rlike(r'^(?:[\[{]|(?:0|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z)')
-    return F.when(respelt, F.coalesce(as_written, parsed[key])).otherwise(parsed[key])
+    value, seal = f"{parsed}.`{key}`", f"'#' || hex(xxhash64({payload})) || '#'"
+    sealed = f"regexp_replace({payload}, r'{_UP_TO_NUMBER}', '$1\"' || {seal} || '$2' || {seal} || '\"')"
+    reread = f"from_json({sealed}, '`{key}` string').`{key}`"
+    as_written = f"regexp_replace({reread}, '\"?' || {seal} || '([^#]*)' || {seal} || '\"?', '$1')"
+    return F.expr(f"coalesce(IF({value} RLIKE r'{_MAYBE_RESPELT}', {as_written}, NULL), {value})")
 
 
 def integer_at(payload: Column, parsed: Column, key: str) -> Column:

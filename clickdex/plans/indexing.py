@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickdex.corpus import documents, index, sketches, stored
 from clickdex.corpus.maintenance import LiveIndex
 from clickdex.plans import inputs
-from clickdex.sources.scratch import scratch_path
+from clickdex.sources.scratch import materialize, release, scratch_path
 from clickdex.sources.tables import read_table
 
 
@@ -62,7 +62,9 @@ def term_document_index(spark: SparkSession, data_dir: str, path: str | None = N
 def positional_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store the positions of each term in each file."""
     folder = _folder(spark, path)
-    folder.write_by_term(stored.POSITIONS, index.positional_postings(inputs.files(spark, data_dir)))
+    positions = materialize(index.positional_postings(inputs.files(spark, data_dir)))
+    folder.write_by_term(stored.POSITIONS, positions)
+    release(positions)
     return folder.read(stored.POSITIONS)
 
 
