@@ -25,13 +25,14 @@ from clickdex.llm.documents import unused_name, whole_text
 # The pattern by which the public 50k rank files split a text into pieces. No token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# So much text shares one list of distinct words. All else is done in small steps, to keep workers lean.
-_SHARED_BYTES = 16 * 1024 * 1024
+# So much text shares one list of distinct words: more saves time, and less saves the workers' memory.
+SHARED_BYTES = 16 * 1024 * 1024
+
 _STEP_BYTES = 512 * 1024
 _STEP_WORDS = 8192
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, shared_bytes: int = SHARED_BYTES) -> DataFrame:
     """``docs`` with the ``token_ids`` of each ``text``. A null or empty text has none.
 
     There are no special tokens: their spellings are ordinary text. Bytes that are not UTF-8 count as U+FFFD.
@@ -39,7 +40,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _encode_batches(batches, vocabulary)
+        return _encode_batches(batches, vocabulary, shared_bytes)
 
     return docs.withColumn("token_ids", _of_text(encode_texts))
 
@@ -60,13 +61,13 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", decode_ids("token_ids"))
 
 
-def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, shared_bytes: int = SHARED_BYTES) -> DataFrame:
     """:func:`encode` and then :func:`decode`, with one Python worker to a task where the two would take two."""
     tokens = pa.array(vocabulary.tokens, pa.large_binary())
 
     @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in _encode_batches(batches, vocabulary):
+        for lists in _encode_batches(batches, vocabulary, shared_bytes):
             yield pa.StructArray.from_arrays([lists, _decode(lists, tokens)], ["token_ids", "decoded"])
 
     both = unused_name()
@@ -88,7 +89,7 @@ def apply_edit(rows: DataFrame, vocabulary: Vocabulary, start: Column, end: Colu
         edits = zip(lists, starts.to_pylist(), ends.to_pylist(), replacements.to_pylist())
         parts = [_around_edit(ids.values, tokens, *edit) for ids, *edit in edits]
         texts = pa.array([text for _, text, _ in parts], pa.string())
-        middles = chain.from_iterable(_encode_batches([texts], vocabulary))
+        middles = chain.from_iterable(_encode_batches([texts], vocabulary, SHARED_BYTES))
         joined = (np.concatenate([head, middle.values, tail]) for (head, _, tail), middle in zip(parts, middles))
         return pa.array(joined, pa.list_(pa.int32()))
 
@@ -120,26 +121,30 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _encode_batches(batches: Iterable[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+def _encode_batches(batches: Iterable[pa.Array], vocabulary: Vocabulary, shared_bytes: int) -> Iterator[pa.ListArray]:
     """The ids of the texts, some rows at a time, whatever the size of their batches."""
+    steps = (texts[rows] for texts in batches for rows in bounded_slices(byte_view(texts)[1], _STEP_BYTES))
+    while coded := _next_words(steps, shared_bytes):
+        words, bounds = coded
+        pa.default_memory_pool().release_unused()
+        word_ids, codes = _encode_words(words.dictionary.cast(pa.string()), vocabulary), words.indices
+        for text_bounds in bounds:
+            yield _concatenate(word_ids.take(codes[: text_bounds[-1]]), text_bounds)
+            codes = codes[text_bounds[-1] :]
+        del coded, words, word_ids, codes
+        pa.default_memory_pool().release_unused()
+
+
+def _next_words(steps: Iterator[pa.Array], limit: int) -> tuple[pa.DictionaryArray, Sequence[np.ndarray]] | None:
+    """The words of the next steps, and for each step where its texts begin and end among its own."""
     held, size = [], 0
-    for texts in batches:
-        for rows in bounded_slices(byte_view(texts)[1], _STEP_BYTES):
-            held.append(_cut_into_words(texts[rows]))
-            if (size := size + texts[rows].nbytes) >= _SHARED_BYTES:
-                yield from _encode(*zip(*held), vocabulary)
-                held, size = [], 0
-                pa.default_memory_pool().release_unused()
-    if held:
-        yield from _encode(*zip(*held), vocabulary)
-
-
-def _encode(words: Sequence[pa.Array], bounds: Sequence[np.ndarray], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
-    words = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    word_ids, codes = _encode_words(words.dictionary.cast(pa.string()), vocabulary), words.indices
-    for text_bounds in bounds:
-        yield _concatenate(word_ids.take(codes[: text_bounds[-1]]), text_bounds)
-        codes = codes[text_bounds[-1] :]
+    while size < limit and (texts := next(steps, None)) is not None:
+        held.append(_cut_into_words(texts))
+        size += texts.nbytes
+    if not held:
+        return None
+    words, bounds = zip(*held)
+    return pa.chunked_array(words).dictionary_encode().combine_chunks(), bounds
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

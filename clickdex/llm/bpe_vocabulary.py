@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 from pathlib import Path
 
-_CACHED_PAIRS = 1 << 18
+_CACHED_PAIRS = 1 << 17
 
 
 class Vocabulary:
@@ -71,13 +71,13 @@ class PrefixEncoder:
         self._last: list[int] = []
         # Per prefix length, where its longest suffix starts that could still grow into a token.
         self._open_from = [0]
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._compatible: dict[int, bool] = {}
 
     def append(self, more: bytes) -> None:
         """Extend the table. No earlier entry changes."""
         ids, prefixes, last, known = self._vocabulary.ids, self._vocabulary.prefixes, self._last, self._compatible
         self._data = data = self._data + more
-        earliest = self._open_from[-1]
+        earliest, size = self._open_from[-1], len(ids)
         for end in range(len(last) + 1, len(data) + 1):
             while data[earliest:end] not in prefixes:
                 earliest += 1
@@ -86,9 +86,8 @@ class PrefixEncoder:
                     continue
                 if not start:
                     break
-                pair = last[start - 1], token
-                if (fits := known.get(pair)) is None:
-                    fits = self._learn(pair)
+                if (fits := known.get(last[start - 1] * size + token)) is None:
+                    fits = self._learn(last[start - 1], token)
                 if fits:
                     break
             last.append(token)
@@ -112,8 +111,8 @@ class PrefixEncoder:
             end -= len(tokens[token])
         return ids[::-1]
 
-    def _learn(self, pair: tuple[int, int]) -> bool:
+    def _learn(self, left: int, right: int) -> bool:
         if len(self._compatible) >= _CACHED_PAIRS:
             self._compatible.clear()
-        self._compatible[pair] = fits = self._vocabulary.compatible(*pair)
+        self._compatible[left * len(self._vocabulary.ids) + right] = fits = self._vocabulary.compatible(left, right)
         return fits
