@@ -20,6 +20,7 @@ from clickdex.sources.scratch import materialize, release
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 1024 * 1024
 
 
 def _in_small_batches(stage: Stage) -> Stage:
@@ -32,7 +33,7 @@ def _in_small_batches(stage: Stage) -> Stage:
     @functools.wraps(stage)
     def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         if spark.conf.get(_BATCH_SETTING, None) is None:
-            spark.conf.set(_BATCH_SETTING, "4m")
+            spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
         return stage(spark, docs, sf_dir)
 
     return configured
@@ -68,7 +69,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 @_in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids`` and ``n_tokens``, and whether decoding them gives its text back. Null is empty."""
-    decoded = bpe.round_trip(docs, multilingual_vocabulary())
+    decoded = bpe.round_trip(docs, multilingual_vocabulary(), shared_bytes=_BATCH_BYTES)
     round_trip = (F.col("decoded") == whole_text().cast("binary")).alias("round_trip")
     return decoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), round_trip)
 
