@@ -25,6 +25,17 @@ from clickdex.llm.documents import unused_name, whole_text
 # The pattern by which the public 50k rank files split a text into pieces. No token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters, and then the digits, that Unicode assigned after version 16, as hexadecimal ranges. The regex
+# package knows them and tiktoken does not, so they are split like punctuation in order to give the same ids.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+""".split()
+
 # So much text shares one list of distinct words: more saves time, and less saves the workers' memory.
 SHARED_BYTES = 16 * 1024 * 1024
 
@@ -155,8 +166,16 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, starts).cast(pa.binary()), np.searchsorted(starts, bounds)
 
 
+def _splitter(words: pa.Array) -> regex.Pattern:
+    """The split pattern as of Unicode 16. Leaving out later characters is slower, and needed only if they occur."""
+    later = "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in _AFTER_UNICODE_16)
+    if not pc.any(pc.match_substring_regex(words, f"[{later}]")).as_py():
+        return regex.compile(SPLIT_PATTERN)
+    return regex.compile(regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{later}]]", SPLIT_PATTERN), regex.V1)
+
+
 def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    split, kind = regex.compile(SPLIT_PATTERN).findall, pa.list_(pa.binary())
+    split, kind = _splitter(words).findall, pa.list_(pa.binary())
     lists = pa.chunked_array([pa.array(map(split, some), kind) for some in _in_steps(words)], kind).combine_chunks()
     pieces = lists.values.dictionary_encode()
     return _concatenate(_encode_pieces(pieces.dictionary, vocabulary).take(pieces.indices), lists.offsets)

@@ -5,6 +5,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -52,6 +53,15 @@ def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(spark, vo
     )
 
 
+def test_every_letter_and_digit_of_unicode_is_split_as_the_library_does(spark, vocabulary, library):
+    # A contraction is a piece of its own after a letter or digit, and is torn apart after anything else.
+    words = [f"{character}'s" for character in regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))]
+    texts = [" ".join(words[start : start + 2000]) for start in range(0, len(words), 2000)]
+    coded = bpe.encode(documents(spark, enumerate(texts)), vocabulary).select("doc_id", "token_ids").collect()
+    assert len(coded) == len(texts)
+    assert [doc_id for doc_id, ids in coded if ids != library.encode_ordinary(texts[doc_id])] == []
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_any_text(spark, vocabulary, rows):
     coded = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary)
