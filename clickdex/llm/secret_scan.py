@@ -8,7 +8,7 @@ SQL expression, so a scan runs wholly in the JVM and a model can be stored as te
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -110,7 +110,7 @@ def fit_secret_model(
     else:
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=0).fit(vectors)
-        votes = (_tree_sql(tree._java_obj.rootNode(), list(features)) for tree in forest.trees)
+        votes = (_tree_sql(iter(tree.toDebugString.splitlines()[1:]), list(features)) for tree in forest.trees)
         score = f"({' + '.join(votes)}) / {trees}"
     release(labelled, rows)
     return SecretModel(score, tuple(dictionary))
@@ -153,10 +153,11 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def _tree_sql(node, features: list[str]) -> str:
-    """One tree's vote. MLlib offers its nodes only as JVM objects."""
-    if not node.numDescendants():
-        return f"{node.prediction()}D"
-    split = node.split()
-    left, right = _tree_sql(node.leftChild(), features), _tree_sql(node.rightChild(), features)
-    return f"IF({features[split.featureIndex()]} <= {split.threshold()!r}D, {left}, {right})"
+def _tree_sql(rules: Iterator[str], features: list[str]) -> str:
+    """One tree's vote, from the lines in which MLlib describes it: a test, its left side, "Else", its right side."""
+    rule = next(rules).strip()
+    if rule.startswith("Predict: "):
+        return f"{float(rule.removeprefix('Predict: '))}D"
+    feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", rule).groups()
+    left, _, right = _tree_sql(rules, features), next(rules), _tree_sql(rules, features)
+    return f"IF({features[int(feature)]} <= {float(threshold)!r}D, {left}, {right})"
