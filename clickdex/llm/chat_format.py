@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickdex.functions.clock import period_no
-from clickdex.llm.reply_trees import best_branches
+from clickdex.llm.reply_trees import best_branches_by_size
 
 _SEGMENT = ("conv_id", "branch", "segment")
 _DIGESTS = pa.schema(
@@ -87,15 +87,19 @@ class ChatTemplate:
 def format_conversations(
     messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int = 1, segment_turns: int = 4096
 ) -> DataFrame:
-    """Each path that :func:`best_branches` chooses as a conversation: its ``formatted`` text and ``loss_spans``.
+    """Each path that ``best_branches`` chooses as a conversation: its ``formatted`` text and ``loss_spans``.
 
     A row is one ``segment``, from 0, of up to ``segment_turns`` of the path's ``n_turns``. So nearly every
     conversation is one row, and none is too long. A span runs from ``start`` to before ``end``, in characters
     of its row from 0, and covers just the text of one turn of a trained role. Null roles and texts are empty.
     """
+    large, small = best_branches_by_size(messages, branches, small_messages=segment_turns)
+    return _format_turns(large, template, segment_turns).union(_format_turns(small, template, segment_turns))
+
+
+def _format_turns(turns: DataFrame, template: ChatTemplate, segment_turns: int) -> DataFrame:
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    turns = best_branches(messages, branches).withColumn("segment", period_no(F.col("position") - 1, segment_turns))
-    turns = turns.select(
+    turns = turns.withColumn("segment", period_no(F.col("position") - 1, segment_turns)).select(
         *_SEGMENT,
         "branch_score",
         "n_turns",

@@ -2,7 +2,7 @@
 
 A message has a ``conv_id``, a ``message_id`` within it, the ``parent_id`` that it answers, a ``role``,
 a ``text`` and a ``score``. A tree of depth d takes about log2(d) passes, in which only ids are shuffled.
-No step gathers a tree, so one tree may be of any size.
+No step gathers a large tree, so one tree may be of any size.
 """
 
 from __future__ import annotations
@@ -15,23 +15,28 @@ from clickdex.operators.joins import join_null_safe
 from clickdex.operators.ranking import top_per_group
 from clickdex.sources.scratch import materialize, release
 
+# The most conversation ids that are ever broadcast. The bound decides where rows go, and changes no result.
+BROADCAST_IDS = 1 << 18
+
 _MESSAGE = ["conv_id", "message_id"]
 
 
-def as_replies(turns: DataFrame, slice_turns: int = 4096) -> DataFrame:
+def as_replies(turns: DataFrame, slice_turns: int = 4096, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
     """Linear conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees of one branch.
 
     Every row is a message, repeated rows too. Null turns come first, and rows of one turn are ordered
-    by role and text. A long conversation is numbered in slices of ``slice_turns``, by many tasks.
+    by role and text. Ids count up from a conversation's lowest turn, or from 0 if that is null or negative.
+    So turns without gaps or repeats are their own ids, and their texts need no shuffle. Other conversations
+    are numbered in slices of ``slice_turns``, as all are if there are more than ``broadcast_ids`` such.
     """
-    part = F.struct("conv_id", period_no(F.col("turn"), slice_turns).alias("number")).alias("slice")
-    sliced = turns.select(part, "turn", "role", "text")
-    so_far = F.sum("count").over(Window.partitionBy("slice.conv_id").orderBy("slice.number"))
-    earlier = sliced.groupBy("slice").count().select("slice", (so_far - F.col("count")).alias("earlier"))
-    number = F.col("earlier") + F.row_number().over(Window.partitionBy("slice").orderBy("turn", "role", "text"))
-    joined = sliced.join(earlier.hint("merge"), "slice")
-    messages = joined.select("slice.conv_id", number.alias("message_id"), "role", "text")
-    return messages.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
+    turns = turns.select("conv_id", F.col("turn").cast("long"), "role", "text")
+    irregular = materialize(_irregular_conversations(turns))
+    if irregular.count() > broadcast_ids:
+        messages = materialize(_renumber(turns, slice_turns), compression="zstd")
+    else:
+        unnumbered, numbered = _set_apart(turns, irregular)
+        messages = materialize(_renumber(unnumbered, slice_turns), compression="zstd").union(numbered)
+    return messages.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(-1)), "score": F.lit(0.0)})
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -43,13 +48,60 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     A null or NaN score is 0, and a null ``conv_id`` is a conversation like any other. A message whose parent
     is null or missing is a root. Messages without an id, or below a cycle, are on no path. Of rows with
-    one id, the greatest by score, parent, role and text counts.
+    one id, the greatest by score, parent, role and text counts. ``messages`` is read more than once.
+    """
+    large, small = best_branches_by_size(messages, branches)
+    return large.union(small)
+
+
+def best_branches_by_size(
+    messages: DataFrame, branches: int, small_messages: int = 4096
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`best_branches` of the large trees, spread over all tasks, and of those of up to ``small_messages``.
+
+    The small trees come partitioned by ``conv_id``, so that gathering their turns moves no text again.
     """
     score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
     rows = messages.dropna(subset="message_id").select(*_MESSAGE, score, "parent_id", "role", "text")
-    rows = materialize(rows, compression="zstd")
-    links = rows.groupBy(*_MESSAGE).agg(F.max(F.struct("score", "parent_id")).alias("link"))
+    sizes = rows.groupBy("conv_id").count().where(F.col("count") > small_messages)
+    largest = materialize(sizes.orderBy(F.desc("count"), "conv_id").limit(BROADCAST_IDS).drop("count"))
+
+    contents = rows.select(*_MESSAGE, F.struct("score", "parent_id", "role", "text").alias("content"))
+    large, small = _set_apart(contents.unionByName(_best_paths(rows, branches), allowMissingColumns=True), largest)
+    return _fill_steps(large), _fill_steps(small.repartition("conv_id"))
+
 
+def _set_apart(rows: DataFrame, conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of a bounded number of conversations, and all other rows."""
+    ids = F.broadcast(conversations)
+    return join_null_safe(rows, ids, ["conv_id"], "left_semi"), join_null_safe(rows, ids, ["conv_id"], "left_anti")
+
+
+def _irregular_conversations(turns: DataFrame) -> DataFrame:
+    """The ``conv_id`` of those with a turn that is null, negative, repeated or left out."""
+    turn = F.col("turn")
+    counted = turns.groupBy("conv_id", "turn").count()
+    sound = F.bool_and(turn.isNotNull() & (turn >= 0) & (F.col("count") == 1))
+    gapless = F.try_subtract(F.max(turn), F.min(turn)).eqNullSafe(F.count("*") - 1)
+    return counted.groupBy("conv_id").agg((sound & gapless).alias("regular")).where("NOT regular").drop("regular")
+
+
+def _renumber(turns: DataFrame, slice_turns: int) -> DataFrame:
+    """Replace ``turn`` by a consecutive ``message_id``. Many tasks share a long conversation."""
+    part = F.struct("conv_id", period_no(F.col("turn"), slice_turns).alias("number")).alias("slice")
+    sliced = turns.select(part, "turn", "role", "text")
+    sizes = sliced.groupBy("slice").agg(F.count("*").alias("count"), F.min("turn").alias("lowest"))
+    conversation = Window.partitionBy("slice.conv_id")
+    earlier = F.sum("count").over(conversation.orderBy("slice.number")) - F.col("count")
+    firsts = sizes.select("slice", (F.greatest(F.min("lowest").over(conversation), F.lit(0)) + earlier).alias("first"))
+    place = F.row_number().over(Window.partitionBy("slice").orderBy("turn", "role", "text")) - 1
+    joined = sliced.join(firsts.hint("merge"), "slice")
+    return joined.select("slice.conv_id", (F.col("first") + place).alias("message_id"), "role", "text")
+
+
+def _best_paths(rows: DataFrame, branches: int) -> DataFrame:
+    """Each message on a chosen path, with that ``step``: the path's rank, score and length, and the place on it."""
+    links = rows.groupBy(*_MESSAGE).agg(F.max(F.struct("score", "parent_id")).alias("link"))
     levels = _climb(links.select(*_MESSAGE, "link.*"))
     parents = levels[0].select("conv_id", F.col("above").alias("message_id")).distinct()
     leaves = join_null_safe(levels[-1].where(F.col("above").isNull()), parents, _MESSAGE, "left_anti")
@@ -61,13 +113,15 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     path = chosen.select(*_MESSAGE, branch.alias("branch"), F.col("depth").alias("position"))
     for level in reversed(levels[:-1]):
         path = _with_ancestors(path, level)
-    path = materialize(path)
+    steps = materialize(path.select(*_MESSAGE, F.struct("branch.*", "position").alias("step")))
     release(*levels)
+    return steps
+
 
-    contents = rows.groupBy(F.struct(*_MESSAGE).alias("message"))
-    contents = contents.agg(F.max(F.struct("score", "parent_id", "role", "text")).alias("row"))
-    turns = path.join(contents, F.struct(*_MESSAGE) == F.col("message"))
-    return turns.select("conv_id", "branch.*", "position", "message_id", "row.role", "row.text")
+def _fill_steps(rows: DataFrame) -> DataFrame:
+    """Give each ``step`` its message's ``content``. Unlike a join, grouping keeps a partitioning by conversation."""
+    messages = rows.groupBy(*_MESSAGE).agg(F.max("content").alias("content"), F.collect_list("step").alias("steps"))
+    return messages.select("conv_id", F.inline("steps"), "message_id", "content.role", "content.text")
 
 
 def _climb(messages: DataFrame) -> list[DataFrame]:

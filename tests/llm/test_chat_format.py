@@ -1,8 +1,11 @@
 """Reply trees against a recursive walk, and the template by round trip. All turns are made up for the tests."""
 
 import hashlib
+import io
 import random
+import re
 from collections import defaultdict
+from contextlib import redirect_stdout
 
 import pytest
 
@@ -106,6 +109,27 @@ def test_a_very_long_conversation_is_built_in_segments_and_read_back_whole(spark
     assert rows_of(conversation_digests(formatted)) == [digests(1, said), digests(2, said[:1])]
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_turns_get_the_same_ids_whether_or_not_regular_conversations_are_set_apart(spark, broadcast_ids):
+    turns = {1: [0, 1, 2], 2: [5, 6], 3: [1, 4, 9], 4: [0, 0, 2], 5: [-2, -1], 6: [None, 3], None: [None]}
+    ids = {1: [0, 1, 2], 2: [5, 6], 3: [1, 2, 3], 4: [0, 1, 2], 5: [0, 1], 6: [3, 4], None: [0]}
+    rows = [(conv_id, turn, "user", str(at)) for conv_id in turns for at, turn in enumerate(turns[conv_id])]
+    replies = as_replies(frame(spark, rows[::-1], TURNS), slice_turns=2, broadcast_ids=broadcast_ids)
+    found = rows_of(replies.select("conv_id", "message_id", "text"))
+    assert len(found) == len(rows)
+    assert set(found) == {(conv_id, each, str(at)) for conv_id in ids for at, each in enumerate(ids[conv_id])}
+
+
+def test_the_texts_of_ordinary_conversations_are_shuffled_once(spark, many_tasks):
+    turns = frame(spark, [(at // 4, at % 4, "user", "hi") for at in range(200)], TURNS)
+    formatted = format_conversations(as_replies(turns))
+    assert len(formatted.collect()) == 50
+    with redirect_stdout(io.StringIO()) as explained:
+        formatted.explain()
+    final_plan = explained.getvalue().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"\bExchange hashpartitioning", final_plan)) == 1, final_plan
+
+
 def test_an_empty_table(spark):
     assert conversation_digests(format_conversations(as_replies(frame(spark, [], TURNS)))).isEmpty()
 
