@@ -19,6 +19,7 @@ from clickdex.sources.scratch import materialize, release
 BROADCAST_IDS = 1 << 18
 
 _MESSAGE = ["conv_id", "message_id"]
+_IDS_PER_TASK = 1_000_000
 
 
 def as_replies(turns: DataFrame, slice_turns: int = 4096, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
@@ -30,7 +31,7 @@ def as_replies(turns: DataFrame, slice_turns: int = 4096, broadcast_ids: int = B
     are numbered in slices of ``slice_turns``, as all are if there are more than ``broadcast_ids`` such.
     """
     turns = turns.select("conv_id", F.col("turn").cast("long"), "role", "text")
-    irregular = materialize(_irregular_conversations(turns))
+    irregular = materialize(_irregular_conversations(turns).coalesce(_writers_for(turns)))
     if irregular.count() > broadcast_ids:
         messages = materialize(_renumber(turns, slice_turns), compression="zstd")
     else:
@@ -77,6 +78,11 @@ def _set_apart(rows: DataFrame, conversations: DataFrame) -> tuple[DataFrame, Da
     return join_null_safe(rows, ids, ["conv_id"], "left_semi"), join_null_safe(rows, ids, ["conv_id"], "left_anti")
 
 
+def _writers_for(messages: DataFrame) -> int:
+    """How many tasks should write a table of their ids. As many as the texts need would leave tiny files."""
+    return max(messages.sparkSession.sparkContext.defaultParallelism, messages.count() // _IDS_PER_TASK + 1)
+
+
 def _irregular_conversations(turns: DataFrame) -> DataFrame:
     """The ``conv_id`` of those with a turn that is null, negative, repeated or left out."""
     turn = F.col("turn")
@@ -102,7 +108,8 @@ def _renumber(turns: DataFrame, slice_turns: int) -> DataFrame:
 def _best_paths(rows: DataFrame, branches: int) -> DataFrame:
     """Each message on a chosen path, with that ``step``: the path's rank, score and length, and the place on it."""
     links = rows.groupBy(*_MESSAGE).agg(F.max(F.struct("score", "parent_id")).alias("link"))
-    levels = _climb(links.select(*_MESSAGE, "link.*"))
+    writers = _writers_for(rows)
+    levels = _climb(links.select(*_MESSAGE, "link.*"), writers)
     parents = levels[0].select("conv_id", F.col("above").alias("message_id")).distinct()
     leaves = join_null_safe(levels[-1].where(F.col("above").isNull()), parents, _MESSAGE, "left_anti")
     leaves = leaves.withColumn("branch_score", F.col("total") / F.col("depth"))
@@ -113,7 +120,7 @@ def _best_paths(rows: DataFrame, branches: int) -> DataFrame:
     path = chosen.select(*_MESSAGE, branch.alias("branch"), F.col("depth").alias("position"))
     for level in reversed(levels[:-1]):
         path = _with_ancestors(path, level)
-    steps = materialize(path.select(*_MESSAGE, F.struct("branch.*", "position").alias("step")))
+    steps = materialize(path.select(*_MESSAGE, F.struct("branch.*", "position").alias("step")).coalesce(writers))
     release(*levels)
     return steps
 
@@ -124,10 +131,10 @@ def _fill_steps(rows: DataFrame) -> DataFrame:
     return messages.select("conv_id", F.inline("steps"), "message_id", "content.role", "content.text")
 
 
-def _climb(messages: DataFrame) -> list[DataFrame]:
+def _climb(messages: DataFrame, writers: int) -> list[DataFrame]:
     """Level k has the ancestor 2**k steps ``above`` each message, and the ``depth`` and ``total`` score below it."""
     first = messages.select(*_MESSAGE, "parent_id", F.lit(1).cast("long"), "score")
-    levels = [materialize(first.toDF(*_MESSAGE, "above", "depth", "total"))]
+    levels = [materialize(first.toDF(*_MESSAGE, "above", "depth", "total").coalesce(writers))]
     before = None
     # If a pass brings no message to its root, those still climbing are caught in a cycle.
     while (climbing := levels[-1].dropna(subset="above").count()) not in (0, before):
@@ -136,7 +143,7 @@ def _climb(messages: DataFrame) -> list[DataFrame]:
         joined = join_null_safe(level.dropna(subset="above"), higher, ["conv_id", "above"], "left")
         sums = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in ("depth", "total"))
         doubled = level.where(F.col("above").isNull()).union(joined.select(*_MESSAGE, "higher", *sums))
-        levels.append(materialize(doubled))
+        levels.append(materialize(doubled.coalesce(writers)))
     return levels
 
 
