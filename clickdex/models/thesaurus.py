@@ -11,11 +11,15 @@ from clickdex.functions.stats import ranking_score
 from clickdex.operators.joins import look_up
 from clickdex.operators.ordering import sums_before
 from clickdex.operators.ranking import top_per_group
-from clickdex.sources.scratch import materialize
+from clickdex.sources.scratch import materialize, release
 
 _SKETCHES = 8
 _DOMINANT_WEIGHT = 0.3
 _SHORTLIST_FACTOR = 4
+_LANE_TERMS = 256
+# Wider than the rounding of scores, so that a partner that ties with the floor is still compared.
+_ROUNDING_SLACK = 1e-8
+_PAIR = ("term", "related_term")
 
 
 def telling_contexts(files: DataFrame, reach: int = 2, min_lift: float = 3.0) -> DataFrame:
@@ -46,43 +50,133 @@ def telling_contexts(files: DataFrame, reach: int = 2, min_lift: float = 3.0) ->
 
 
 def related_terms(contexts: DataFrame, count: int = 5, min_shared: int = 1, bucket_size: int = 64) -> DataFrame:
-    """Per term, the ``count`` terms whose :func:`telling_contexts` are most alike, by their exact cosine.
+    """Per term, exactly the ``count`` terms whose :func:`telling_contexts` have the highest cosine. Ties go by name.
 
-    Neighbours are found by hashing. Every context is a bucket of its terms. A larger one than
-    ``bucket_size`` is cut into several, in an order that keeps similar terms together, so the work is linear
-    in the number of contexts. The terms that meet most weightily are then compared on all of theirs.
+    Every context is a bucket of its terms, and a larger one than ``bucket_size`` is cut into several. The terms
+    that meet in a bucket give each term a floor, which its last neighbour is known to reach. A second pass looks
+    across the cuts, and passes over a partner only if it is proven to stay below that floor. So ``bucket_size``
+    affects only the work, which is quadratic in a context's terms where the bounds rule nobody out.
     """
     vectors = materialize(_unit_vectors(contexts))
+    large = materialize(vectors.groupBy("context").agg(F.count("*").alias("terms")).where(F.col("terms") > bucket_size))
+    cut = materialize(_with_rest(vectors.join(large, "context")))
+
+    def best(pairs: DataFrame) -> DataFrame:
+        similar = pairs.where(F.col("shared_contexts") >= min_shared)
+        similar = similar.withColumn("similarity", F.least("cosine", F.lit(1.0)))
+        return top_per_group(similar, ["term"], [ranking_score("similarity").desc(), "related_term"], count)
+
     placed = sums_before(vectors, ["context"], ["sketch", "weight", "term"], {"earlier": F.lit(1)})
-    buckets = placed.groupBy("context", period_no(F.col("earlier"), bucket_size))
-    met = (
-        buckets.agg(F.collect_list(F.struct("term", "weight")).alias("users"))
-        .select("users", F.explode("users").alias("one"))
-        .select("one", F.explode("users").alias("other"))
-        .where(F.col("one.term") != F.col("other.term"))
-        .groupBy(F.col("one.term").alias("term"), F.col("other.term").alias("related_term"))
-        .agg(F.sum(F.col("one.weight") * F.col("other.weight")).alias("at_least"))
-    )
-    weightiest = [ranking_score("at_least").desc(), "related_term"]
+    met = _summed(_meetings(placed, "context", period_no(F.col("earlier"), bucket_size)))
+    weightiest = [ranking_score("cosine").desc(), "related_term"]
     shortlist = top_per_group(met, ["term"], weightiest, _SHORTLIST_FACTOR * count)
+    last = best(_summed(_products(shortlist, vectors))).where(F.col("place") == count)
+    floors = last.select("term", (F.col("similarity") - _ROUNDING_SLACK).alias("floor"))
+    lengths = cut.groupBy("term").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("cut_length"))
+    limits = vectors.select("term").distinct().join(floors, "term", "left").join(lengths, "term", "left")
+    limits = materialize(limits.fillna({"floor": float("-inf"), "cut_length": 0.0}))
+
+    partners = cut.join(_spare_twins(vectors, count, bucket_size), "term", "left_anti")
+    across = _contenders(cut.join(limits, "term"), partners, bucket_size)
+    uncut = _meetings(vectors.join(large, "context", "left_anti"), "context")
+    their_limits = limits.select(F.col("term").alias("related_term"), F.col("cut_length").alias("their_length"))
+    pairs = materialize(
+        _summed(uncut.unionByName(across, allowMissingColumns=True))
+        .join(limits, "term")
+        .join(their_limits, "related_term")
+        .where(F.col("cosine") + F.col("cut_length") * F.col("their_length") >= F.col("floor"))
+        .select(*_PAIR, "cosine", "shared_contexts")
+    )
+    found = best(_summed(_products(_spread(pairs, "term"), cut).unionByName(pairs)))
+    result = materialize(found.select("term", "place", "related_term", "similarity", "shared_contexts"))
+    release(vectors, large, cut, limits, pairs)
+    return result
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows that are about to multiply, in all shuffle partitions however small they still are."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    """Per pair, the total of these parts of its ``cosine`` and ``shared_contexts``. A null part is 0."""
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("cosine", "shared_contexts"))
+    return parts.groupBy(*_PAIR).agg(*totals)
+
+
+def _as_parts(rows: DataFrame) -> DataFrame:
+    product = F.col("weight") * F.col("their_weight")
+    return rows.select(*_PAIR, product.alias("cosine"), F.lit(1).alias("shared_contexts"))
+
+
+def _meetings(vectors: DataFrame, *bucket: Column | str) -> DataFrame:
+    """What each bucket adds to the cosine of every two of its terms."""
+    buckets = vectors.groupBy(*bucket).agg(F.collect_list(F.struct("term", "weight")).alias("users"))
+    own = _spread(buckets.select("users", F.inline("users")), "term")
+    met = own.select("term", "weight", F.inline("users").alias("related_term", "their_weight"))
+    return _as_parts(met.where(F.col("term") != F.col("related_term")))
 
+
+def _products(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """What each context in ``vectors`` adds to the cosine of these pairs."""
     theirs = vectors.select(F.col("term").alias("related_term"), "context", F.col("weight").alias("their_weight"))
-    similar = (
-        shortlist.join(vectors, "term")
-        .join(theirs, ["related_term", "context"])
-        .groupBy("term", "related_term")
-        .agg(F.sum(F.col("weight") * F.col("their_weight")).alias("cosine"), F.count("*").alias("shared_contexts"))
-        .where(F.col("shared_contexts") >= min_shared)
-        .withColumn("similarity", F.least("cosine", F.lit(1.0)))
+    return _as_parts(pairs.select(*_PAIR).join(vectors, "term").join(theirs, ["related_term", "context"]))
+
+
+def _with_rest(vectors: DataFrame) -> DataFrame:
+    """Add the length of the ``rest`` of the term's vector, in larger contexts, and ``marks``: a hashed bit of each."""
+    larger = Window.partitionBy("term").orderBy(F.desc("terms"), "context").rowsBetween(Window.unboundedPreceding, -1)
+    rest = F.sqrt(F.sum(F.col("weight") ** 2).over(larger))
+    marks = F.bit_or(F.expr("shiftleft(1L, pmod(hash(context), 64))")).over(larger)
+    described = vectors.select("term", "context", "terms", "weight", rest.alias("rest"), marks.alias("marks"))
+    return described.fillna(0, ["rest", "marks"])
+
+
+def _spare_twins(vectors: DataFrame, count: int, max_contexts: int) -> DataFrame:
+    """Terms that lose every tie, since ``count + 1`` earlier ones have the same vector. Short vectors often do."""
+    short = vectors.where(F.col("contexts") <= max_contexts).groupBy("term")
+    whole = short.agg(F.sort_array(F.collect_list(F.struct("context", "weight"))).alias("vector"))
+    return whole.select("term").join(top_per_group(whole, ["vector"], ["term"], count + 1), "term", "left_anti")
+
+
+def _contenders(seekers: DataFrame, partners: DataFrame, block_size: int) -> DataFrame:
+    """Pairs that may reach the seeker's ``floor`` on the cut contexts alone, some of them several times.
+
+    In the smallest context that two terms share, their cosine is at most the product of their weights plus that
+    of their rests (Cauchy-Schwarz), and rests without a common mark add nothing. This bound is tried on whole
+    blocks of partners first. The seekers of a large context are divided into lanes, each of which gets every block.
+    """
+
+    def may_reach(other: str) -> Column:
+        overlap = F.col("marks").bitwiseAND(F.col(f"{other}.marks")) != 0
+        rests = F.when(overlap, F.col("rest") * F.col(f"{other}.rest")).otherwise(0.0)
+        return F.abs(F.col("weight") * F.col(f"{other}.weight")) + rests >= F.col("floor")
+
+    lanes = F.ceil(F.col("terms") / _LANE_TERMS)
+    utmost = F.max(F.abs("weight")).alias("weight"), F.max("rest").alias("rest"), F.bit_or("marks").alias("marks")
+    members = F.collect_list(F.struct("term", "weight", "rest", "marks"))
+    blocks = (
+        sums_before(partners, ["context"], ["weight", "term"], {"earlier": F.lit(1)})
+        .groupBy("context", "terms", period_no(F.col("earlier"), block_size))
+        .agg(F.struct(*utmost).alias("utmost"), members.alias("members"))
+        .select("context", "utmost", "members", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+    )
+    hopeful = seekers.where(F.hypot("weight", "rest") >= F.col("floor"))
+    return (
+        _spread(hopeful.withColumn("lane", F.pmod(F.xxhash64("term"), lanes)), "context", "lane")
+        .join(blocks.hint("merge"), ["context", "lane"])
+        .where(may_reach("utmost"))
+        .withColumn("partner", F.explode("members"))
+        .where(may_reach("partner") & (F.col("term") != F.col("partner.term")))
+        .select("term", F.col("partner.term").alias("related_term"))
     )
-    best = top_per_group(similar, ["term"], [ranking_score("similarity").desc(), "related_term"], count)
-    return best.select("term", "place", "related_term", "similarity", "shared_contexts")
 
 
 def _unit_vectors(contexts: DataFrame) -> DataFrame:
     """The weights scaled to length 1 per term, and a ``sketch`` on which similar terms of a context tend to agree.
 
     Terms that a context dominates are all alike, and have none. For the others it is a weighted MinHash.
+    ``contexts`` is the number of the term's contexts.
     """
     own, weight = Window.partitionBy("term"), F.col("weight")
 
@@ -91,5 +185,6 @@ def _unit_vectors(contexts: DataFrame) -> DataFrame:
         return F.max_by(draw, F.log((F.pmod(draw, F.lit(2**52)) + 1) / 2**52) / weight**2).over(own)
 
     sketch = F.get(F.array(*map(min_hash, range(_SKETCHES))), F.pmod(F.hash("context"), F.lit(_SKETCHES)))
-    scaled = contexts.withColumns({"sketch": sketch, "weight": weight / F.sqrt(F.sum(weight**2).over(own))})
+    unit_weight = weight / F.sqrt(F.sum(weight**2).over(own))
+    scaled = contexts.withColumns({"sketch": sketch, "weight": unit_weight, "contexts": F.count("*").over(own)})
     return scaled.withColumn("sketch", F.when(weight < _DOMINANT_WEIGHT, F.col("sketch")))

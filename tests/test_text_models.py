@@ -13,7 +13,7 @@ from clickdex.models import thesaurus, topics
 from clickdex.models.clusters import BagsOfWords, cluster_documents
 from clickdex.plans import inputs, subjects
 from tests.support.compare import rows_of, select
-from tests.support.tables import corpus
+from tests.support.tables import corpus, frame
 
 SUBJECTS = "abc"
 ODD_TEXTS = {"odd-null": None, "odd-blank": " \n", "odd-alone": "😀 unheard-of", "odd-common": "the"}
@@ -116,7 +116,7 @@ def test_topic_labels_of_the_sample_tell_their_documents_from_the_rest(spark, sa
     assert labels_held(lambda row: row.weight > 0.5) > 4 * labels_held(lambda row: row.weight < 0.1)
 
 
-def test_related_terms_of_the_sample_cover_the_searches_and_are_nearly_the_best(spark, sample_dir):
+def test_related_terms_of_the_sample_cover_the_searches_and_are_the_best(spark, sample_dir):
     vectors, users, answers = defaultdict(dict), defaultdict(list), defaultdict(list)
     for term, context, weight in rows_of(thesaurus.telling_contexts(inputs.files(spark, sample_dir))):
         vectors[term][context] = weight
@@ -136,13 +136,37 @@ def test_related_terms_of_the_sample_cover_the_searches_and_are_nearly_the_best(
         best = [cosine for _, cosine in cosines.most_common(5)]
         assert all(row.similarity == pytest.approx(cosines[row.related_term]) for row in answers[term])
         found, wanted = found + sum(row.similarity > best[-1] - 1e-9 for row in answers[term]), wanted + len(best)
-    assert found >= 0.9 * wanted
+    assert found == wanted
 
     asked = "SELECT unnest(regexp_extract_all(query_text, '\\S+')) FROM saved_searches"
     words = select(sample_dir, f"SELECT term FROM vocabulary WHERE occurrences >= 10 AND term IN ({asked})")
     assert statistics.fmean(bool(answers[word]) for (word,) in words) >= 0.8
 
 
+@pytest.mark.parametrize("min_shared", [1, 2])
+def test_related_terms_are_exact_across_the_cuts_of_large_contexts(spark, min_shared):
+    chance = random.Random(8)
+    vectors = {f"twin{number}": {"c0": 2.0} for number in range(20)}
+    for number in range(200):
+        picked = chance.choices(range(90), [1 / rank for rank in range(1, 91)], k=chance.randint(1, 6))
+        vectors[f"t{number}"] = {f"c{context}": chance.choice([1.5, chance.uniform(1, 6)]) for context in picked}
+
+    expected = []
+    for term, one in vectors.items():
+        ranked = []
+        for related, other in vectors.items():
+            products = [one[context] * other[context] for context in one.keys() & other.keys()]
+            if related != term and len(products) >= min_shared:
+                cosine = sum(products) / math.hypot(*one.values()) / math.hypot(*other.values())
+                ranked.append((-round(cosine, 9), related, len(products)))
+        expected += [(term, place, *each[1:]) for place, each in enumerate(sorted(ranked)[:5], 1)]
+
+    rows = [(term, *entry) for term, vector in vectors.items() for entry in vector.items()]
+    contexts = frame(spark, rows, "term string, context string, weight double")
+    found = thesaurus.related_terms(contexts, min_shared=min_shared, bucket_size=4)
+    assert rows_of(found.drop("similarity")) == sorted(expected)
+
+
 def test_words_that_fill_the_same_gaps_are_related(spark):
     chance = random.Random(7)
 
