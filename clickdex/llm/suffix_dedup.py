@@ -2,7 +2,7 @@
 
 A repeat of ``min_bytes`` shows as two suffixes that are equal that far, so only that *window* of each
 suffix is sorted. Sampled splitters divide the windows into buckets, each bucket is sorted by multikey
-quicksort, and the splitter that ends a bucket is sorted with it, which compares across the boundary.
+quicksort, and the splitters around a bucket are sorted with it, which compares across both boundaries.
 
 Sorting by first bytes would send neighbouring windows to different buckets and shuffle the corpus
 ``min_bytes`` times. A window's sort key therefore leads with its *lead*: the 32 bytes at its position of
@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -258,12 +259,33 @@ def _receive(order: _SuffixOrder, splitters: pa.Table, batches: Iterator[pa.Reco
             else:
                 stretches.append(rows)
     if stretches:
-        # A splitter is the first suffix of the next bucket, and may equal the last ones of this.
-        stretches.append(splitters.slice(bucket, 1).drop_columns("sort_key").cast(stretches[0].schema))
-        stretches = pa.concat_tables(stretches).combine_chunks()
+        stretches = pa.concat_tables(stretches)
+        stretches = pa.concat_tables([stretches, *_neighbours(order, splitters, bucket, stretches)]).combine_chunks()
         yield from _repeats(order, stretches.to_batches()[0])
 
 
+def _neighbours(order: _SuffixOrder, splitters: pa.Table, bucket: int, stretches: pa.Table) -> Iterator[pa.Table]:
+    """The nearest splitter on either side of a bucket that is not among its ``stretches``.
+
+    The lower splitter belongs to the bucket, but never arrives if it was settled in its batch. If it did
+    arrive it must not meet itself, and the splitter before it stands for the windows below.
+    """
+    lower = bucket - 1
+    if lower >= 0 and _holds(order, stretches, splitters.slice(lower, 1).to_pylist()[0]):
+        lower -= 1
+    for number in (lower, bucket):
+        if 0 <= number < len(splitters):
+            yield splitters.slice(number, 1).drop_columns("sort_key").cast(stretches.schema)
+
+
+def _holds(order: _SuffixOrder, stretches: pa.Table, window: dict) -> bool:
+    """Whether a stretch has the window with this document key and ``start``."""
+    skip = window["start"] - stretches["start"].to_numpy()
+    covers = (skip >= 0) & (skip <= pc.binary_length(stretches["bytes"]).to_numpy() - order.window_bytes)
+    covers &= stretches["text_key"].to_numpy() == window["text_key"]
+    return window["doc_id"] in stretches["doc_id"].filter(covers).to_pylist()
+
+
 def _repeats(order: _SuffixOrder, stretches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     coded = stretches["bytes"].dictionary_encode()
     codes, (data, bounds) = coded.indices.to_numpy(), byte_view(coded.dictionary)

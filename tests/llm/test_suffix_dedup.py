@@ -1,10 +1,12 @@
 """Suffix dedup against counting every window."""
 
 import hashlib
+import itertools
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickdex.llm import queries
-from clickdex.llm.suffix_dedup import remove_spans, repeated_spans
+from clickdex.llm.suffix_dedup import _receive, _sample, _send, _SuffixOrder, remove_spans, repeated_spans
 from clickdex.llm.suffix_sort import suffix_ranks
 from tests.llm.support import bag, documents, prose
 from tests.support.compare import rows_of
@@ -63,6 +65,22 @@ def test_repeats_are_found_across_the_boundaries_of_many_buckets(spark, size, al
     assert_like_python(spark, rows, size, bucket_bytes=sum(len(text) for _, text in rows) // 60)
 
 
+@pytest.mark.parametrize("lone", range(4))
+def test_a_lone_copy_is_found_whichever_windows_are_splitters(lone):
+    order, copies = _SuffixOrder(200, 32), [None, 1, 2, 3]
+    texts = [prose("shared", 60)[:200]] * 4 + [prose("unique", 60)[:202]]
+    docs = pa.record_batch({"doc_id": [*copies, 4], "text_key": [7, 7, 7, 7, 8], "text": texts})
+    batches = [docs.filter(np.arange(5) != lone), docs.slice(lone, 1)]
+    windows = pa.Table.from_batches(_sample(order, 1, [docs])).sort_by("sort_key")
+    for chosen in itertools.product([False, True], repeat=len(windows)):
+        splitters = windows.filter(list(chosen))
+        sent, found = pa.Table.from_batches(_send(order, splitters, batches)), set()
+        for bucket in range(len(splitters) + 1):
+            for spans in _receive(order, splitters, sent.filter(sent["bucket"].to_numpy() == bucket).to_batches()):
+                found |= {(span["doc_id"], span["start"], span["end"]) for span in spans.to_pylist()}
+        assert found == {(doc_id, 0, 200) for doc_id in copies}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "short"), (2, "short")]])
 def test_tables_without_any_window(spark, rows):
     assert_like_python(spark, rows, 200)
