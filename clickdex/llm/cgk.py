@@ -148,12 +148,12 @@ class _Table:
 
 
 class ItemIndex:
-    """Items, each an array of word hashes, ready to be searched for."""
+    """Items, each an array of word hashes, ready to be searched for. Those under ``min_words`` allow no edit."""
 
-    def __init__(self, items: list[np.ndarray], max_edit_share: float, target_recall: float):
+    def __init__(self, items: list[np.ndarray], max_edit_share: float, target_recall: float, min_words: int = 1):
         self._items = items
         self._lengths = lengths = np.array([len(item) for item in items], np.int64)
-        self._max_edits = (lengths * max_edit_share + 1e-9).astype(np.int64)
+        self._max_edits = np.where(lengths >= min_words, lengths * max_edit_share + 1e-9, 0).astype(np.int64)
         track, self._starts = _lay_out(items)
         self._tables = []
         sizes = np.array(WINDOW_SIZES)[np.searchsorted(WINDOW_SIZES, lengths, "right") - 1]

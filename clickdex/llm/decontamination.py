@@ -11,6 +11,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,19 +33,23 @@ def find_items(
     target_recall: float = 0.99,
     min_words: int = 5,
     block_bytes: int = 16 * 1024 * 1024,
+    min_chars: int = 16,
 ) -> DataFrame:
     """A row per row of ``docs`` and item in it: the document key, ``item_id``, ``item_words`` and ``edit_distance``.
 
     Texts are compared as words in lower case without punctuation, and an edit adds, removes or replaces a
-    word. No match is false, and no unedited copy is missed. Null and empty texts match nothing, and
-    repeated items count once.
+    word. In scripts without spaces, such as Chinese, Japanese and Thai, each character is a word. No match is
+    false, and no unedited copy is missed of an item that has ``min_words`` or ``min_chars``. Null and empty
+    texts match nothing, and repeated items count once.
 
     Args:
         items: the benchmark, with an integer ``item_id`` and a ``text``.
         max_edit_share: an item of n words may be found with up to ``n * max_edit_share`` edits.
         target_recall: the share of copies with that many edits, at random places, that is to be found.
-        min_words: shorter items are ignored, since ordinary prose holds them by chance.
+        min_words: shorter items are found only without edits, and only if they have ``min_chars``.
         block_bytes: how much of the benchmark's text a task holds at once.
+        min_chars: items under ``min_words`` with fewer letters and digits are ignored, since ordinary prose
+            holds them by chance. With 0, every item that has a word is sought.
     """
     if not (0 <= max_edit_share <= 0.3 and 0 < target_recall < 1 and min_words > 0):
         raise ValueError("max_edit_share must be 0 to 0.3, target_recall between 0 and 1, and min_words positive")
@@ -52,10 +57,11 @@ def find_items(
     matches = []
     for block in _blocks(items, block_bytes):
         words, bounds = bare_words(block["text"].combine_chunks())
-        long_enough = np.flatnonzero(np.diff(bounds) >= min_words)
+        lengths, chars = np.diff(bounds), pc.count_substring_regex(block["text"], r"[\pL\pM\pN]").to_numpy()
+        long_enough = np.flatnonzero(lengths >= np.where(chars >= min_chars, 1, min_words))
         sought = [words[bounds[item] : bounds[item + 1]] for item in long_enough]
-        index = ItemIndex(sought, max_edit_share, target_recall)
-        names = pa.record_batch({"item_id": block["item_id"].combine_chunks(), "item_words": np.diff(bounds)})
+        index = ItemIndex(sought, max_edit_share, target_recall, min_words)
+        names = pa.record_batch({"item_id": block["item_id"].combine_chunks(), "item_words": lengths})
         matches.append(materialize(texts.mapInArrow(partial(_scan, index, names.take(long_enough)), _MATCH_SCHEMA)))
     return reduce(DataFrame.union, matches)
 

@@ -13,6 +13,36 @@ from clickdex.llm.arrays import GOLDEN, byte_view, eight_bytes, expand, mix, off
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# Ascending ranges of code points, each from its first to behind its last.
+_UNSPACED_SCRIPTS = (
+    (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x1950, 0x1AB0),  # Tai scripts, Buginese
+    (0x1B00, 0x1B80),  # Balinese
+    (0x2E80, 0x3130),  # Radicals, kana, Bopomofo
+    (0x3190, 0xA4D0),  # Han, Yi
+    (0xA980, 0xAAE0),  # Javanese, Cham, more Myanmar and Tai
+    (0xF900, 0xFB00),  # Compatibility Han
+    (0xFF66, 0xFFA0),  # Half-width kana
+    (0x1AFF0, 0x1B170),  # Historic kana
+    (0x20000, 0x40000),  # Rare Han
+)
+_ASIAN_PUNCTUATION = (
+    (0x0E5A, 0x0E5C),  # Thai
+    (0x0F04, 0x0F13),  # Tibetan
+    (0x104A, 0x104C),  # Myanmar
+    (0x17D4, 0x17D7),  # Khmer
+    (0x3000, 0x3005),  # Ideographic space, comma and full stop
+    (0x3008, 0x3021),  # Brackets and quotes
+    (0x30FB, 0x30FC),  # Middle dot
+    (0xFE10, 0xFE1A),  # Vertical forms
+    (0xFE30, 0xFE70),  # Compatibility and small forms
+    (0xFF01, 0xFF10),  # Full-width forms, around their digits and letters
+    (0xFF1A, 0xFF21),
+    (0xFF3B, 0xFF41),
+    (0xFF5B, 0xFF66),
+)
+
 
 def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Words are what lies between ASCII white space. Only A to Z are lowered."""
@@ -21,7 +51,10 @@ def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Words in lower case, parted by white space and by ASCII, Latin-1 and general punctuation."""
+    """Words in lower case, parted by white space and by ASCII, Latin-1, general and Asian punctuation.
+
+    In scripts that are written without spaces, each character is a word.
+    """
     data, offsets = byte_view(pc.utf8_lower(texts))
     in_word = (data >= 0x80) | _between(data, ord("a"), ord("z")) | _between(data, ord("0"), ord("9"))
     # In UTF-8, U+0080 to U+00BF start with C2, and U+2000 to U+207F with E2 80 or E2 81.
@@ -29,17 +62,36 @@ def bare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     general = np.flatnonzero(data[:-2] == 0xE2)
     general = general[data[general + 1] <= 0x81]
     in_word[np.concatenate([latin, latin + 1, general, general + 1, general + 2])] = False
-    return _hash_runs(data, offsets, in_word)
+
+    starts, sizes, points = _wide_characters(data)
+    punctuation = _within(points, _ASIAN_PUNCTUATION)
+    in_word[starts[punctuation, None] + np.arange(3)] = False
+    alone = _within(points, _UNSPACED_SCRIPTS)
+    return _hash_runs(data, offsets, in_word, starts[alone], (starts + sizes)[alone])
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts, sizes and code points of the characters that take three or four bytes of valid UTF-8."""
+    starts = np.flatnonzero(data >= 0xE0)
+    first, second, third, fourth = (data.take(starts + at, mode="clip").astype(np.int32) for at in range(4))
+    points, four = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F, first >= 0xF0
+    return starts, 3 + four, np.where(four, points << 6 | fourth & 0x3F, points)
+
+
+def _within(points: np.ndarray, ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.searchsorted(np.ravel(ranges), points, "right") % 2 == 1
 
 
 def _between(data: np.ndarray, low: int, high: int) -> np.ndarray:
     return data - np.uint8(low) <= high - low
 
 
-def _hash_runs(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_runs(
+    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, *breaks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
-    continues[offsets] = False
+    continues[np.concatenate([offsets, *breaks])] = False
     starts = np.flatnonzero(in_word & ~continues[:-1])
     lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
 

@@ -70,6 +70,24 @@ def test_odd_rows_against_a_benchmark_in_several_blocks(spark):
     assert bag(kept, "doc_id", "text") == Counter(clean)
 
 
+def test_items_in_scripts_without_spaces_are_found_inside_running_text(spark):
+    # The questions and their altered copies are made up for the test.
+    items = [(1, "哪一所学校位于老河的北边？"), (2, "古い川の北にある学校はどれですか"), (3, "โรงเรียนใดอยู่ทางเหนือ"), (4, "𠮷野用GPU𩸽")]
+    rows = [(item_id, f"前文{text}abc后文") for item_id, text in items]
+    rows += [(5, "请问「哪一所学校」，位于老河的北边。"), (6, "请问哪一所学校位于小河的北边呢"), (7, "哪一所学校位于市中心")]
+    found = find_items(documents(spark, rows), benchmark(spark, items)).select("doc_id", "item_id", "edit_distance")
+    assert rows_of(found) == [(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 0), (5, 1, 0), (6, 1, 1)]
+
+
+def test_items_of_few_but_long_words_are_found_without_edits(spark):
+    long = ["Donaudampfschifffahrt", "Define photophosphorylation.", "Explain mitochondrial oxidative phosphorylation"]
+    items = list(enumerate([*long, "the old river", "?" * 40]))
+    rows = [(item_id, f"{prose(1, 9)} {text} {prose(2, 9)}") for item_id, text in items]
+    rows += [(8, long[0]), (9, "Explain mitochondrial oxidative stress")]
+    found = find_items(documents(spark, rows), benchmark(spark, items), max_edit_share=0.3)
+    assert rows_of(found.select("doc_id", "item_id", "edit_distance")) == [(0, 0, 0), (1, 1, 0), (2, 2, 0), (8, 0, 0)]
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, prose(1, 9))]), ([(1, prose(1, 9))], [])])
 def test_empty_tables(spark, rows, items):
     assert find_items(documents(spark, rows), benchmark(spark, items)).isEmpty()
