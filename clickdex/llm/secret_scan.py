@@ -1,8 +1,9 @@
 """Find credentials in texts, with built-in Spark functions only.
 
-Every long run of key-like characters is a candidate. Most are ordinary words, numbers or digests, and
-a random forest, trained on findings that someone has labelled, removes those. The forest is kept as one
-SQL expression, so a scan runs wholly in the JVM and a model can be stored as text.
+Every long run of key-like characters is a candidate, and so, at any length, is every value assigned to a
+secret word and every password in a URL. Most are ordinary words, numbers or digests, and a random forest,
+trained on findings that someone has labelled, removes those. The forest is kept as one SQL expression, so a
+scan runs wholly in the JVM and a model can be stored as text.
 """
 
 from __future__ import annotations
@@ -33,14 +34,21 @@ DICTIONARY = tuple(
 
 CONTEXT_CHARS = 48
 
-_CANDIDATE = r"[A-Za-z0-9+/_-]{16,}+={0,2}"
-
 # Words that announce a credential, and words that announce something that only looks like one.
 _SECRET_WORDS = "token|secret|passw|pwd|credential|bearer|auth|api.?key|access.?key|private.?key"
 _HARMLESS_WORDS = r"commit|sha-?\d|md5|checksum|digest|hash|uuid|etag|revision|integrity|example|placeholder|[_ -]id\b"
 _SAMPLE_PATHS = r"test|spec|mock|fixture|example|sample|docs?/|\.md$|\.lock$"
 _SETTINGS_PATHS = r"\.env|config|settings|secret|credential|\.ya?ml$|\.ini$|\.properties$"
 
+_LONG_RUN = r"[A-Za-z0-9+/_-]{16,}+={0,2}"
+# A name is read from its last secret word on, so that a run of such words takes linear time.
+_SECRET_NAME = rf"(?i:(?:{_SECRET_WORDS})(?:(?!{_SECRET_WORDS})[\w.-])*+)"
+_QUOTED_VALUE = "|".join(rf"(?<={quote})(?:\\.|[^{quote}\r\n])++" for quote in "\"'`")
+_BARE_VALUE = r"""(?<!["'`])(?!=)\S*[^\s,;"'`]"""
+# In these two, group 1 announces the candidate and group 2 is the candidate.
+_ASSIGNED = rf"""({_SECRET_NAME}["'\]]*+[ \t]*+(?::=|=>|[=:])[ \t]*+["'`]?+)({_QUOTED_VALUE}|{_BARE_VALUE})"""
+_URL_PASSWORD = r"""(://[^\s/:"]*+:)([^\s/"]+)(?=@)"""
+
 
 @dataclass(frozen=True)
 class SecretModel:
@@ -59,29 +67,29 @@ class SecretModel:
 def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:
     """Each ``candidate`` with its ``doc_id``, ``path``, ``start``, and the text ``before`` and ``after`` it.
 
-    Starts count characters from 0, and the context ends with the line or at the next candidate. Null and empty
-    texts have no candidates, a null path is empty, and rows that repeat id, path and text give theirs once.
+    Starts count characters from 0, and the context ends with the line or at the next candidate of the same kind.
+    A value with punctuation is a candidate as a whole, beside any long run in it. Null and empty texts have no
+    candidates, a null path is empty, and rows that repeat id, path and text give theirs once.
     """
     texts = docs.select("doc_id", F.coalesce(path, F.lit("")).alias("path"), whole_text().alias("text"))
-    cut = texts.select(
-        "doc_id",
-        "path",
-        F.xxhash64("text").alias("text_key"),
-        F.regexp_extract_all("text", F.lit(_CANDIDATE), 0).alias("candidate"),
-        F.split("text", _CANDIDATE).alias("before"),
-    )
-    around = F.arrays_zip("candidate", "before", F.slice("before", 2, F.size("before")).alias("after"))
-    pieces = cut.select("doc_id", "path", "text_key", F.posexplode_outer(around).alias("number", "piece"))
+    kinds = F.array(_pieces(_LONG_RUN), _pieces(_ASSIGNED, announced=True), _pieces(_URL_PASSWORD, announced=True))
+    key = ["doc_id", "path", "text_key"]
+    cut = texts.withColumn("text_key", F.xxhash64("text")).select(*key, F.posexplode_outer(kinds).alias("kind", "all"))
+    pieces = cut.select(*key, "kind", F.posexplode_outer("all").alias("number", "piece"))
+    before = F.concat_ws("", "piece.gap", "piece.intro")
     found = pieces.where(F.col("piece.candidate").isNotNull()).select(
         *pieces.columns[:-1],
         "piece.candidate",
-        F.substring_index(F.right("piece.before", F.lit(CONTEXT_CHARS)), "\n", -1).alias("before"),
+        F.substring_index(F.right(before, F.lit(CONTEXT_CHARS)), "\n", -1).alias("before"),
         F.substring_index(F.left("piece.after", F.lit(CONTEXT_CHARS)), "\n", 1).alias("after"),
-        (F.length("piece.before") + F.length("piece.candidate")).alias("advance"),
+        (F.length(before) + F.length("piece.candidate")).alias("advance"),
     )
-    so_far = Window.partitionBy("doc_id", "path", "text_key").orderBy("number")
-    start = (F.sum("advance").over(so_far) - F.length("candidate")).alias("start")
-    return found.distinct().select("doc_id", "path", start, "candidate", "before", "after")
+    so_far = Window.partitionBy(*key, "kind").orderBy("number")
+    start = F.sum("advance").over(so_far) - F.length("candidate")
+    placed = found.distinct().repartition(*key).withColumn("start", start)
+    first_kind = F.min("kind").over(Window.partitionBy(*key, "start", "candidate"))
+    once = placed.withColumn("first_kind", first_kind).where(F.col("kind") == F.col("first_kind"))
+    return once.select("doc_id", "path", "start", "candidate", "before", "after")
 
 
 def fit_secret_model(
@@ -124,6 +132,17 @@ def scan_secrets(
     return materialize(model.score(find_candidates(docs, path))).where(F.col("score") >= min_score)
 
 
+def _pieces(pattern: str, announced: bool = False) -> Column:
+    """Per match in ``text``: the ``gap`` since the last, any ``intro``, the ``candidate``, and the gap ``after`` it."""
+    gaps = F.split("text", pattern)
+    intros = F.regexp_extract_all("text", F.lit(pattern), 1) if announced else F.array().cast("array<string>")
+    candidates = F.regexp_extract_all("text", F.lit(pattern), 2 if announced else 0)
+    after = F.slice(gaps, 2, F.octet_length("text"))
+    pieces = F.arrays_zip(gaps.alias("gap"), intros.alias("intro"), candidates.alias("candidate"), after.alias("after"))
+    # Few texts announce a value, so one search spares them the others.
+    return F.when(F.col("text").rlike(pattern), pieces) if announced else pieces
+
+
 def _features(dictionary: Sequence[str]) -> dict[str, Column]:
     candidate, before, after, path = (F.coalesce(name, F.lit("")) for name in ("candidate", "before", "after", "path"))
     length = F.greatest(F.length(candidate), F.lit(1))
@@ -150,6 +169,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "harmless_word_near": has(F.concat_ws(" ", before, after), _HARMLESS_WORDS),
         "assigned": has(before, r"""[=:]\W*$"""),
         "quoted": has(after, r"""^["']"""),
+        "url_password": has(before, r"://[^\s/:]*:$") * has(after, "^@"),
     }
 
 

@@ -62,6 +62,24 @@ def test_candidates_of_odd_rows_lie_at_their_offsets(spark):
     assert [row[4:] for row in found if row[0] == 4] == [("😀 ", " é"), ("", "."), (".", "")]
 
 
+def test_assigned_values_and_url_passwords_are_candidates_at_any_length(spark):
+    run = "Abcd1234" * 2
+    cases = {
+        "😀 password = k3Jq9xPz1Lm7\nnext": ["k3Jq9xPz1Lm7"],
+        '{"Api-Key": "a!b \\"c", "pwd":\'7\'}': ['a!b \\"c', "7"],
+        "DATABASE_PASSWORD=x9$k.2; secret_key => q7#": ["DATABASE_PASSWORD=", "x9$k.2", "q7#"],
+        "see db://joe:p@5s:w!@host/x and redis://:z8@host": ["p@5s:w!", "z8"],
+        f'token = "{run}"': [run],
+        f"token: x!{run}": [f"x!{run}", run],
+        'password = "" if token == 3 at http://host:80/a@b, a secret word\npwd:\nnothing': [],
+        "token" * 50_000: ["token" * 50_000],
+    }
+    found = rows_of(find_candidates(documents(spark, list(enumerate(cases)) * 2, "source")))
+    expected = [(at, text.index(value), value) for at, text in enumerate(cases) for value in cases[text]]
+    assert [(doc_id, start, value) for doc_id, _, start, value, _, _ in found] == expected
+    assert found[0][4:] == ("😀 password = ", "")
+
+
 def test_empty_tables(spark, model):
     assert scan_secrets(documents(spark, [], "source"), model).isEmpty()
     untaught = fit_secret_model(frame(spark, [], FINDINGS))
