@@ -45,15 +45,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/clickdex-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute ``rows`` now, for a result that is read more than once.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` now, for a result that is read more than once. ``options`` go to the Parquet writer.
 
     A Parquet table lets each reader prune columns, and tells Spark its true size when it chooses
     whether to broadcast it. The table stays until :func:`release` or the end of the application.
     """
     spark = rows.sparkSession
     folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
-    rows.write.parquet(f"{folder.path}/rows", compression=compression)
+    rows.write.options(**options).parquet(f"{folder.path}/rows")
     table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _FOLDERS[table] = folder
     return table
