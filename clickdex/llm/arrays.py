@@ -44,13 +44,26 @@ def bounded_slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``limit`` bytes in their column ``text``."""
+def small_batches(batches: Iterable[pa.RecordBatch], limit: int, row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes: those of the column ``text``, and ``row_bytes`` a row."""
     for batch in batches:
-        for rows in bounded_slices(byte_view(batch["text"])[1], limit):
+        for rows in bounded_slices(byte_view(batch["text"])[1] + row_bytes * np.arange(len(batch) + 1), limit):
             yield batch[rows]
 
 
+def pack(batch: pa.RecordBatch) -> bytes:
+    """A batch as one compressed value, which Spark can store without looking at its rows."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: bytes | pa.Buffer) -> pa.RecordBatch:
+    """The inverse of :func:`pack`."""
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every pair ``(i, j)`` with ``j < counts[i]``, in order, as two arrays."""
     owner = np.repeat(np.arange(len(counts)), counts)
@@ -63,6 +76,15 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def word_runs(in_word: np.ndarray, *breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs of true values, which are also cut before each position in ``breaks``."""
+    continues = np.zeros(len(in_word) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[np.concatenate(breaks)] = False
+    starts = np.flatnonzero(in_word & ~continues[:-1])
+    return starts, np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """For each position with eight bytes left, these bytes as a little-endian number. Nothing is copied."""
     return np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))

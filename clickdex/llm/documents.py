@@ -7,11 +7,15 @@ of its text. The hash only tells apart rows of one id; no operator compares it a
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickdex.operators.joins import BROADCAST_BYTES
+from clickdex.operators.ordering import sums_before
+from clickdex.sources.scratch import materialize, release
 
 KEY = ("doc_id", "text_key")
 KEY_SCHEMA = "doc_id bigint, text_key bigint"
@@ -64,6 +68,29 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return plain.union(numbered.where(F.col(place) == 1).drop(place))
 
 
+def item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The distinct ``item_id`` and ``text`` of what is searched for, in at least one block.
+
+    No block exceeds ``block_bytes`` by more than its last item, which bounds what is sent to every task.
+    """
+
+    def fetch(rows: DataFrame) -> pa.RecordBatch:
+        table = rows.toArrow()
+        return pa.record_batch({name: table[name].combine_chunks() for name in ("item_id", "text")})
+
+    size = F.octet_length("text") + 16
+    items = items.select(F.col("item_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text")).distinct()
+    total = items.agg(F.sum(size)).first()[0] or 0
+    if total <= block_bytes:
+        yield fetch(items)
+        return
+    placed = materialize(sums_before(items, [], ["item_id", "text"], {"offset": size}))
+    for start in range(0, total, block_bytes):
+        if len(block := fetch(placed.where(F.col("offset").between(start, start + block_bytes - 1)))):
+            yield block
+    release(placed)
+
+
 def unused_name() -> str:
     """A name for a working column that no caller's column has."""
     return f"_{uuid.uuid4().int}"

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clickdex.llm.arrays import GOLDEN, byte_view, eight_bytes, expand, mix, offsets_of
+from clickdex.llm.arrays import GOLDEN, byte_view, eight_bytes, expand, mix, offsets_of, word_runs
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -70,6 +70,12 @@ def bare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _hash_runs(data, offsets, in_word, starts[alone], (starts + sizes)[alone])
 
 
+def whole_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text that is not empty is one word, as it stands."""
+    data, offsets = byte_view(texts)
+    return _hash_runs(data, offsets, np.ones(len(data), bool))
+
+
 def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The starts, sizes and code points of the characters that take three or four bytes of valid UTF-8."""
     starts = np.flatnonzero(data >= 0xE0)
@@ -89,12 +95,7 @@ def _between(data: np.ndarray, low: int, high: int) -> np.ndarray:
 def _hash_runs(
     data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, *breaks: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = in_word[1:] & in_word[:-1]
-    continues[np.concatenate([offsets, *breaks])] = False
-    starts = np.flatnonzero(in_word & ~continues[:-1])
-    lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
-
+    starts, lengths = word_runs(in_word, offsets, *breaks)
     eights = eight_bytes(np.concatenate([data, np.zeros(8, np.uint8)]))
     hashes = mix(eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN
     # Each further eight bytes of a word add a hash of their content and place.

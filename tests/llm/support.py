@@ -38,6 +38,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple], *clashing: str) -> Dat
     return with_clashing_columns(frame(spark, rows, "doc_id bigint, text string"), *clashing)
 
 
+def benchmark(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Pairs of item id and text, with extra columns."""
+    return with_clashing_columns(frame(spark, rows, "item_id bigint, text string"), "doc_id")
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """Some columns as a bag of tuples, after checking that the extra columns are unchanged."""
     collected = rows.collect()
@@ -48,5 +53,6 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 def defined_result(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as database:
-        database.read_parquet(str(Path(data_dir, "documents.parquet"))).create_view("documents")
+        for name in ("documents", "benchmark"):
+            database.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
         return database.sql(definition(query)).to_arrow_table()
