@@ -5,9 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickdex.llm import bpe, decontamination, exact_dedup, language_id, line_dedup, near_dedup, suffix_dedup
+from clickdex.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    language_id,
+    line_dedup,
+    near_dedup,
+    ranked_search,
+    source_divergence,
+    suffix_dedup,
+)
 from clickdex.llm.documents import whole_text
 from clickdex.llm.tables import multilingual_vocabulary, read_input
+from clickdex.sources.scratch import release
 from clickdex.sources.tables import use_all_cores
 
 
@@ -67,3 +79,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit_languages(docs.where(~F.col("held_out")))
     predicted = language_id.predict_languages(use_all_cores(docs.select("doc_id", "held_out", "text")), model)
     return predicted.drop("text")
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance from every other source and the fifty terms that it favours most."""
+    return source_divergence.audit_sources(read_input(spark, data_dir, "documents"), min_documents=30, top=50)
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    index = ranked_search.build_index(read_input(spark, data_dir, "documents"))
+    best = ranked_search.search(index, read_input(spark, data_dir, "benchmark"), top=10)
+    release(index)
+    return best
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, by a network that learns from the pages themselves."""
+    pages = read_input(spark, data_dir, "pages").select("page_id", "url", "html")
+    network = html_extraction.fit_extractor(html_extraction.training_pages(pages))
+    extracted = html_extraction.extract_main_text(use_all_cores(pages), network)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
