@@ -1,4 +1,4 @@
-"""Search for sequences of words within an edit distance, by CGK embedding and bit sampling.
+"""Hash tables in which sequences of words collide if few edits part them, by CGK embedding and bit sampling.
 
 The embedding of Chakraborty, Goldenberg and Koucký (2016) walks along a window: at each step it writes
 down the word it stands on, and a coin that depends on step and word decides whether it moves on. Walks
@@ -14,14 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from clickdex.llm.arrays import expand, offsets_of
+from clickdex.llm.arrays import bounded_slices, expand, offsets_of
 
 # Window sizes in words, each about half as large again as the one before. An item is covered by windows
 # of the largest size that fits in it.
-WINDOW_SIZES = (1, 2, 3, 4, 6, 9, 13, 20, 30, 45, 68)
+WINDOW_SIZES = (4, 6, 9, 13, 20, 30, 45, 68)
+SAMPLED_STEPS = 4
 
 _COINS = 16
-_SAMPLED_STEPS = 4
+_COLLISIONS_AT_ONCE = 1 << 20
 _TRIALS = 1000
 _MAX_REPETITIONS = 1000
 _STOP = np.zeros(1, np.uint64)
@@ -31,7 +32,7 @@ class Track:
     """Words to walk along. A zero is a stop that no walk passes, and there is one at the end.
 
     A word is cut down to 16 bits of its hash, which are also its coins, so that a track fits in the
-    processor's cache. One coin of every word says "move", so that no word holds a walk for ever.
+    processor's cache. The first coin of every word says "move", so that no word holds a walk for ever.
     """
 
     def __init__(self, words: np.ndarray):
@@ -76,9 +77,14 @@ class Sampling:
         steps = 3 * window // 2
         while True:
             coins = np.concatenate([random.permutation(_COINS) for _ in range(steps // _COINS + 1)])
-            sampled = (np.arange(_SAMPLED_STEPS) + random.random(_SAMPLED_STEPS) / 2) * steps / (_SAMPLED_STEPS - 0.5)
+            sampled = (np.arange(SAMPLED_STEPS) + random.random(SAMPLED_STEPS) / 2) * steps / (SAMPLED_STEPS - 0.5)
             legs = tuple(tuple(leg.tolist()) for leg in np.split(coins, sampled.astype(int))[:-1])
-            yield cls(legs, min((window + 2) // 2, window, _SAMPLED_STEPS - 1))
+            yield cls(legs, min((window + 2) // 2, window, SAMPLED_STEPS - 1))
+
+    @classmethod
+    def straight(cls, words: int) -> Sampling:
+        """The walk that moves at every step, padded with the last of so many words. Any such words make a key."""
+        return cls(tuple((0,) * (0 < step < words) for step in range(SAMPLED_STEPS)), words)
 
     def read(self, track: Track, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where windows from ``starts`` stand at each sampled step, one row per step, and which make a usable key.
@@ -91,130 +97,75 @@ class Sampling:
         return positions, (track.words[positions[-1]] != 0) & (words >= self.key_words)
 
 
+class Table:
+    """Windows of items under one sampling: for each, its item, and the ``positions`` that it was sampled at.
+
+    An *entry* stands for all windows of one item that have one key. The entries of keys that more than ``max_items``
+    items share are left out, and their items are ``crowded_out``.
+    """
+
+    def __init__(self, sampling: Sampling, track: Track, items: np.ndarray, positions: np.ndarray, max_items=np.inf):
+        keys = _key(track.words[positions])
+        order = np.lexsort((positions[0], keys))
+        keys, items, positions = keys[order], items[order], positions[:, order]
+        opens = (np.diff(items, prepend=-1) != 0) | (keys != np.roll(keys, 1))
+        firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+        _, bucket, sizes = np.unique(keys[firsts], return_inverse=True, return_counts=True)
+        stays = sizes[bucket] <= max_items
+        self.crowded_out, firsts, lasts = items[firsts[~stays]], firsts[stays], lasts[stays]
+
+        self._sampling, self._keys = sampling, keys[firsts]
+        self._entries = np.stack([items[firsts], positions[0, firsts], positions[0, lasts]]).astype(np.int32)
+        self._seen = np.zeros((SAMPLED_STEPS, 1 << 16), bool)
+        for seen, beginning in zip(self._seen, itertools.accumulate(track.words[positions[:, firsts]], _extend)):
+            seen[beginning] = True
+
+    def collisions(self, track: Track) -> Iterator[tuple[np.ndarray, ...]]:
+        """Where a window of ``track`` was first sampled, the item it collides with, and where the first and the last
+        of that entry's windows were, a bounded number at a time.
+
+        A walk is given up as soon as no item's key begins like its own.
+        """
+        legs = self._sampling.legs
+        firsts = positions = track.walk_from_everywhere(legs[0])
+        beginnings = track.words.take(positions)
+        for seen, leg in zip(self._seen, legs[1:]):
+            alive = np.flatnonzero(seen.take(beginnings))
+            firsts, positions = firsts.take(alive), track.walk(positions.take(alive), leg)
+            beginnings = _extend(beginnings.take(alive), track.words.take(positions))
+        firsts = firsts[self._seen[-1].take(beginnings)]
+        keys = _key(track.words[track.visit(firsts, legs[1:])])
+        low = np.searchsorted(self._keys, keys)
+        counts = np.searchsorted(self._keys, keys, "right") - low
+        for part in bounded_slices(offsets_of(counts), _COLLISIONS_AT_ONCE) if counts.any() else ():
+            window, number = expand(counts[part])
+            yield firsts[part][window], *self._entries[:, low[part][window] + number].astype(np.int64)
+
+
 def repetitions_for(size: int, lengths: np.ndarray, edits: np.ndarray, target_recall: float) -> int:
     """How many samplings it takes for items of these lengths to collide with copies that have these edits.
 
     The theoretical bound is far too loose to size anything by, so recall is measured: on random items,
-    edited at random places, each with some other words in front of it.
+    edited at random places, each with some other words in front of it. The result is 0 if no sensible number will do.
     """
     random = np.random.default_rng(0)
     trials = random.integers(len(lengths), size=_TRIALS)
     items = [random.integers(1, 2**64, length, np.uint64) for length in lengths[trials]]
     copies = (_edit_at_random(item, count, random) for item, count in zip(items, edits[trials]))
-    texts, _ = _lay_out([np.append(random.integers(1, 2**64, size, np.uint64), copy) for copy in copies])
-    track, starts = _lay_out(items)
-    _, windows = _cover(starts, lengths[trials], size)
+    texts, _ = lay_out([np.append(random.integers(1, 2**64, size, np.uint64), copy) for copy in copies])
+    track, starts = lay_out(items)
+    owners, windows = cover(starts, lengths[trials], size)
 
     found = np.zeros(_TRIALS, bool)
     # Two standard errors above the target, so that the luck of the trials does not decide.
     needed = min(target_recall + 2 * np.sqrt(target_recall * (1 - target_recall) / _TRIALS), 1)
     for count, sampling in zip(range(1, _MAX_REPETITIONS + 1), Sampling.series(size)):
         positions, usable = sampling.read(track, windows)
-        _, sampled = _Table(sampling, track, positions[:, usable]).collisions(texts)
-        found[np.searchsorted(starts, sampled, "right") - 1] = True
+        for _, item, _, _ in Table(sampling, track, owners[usable], positions[:, usable]).collisions(texts):
+            found[item] = True
         if found.mean() >= needed:
             return count
-    raise ValueError(f"items of {size} words cannot be found with this recall and share of edits; raise min_words")
-
-
-class _Table:
-    """Windows of items under one sampling, given the ``positions`` that they were sampled at."""
-
-    def __init__(self, sampling: Sampling, track: Track, positions: np.ndarray):
-        words = track.words[positions]
-        self.sampling = sampling
-        self._seen = np.zeros((len(words), 1 << 16), bool)
-        for seen, beginning in zip(self._seen, itertools.accumulate(words, _extend)):
-            seen[beginning] = True
-        order = np.argsort(_key(words))
-        self._keys, self._firsts = _key(words)[order], positions[0][order]
-
-    def collisions(self, track: Track) -> tuple[np.ndarray, np.ndarray]:
-        """For each collision of a window of ``track`` with one of an item, where both were first sampled.
-
-        A walk is given up as soon as no item's key begins like its own.
-        """
-        firsts = positions = track.walk_from_everywhere(self.sampling.legs[0])
-        beginnings = track.words.take(positions)
-        for seen, leg in zip(self._seen, self.sampling.legs[1:]):
-            alive = np.flatnonzero(seen.take(beginnings))
-            firsts, positions = firsts.take(alive), track.walk(positions.take(alive), leg)
-            beginnings = _extend(beginnings.take(alive), track.words.take(positions))
-        firsts = firsts[self._seen[-1].take(beginnings)]
-        keys = _key(track.words[track.visit(firsts, self.sampling.legs[1:])])
-        low = np.searchsorted(self._keys, keys)
-        window, number = expand(np.searchsorted(self._keys, keys, "right") - low)
-        return firsts[window], self._firsts[low[window] + number]
-
-
-class ItemIndex:
-    """Items, each an array of word hashes, ready to be searched for. Those under ``min_words`` allow no edit."""
-
-    def __init__(self, items: list[np.ndarray], max_edit_share: float, target_recall: float, min_words: int = 1):
-        self._items = items
-        self._lengths = lengths = np.array([len(item) for item in items], np.int64)
-        self._max_edits = np.where(lengths >= min_words, lengths * max_edit_share + 1e-9, 0).astype(np.int64)
-        track, self._starts = _lay_out(items)
-        self._tables = []
-        sizes = np.array(WINDOW_SIZES)[np.searchsorted(WINDOW_SIZES, lengths, "right") - 1]
-        for size in np.unique(sizes).tolist():
-            chosen = sizes == size
-            repetitions = repetitions_for(size, lengths[chosen], self._max_edits[chosen], target_recall)
-            item, windows = _cover(self._starts[chosen], lengths[chosen], size)
-            entered = np.zeros(chosen.sum(), bool)
-            # An unedited copy collides in any table that its item is in, so tables are added until each is in one.
-            for count, sampling in enumerate(Sampling.series(size)):
-                if count >= repetitions and entered.all():
-                    break
-                positions, usable = sampling.read(track, windows)
-                usable &= (count < repetitions) | ~entered[item]
-                if usable.any():
-                    self._tables.append(_Table(sampling, track, positions[:, usable]))
-                    entered[item[usable]] = True
-
-    def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each text and item that it holds, by their numbers, with the least edit distance found."""
-        track, closest = Track(words), {}
-        for text, item, start, end in self._candidates(track, bounds):
-            if closest.get((text, item)) != 0:
-                distance = infix_distance(self._items[item].tolist(), words[start:end].tolist())
-                if distance <= closest.get((text, item), self._max_edits[item]):
-                    closest[text, item] = distance
-        return ((text, item, distance) for (text, item), distance in closest.items())
-
-    def _candidates(self, track: Track, bounds: np.ndarray) -> Iterator[list[int]]:
-        """Text, item, and the range of words in which a collision lets the item lie. Ranges that overlap are one."""
-        found, sampled = np.hstack([np.zeros((2, 0), np.int64), *(table.collisions(track) for table in self._tables)])
-        text, item = np.searchsorted(bounds, found, "right") - 1, np.searchsorted(self._starts, sampled, "right") - 1
-        aligned, slack = found - sampled + self._starts[item], self._max_edits[item]
-        starts = np.maximum(aligned - slack, bounds[text])
-        ends = np.minimum(aligned + self._lengths[item] + slack, bounds[text + 1])
-        held = None
-        for candidate in np.unique(np.stack([text, item, starts, ends], axis=1), axis=0).tolist():
-            if held and held[:2] == candidate[:2] and candidate[2] <= held[3]:
-                held[3] = max(held[3], candidate[3])
-            else:
-                yield from [held] if held else []
-                held = candidate
-        yield from [held] if held else []
-
-
-def infix_distance(pattern: list, text: list) -> int:
-    """The least edit distance from ``pattern`` to any part of ``text``, by the bit vectors of Myers (1999)."""
-    places: dict = {}
-    for place, symbol in enumerate(pattern):
-        places[symbol] = places.get(symbol, 0) | 1 << place
-    every, last = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    up, down = every, 0
-    least = distance = len(pattern)
-    for symbol in text:
-        equal = places.get(symbol, 0)
-        level = ((equal & up) + up ^ up) | equal | down
-        gain, loss = down | ~(level | up), up & level
-        distance += bool(gain & last) - bool(loss & last)
-        least = min(least, distance)
-        up, down = (loss << 1 | ~(level | gain << 1)) & every, gain << 1 & level & every
-    return least
+    return 0
 
 
 def _extend(beginnings: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -227,13 +178,13 @@ def _key(samples: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(samples.T).view(np.uint64).ravel()
 
 
-def _cover(starts: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def cover(starts: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The fewest windows that cover each item: the number of their item, and where they start."""
     item, number = expand(-(-lengths // size))
     return item, starts[item] + np.minimum(number * size, lengths[item] - size)
 
 
-def _lay_out(sequences: list[np.ndarray]) -> tuple[Track, np.ndarray]:
+def lay_out(sequences: list[np.ndarray]) -> tuple[Track, np.ndarray]:
     """A track of these sequences with a stop before each, and where they start."""
     words = np.concatenate([_STOP[:0], *(part for sequence in sequences for part in (_STOP, sequence))])
     return Track(words), offsets_of([len(sequence) + 1 for sequence in sequences])[:-1] + 1

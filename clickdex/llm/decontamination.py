@@ -1,6 +1,6 @@
 """Find the documents that hold a benchmark item, word for word or with a few edits.
 
-A window starts at every word of every document. :mod:`cgk` proposes the windows that may be an item, and
+A window starts at every word of every document. :mod:`item_index` proposes the windows that may be an item, and
 their exact edit distance decides. The documents are scanned where they lie, once per block of the benchmark.
 """
 
@@ -11,16 +11,14 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickdex.llm.arrays import small_batches
-from clickdex.llm.cgk import ItemIndex
-from clickdex.llm.documents import KEY, KEY_SCHEMA, join_facts, keyed_texts, sized, whole_text
+from clickdex.llm.documents import KEY, KEY_SCHEMA, item_blocks, join_facts, keyed_texts, sized
+from clickdex.llm.item_index import ItemIndex
 from clickdex.llm.words import bare_words
-from clickdex.operators.ordering import sums_before
-from clickdex.sources.scratch import materialize, release
+from clickdex.sources.scratch import materialize
 
 _SLICE_BYTES = 1024 * 1024
 _MATCH_SCHEMA = f"{KEY_SCHEMA}, item_id bigint, item_words bigint, edit_distance bigint"
@@ -31,59 +29,41 @@ def find_items(
     items: DataFrame,
     max_edit_share: float = 0.1,
     target_recall: float = 0.99,
-    min_words: int = 5,
     block_bytes: int = 16 * 1024 * 1024,
-    min_chars: int = 16,
 ) -> DataFrame:
     """A row per row of ``docs`` and item in it: the document key, ``item_id``, ``item_words`` and ``edit_distance``.
 
     Texts are compared as words in lower case without punctuation, and an edit adds, removes or replaces a
-    word. In scripts without spaces, such as Chinese, Japanese and Thai, each character is a word. No match is
-    false, and no unedited copy is missed of an item that has ``min_words`` or ``min_chars``. Null and empty
-    texts match nothing, and repeated items count once.
+    word. In scripts without spaces, such as Chinese, Japanese and Thai, each character is a word. Every item that
+    has a word is sought, however short. No match is false, and no unedited copy is missed. Null and empty texts
+    match nothing, repeated items count once, and other columns of both tables are ignored.
 
     Args:
         items: the benchmark, with an integer ``item_id`` and a ``text``.
         max_edit_share: an item of n words may be found with up to ``n * max_edit_share`` edits.
         target_recall: the share of copies with that many edits, at random places, that is to be found.
-        min_words: shorter items are found only without edits, and only if they have ``min_chars``.
         block_bytes: how much of the benchmark's text a task holds at once.
-        min_chars: items under ``min_words`` with fewer letters and digits are ignored, since ordinary prose
-            holds them by chance. With 0, every item that has a word is sought.
     """
-    if not (0 <= max_edit_share <= 0.3 and 0 < target_recall < 1 and min_words > 0):
-        raise ValueError("max_edit_share must be 0 to 0.3, target_recall between 0 and 1, and min_words positive")
+    if not (0 <= max_edit_share <= 0.3 and 0 < target_recall < 1):
+        raise ValueError("max_edit_share must be 0 to 0.3, and target_recall between 0 and 1")
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     matches = []
-    for block in _blocks(items, block_bytes):
-        words, bounds = bare_words(block["text"].combine_chunks())
-        lengths, chars = np.diff(bounds), pc.count_substring_regex(block["text"], r"[\pL\pM\pN]").to_numpy()
-        long_enough = np.flatnonzero(lengths >= np.where(chars >= min_chars, 1, min_words))
-        sought = [words[bounds[item] : bounds[item + 1]] for item in long_enough]
-        index = ItemIndex(sought, max_edit_share, target_recall, min_words)
-        names = pa.record_batch({"item_id": block["item_id"].combine_chunks(), "item_words": lengths})
-        matches.append(materialize(texts.mapInArrow(partial(_scan, index, names.take(long_enough)), _MATCH_SCHEMA)))
+    for block in item_blocks(items, block_bytes):
+        words, bounds = bare_words(block["text"])
+        worded = np.flatnonzero(np.diff(bounds))
+        index = ItemIndex([words[bounds[item] : bounds[item + 1]] for item in worded], max_edit_share, target_recall)
+        names = pa.record_batch({"item_id": block["item_id"], "item_words": np.diff(bounds)}).take(worded)
+        matches.append(materialize(texts.mapInArrow(partial(_scan, index, names), _MATCH_SCHEMA)))
     return reduce(DataFrame.union, matches)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which :func:`find_items` with these options finds nothing."""
-    contaminated = materialize(find_items(docs, items, **options).select(*KEY).distinct())
-    return join_facts(docs, sized(contaminated), "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, min_item_words: int = 1, **options) -> DataFrame:
+    """The rows of ``docs``, unchanged, in which :func:`find_items` with these options finds nothing.
 
-
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in at least one block. None exceeds ``block_bytes`` by more than its last item."""
-    size = F.octet_length("text") + 16
-    items = items.select(F.col("item_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text")).distinct()
-    total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= block_bytes:
-        yield items.toArrow()
-        return
-    placed = materialize(sums_before(items, [], ["item_id", "text"], {"offset": size}))
-    for start in range(0, total, block_bytes):
-        yield placed.where(F.col("offset").between(start, start + block_bytes - 1)).toArrow()
-    release(placed)
+    A caller whose benchmark has items so short that prose holds them by chance can raise ``min_item_words``.
+    """
+    matches = find_items(docs, items, **options).where(F.col("item_words") >= min_item_words)
+    return join_facts(docs, sized(materialize(matches.select(*KEY).distinct())), "left_anti")
 
 
 def _scan(index: ItemIndex, names: pa.RecordBatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,23 +1,52 @@
 """Decontamination against plain edit distance, with made-up benchmark items."""
 
 import random
+import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickdex.llm import queries
-from clickdex.llm.cgk import infix_distance
+from clickdex.llm import item_index, queries
+from clickdex.llm.cgk import Track
 from clickdex.llm.decontamination import drop_contaminated, find_items
-from tests.llm.support import bag, documents, prose, with_clashing_columns, words
+from clickdex.llm.item_index import ItemIndex, infix_distance
+from clickdex.llm.words import bare_words
+from tests.llm.support import bag, benchmark, documents, prose, words
 from tests.support.compare import rows_of
-from tests.support.tables import frame
 
 
-def benchmark(spark, rows):
-    return with_clashing_columns(frame(spark, rows, "item_id bigint, text string"), "doc_id")
+def hashed(texts):
+    return bare_words(pa.array(texts, pa.string()))
+
+
+def index_of(items, max_edit_share=0.1):
+    hashes, bounds = hashed(items)
+    return ItemIndex(np.split(hashes, bounds[1:-1]), max_edit_share, 0.99)
+
+
+def all_pairs(texts, items):
+    """Every text and item within a tenth of the item's words, by the full table of edit distances."""
+    numbers, word = {}, re.compile(r"[^\x00-/:-`{-\xbf\u2000-\u207f]+")
+
+    def numbered(text):
+        return [numbers.setdefault(each, len(numbers)) for each in word.findall(text.lower())]
+
+    texts, items = list(map(numbered, texts)), list(map(numbered, items))
+    gap = [-1] * max(map(len, items))
+    joined = np.array([number for text in texts for number in gap + text], np.int32)
+    starts, places = np.cumsum([0, *(len(gap + text) for text in texts)])[:-1], np.arange(len(joined), dtype=np.int32)
+    for number, item in enumerate(items):
+        row = np.zeros_like(joined)
+        for count, wanted in enumerate(item):
+            row = np.minimum(row + 1, np.append(np.int32(count), row[:-1]) + (joined != wanted))
+            row = np.minimum.accumulate(row - places) + places
+        least = np.minimum.reduceat(np.where(joined < 0, len(item), row), starts)
+        yield from ((text, number, least[text]) for text in np.flatnonzero(least <= len(item) // 10))
 
 
 def plain_distance(pattern, text):
@@ -65,7 +94,7 @@ def test_odd_rows_against_a_benchmark_in_several_blocks(spark):
     dirty.append((3, f"{prose(1, 200_000)} {prose('item', 30)}"))
     clean = [(2, "the old river"), (4, None), (5, ""), (6, "Which école lies north"), (7, "of the old river")] * 2
     docs = documents(spark, dirty + clean, "item_id")
-    kept = drop_contaminated(docs, benchmark(spark, items), block_bytes=150)
+    kept = drop_contaminated(docs, benchmark(spark, items), min_item_words=4, block_bytes=150)
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id", "text") == Counter(clean)
 
@@ -79,13 +108,46 @@ def test_items_in_scripts_without_spaces_are_found_inside_running_text(spark):
     assert rows_of(found) == [(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 0), (5, 1, 0), (6, 1, 1)]
 
 
-def test_items_of_few_but_long_words_are_found_without_edits(spark):
-    long = ["Donaudampfschifffahrt", "Define photophosphorylation.", "Explain mitochondrial oxidative phosphorylation"]
-    items = list(enumerate([*long, "the old river", "?" * 40]))
+def test_every_item_with_a_word_is_sought_and_may_have_its_share_of_edits(spark):
+    short = ["Donaudampfschifffahrt", "Who wrote Hamlet?", "Explain mitochondrial oxidative phosphorylation", "7 * 23"]
+    items = list(enumerate([*short, "?" * 40]))
     rows = [(item_id, f"{prose(1, 9)} {text} {prose(2, 9)}") for item_id, text in items]
-    rows += [(8, long[0]), (9, "Explain mitochondrial oxidative stress")]
-    found = find_items(documents(spark, rows), benchmark(spark, items), max_edit_share=0.3)
-    assert rows_of(found.select("doc_id", "item_id", "edit_distance")) == [(0, 0, 0), (1, 1, 0), (2, 2, 0), (8, 0, 0)]
+    rows += [(8, short[0]), (9, "Explain mitochondrial oxidative stress"), (10, "Who wrote Faust?")]
+    docs = documents(spark, rows)
+    found = find_items(docs, benchmark(spark, items), max_edit_share=0.3).drop("text_key")
+    assert rows_of(found) == [(0, 0, 1, 0), (1, 1, 3, 0), (2, 2, 4, 0), (3, 3, 2, 0), (8, 0, 1, 0), (9, 2, 4, 1)]
+    assert rows_of(drop_contaminated(docs, benchmark(spark, items)).select("doc_id")) == [(4,), (9,), (10,)]
+
+
+@pytest.mark.parametrize("length", [1, 2, 5, 10, 13, 20, 31, 70])
+def test_items_of_one_repeated_word_are_found(length):
+    items = [f"{word} " * length for word in range(150)]
+    edited = [" ".join("x" if place % 10 == 4 else str(word) for place in range(length)) for word in range(150)]
+    texts = [*(f"a {item}b" for item in items), *edited, "35 " * 3000]
+    assert set(index_of(items).search(*hashed(texts))) == set(all_pairs(texts, items))
+
+
+def test_a_shared_template_proposes_no_item_by_itself():
+    template, chance = words("template", 18), random.Random(5)
+    items = [" ".join([*template, *words(number, chance.randint(4, 20))]) for number in range(1000)]
+    clean = [" ".join([*template, *words(-number, 30)]) for number in range(1, 300)]
+    index, (hashes, bounds) = index_of(items), hashed(clean)
+    # Tables know a word by 16 bits, so a few pairs meet by chance.
+    assert index._proposals(Track(hashes), bounds).shape[1] < len(clean) * len(items) / 1000
+
+    leaks = [item.split() for item in items[:300]]
+    for leak in leaks:
+        for place in chance.sample(range(18, len(leak)), len(leak) // 10):
+            leak[place] = "x"
+    found = set(index.search(*hashed([" ".join(leak) for leak in leaks])))
+    assert found == {(number, number, len(leak) // 10) for number, leak in enumerate(leaks)}
+
+
+def test_a_part_of_an_item_is_ruled_out_before_any_edit_distance(monkeypatch):
+    index = index_of([prose(number, 60) for number in range(20)])
+    hashes, bounds = hashed([f"{prose(number, 45)} {prose('other', 30)}" for number in range(20)])
+    monkeypatch.setattr(item_index, "infix_distance", None)
+    assert index._proposals(Track(hashes), bounds).shape[1] == 20 and not list(index.search(hashes, bounds))
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, prose(1, 9))]), ([(1, prose(1, 9))], [])])
@@ -93,8 +155,10 @@ def test_empty_tables(spark, rows, items):
     assert find_items(documents(spark, rows), benchmark(spark, items)).isEmpty()
 
 
-def test_sample_documents(spark, sample_dir):
-    docs, items = (pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in ("documents", "benchmark"))
-    verbatim = {(doc["doc_id"], item["item_id"]) for doc in docs for item in items if item["text"] in doc["text"]}
-    found = {row[:2] for row in rows_of(queries.benchmark_leaks(spark, sample_dir))}
-    assert verbatim and verbatim <= found and len(found) < 1.5 * len(verbatim)
+def test_sample_documents_against_all_pairs(spark, sample_dir):
+    docs, items = (pq.read_table(f"{sample_dir}/{name}.parquet").to_pydict() for name in ("documents", "benchmark"))
+    pairs = all_pairs(docs["text"], items["text"])
+    expected = {(docs["doc_id"][doc], items["item_id"][item], distance) for doc, item, distance in pairs}
+    found = set(rows_of(queries.benchmark_leaks(spark, sample_dir).drop("item_words")))
+    assert expected and found <= expected and len(found) >= 0.95 * len(expected)
+    assert all(distance for _, _, distance in expected - found)
