@@ -19,6 +19,7 @@ from clickdex.sources.scratch import materialize, release
 
 KEY = ("doc_id", "text_key")
 KEY_SCHEMA = "doc_id bigint, text_key bigint"
+HASHED_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_FIELD = 32
 
@@ -35,12 +36,17 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def sized(facts: DataFrame) -> DataFrame:
-    """A cheaply counted table of numbers as a join side: broadcast if it is small, else hashed per partition.
+    """A cheaply read table of numbers, or of lists of them, as a join side, with a strategy that suits its size.
 
-    Either way the texts on the other side of the join are not sorted.
+    A small one is broadcast. One whose share of a shuffle partition fits in memory is hashed there, which spares the
+    texts on the other side a sort. A hash table cannot spill, so any larger one is sorted and merged.
     """
-    small = facts.count() * len(facts.columns) * _BYTES_PER_FIELD <= BROADCAST_BYTES
-    return facts.hint("broadcast" if small else "shuffle_hash")
+    lists = (F.coalesce(F.array_size(name), F.lit(0)) for name, kind in facts.dtypes if kind.startswith("array"))
+    size = (facts.agg(F.sum(sum(lists, F.lit(len(facts.columns))))).first()[0] or 0) * _BYTES_PER_FIELD
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if size <= BROADCAST_BYTES:
+        return facts.hint("broadcast")
+    return facts.hint("shuffle_hash" if size <= tasks * HASHED_BYTES else "merge")
 
 
 def join_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:

@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickdex.llm.documents import KEY, join_facts, keyed_texts, unused_name, whole_text
+from clickdex.llm.documents import KEY, join_facts, keyed_texts, sized, unused_name, whole_text
 from clickdex.sources.scratch import materialize, release
 
 # At most this many lines are divided among tasks, which bounds two broadcasts to a few megabytes.
@@ -55,7 +55,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     Every row stays, with an empty text if it has no line left. A row without a bitmap keeps all lines.
     """
     runs, lines, kept = (unused_name() for _ in range(3))
-    joined = join_facts(docs, bitmaps.select(*KEY, F.col("keep_runs").alias(runs)).hint("shuffle_hash"))
+    joined = join_facts(docs, sized(bitmaps.select(*KEY, F.col("keep_runs").alias(runs))))
     slices = F.transform(runs, lambda run: F.slice(lines, run["start"] + 1, run["length"]))
     cut = joined.withColumn(lines, F.split(whole_text(), "\n")).withColumn(kept, F.coalesce(F.flatten(slices), lines))
     results = {

@@ -84,7 +84,7 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     linked with nothing. Every row with its group's smallest id is ``kept``, also if several have it.
     """
     verdicts = _verdicts(docs, similarity).select(*KEY, "n_shingles", "component_id")
-    marked = join_facts(docs, verdicts.hint("shuffle_hash"))
+    marked = join_facts(docs, sized(verdicts))
     return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
