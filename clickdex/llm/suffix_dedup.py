@@ -9,11 +9,17 @@ Sorting by first bytes would send neighbouring windows to different buckets and
 lowest hash. Equal windows have equal leads, and neighbouring windows mostly share one, so they travel
 together as one *stretch* of text. The whole key is the lead, the lead's offset, the window, and a hash of
 the window's place, by which a splitter can fall even inside a run of equal windows.
+
+Stretches travel in compressed *parcels*, which would shrink to single rows if there were one for each bucket. So
+they are divided in two steps. The shuffle takes them to a *range* of many buckets, and only that range's task gets the
+splitters inside it. It deals the stretches out again, Spark's spilling sort gathers each bucket, and the buckets are
+then sorted one after the other. No task holds more than one bucket, and buckets never grow with the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,37 +31,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickdex.llm.arrays import GOLDEN, bounded_slices, byte_view, eight_bytes, expand, mix, offsets_of, true_runs
-from clickdex.llm.documents import KEY, KEY_SCHEMA, join_facts, keyed_texts, whole_text
+from clickdex.llm.documents import KEY, KEY_SCHEMA, join_facts, keyed_texts, sized, whole_text
+from clickdex.llm.parcels import PARCEL_SCHEMA, STRETCH_SCHEMA, unwrap, wrap
 from clickdex.llm.suffix_sort import suffix_ranks, tied
 from clickdex.operators.ordering import number_rows
 from clickdex.sources.scratch import materialize, release
 
-# Bounds the splitters, which every task holds, to some 130 MB. Beyond it buckets grow instead.
-MAX_BUCKETS = 1 << 18
+# Bounds the splitters that every task holds to some 16 MB. Beyond it a range takes more buckets.
+MAX_RANGES = 1 << 16
+
+# The kinds of parcels, in the order in which a task reads them. A settled row is a span, with its length as ``lead``.
+_SPLITTERS, _SETTLED, _STRETCHES = range(3)
 
+# Up to this many ranges, parcels compress about as well as whole texts.
+_CHEAP_RANGES = 256
 _SAMPLES_PER_BUCKET = 512
 _WINDOWS_AT_ONCE = 1 << 16
 _STRETCHES_AT_ONCE = 1 << 17
 _LOW_HALF = np.uint64(2**32 - 1)
-_STRETCH_SCHEMA = f"{KEY_SCHEMA}, start int, lead int, bytes binary"
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = 200, bucket_bytes: int = 8 * 1024 * 1024) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, min_bytes: int = 200, bucket_bytes: int = 8 * 1024 * 1024, range_buckets: int = 256
+) -> DataFrame:
     """The key of each document with repeats, and its ``spans``: the longest repeated runs, from ``start`` to ``end``.
 
     A byte is repeated if ``min_bytes`` around it also start anywhere else: in another row, even one of
     the same id, or in the same text, even overlapping. Offsets count UTF-8 bytes from 0, ends excluded.
-    Null, empty and shorter texts have no repeats. A bucket takes the suffixes of ``bucket_bytes`` of text.
+    Null, empty and shorter texts have no repeats. A bucket takes the suffixes of ``bucket_bytes`` of text, and a
+    task up to ``range_buckets`` buckets; fewer give more tasks but a larger shuffle.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     order = _SuffixOrder(min_bytes, lead_bytes=max(8, min(32, min_bytes // 4)))
     texts = keyed_texts(docs).where(F.octet_length("text") >= min_bytes)
-    splitters = _choose_splitters(texts, order, bucket_bytes)
+    borders, splitters = _choose_splitters(texts, order, bucket_bytes, range_buckets)
     found = (
-        texts.mapInArrow(partial(_send, order, splitters), "bucket int, settled boolean, parcel binary")
-        .repartitionById(len(splitters) + 1, "bucket")
-        .mapInArrow(partial(_receive, order, splitters), f"{KEY_SCHEMA}, start int, end int")
+        texts.mapInArrow(partial(_send, order, borders), PARCEL_SCHEMA)
+        .union(splitters.mapInArrow(_send_splitters, PARCEL_SCHEMA))
+        .repartitionById(len(borders) + 1, "address")
+        .sortWithinPartitions("kind")
+        .mapInArrow(partial(_divide, order), PARCEL_SCHEMA)
+        .sortWithinPartitions("kind", "address")
+        .mapInArrow(partial(_receive, order), f"{KEY_SCHEMA}, start int, end int")
     )
     # A set, so that its size depends on the text and not on how often the row is repeated.
     ranges = found.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
@@ -69,34 +87,41 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     A span may end inside a character, so what is kept is binary. Every row stays, even if nothing is left of it.
     """
 
-    @F.arrow_udf("binary")
-    def without(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-        def outside(text: bytes, cuts: list[dict]) -> bytes:
-            edges = [0, *(edge for cut in cuts for edge in cut.values()), len(text)]
-            return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    def outside(text: Column) -> Column:
+        starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length(text))
+        parts = F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start).cast("string"))
+        return F.array_join(parts, "").cast("binary")
 
-        return pa.array(map(outside, texts.to_pylist(), span_lists.to_pylist()), pa.binary())
-
-    joined = join_facts(docs, spans.hint("shuffle_hash")).withColumn("spans", F.coalesce("spans", F.array()))
-    return joined.withColumn("kept_bytes", without(whole_text().cast("binary"), "spans"))
+    joined = join_facts(docs, sized(spans)).withColumn("spans", F.coalesce("spans", F.array()))
+    # As the one element of an array, the text is copied once and not for every span.
+    return joined.withColumn("kept_bytes", F.transform(F.array(whole_text().cast("binary")), outside)[0])
 
 
 @dataclass(frozen=True)
 class _Texts:
-    """A batch of documents laid end to end. Positions refer to ``data``."""
+    """A batch of documents, or of stretches of them, laid end to end. Positions refer to ``data``."""
 
     keys: pa.RecordBatch
     data: np.ndarray
     bounds: np.ndarray
+    origins: np.ndarray
 
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> _Texts:
-        return cls(batch.select(list(KEY)), *byte_view(batch["text"]))
+        data, bounds = byte_view(batch["text"])
+        return cls(batch.select(list(KEY)), data, bounds, bounds)
+
+    @classmethod
+    def of_stretches(cls, batch: pa.RecordBatch) -> tuple[_Texts, np.ndarray, np.ndarray, np.ndarray]:
+        """The inverse of :meth:`stretches`."""
+        data, bounds = byte_view(batch["bytes"])
+        texts = cls(batch.select(list(KEY)), data, bounds, bounds[:-1] - batch["start"].to_numpy())
+        return texts, bounds[:-1], bounds[1:], bounds[:-1] + batch["lead"].to_numpy()
 
     def places(self, positions: np.ndarray) -> pa.RecordBatch:
         """The document key of each position, and its ``start`` in that document."""
         rows = np.searchsorted(self.bounds, positions, "right") - 1
-        return self.keys.take(rows).append_column("start", pa.array(positions - self.bounds[rows], pa.int32()))
+        return self.keys.take(rows).append_column("start", pa.array(positions - self.origins[rows], pa.int32()))
 
     def stretches(self, starts: np.ndarray, ends: np.ndarray, leads: np.ndarray) -> pa.RecordBatch:
         data = self.data.data
@@ -137,16 +162,27 @@ class _SuffixOrder:
         return _as_strings(np.hstack(parts))
 
 
-def _choose_splitters(texts: DataFrame, order: _SuffixOrder, bucket_bytes: int) -> pa.Table:
-    """Windows of the corpus at even steps of the sort order. The sample itself stays on the cluster."""
+def _choose_splitters(
+    texts: DataFrame, order: _SuffixOrder, bucket_bytes: int, range_buckets: int
+) -> tuple[np.ndarray, DataFrame]:
+    """Windows of the corpus at even steps of the sort order.
+
+    Returns the keys of those between ranges, and all of them by the ``address`` of each range that needs them: its
+    own, and the two below it. Only the former leave the cluster.
+    """
     stride = max(bucket_bytes // _SAMPLES_PER_BUCKET, 1)
-    sample = materialize(texts.mapInArrow(partial(_sample, order, stride), f"{_STRETCH_SCHEMA}, sort_key binary"))
+    sample = materialize(texts.mapInArrow(partial(_sample, order, stride), f"{STRETCH_SCHEMA}, sort_key binary"))
     count, tasks = sample.count(), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(max(count * stride // bucket_bytes, tasks), MAX_BUCKETS)
-    chosen = number_rows(sample, ["sort_key"], "number").where(F.col("number") % (count // buckets + 1) == 0)
-    splitters = chosen.drop("number").distinct().toArrow().sort_by("sort_key")
+    step = count // max(count * stride // bucket_bytes, tasks) + 1
+    buckets = count // step + 1
+    width = max(min(-(-buckets // min(tasks, _CHEAP_RANGES)), range_buckets), -(-buckets // MAX_RANGES))
+    chosen = number_rows(sample, ["sort_key"], "number").where(F.col("number") % step == 0)
     release(sample)
-    return splitters
+
+    borders = chosen.where(F.col("number") % (step * width) == 0).select("sort_key").toArrow()["sort_key"]
+    first, last = (F.expr(f"least(number DIV {step} + {shift}, {buckets - 1}) DIV {width}") for shift in (-1, 1))
+    splitters = chosen.withColumn("address", F.explode(F.sequence(first, last))).drop("number", "sort_key")
+    return np.sort(np.array(borders.to_pylist(), f"S{order.lead_bytes + order.window_bytes + 12}")), splitters
 
 
 def _sample(order: _SuffixOrder, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,23 +198,64 @@ def _sample(order: _SuffixOrder, stride: int, batches: Iterator[pa.RecordBatch])
             yield texts.stretches(starts, starts + order.window_bytes, leads).append_column("sort_key", keys)
 
 
-def _send(order: _SuffixOrder, splitters: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compressed parcels of stretches, by bucket.
+def _send_splitters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from wrap(batch, batch["address"].to_numpy(), _SPLITTERS)
 
-    Stretches that are equal within a batch are settled at once, and only the first of them is sent on.
-    """
-    keys = np.array(splitters["sort_key"].to_pylist(), f"S{order.lead_bytes + order.window_bytes + 12}")
+
+def _send(order: _SuffixOrder, borders: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents as parcels by range."""
     for texts in map(_Texts.of, batches):
-        for starts, ends, leads in _cut_into_stretches(order, texts):
-            codes = texts.stretches(starts, ends, leads)["bytes"].dictionary_encode().indices.to_numpy()
-            copies = tied(codes)
-            spans = _spans(texts, starts[copies], ends[copies])
-            yield from _parcels(spans, spans["text_key"].to_numpy() % (len(keys) + 1), settled=True)
+        for stretches in _cut_into_stretches(order, texts):
+            yield from _deal(order, borders, texts, *stretches)
+
 
-            firsts = np.unique(codes, return_index=True)[1]
-            buckets, *routed = _route(order, keys, texts, starts[firsts], ends[firsts], leads[firsts])
-            for part in bounded_slices(np.arange(len(buckets) + 1), 2 * _STRETCHES_AT_ONCE):
-                yield from _parcels(texts.stretches(*(column[part] for column in routed)), buckets[part], settled=False)
+def _divide(order: _SuffixOrder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parcels of one range as parcels by bucket, numbered among the range's own splitters."""
+    splitters, held, count = [], [], 0
+
+    def deal_held() -> Iterator[pa.RecordBatch]:
+        return _deal(order, _in_order(order, splitters)[0], *_Texts.of_stretches(unwrap(held)))
+
+    for batch in batches:
+        kinds = batch["kind"].to_numpy()
+        splitters += batch["parcel"].filter(kinds == _SPLITTERS).to_pylist()
+        yield batch.filter(kinds != _STRETCHES)
+        for row in np.flatnonzero(kinds == _STRETCHES):
+            held.append(batch["parcel"][row].as_py())
+            if (count := count + batch["rows"][row].as_py()) >= _STRETCHES_AT_ONCE // 2:
+                yield from deal_held()
+                held, count = [], 0
+    if held:
+        yield from deal_held()
+
+
+def _deal(
+    order: _SuffixOrder, keys: np.ndarray, texts: _Texts, starts: np.ndarray, ends: np.ndarray, leads: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Parcels of stretches, addressed by their place among ``keys``.
+
+    Stretches that are equal are settled at once, and only the first of them is sent on.
+    """
+    codes = texts.stretches(starts, ends, leads)["bytes"].dictionary_encode().indices.to_numpy()
+    copies = tied(codes)
+    spans = _settled(texts, starts[copies], ends[copies])
+    yield from wrap(spans, spans["text_key"].to_numpy() % (len(keys) + 1), _SETTLED)
+
+    firsts = np.unique(codes, return_index=True)[1]
+    addresses, *routed = _route(order, keys, texts, starts[firsts], ends[firsts], leads[firsts])
+    for part in bounded_slices(np.arange(len(addresses) + 1), 2 * _STRETCHES_AT_ONCE):
+        yield from wrap(texts.stretches(*(column[part] for column in routed)), addresses[part], _STRETCHES)
+
+
+def _in_order(order: _SuffixOrder, parcels: Iterable[bytes]) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The sorted keys and rows of some parcels of splitters."""
+    splitters = unwrap(parcels)
+    if not len(splitters):
+        return np.zeros(0, "S1"), splitters
+    texts, starts, _, leads = _Texts.of_stretches(splitters)
+    keys = order.keys(texts, starts, leads)
+    return np.sort(keys), splitters.take(np.argsort(keys))
 
 
 def _cut_into_stretches(order: _SuffixOrder, texts: _Texts) -> Iterator[np.ndarray]:
@@ -220,11 +297,10 @@ def _route(
     return np.hstack(routed)
 
 
-def _spans(texts: _Texts, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    """Ascending ranges as spans of their documents, joined where they overlap."""
+def _settled(texts: _Texts, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Ascending ranges as settled rows, joined where they overlap."""
     opens = starts >= np.append(0, ends)[:-1]
-    starts, ends = starts[opens], ends[np.roll(opens, -1)]
-    return _spans_from(texts.places(starts), 0, ends - starts)
+    return texts.stretches(starts[opens], starts[opens], ends[np.roll(opens, -1)])
 
 
 def _spans_from(places: pa.RecordBatch, skip: np.ndarray | int, reach: np.ndarray) -> pa.RecordBatch:
@@ -234,51 +310,38 @@ def _spans_from(places: pa.RecordBatch, skip: np.ndarray | int, reach: np.ndarra
     return spans.append_column("end", pa.array(starts + reach, pa.int32()))
 
 
-def _parcels(rows: pa.RecordBatch, buckets: np.ndarray, settled: bool) -> Iterator[pa.RecordBatch]:
-    addresses, counts = np.unique(buckets, return_counts=True)
-    options, parcels = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False), []
-    for members in np.split(np.argsort(buckets, kind="stable"), np.cumsum(counts))[:-1]:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-            writer.write_batch(rows.take(members))
-        parcels.append(sink.getvalue().to_pybytes())
-    if parcels:
-        yield pa.record_batch(
-            {"bucket": addresses.astype(np.int32), "settled": [settled] * len(parcels), "parcel": parcels}
-        )
-
-
-def _receive(order: _SuffixOrder, splitters: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeated spans in one bucket."""
-    stretches = []
-    for batch in batches:
-        for bucket, settled, parcel in zip(*batch.to_pydict().values()):
-            rows = pa.ipc.open_stream(parcel, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
-            if settled:
-                yield from rows.to_batches()
-            else:
-                stretches.append(rows)
-    if stretches:
-        stretches = pa.concat_tables(stretches)
-        stretches = pa.concat_tables([stretches, *_neighbours(order, splitters, bucket, stretches)]).combine_chunks()
-        yield from _repeats(order, stretches.to_batches()[0])
-
-
-def _neighbours(order: _SuffixOrder, splitters: pa.Table, bucket: int, stretches: pa.Table) -> Iterator[pa.Table]:
+def _receive(order: _SuffixOrder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repeated spans in one range, whose parcels come sorted by kind and bucket."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    splitters = unwrap([])
+    for kind, of_kind in itertools.groupby(rows, key=lambda row: row["kind"]):
+        if kind == _SPLITTERS:
+            splitters = _in_order(order, (row["parcel"] for row in of_kind))[1]
+        elif kind == _SETTLED:
+            while len(spans := unwrap(row["parcel"] for row in itertools.islice(of_kind, 64))):
+                yield _spans_from(spans, 0, spans["lead"].to_numpy())
+        else:
+            for bucket, of_bucket in itertools.groupby(of_kind, key=lambda row: row["address"]):
+                stretches = unwrap(row["parcel"] for row in of_bucket)
+                stretches = pa.concat_batches([stretches, *_neighbours(order, splitters, bucket, stretches)])
+                yield from _repeats(order, stretches)
+
+
+def _neighbours(
+    order: _SuffixOrder, splitters: pa.RecordBatch, bucket: int, stretches: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
     """The nearest splitter on either side of a bucket that is not among its ``stretches``.
 
-    The lower splitter belongs to the bucket, but never arrives if it was settled in its batch. If it did
+    The lower splitter belongs to the bucket, but never arrives if it was settled on its way. If it did
     arrive it must not meet itself, and the splitter before it stands for the windows below.
     """
     lower = bucket - 1
     if lower >= 0 and _holds(order, stretches, splitters.slice(lower, 1).to_pylist()[0]):
         lower -= 1
-    for number in (lower, bucket):
-        if 0 <= number < len(splitters):
-            yield splitters.slice(number, 1).drop_columns("sort_key").cast(stretches.schema)
+    return (splitters.slice(number, 1) for number in (lower, bucket) if 0 <= number < len(splitters))
 
 
-def _holds(order: _SuffixOrder, stretches: pa.Table, window: dict) -> bool:
+def _holds(order: _SuffixOrder, stretches: pa.RecordBatch, window: dict) -> bool:
     """Whether a stretch has the window with this document key and ``start``."""
     skip = window["start"] - stretches["start"].to_numpy()
     covers = (skip >= 0) & (skip <= pc.binary_length(stretches["bytes"]).to_numpy() - order.window_bytes)

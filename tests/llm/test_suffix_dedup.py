@@ -13,8 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clickdex.llm import queries
-from clickdex.llm.suffix_dedup import _receive, _sample, _send, _SuffixOrder, remove_spans, repeated_spans
+from clickdex.llm import queries, suffix_dedup
+from clickdex.llm.suffix_dedup import _sample, _send, _SuffixOrder, remove_spans, repeated_spans
 from clickdex.llm.suffix_sort import suffix_ranks
 from tests.llm.support import bag, documents, prose
 from tests.support.compare import rows_of
@@ -38,6 +38,21 @@ def assert_like_python(spark, rows, size, **options):
     assert bag(cut, "doc_id", "spans", "kept_bytes") == Counter(in_python(rows, size))
 
 
+def by_range(order, splitters, width, batches):
+    """What the shuffle brings to each range of ``width`` buckets."""
+    borders = np.array(splitters["sort_key"].to_pylist()[width - 1 :: width], "S244")
+    sent = pa.Table.from_batches(_send(order, borders, batches))
+    for address in range(len(borders) + 1):
+        own = splitters[max(address * width - 2, 0) : (address + 1) * width]
+        guides = suffix_dedup._send_splitters(own.append_column("address", [[address] * len(own)]).to_batches())
+        yield [*guides, *sent.filter(sent["address"].to_numpy() == address).to_batches()]
+
+
+def by_bucket(order, parcels):
+    divided = list(suffix_dedup._divide(order, parcels))
+    return pa.Table.from_batches(divided).sort_by([("kind", "ascending"), ("address", "ascending")]).to_batches()
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(data=st.lists(st.sampled_from([b"\x00" * 9, b"\xff", b"a", b"ab" * 6])).map(b"".join), depth=st.integers(8, 27))
 def test_multikey_quicksort_ranks_like_sorted(data, depth):
@@ -58,11 +73,14 @@ def test_odd_rows_and_the_exact_length_of_a_repeat(spark, many_tasks):
     assert_like_python(spark, rows, 200)
 
 
-@pytest.mark.parametrize(("size", "alphabet"), [(13, "ab"), (8, "a\x00é"), (41, ("a" * 9, "ab" * 4, "c"))])
-def test_repeats_are_found_across_the_boundaries_of_many_buckets(spark, size, alphabet):
+@pytest.mark.parametrize(
+    ("size", "alphabet", "range_buckets"), [(13, "ab", 256), (8, "a\x00é", 1), (41, ("a" * 9, "ab" * 4, "c"), 7)]
+)
+def test_repeats_are_found_across_the_boundaries_of_many_buckets(spark, size, alphabet, range_buckets):
     chance = random.Random(size)
     rows = [(number, "".join(chance.choices(alphabet, k=chance.randrange(50)))) for number in range(120)]
-    assert_like_python(spark, rows, size, bucket_bytes=sum(len(text) for _, text in rows) // 60)
+    bucket_bytes = sum(len(text) for _, text in rows) // 60
+    assert_like_python(spark, rows, size, bucket_bytes=bucket_bytes, range_buckets=range_buckets)
 
 
 @pytest.mark.parametrize("lone", range(4))
@@ -72,15 +90,31 @@ def test_a_lone_copy_is_found_whichever_windows_are_splitters(lone):
     docs = pa.record_batch({"doc_id": [*copies, 4], "text_key": [7, 7, 7, 7, 8], "text": texts})
     batches = [docs.filter(np.arange(5) != lone), docs.slice(lone, 1)]
     windows = pa.Table.from_batches(_sample(order, 1, [docs])).sort_by("sort_key")
-    for chosen in itertools.product([False, True], repeat=len(windows)):
-        splitters = windows.filter(list(chosen))
-        sent, found = pa.Table.from_batches(_send(order, splitters, batches)), set()
-        for bucket in range(len(splitters) + 1):
-            for spans in _receive(order, splitters, sent.filter(sent["bucket"].to_numpy() == bucket).to_batches()):
+    for width, *chosen in itertools.product([1, 2, 8], *[[False, True]] * len(windows)):
+        found = set()
+        for parcels in by_range(order, windows.filter(chosen), width, batches):
+            for spans in suffix_dedup._receive(order, by_bucket(order, parcels)):
                 found |= {(span["doc_id"], span["start"], span["end"]) for span in spans.to_pylist()}
         assert found == {(doc_id, 0, 200) for doc_id in copies}
 
 
+def test_more_buckets_add_nothing_to_the_shuffle_of_text_and_are_sorted_one_by_one(monkeypatch):
+    order, texts = _SuffixOrder(200, 32), [prose(number, 500) for number in range(300)]
+    docs = pa.record_batch({"doc_id": range(300), "text_key": range(300), "text": texts})
+    windows = pa.Table.from_batches(_sample(order, 64, [docs])).sort_by("sort_key")
+
+    def shuffled(buckets):
+        splitters = windows.take(np.arange(1, buckets) * len(windows) // buckets)
+        return list(by_range(order, splitters, buckets // 8, [docs]))
+
+    few, many = shuffled(8), shuffled(1024)
+    assert [parcels[1:] for parcels in many] == [parcels[1:] for parcels in few]
+    sizes = []
+    monkeypatch.setattr(suffix_dedup, "_repeats", lambda _, stretches: sizes.append(len(stretches)) or ())
+    list(suffix_dedup._receive(order, by_bucket(order, many[3])))
+    assert len(sizes) == 128 and max(sizes) < sum(sizes) / 50
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "short"), (2, "short")]])
 def test_tables_without_any_window(spark, rows):
     assert_like_python(spark, rows, 200)
