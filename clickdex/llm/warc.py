@@ -10,33 +10,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickdex.llm.documents import sized
 from clickdex.sources.scratch import materialize, release
 
 # The headers that a 304 answer may update. All others describe the stored bytes or one connection.
 PERMITTED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
-_BLANK_LINE = "\r\n\r\n"
+_AFTER_BLANK_LINE = r"(?<=\n\r?\n)"
 _URL = r"(?s)^(?:([A-Za-z][A-Za-z0-9+.-]*)://)?(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 _TRACKING_PARAMETER = r"^(?:$|utm_|(?:fbclid|gclid)=)"
 _VALIDATORS = ("etag", "last-modified")
 
+# The characters that never need an escape in a URL, and all that may stand in a path or query (RFC 3986, section 2).
+_UNRESERVED = r"A-Za-z0-9._~\-"
+_ALLOWED = rf"{_UNRESERVED}!$&'()*+,;=:@/?"
+
+_ROW_BYTES = 1024
+
 
 def parse_records(rows: DataFrame, record: str = "record") -> DataFrame:
     """Whole WARC records, one per row as binary or text, as the columns that :func:`resolve_revisits` takes.
 
-    Header names are lowered, folded lines unfolded, and the values of a repeated header joined by commas.
-    Whatever is missing or unreadable is null.
+    The WARC header is read as UTF-8, and lines of either header may end in CRLF or LF. HTTP header names are
+    lowered, folded lines unfolded, and the values of a repeated header joined by commas. Whatever is missing or
+    unreadable is null, and so is the payload of a record that does not state its length or is shorter than that.
     """
     # In ISO-8859-1 a byte is a character, so lengths count bytes and any payload comes back unchanged.
-    parts = F.split(F.decode(F.col(record).cast("binary"), "ISO-8859-1"), _BLANK_LINE, 3)
-    blocks = F.struct(*(F.get("parts", place).alias(name) for place, name in enumerate(("warc", "http", "rest"))))
+    parts = F.split(F.decode(F.col(record).cast("binary"), "ISO-8859-1"), _AFTER_BLANK_LINE, 3)
+    warc, http, rest = (F.get("parts", place) for place in range(3))
+    warc = F.make_valid_utf8(F.encode(warc, "ISO-8859-1").cast("string"))
+    blocks = F.struct(warc.alias("warc"), http.alias("http"), rest.alias("rest"))
     # Spark would copy the splitting into every filter on the fields, but it pushes none through a generator.
     cut = rows.select(parts.alias("parts")).select(F.inline_outer(F.array(blocks)))
 
     def field(name: str) -> Column:
-        return F.nullif(F.regexp_extract("warc", rf"(?i)\r\n{name}:[ \t]*([^\r]*?)[ \t]*(?:\r|\z)", 1), F.lit(""))
+        return F.nullif(F.btrim(F.regexp_extract("warc", rf"(?i)\n{name}:([^\r\n]*)", 1), F.lit(" \t")), F.lit(""))
 
-    payload_bytes = field("Content-Length").try_cast("int") - F.length("http") - len(_BLANK_LINE)
+    stored, size = F.encode("rest", "ISO-8859-1"), field("Content-Length").try_cast("int") - F.length("http")
     return cut.select(
         field("WARC-Record-ID").alias("record_id"),
         field("WARC-Type").alias("warc_type"),
@@ -45,21 +55,26 @@ def parse_records(rows: DataFrame, record: str = "record") -> DataFrame:
         field("WARC-Date").try_cast("timestamp").alias("fetched_at"),
         F.regexp_extract("http", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
         _header_map(F.col("http")).alias("headers"),
-        F.encode(F.left("rest", payload_bytes), "ISO-8859-1").alias("payload"),
+        F.when(size <= F.length(stored), F.substr(stored, F.lit(1), size)).alias("payload"),
     )
 
 
 def canonical_url(url: Column | str) -> Column:
-    """A URL with scheme and host lowered and parameters sorted, less user, default port, tracking and fragment."""
+    """A URL in the normal form of RFC 3986, section 6.2, with parameters sorted, less user, tracking and fragment.
+
+    That form has scheme and host in lower case, no default port and no dot segments, and escapes in upper case, for
+    every character that needs one and for no letter or digit.
+    """
     scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL, group) for group in range(1, 5))
-    site = F.lower(F.concat(scheme, F.lit("://"), host))
-    site = F.regexp_replace(site, r"^(http://.*):80$|^(https://.*):443$", "$1$2")
-    parameters = F.sort_array(F.filter(F.split(query, "&"), lambda each: ~each.rlike(_TRACKING_PARAMETER)))
-    address = F.concat(site, F.when(path == "", "/").otherwise(path))
-    return F.when(host != "", F.concat_ws("?", address, F.nullif(F.array_join(parameters, "&"), F.lit(""))))
+    site = F.lower(F.concat(scheme, F.lit("://"), _with_normal_escapes(F.lower(host))))
+    site = F.regexp_replace(site, r"^(http://.*):80$|^(https://.*):443$|^(.*):$", "$1$2$3")
+    parameters = F.filter(F.split(_with_normal_escapes(query), "&"), lambda each: ~each.rlike(_TRACKING_PARAMETER))
+    address = F.concat(site, F.when(path == "", "/").otherwise(_without_dot_segments(_with_normal_escapes(path))))
+    sorted_query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
+    return F.when(host != "", F.concat_ws("?", address, sorted_query))
 
 
-def resolve_revisits(records: DataFrame) -> DataFrame:
+def resolve_revisits(records: DataFrame, lane_bytes: int = 16 * 1024 * 1024) -> DataFrame:
     """One row per not-modified revisit in ``records``, with what it resolves to.
 
     ``records`` has ``record_id``, ``warc_type``, ``profile``, ``url``, ``fetched_at``, ``status``, a map of
@@ -69,11 +84,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     - ``resolved``: the entity tags agree, or, unless both have one, the modification dates. Only then are
       there merged ``headers`` and a ``payload``.
+    - ``no_payload``: they agree, but the response's payload is null.
     - ``validator_mismatch``: they differ, so the version meant is not the one found.
     - ``no_validator``: the two records have no validator in common.
     - ``no_original``: there is no such response, or the revisit lacks a URL or time.
 
-    Of simultaneous responses the greatest id wins. A repeated revisit gives a repeated row.
+    Of simultaneous responses the greatest id wins. A repeated revisit gives a repeated row, and an empty table
+    no rows. A payload of any length that fits in a row is returned whole. The revisits of one response are divided
+    into lanes that return about ``lane_bytes`` each, so that many tasks serve a busy page.
     """
     is_full = (F.lower("warc_type") == "response") & (F.col("status") == 200)
     is_revisit = (F.lower("warc_type") == "revisit") & F.coalesce(
@@ -84,6 +102,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         canonical_url("url").alias("canonical_url"),
         F.coalesce(is_full, F.lit(False)).alias("is_full"),
         F.xxhash64(F.map_entries("headers"), "payload").alias("version"),
+        F.length("payload").alias("size"),
         F.monotonically_increasing_id().alias("row_no"),
     )
     # Once written down, the row numbers are fixed. Payloads stay out of the as-of join and are fetched by them.
@@ -95,38 +114,55 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     resolution = (
         F.when(F.col("original").isNull(), "no_original")
         .when(agree.isNull(), "no_validator")
-        .when(agree, "resolved")
-        .otherwise("validator_mismatch")
+        .when(~agree, "validator_mismatch")
+        .when(F.col("original.size").isNull(), "no_payload")
+        .otherwise("resolved")
     )
     updates = F.map_filter(own, lambda name, value: name.isin(*PERMITTED_HEADERS) & value.isNotNull())
     merged = F.map_zip_with(stored, updates, lambda _, old, new: F.coalesce(new, old))
 
-    bodies = events.where("is_full").select(F.col("row_no").alias("body_no"), "payload")
+    is_resolved = F.col("resolution") == "resolved"
+    turn = F.expr(f"place DIV greatest({lane_bytes} DIV (original.size + {_ROW_BYTES}L), 1)")
     # Unresolved revisits ask for their own row, which is no body. With null they would all meet in one task.
-    wanted = F.when(agree, F.col("original.row_no")).otherwise(F.col("row_no"))
-    return revisits.join(bodies, wanted == F.col("body_no"), "left").select(
+    wanted = {
+        "body_no": F.when(is_resolved, F.col("original.row_no")).otherwise(F.col("row_no")),
+        "lane": F.when(is_resolved & (F.col("is_carried") | (turn > 0)), F.xxhash64("slice", turn)).otherwise(0),
+    }
+    bodies = events.where("is_full").select(F.col("row_no").alias("body_no"), "payload")
+    return _with_payloads(revisits.withColumn("resolution", resolution).withColumns(wanted), bodies).select(
         "record_id",
         "url",
         "canonical_url",
         "fetched_at",
-        resolution.alias("resolution"),
+        "resolution",
         F.col("original.record_id").alias("original_id"),
         F.col("original.fetched_at").alias("original_at"),
-        F.when(agree, merged).alias("headers"),
+        F.when(is_resolved, merged).alias("headers"),
         "payload",
     )
 
 
+def _with_payloads(revisits: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Join by ``body_no`` and ``lane``. Every body is in lane 0, and is copied to the other lanes that ask for it."""
+    further = materialize(revisits.where("lane <> 0").groupBy("body_no").agg(F.collect_set("lane").alias("lanes")))
+    lanes = F.explode(F.array_append(F.coalesce("lanes", F.array()), F.lit(0).cast("long"))).alias("lane")
+    copies = bodies.join(sized(further), "body_no", "left").select("body_no", lanes, "payload")
+    # Rows grow only in the join, so with no number of tasks adaptive execution would merge the lanes again.
+    tasks, keys = int(revisits.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["body_no", "lane"]
+    return revisits.repartition(tasks, *keys).join(copies.repartition(tasks, *keys).hint("merge"), keys, "left")
+
+
 def _with_latest_original(events: DataFrame) -> DataFrame:
     """The as-of join: each revisit with its ``original``, the last full response before it in its URL's history.
 
     Histories are sorted into slices of even size, so that a busy URL is spread over many tasks. A revisit
-    that finds no response in its own slice takes the last one of the slices before.
+    that finds no response in its own slice takes the last one of the slices before, which ``is_carried``.
+    Its ``place`` counts the URL's records in its ``slice``.
     """
     usable = F.col("is_full") & F.col("canonical_url").isNotNull() & F.col("fetched_at").isNotNull()
     order = "canonical_url", "fetched_at", "is_full", "record_id", "version", "row_no"
     sliced = materialize(events.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
-    response = F.when(usable, F.struct(*order, "headers"))
+    response = F.when(usable, F.struct(*order, "headers", "size"))
 
     # One row per shuffle partition, which bounds both its window and its broadcast.
     lasts = sliced.groupBy("slice").agg(F.max_by(response, F.when(usable, F.struct(*order))).alias("last"))
@@ -134,22 +170,44 @@ def _with_latest_original(events: DataFrame) -> DataFrame:
     carried = lasts.select("slice", F.last("last", ignorenulls=True).over(earlier_slices).alias("carried"))
 
     so_far = Window.partitionBy("canonical_url", "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    revisits = sliced.withColumn("near", F.last(response, ignorenulls=True).over(so_far)).where(~F.col("is_full"))
+    in_slice = {"near": F.last(response, ignorenulls=True).over(so_far), "place": F.row_number().over(so_far)}
+    joined = sliced.withColumns(in_slice).where(~F.col("is_full")).join(F.broadcast(carried), "slice")
     original = F.coalesce("near", F.when(F.col("carried.canonical_url") == F.col("canonical_url"), F.col("carried")))
-    joined = revisits.join(F.broadcast(carried), "slice")
-    revisits = materialize(joined.select(*events.columns, original.alias("original")))
+    found = original.alias("original"), F.col("near").isNull().alias("is_carried")
+    revisits = materialize(joined.select(*events.columns, "slice", "place", *found))
     release(sliced)
     return revisits
 
 
+def _with_normal_escapes(part: Column) -> Column:
+    def normal(piece: Column) -> Column:
+        character = F.decode(F.unhex(F.substr(piece, F.lit(2))), "ISO-8859-1")
+        escape = F.when(character.rlike(f"[{_UNRESERVED}]"), character).otherwise(F.upper(piece))
+        escaped = F.when(piece.rlike("^%.."), escape).otherwise(F.regexp_replace(F.hex(piece), "..", "%$0"))
+        return F.when(piece.rlike(f"^[{_ALLOWED}]"), piece).otherwise(escaped)
+
+    pieces = F.regexp_extract_all(part, F.lit(rf"%(?:\p{{XDigit}}{{2}})?|[{_ALLOWED}]+|[^%{_ALLOWED}]+"), 0)
+    return F.when(part.rlike(f"[^{_ALLOWED}]"), F.array_join(F.transform(pieces, normal), "")).otherwise(part)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(so_far: Column, segment: Column) -> Column:
+        down = F.when(segment == ".", so_far).otherwise(F.concat(so_far, F.lit("/"), segment))
+        return F.when(segment == "..", F.regexp_replace(so_far, "/[^/]*$", "")).otherwise(down)
+
+    # A path that ends in a dot segment names a folder.
+    segments = F.split(F.substr(F.regexp_replace(path, r"/\.\.?$", "$0/"), F.lit(2)), "/")
+    return F.when(path.contains("/."), F.aggregate(segments, F.lit(""), follow)).otherwise(path)
+
+
 def _validator(headers: Column, name: str) -> Column:
     """A validator for weak comparison, which is the kind that conditional GET requests use."""
     return F.nullif(F.regexp_replace(F.trim(headers[name]), "^W/", ""), F.lit(""))
 
 
 def _header_map(head: Column) -> Column:
-    unfolded = F.regexp_replace(head, r"\r\n[ \t]+", " ")
-    names, values = (F.regexp_extract_all(unfolded, F.lit(r"\r\n([^:\r]+):([^\r]*)"), group) for group in (1, 2))
+    unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
+    names, values = (F.regexp_extract_all(unfolded, F.lit(r"\n([^:\n]+):([^\r\n]*)"), group) for group in (1, 2))
 
     def add(headers: Column, line: Column) -> Column:
         entry = F.create_map(F.lower(F.trim(line["name"])), F.btrim(line["value"], F.lit(" \t")))

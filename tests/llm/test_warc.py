@@ -1,6 +1,7 @@
 """Revisit resolution on a crawl that is made up for the tests."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -71,8 +72,42 @@ def test_a_busy_url_resolves_as_a_search_of_its_history_does(spark, many_tasks):
     assert rows_of(resolve(spark, records).select("record_id", "original_id", "payload")) == expected
 
 
+def test_records_as_other_crawlers_write_them(spark):
+    tag, usual_head, bare_head = ['ETag: "1"'], b'X\r\nETag: "1"\r\n\r\n', b'Fine\nETag: "1"\n\n'
+    records = [
+        record("accent-full", 1, tag, b"accent", url=f"{URL}caf%c3%a9"),
+        record("accent", 2, tag, url=f"{URL}x/../café"),
+        record("lf-full", 1, tag, b"l\n\nf", url=f"{URL}lf").replace(usual_head, bare_head),
+        record("lf", 2, tag, url=f"{URL}lf"),
+        record("unmeasured-full", 1, tag, b"body", url=f"{URL}u").replace(b"Content-Length", b"Other"),
+        record("unmeasured", 2, tag, url=f"{URL}u"),
+        record("cut-full", 1, tag, b"a long body", url=f"{URL}c")[:-9],
+        record("cut", 2, tag, url=f"{URL}c"),
+        record("empty-full", 1, tag, b"", url=f"{URL}e"),
+        record("empty", 2, tag, url=f"{URL}e"),
+    ]
+    assert rows_of(resolve(spark, records).select("record_id", "url", "resolution", "payload")) == [
+        ("accent", "http://a.example/x/../café", "resolved", b"accent"),
+        ("cut", "http://a.example/c", "no_payload", None),
+        ("empty", "http://a.example/e", "resolved", b""),
+        ("lf", "http://a.example/lf", "resolved", b"l\n\nf"),
+        ("unmeasured", "http://a.example/u", "no_payload", None),
+    ]
+
+
+def test_the_revisits_of_one_page_come_from_several_tasks(spark):
+    body = random.Random(1).randbytes(20_000)
+    records = [record("full", 0, ['ETag: "1"'], body), *(record(at, at, ['ETag: "1"']) for at in range(1, 8001))]
+    tasks = resolve(spark, records).select(F.spark_partition_id().alias("task"), F.col("payload") == body).collect()
+    assert len(tasks) == 8000 and all(whole for _, whole in tasks)
+    assert max(Counter(task for task, _ in tasks).values()) < 5000
+
+
 def test_canonical_urls(spark):
     spellings = {
+        "http://a.example/a%2fb%7E%41?q=%e2%82%ac": "http://a.example/a%2Fb~A?q=%E2%82%AC",
+        "http://%41.example:/café 100%/😀": "http://a.example/caf%C3%A9%20100%25/%F0%9F%98%80",
+        "http://a.example/a/b/../%2E%2e/../c/./.d//e/..": "http://a.example/c/.d//",
         " HTTPS://me@A.Example:443?utm_source=x&b=2&a=1&#top": "https://a.example/?a=1&b=2",
         "https://a.example:80/Path/?gclid=1": "https://a.example:80/Path/",
         "http://a.example:8080/a@b": "http://a.example:8080/a@b",
