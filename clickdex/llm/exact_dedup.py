@@ -126,14 +126,16 @@ def _propose_keepers(documents: DataFrame) -> DataFrame:
 def _differing(docs: DataFrame, members: DataFrame, chunk_bytes: int) -> DataFrame:
     """The keys of the members that have a chunk unlike their keeper's. Their lengths are known to be equal."""
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    roles = members.select(*KEY, *_KEEPER, "kept", F.least("lanes", F.lit(4 * tasks)).alias("lanes"))
-    chunks = materialize(_chunks(join_facts(keyed_texts(docs), sized(roles), "inner"), chunk_bytes))
+    roles = members.select(*KEY, *_KEEPER, "kept", "rows", F.least("lanes", F.lit(4 * tasks)).alias("lanes"))
+    stored = materialize(_chunks(join_facts(keyed_texts(docs), sized(roles), "inner"), chunk_bytes))
+    # Each repeat of a keeper would meet each repeat of a copy, so a repeated row's chunks count once.
+    chunks = stored.where(F.col("rows") == 1).union(stored.where(F.col("rows") > 1).distinct())
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
     originals = chunks.where("kept").select(*_KEEPER, "offset", F.col("chunk").alias("original"), every_lane)
     copies = chunks.where(~F.col("kept")).withColumn("lane", F.pmod(F.xxhash64(*KEY), "lanes"))
     pairs = join_null_safe(copies, originals.hint("merge"), [*_KEEPER, "offset", "lane"])
     differing = materialize(pairs.where(F.col("chunk") != F.col("original")).select(*KEY).distinct())
-    release(chunks)
+    release(stored)
     return differing
 
 

@@ -1,5 +1,6 @@
 """Exact dedup against grouping by the text itself."""
 
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -41,6 +42,16 @@ def test_exactly_one_row_of_each_text_stays(spark):
     assert bag(kept, "doc_id", "text") == Counter((doc_id, text) for text, (doc_id, _) in groups_of(ROWS).items())
 
 
+def test_repeated_rows_take_no_longer_than_distinct_ones(spark):
+    def seconds(doc_id):
+        began = time.monotonic()
+        marked = mark_copies(spark.range(200_000).selectExpr(f"{doc_id} AS doc_id", "'one text' AS text"))
+        assert rows_of(marked.groupBy("group_size").count()) == [(200_000, 200_000)]
+        return time.monotonic() - began
+
+    assert 3 * seconds("id") > seconds("id % 2")
+
+
 def test_colliding_fingerprints_merge_nothing(spark):
     rows = list(enumerate(["abcd", "abdc", "abcd", "bacd", "abdc"]))
     sums_only = Fingerprinter(chunk_bytes=2, bases=(1, 1))
