@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ _SLICE = "_slice"
 _PLACE = "_place_in_slice"
 _CARRIED = "_is_carried"
 _ROWS_PER_PARTITION_ID = 1 << 33
+_SAMPLES_PER_SLICE = 100
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -81,6 +84,20 @@ def with_successor(rows: DataFrame, keys: Sequence[str], order: Sequence[str], v
     return followed.dropna(subset=_PLACE).select(*rows.columns, name)
 
 
+def sort_stored(rows: DataFrame, key: str, tie_breaker: str) -> DataFrame:
+    """Sort a stored table by an integer ``key`` that is never null. Equal keys are divided by ``tie_breaker``.
+
+    Spark's own sort reads whole rows to draw its sample. This one reads two columns, and the rest only once.
+    """
+    count, tasks = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.withColumn(_PLACE, F.col(key) + F.pmod(F.xxhash64(tie_breaker), F.lit(2**20)) / 2**20)
+    sample = placed.select(_PLACE).sample(min(tasks * _SAMPLES_PER_SLICE / max(count, 1), 1.0), seed=0).toArrow()
+    cuts = np.unique(np.sort(sample[_PLACE].to_numpy())[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]).tolist() or [0.0]
+    sliced = Bucketizer(splits=[-np.inf, *cuts, np.inf], inputCol=_PLACE, outputCol=_SLICE).transform(placed)
+    spread = sliced.drop(_PLACE).repartitionById(len(cuts) + 1, F.col(_SLICE).cast("int"))
+    return spread.sortWithinPartitions(key).select(*rows.columns)
+
+
 def _sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """One slice per shuffle partition. The cuts come from a sample, so the result is written down."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

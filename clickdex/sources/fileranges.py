@@ -1,154 +1,238 @@
-"""Text files that tasks read in byte ranges, because Spark's text source does not tell where a line starts.
+"""Lines with their place in their file, which Spark's text source does not tell.
 
-A path may name a file, a folder or a pattern with ``*``, ``?``, ``[ab]`` and ``{a,b}``, on any file system
-that Arrow can reach from the executors. Folders are read with all their subfolders. A file is skipped if
-and only if its own name starts with ``_`` or ``.``. A compressed file is one range, which is streamed.
+Files become a table of *pieces*, and tasks cut each piece into lines:
+
+- A small file is one piece, whose bytes Spark's binary source delivers.
+- A large plain file is a ``sequence`` of byte ranges, and a large compressed one a single stream, which tasks open.
+- Where tasks cannot open files themselves, Spark's text source delivers large plain files in runs of lines, and its
+  binary source compressed ones, which it can up to 2 GB.
+
+Lines end at LF, CRLF or CR. Offsets count uncompressed bytes, and a byte-order mark stays in the first line.
 """
 
 from __future__ import annotations
 
-import fnmatch
-import posixpath
+import itertools
 import re
-from collections.abc import Iterator
-from functools import partial
-from urllib.parse import quote
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickdex.sources import filesystem
+from clickdex.functions.text import base_name
+from clickdex.sources import codecs
+from clickdex.sources.direct import DirectFolder
+from clickdex.sources.inputfiles import InputFiles, file_columns, unquoted
+from clickdex.sources.scratch import materialize
 
 SPLIT_BYTES = 128 * 1024 * 1024
 
-_CODECS = {".gz": "gzip", ".gzip": "gzip", ".deflate": "gzip", ".bz2": "bz2", ".zst": "zstd", ".zstd": "zstd"}
-_UNREADABLE_CODECS = (".lz4", ".snappy")
-_BLOCK_BYTES = 1024 * 1024
-_OPEN_COST_BYTES = 4096
+# What can be had of a line. ``line_no`` counts from 1 within the piece that begins at ``start``.
+LINE_COLUMNS = {
+    "path": "string",
+    "file_no": "bigint",
+    "start": "bigint",
+    "line_no": "bigint",
+    "byte_offset": "bigint",
+    "line_text": "binary",
+    "line_end": "string",
+    "damage": "string",
+}
+
+_SMALL_BYTES = 16 * 1024 * 1024
+_RUN_LINES = 1024
+_BYTE_ORDER_MARK = "﻿".encode()
 _LF, _CR = b"\n\r"
 
 
-def arrow_location(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
-    """The file system that Spark would take ``path`` to be on, in a form that tasks can use, and the path on it."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", filesystem.qualified(spark, path)), safe="/:@"))
+def read_named_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``line_text`` of each line under ``path``. Only the lines of strays pass through Python."""
+    files, parts = InputFiles(spark, path, "text"), []
+    if files.ordinary is not None:
+        parts.append(files.ordinary.select(unquoted("_metadata.file_name"), "value"))
+    if files.strays is not None or not parts:
+        lines = _cut(files, _ranges(spark, [files.strays], SPLIT_BYTES), ["path", "line_text"])
+        parts.append(lines.select(base_name("path"), "line_text"))
+    return reduce(DataFrame.union, parts).toDF("file_name", "line_text")
 
 
-def read_blocks(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The text under ``path`` as rows of ``file_name`` and ``block_text``, which is some whole lines."""
-    blocks = _scan(spark, path, split_bytes, _as_blocks, "file_name string, block_text binary")
-    return blocks.withColumn("block_text", F.col("block_text").cast("string"))
+def read_lines_with_offsets(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """One row per line under ``path``: its ``byte_offset`` in its file, ``line_text``, and a hash as ``file_no``."""
+    return placed_lines(InputFiles(spark, path), ["byte_offset", "line_text", "file_no"], split_bytes)
 
 
-def read_lines_with_offsets(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """One row per line under ``path``: its ``byte_offset`` in its own file, ``line_text`` and a ``file_no``.
+def placed_lines(
+    files: InputFiles, columns: Sequence[str], split_bytes: int = SPLIT_BYTES, wanted: Column | None = None
+) -> DataFrame:
+    """Some ``LINE_COLUMNS`` of each line, in tasks of about ``split_bytes``.
 
-    Large files are cut, and small ones combined, into tasks of up to about ``split_bytes``.
+    ``wanted`` is a condition on :func:`file_columns`, and other files are not opened. A file that cannot be decoded
+    fails the job, unless ``damage`` is among the columns: then it gives no line, but one row with the reason.
+    """
+    wanted = F.lit(True) if wanted is None else wanted
+    pieces, opened = [], [] if files.strays is None else [files.strays.where(wanted)]
+    if files.ordinary is not None:
+        listed = files.ordinary.select(*file_columns(), "content").where(wanted)
+        is_delivered = F.col("size") <= min(split_bytes, _SMALL_BYTES)
+        if files.folder is None:
+            is_delivered |= codecs.is_compressed("path")
+            pieces.append(_runs_of_lines(files, wanted & ~is_delivered))
+        else:
+            opened.append(listed.where(~is_delivered).drop("content"))
+        pieces.append(_pieces(listed.where(is_delivered), F.lit(0), content=F.col("content")))
+    pieces.append(_ranges(files.spark, opened, split_bytes))
+    return _cut(files, reduce(DataFrame.union, pieces), columns)
+
+
+def _pieces(rows: DataFrame, start: Column, end: Column | None = None, content: Column | None = None) -> DataFrame:
+    """The lines that begin from ``start`` to before any ``end``. ``content`` is what the file holds from ``start``."""
+    bounds = start.cast("long").alias("start"), F.lit(end).cast("long").alias("end")
+    return rows.select("path", *bounds, F.lit(content).cast("binary").alias("content"))
+
+
+def _ranges(spark: SparkSession, listings: Sequence[DataFrame | None], split_bytes: int) -> DataFrame:
+    nothing = spark.range(0).selectExpr("'' AS path", "id AS size", "id AS modified").limit(0)
+    listing = reduce(DataFrame.union, (each for each in listings if each is not None), nothing)
+    total = listing.agg(F.sum("size")).first()[0]
+    if not total:
+        return _pieces(nothing, F.lit(0))
+    step = F.lit(length := min(split_bytes, max(total // spark.sparkContext.defaultParallelism, codecs.CHUNK_BYTES)))
+    is_plain = ~codecs.is_compressed("path")
+    starts = F.sequence(F.lit(0), F.when(is_plain, F.col("size") - 1).otherwise(0), step)
+    ranges = listing.withColumn("start", F.explode(starts))
+    tasks = -(-total // max(length, codecs.CHUNK_BYTES))
+    return _pieces(ranges, F.col("start"), F.when(is_plain, F.col("start") + step)).repartition(tasks)
+
+
+def _runs_of_lines(files: InputFiles, wanted: Column) -> DataFrame:
+    """Plain files as Spark's text source reads them at line feeds alone, with their bytes restored.
+
+    That source drops a byte-order mark and does not tell whether the last line was ended. The file's size tells both.
     """
-    lines = _scan(spark, path, split_bytes, _as_lines, "byte_offset bigint, line_text binary, file_no bigint")
+    split = F.col("_metadata.file_block_start").alias("split")
+    lines = files.scan("text", lineSep="\n").select(*file_columns(), split, "value").where(wanted)
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.col("value").cast("binary").alias("value"))))
+    runs = materialize(
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .groupBy("path", "size", "split", F.expr(f"place DIV {_RUN_LINES}").alias("run"))
+        .agg(F.concat(F.array_join(in_order["value"].cast("array<string>"), "\n"), F.lit("\n")).alias("content"))
+        .withColumns({"content": F.col("content").cast("binary"), "bytes": F.octet_length("content")})
+    )
+    of_file = Window.partitionBy("path")
+    before = F.sum("bytes").over(of_file.orderBy("split", "run")) - F.col("bytes")
+    mark = F.when(F.sum("bytes").over(of_file) < F.col("size"), _BYTE_ORDER_MARK).otherwise(b"")
+    places = runs.select("path", "split", "run", before.alias("before"), mark.alias("mark"))
+
+    is_first = F.col("before") == 0
+    start = F.when(is_first, 0).otherwise(F.col("before") + F.length("mark"))
+    content = F.when(is_first, F.concat("mark", "content")).otherwise(F.col("content"))
+    within_file = F.substr(content, F.lit(1), F.least(F.col("size") - start, F.length(content)).cast("int"))
+    return _pieces(runs.join(places.hint("merge"), ["path", "split", "run"]), start, content=within_file)
+
+
+def _cut(files: InputFiles, pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+    names = {"file_no": F.xxhash64("path"), "suffix": F.when(codecs.is_compressed("path"), codecs.suffix_of("path"))}
+    schema = ", ".join(f"{name} {LINE_COLUMNS[name]}" for name in columns)
+    lines = pieces.withColumns(names).mapInArrow(_Cutter(files.folder, tuple(columns)).lines, schema)
     return lines.withColumn("line_text", F.col("line_text").cast("string"))
 
 
-def _scan(spark: SparkSession, path: str, split_bytes: int, shape, schema: str) -> DataFrame:
-    system, pattern = arrow_location(spark, path)
-    files = list(_visible_files(system, pattern))
-    if unreadable := [file.path for file in files if file.path.endswith(_UNREADABLE_CODECS)]:
-        raise ValueError(f"{unreadable[0]} cannot be read: the known compressions are {', '.join(_CODECS)}")
-
-    total = sum(file.size + _OPEN_COST_BYTES for file in files)
-    task_bytes = max(min(split_bytes, total // spark.sparkContext.defaultParallelism + 1), 1)
-    ranges, cost = [], 0
-    for number, file in enumerate(files):
-        codec = _CODECS.get(posixpath.splitext(file.path)[1])
-        length = np.iinfo(np.int64).max if codec else task_bytes
-        for start in range(0, file.size, length):
-            task = cost // max(task_bytes, _BLOCK_BYTES)
-            ranges.append((task, number, file.path, codec, start, start + length))
-            cost += min(length, file.size - start) + _OPEN_COST_BYTES
-
-    names = {"task": "int32", "file_no": "int64", "path": "string", "codec": "string", "start": "int64", "end": "int64"}
-    table = pa.Table.from_struct_array(pa.array(ranges, pa.struct(names.items())))
-    tasks = spark.createDataFrame(table).repartitionById(ranges[-1][0] + 1 if ranges else 1, "task")
-    return tasks.mapInArrow(partial(_read, system, shape), schema)
-
-
-def _visible_files(system: FileSystem, pattern: str) -> Iterator[FileInfo]:
-    matches = {info.path: info for each in _alternatives(pattern) for info in _matches(system, each)}
-    if not matches:
-        raise FileNotFoundError(f"nothing matches {pattern}")
-    for match in matches.values():
-        below = [match] if match.is_file else system.get_file_info(FileSelector(match.path, recursive=True))
-        yield from (info for info in below if info.is_file and not info.base_name.startswith(("_", ".")))
-
-
-def _alternatives(pattern: str) -> list[str]:
-    if not (braces := re.search(r"\{([^{}]*,[^{}]*)\}", pattern)):
-        return [pattern]
-    head, tail = pattern[: braces.start()], pattern[braces.end() :]
-    return [pattern, *(each for choice in braces[1].split(",") for each in _alternatives(head + choice + tail))]
-
-
-def _matches(system: FileSystem, pattern: str) -> list[FileInfo]:
-    if (literal := system.get_file_info(pattern)).type != FileType.NotFound:
-        return [literal]
-    parent, name = posixpath.split(pattern)
-    folders = [info for info in _matches(system, parent) if not info.is_file] if re.search(r"[*?[]", pattern) else []
-    entries = (info for folder in folders for info in system.get_file_info(FileSelector(folder.path)))
-    return [info for info in entries if fnmatch.fnmatchcase(info.base_name, name)]
-
-
-def _read(system: FileSystem, shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for each in (each for batch in batches for each in batch.to_pylist()):
-        for offset, block in _whole_lines(system, each["path"], each["codec"], each["start"], each["end"]):
-            held.append((each["file_no"], posixpath.basename(each["path"]), offset, block))
-            if (size := size + len(block)) >= _BLOCK_BYTES:
-                yield shape(*zip(*held))
-                held, size = [], 0
-    if held:
-        yield shape(*zip(*held))
-
-
-def _whole_lines(system: FileSystem, path: str, codec: str | None, start: int, end: int) -> Iterator[tuple[int, bytes]]:
-    """The lines that begin from ``start`` to before ``end``, in blocks, each with its offset."""
-    line_end = re.compile(rb"\r\n?|\n|\Z")
-    # The byte before the range tells whether a line begins at its start.
-    position, held = max(start - 1, 0), bytearray()
-    with system.open_input_stream(path, codec) if codec else system.open_input_file(path) as stream:
-        if position:
-            stream.seek(position)
-        while position < end:
-            more = stream.read(min(_BLOCK_BYTES, end - position + _OPEN_COST_BYTES + len(held)))
-            held += more
-            unseen = max(len(held) - len(more) - 1, 0)
-            whole = max(held.rfind(_LF, unseen), held.rfind(_CR, unseen, -1)) + 1 if more else len(held)
-            first = line_end.search(held, 0, whole).end() if position < start else 0
-            last = line_end.search(held, min(end - position - 1, whole), whole).end()
-            if first < last:
-                yield position + first, bytes(held[first:last])
-            if not more:
-                return
-            del held[:whole]
-            position += whole
-
-
-def _as_blocks(file_numbers: tuple, names: tuple, offsets: tuple, blocks: tuple) -> pa.RecordBatch:
-    return pa.record_batch({"file_name": names, "block_text": blocks})
-
-
-def _as_lines(file_numbers: tuple, names: tuple, offsets: tuple, blocks: tuple) -> pa.RecordBatch:
-    data, bounds = np.frombuffer(b"".join(blocks), np.uint8), np.cumsum([0, *map(len, blocks)])
-    is_lf, is_cr = data == _LF, data == _CR
-    begins = np.append(True, is_lf | (is_cr & ~np.append(is_lf[1:], False)))
-    begins[bounds] = True
-    starts = np.flatnonzero(begins)
-
-    text_bounds = starts - np.searchsorted(np.flatnonzero(is_lf | is_cr), starts)
-    buffers = [None, pa.py_buffer(text_bounds), pa.py_buffer(data[~(is_lf | is_cr)])]
-    texts = pc.cast(pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers), pa.binary())
-    block = np.searchsorted(bounds, starts[:-1], "right") - 1
-    byte_offsets = starts[:-1] - bounds[block] + np.array(offsets)[block]
-    return pa.record_batch({"byte_offset": byte_offsets, "line_text": texts, "file_no": np.array(file_numbers)[block]})
+@dataclass(frozen=True)
+class _Cutter:
+    folder: DirectFolder | None
+    columns: tuple[str, ...]
+
+    def lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for piece in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+            chunks = self._chunks(piece)
+            if piece["suffix"] and "damage" in self.columns:
+                chunks, damage = self._tested(piece)
+                if damage:
+                    yield self._damage(piece | {"damage": damage})
+            line_no = 1
+            for offset, block in _whole_lines(chunks, _first_byte(piece), piece["start"], piece["end"] or 2**62):
+                held.append((piece["path"], piece["file_no"], piece["start"], line_no, offset, block))
+                if "line_no" in self.columns:
+                    line_no += block.count(_LF) + block.count(_CR) - block.count(b"\r\n")
+                if (size := size + len(block)) >= codecs.CHUNK_BYTES:
+                    yield self._split(*zip(*held))
+                    held, size = [], 0
+        if held:
+            yield self._split(*zip(*held))
+
+    def _chunks(self, piece: dict, decode: bool = True) -> Iterator[bytes]:
+        if piece["content"] is None:
+            raw = self.folder.system.open_input_file(self.folder.location_of(piece["path"]))
+            raw.seek(_first_byte(piece))
+        else:
+            raw = pa.BufferReader(piece["content"])
+        with raw:
+            try:
+                yield from codecs.decoded(raw, decode and piece["suffix"] or "")
+            except OSError as error:
+                raise OSError(f"{piece['path']}: {error}") from error
+
+    def _tested(self, piece: dict) -> tuple[Iterable[bytes], str | None]:
+        """A compressed file's chunks, or none and what is wrong with it. One too long to hold is decoded twice."""
+        held, size = [], 0
+        try:
+            for chunk in self._chunks(piece):
+                if (size := size + len(chunk)) <= 2 * _SMALL_BYTES:
+                    held.append(chunk)
+        except OSError as error:
+            # A failure of the storage is no damage. It comes up again here, and Spark tries the task anew.
+            sum(map(len, self._chunks(piece, decode=False)))
+            return [], str(error.__cause__)
+        return held if size <= 2 * _SMALL_BYTES else self._chunks(piece), None
+
+    def _damage(self, piece: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([piece], self._split([""], [0], [0], [0], [0], [b"\n"]).schema)
+
+    def _split(self, *per_block: Sequence) -> pa.RecordBatch:
+        paths, file_numbers, piece_starts, line_numbers, offsets, blocks = per_block
+        data, bounds = np.frombuffer(b"".join(blocks), np.uint8), np.cumsum([0, *map(len, blocks)])
+        is_lf, is_cr = data == _LF, data == _CR
+        begins = np.append(True, is_lf | (is_cr & ~np.append(is_lf[1:], False)))
+        begins[bounds] = True
+        starts = np.flatnonzero(begins)
+        block = np.searchsorted(bounds, starts[:-1], "right") - 1
+
+        skipped = np.searchsorted(np.flatnonzero(is_lf | is_cr), starts)
+        buffers = [None, pa.py_buffer(starts - skipped), pa.py_buffer(data[~(is_lf | is_cr)])]
+        columns: dict[str, Callable] = {
+            "path": lambda: pa.array(paths).take(block),
+            "file_no": lambda: np.array(file_numbers)[block],
+            "start": lambda: np.array(piece_starts)[block],
+            "line_no": lambda: np.arange(len(block)) + (line_numbers - np.searchsorted(starts, bounds[:-1]))[block],
+            "byte_offset": lambda: starts[:-1] + (offsets - bounds[:-1])[block],
+            "line_text": lambda: pa.Array.from_buffers(pa.large_binary(), len(block), buffers).cast(pa.binary()),
+            "line_end": lambda: pa.array([None, "\n", "\r\n", "\r"]).take(np.diff(skipped) + 2 * is_cr[starts[1:] - 1]),
+            "damage": lambda: pa.nulls(len(block), pa.string()),
+        }
+        return pa.record_batch({name: columns[name]() for name in self.columns})
+
+
+def _first_byte(piece: dict) -> int:
+    """A range is read from the byte before it, which tells whether a line begins at its start."""
+    return max(piece["start"] - (piece["content"] is None), 0)
+
+
+def _whole_lines(chunks: Iterable[bytes], position: int, start: int, end: int) -> Iterator[tuple[int, bytes]]:
+    """Of the bytes from ``position`` on, the lines that begin from ``start`` to before ``end``, in blocks by offset."""
+    line_end, held = re.compile(rb"\r\n?|\n|\Z"), bytearray()
+    for more in itertools.chain(filter(None, chunks), [b""]):
+        held += more
+        unseen = max(len(held) - len(more) - 1, 0)
+        whole = max(held.rfind(_LF, unseen), held.rfind(_CR, unseen, -1)) + 1 if more else len(held)
+        first = line_end.search(held, 0, whole).end() if position < start else 0
+        last = line_end.search(held, min(end - position - 1, whole), whole).end()
+        if first < last:
+            yield position + first, bytes(held[first:last])
+        del held[:whole]
+        if (position := position + whole) >= end:
+            return

@@ -8,9 +8,22 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _configuration(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    location = _hadoop(spark, "Path")(path)
+    return location.getFileSystem(_configuration(spark)), location
+
+
+def settings(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's storage settings whose names start with ``prefix``."""
+    return {prefix + name: value for name, value in _configuration(spark).getPropsWithPrefix(prefix).items()}
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -19,6 +32,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """The scheme, authority and path of an existing file or folder, behind any mount table."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
+    uri = system.resolvePath(location).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
+
+def pattern_steps(spark: SparkSession, pattern: str) -> list[list[str]]:
+    """How Hadoop reads a relative pattern: for each of its alternatives, a regular expression per name."""
+    alternatives = (filter(None, each.split("/")) for each in _hadoop(spark, "GlobExpander").expand(pattern))
+    return [[_hadoop(spark, "GlobPattern").compile(name).pattern() for name in names] for names in alternatives]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -26,9 +54,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, or in all that match a pattern, sorted by path; none if there is no such folder."""
-    system, pattern = _locate(spark, f"{folder}/*")
-    return [entry.getPath().getName() for entry in system.globStatus(pattern)]
+    """The sorted names in a folder; none if there is no such folder."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location) or not (paths := _hadoop(spark, "FileUtil").stat2Paths(system.listStatus(location))):
+        return []
+    # Fetched as one text, because a call to the JVM for each name would take longer than the listing.
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(f",{listed}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -38,13 +70,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small file."""
-    system, location = _locate(spark, path)
-    with closing(system.open(location)) as stream:
-        return stream.readAllBytes().decode()
-
-
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, location = _locate(spark, path)

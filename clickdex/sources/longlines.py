@@ -2,7 +2,8 @@
 
 Only the counted rows are shuffled. They are sorted into slices by key and item, and each task expands its
 own as it writes. A slice's first and last line may go on in other slices, so they are written as pieces,
-which a second step copies together. Every line thus lies whole in one part file.
+which a second step copies together. Every line thus lies whole in one part file. On a file system that tasks
+cannot reach directly, Spark's own sink writes the same bytes, and there a line has to fit in a row.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickdex.sources.fileranges import arrow_location
+from clickdex.sources.direct import direct_folder
 from clickdex.sources.filesystem import TemporaryFolder
 from clickdex.sources.textfiles import drafted
 
@@ -37,18 +38,31 @@ def write_long_lines(rows: DataFrame, path: str, fragment_bytes: int = FRAGMENT_
     spark = rows.sparkSession
     with drafted(spark, path) as draft:
         pieces = TemporaryFolder(spark, draft)
-        writer = _Writer(*arrow_location(spark, pieces.path), fragment_bytes)
-        counted = rows.select(F.col("key").cast("binary"), F.col("item").cast("binary"), F.col("count").cast("long"))
-        sliced = counted.repartitionByRange("key", "item").sortWithinPartitions("key", "item")
-        sliced = sliced.withColumn("item", F.concat("item", F.lit(b" ")))
-        # There are two pieces to a slice at most, which bounds these lists.
-        names = sliced.mapInArrow(writer.write_slice, "key binary, name string").groupBy("key")
-        names = names.agg(F.sort_array(F.collect_list("name")).alias("names"))
-        joined = names.repartition(spark.sparkContext.defaultParallelism).mapInArrow(writer.join_pieces, "key binary")
-        joined.write.format("noop").mode("append").save()
+        if folder := direct_folder(spark, pieces.path):
+            _write_in_pieces(rows, _Writer(folder.system, folder.location, fragment_bytes))
+        else:
+            _whole_lines(rows).write.mode("append").text(draft)
         pieces.remove()
 
 
+def _write_in_pieces(rows: DataFrame, writer: _Writer) -> None:
+    counted = rows.select(F.col("key").cast("binary"), F.col("item").cast("binary"), F.col("count").cast("long"))
+    sliced = counted.repartitionByRange("key", "item").sortWithinPartitions("key", "item")
+    sliced = sliced.withColumn("item", F.concat("item", F.lit(b" ")))
+    # There are two pieces to a slice at most, which bounds these lists.
+    names = sliced.mapInArrow(writer.write_slice, "key binary, name string").groupBy("key")
+    names = names.agg(F.sort_array(F.collect_list("name")).alias("names"))
+    spread = names.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    spread.mapInArrow(writer.join_pieces, "key binary").write.format("noop").mode("append").save()
+
+
+def _whole_lines(rows: DataFrame) -> DataFrame:
+    items = F.sort_array(F.collect_list(F.struct("item", F.col("count").cast("int").alias("count"))))
+    runs = F.transform(items, lambda each: F.repeat(F.concat(each["item"], F.lit(" ")), each["count"]))
+    lines = rows.groupBy("key").agg(F.array_join(runs, "").alias("items"))
+    return lines.orderBy("key").select(F.concat_ws("\t", "key", "items"))
+
+
 @dataclass(frozen=True)
 class _Writer:
     system: FileSystem

@@ -9,33 +9,35 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickdex.functions.text import is_hidden
+from clickdex.operators.ordering import sort_stored
 from clickdex.sources import filesystem
 
 _SPLIT_ROWS = "_split/rows"
 
 
-def _scan(spark: SparkSession, file_format: str, paths: tuple[str, ...]) -> DataFrame:
-    files = spark.read.format(file_format).option("recursiveFileLookup", "true").load(list(paths))
+def scan_files(spark: SparkSession, file_format: str, paths: Sequence[str], **options: str) -> DataFrame:
+    """The visible files under any of ``paths``, through one of Spark's sources."""
+    files = spark.read.load(list(paths), file_format, recursiveFileLookup="true", **options)
     # Spark's own listing lets a few hidden names through, such as _metadata and _key=value.
     return files.where(~is_hidden(F.col("_metadata.file_name")))
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """The ``line_text`` of each line under any of ``paths``."""
-    return _scan(spark, "text", paths).toDF("line_text")
+    return scan_files(spark, "text", paths).toDF("line_text")
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A text that changes when a file under ``paths`` is added, removed or written to."""
     stamp = F.xxhash64("path", "length", "modificationTime").cast("decimal(38, 0)")
-    count, total = _scan(spark, "binaryFile", paths).agg(F.count("*"), F.sum(stamp)).first()
+    count, total = scan_files(spark, "binaryFile", paths).agg(F.count("*"), F.sum(stamp)).first()
     return f"{count}-{int(total or 0) % 2**64:016x}"
 
 
@@ -60,12 +62,12 @@ def write_report(
 ) -> None:
     """Write unquoted ``key<TAB>value`` lines, sorted by key across the folder's part files.
 
-    The folder appears only once it is complete, and must not exist. Where keys repeat, a
-    ``tie_breaker`` column lets the rows of one key be divided among several tasks. With
+    The folder appears only once it is complete, and must not exist. Where a stored table repeats numeric
+    keys, a ``tie_breaker`` column lets the rows of one key be divided among several tasks. With
     ``line_feeds_in_key``, the rows that take several lines are also listed in a hidden table for the reader.
     """
     with drafted(rows.sparkSession, path) as draft:
-        ordered = rows.orderBy(key) if tie_breaker is None else rows.orderBy(key, tie_breaker)
+        ordered = rows.orderBy(key) if tie_breaker is None else sort_stored(rows, key, tie_breaker)
         line = F.concat_ws("\t", key, value).alias("value")
         ordered.select(line).write.text(draft)
         if line_feeds_in_key:

@@ -94,7 +94,7 @@ def test_both_jobs_skip_a_file_by_its_own_name_alone(spark, tmp_path):
         assert main([command, source, str(tmp_path / command)]) == 0
     assert report_text(tmp_path / "index") == "a\ta.txt \nb\t10:30.txt \nc\td._COPYING_ \nd\te.bz2 \n"
     assert sorted(report_text(tmp_path / "offsets").splitlines()) == ["0\ta", "0\tb", "0\tc", "0\td"]
-    chosen = fileranges.read_blocks(spark, f"{tmp_path}/in?1*/{{_dir,x,[d].*}}")
+    chosen = fileranges.read_named_lines(spark, f"{tmp_path}/in?1*/{{_dir,x,[d].*}}")
     assert rows_of(chosen) == [("a.txt", "a"), ("d._COPYING_", "c")]
 
 
