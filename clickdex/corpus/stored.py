@@ -67,7 +67,7 @@ class IndexFolder:
         return self.store.read(table).where(wanted).drop("term_bucket")
 
     def fetch_all(self, terms: DataFrame, table: Table = POSTINGS) -> DataFrame:
-        """The rows of every ``term`` of a table of them, from the pages whose range may have one."""
+        """The rows of every ``term`` of a table of them. For a few terms, only their pages are read."""
         if not self.store.current(table):
             raise FileNotFoundError(f"{self.store.path} holds no table of {table.name}")
         return self.store.read(table, matching=terms.select("term")).drop("term_bucket")

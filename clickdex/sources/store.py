@@ -1,23 +1,22 @@
 """Parquet tables that jobs can update safely, although any job may stop at any time.
 
-A job writes its changes to new folders ``<table>/commit=<name>``, lists in ``_manifests/<name>`` the
-commits that each table now consists of, and then creates the empty file ``_commits/<number>/<name>+<table>+...``.
-Readers ignore whatever has no such marker, so they see all of a commit or none of it, across tables.
+A job writes its changes to new folders ``<table>/commit=<name>``, and then creates one empty file in ``_commits``
+whose name lists them. Readers ignore whatever has no such marker, so they see all of a commit or none of it, across
+tables. All else is Spark's: a table is a Parquet scan of some folders, and a ``groupBy`` if it has a key to merge by.
 Nothing is overwritten, moved or deleted. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import operator
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
+from functools import cached_property
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,15 +28,15 @@ COMMIT = "commit"
 # No job can choose this label.
 _COMPACTION = "_compaction"
 
-# A lookup becomes at most this many ranges of keys, and reads only the pages that they touch.
-_KEY_RANGES = 64
+# In a marker, this follows the name of a table that the commit holds whole.
+_WHOLE = "!"
+
+# Up to this many keys are named in the scan, which then reads only the pages that may have them.
+_FEW_KEYS = 256
 _PAGE_ROWS = 2048
 
 Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-# Per table, its commits in order, each with the number of compactions that its rows have been through.
-Manifest = dict[str, dict[str, int]]
-
 
 def _value_columns(changes: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in changes.columns if name not in (*keys, COMMIT)]
@@ -85,7 +84,6 @@ class Commit:
 
     store: TableStore
     name: str
-    manifest: Manifest
     tables: list[str] = field(default_factory=list)
 
     def write(self, table: Table, rows: DataFrame, replace: bool = False) -> DataFrame:
@@ -96,9 +94,7 @@ class Commit:
         if table.keys and not table.partition_by:
             writer = rows.sortWithinPartitions(*table.keys).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
         writer.partitionBy(*table.partition_by).parquet(folder)
-        self.tables.append(table.name)
-        earlier = {} if replace or table.replaced else self.manifest.get(table.name, {})
-        self.manifest[table.name] = earlier | {self.name: 0}
+        self.tables.append(table.name + _WHOLE * (replace or table.replaced))
         return self.store.scan(table, [folder]).drop(COMMIT)
 
 
@@ -107,61 +103,48 @@ def label_of(commit: str) -> str:
     return commit.rpartition(".")[2]
 
 
-def _covering(keys: DataFrame, key: str) -> Column:
-    """A condition of bounded size, fit to be pushed into a scan, that every ``key`` of ``keys`` meets."""
-    spread = keys.select(key).distinct().repartitionByRange(_KEY_RANGES, key)
-    ranges = spread.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).dropna().collect()
-    return reduce(operator.or_, (F.col(key).between(low, high) for _, low, high in ranges), F.col(key).isNull())
-
-
 class TableStore:
     """A folder of tables that change together."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._number = 0
-        self._manifest: Manifest = {}
 
     def commits(self, table: Table | None = None) -> list[str]:
-        """The finished commits, oldest first; with ``table``, those that wrote to it.
-
-        This lists the whole history. Reading and writing tables needs only the last commit.
-        """
-        markers = (marker.split("+") for marker in filesystem.list_names(self.spark, f"{self.path}/_commits/*"))
-        return [name for name, *tables in markers if table is None or table.name in tables]
+        """The finished commits, oldest first; with ``table``, those that wrote to it."""
+        markers = self._markers()
+        return [name for name, _, *held in markers if table is None or {table.name, table.name + _WHOLE} & set(held)]
 
     def labels(self) -> list[str]:
         """The labels of all :meth:`commits`."""
         return [label_of(name) for name in self.commits()]
 
     def current(self, table: Table) -> list[str]:
-        """The commits that a table now consists of, oldest first."""
-        return list(self._last_manifest().get(table.name, {}))
+        """The commits that a table now consists of: the last that holds it whole, and all later ones."""
+        names = []
+        for name, _, *held in self._markers():
+            if table.name + _WHOLE in held:
+                names = [name]
+            elif table.name in held:
+                names.append(name)
+        return names
 
     def note_of(self, label: str) -> str | None:
         """The note of the last finished commit with this label, or None. By it jobs know the work they have done."""
-        for name in reversed(filesystem.list_names(self.spark, f"{self.path}/_labels/{label}")):
-            if name == self._name_of(int(name.partition(".")[0])):
-                return filesystem.read_text(self.spark, f"{self.path}/_labels/{label}/{name}")
-        return None
+        return next((unquote(note) for name, note, *_ in reversed(self._markers()) if label_of(name) == label), None)
 
     def commit(self, label: str, note: str = "") -> AbstractContextManager[Commit]:
-        """Publish what the block writes, if it ends without an error."""
+        """Publish what the block writes, if it ends without an error. A ``note`` has to fit in a file name."""
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", label):
             raise ValueError(f"a commit label has only letters, digits and inner '_' or '-': {label!r}")
         return self._commit(label, note)
 
     @contextmanager
     def _commit(self, label: str, note: str = "") -> Iterator[Commit]:
-        manifest = dict(self._last_manifest())
-        number = f"{self._number + 1:010d}"
-        commit = Commit(self, f"{number}.{uuid.uuid4().hex[:12]}.{label}", manifest)
+        commit = Commit(self, f"{len(self._markers()) + 1:010d}.{uuid.uuid4().hex[:12]}.{label}")
         yield commit
-        filesystem.write_text(self.spark, f"{self.path}/_manifests/{commit.name}", json.dumps(manifest))
-        filesystem.write_text(self.spark, f"{self.path}/_labels/{label}/{commit.name}", note)
-        marker = "+".join([commit.name, *commit.tables])
-        filesystem.create_marker(self.spark, f"{self.path}/_commits/{number}/{marker}")
+        marker = "+".join([commit.name, quote(note, safe=""), *commit.tables])
+        filesystem.create_marker(self.spark, f"{self.path}/_commits/{marker}")
 
     def folder(self, table: Table, commit: str) -> str:
         """Where one commit keeps its rows of a table."""
@@ -178,16 +161,17 @@ class TableStore:
     def parts(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The rows that :meth:`read` would merge, each with the name of its commit.
 
-        ``matching`` holds key columns and narrows the result to their values. If the first key is among
-        them, the scan skips all pages outside their ranges, so a small or clustered request reads little
-        of a large table. ``matching`` is read more than once.
+        ``matching`` holds key columns and narrows the result to their values. If it has few values of the first
+        key, such as one day or a search's terms, little of a large table is read. ``matching`` is read more than once.
         """
         commits = self.current(table)
         rows = self.scan(table, [self.folder(table, name) for name in commits])
         if matching is None or not commits:
             return rows
-        if table.keys[0] in matching.columns:
-            rows = rows.where(_covering(matching, table.keys[0]))
+        if (key := table.keys[0]) in matching.columns:
+            values = [value for (value,) in matching.select(key).distinct().take(_FEW_KEYS + 1)]
+            if len(values) <= _FEW_KEYS:
+                rows = rows.where(F.col(key).isin([each for each in values if each is not None]) | F.col(key).isNull())
         return join_null_safe(rows, matching, matching.columns, "left_semi")
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
@@ -208,21 +192,17 @@ class TableStore:
         return rows.select(*table.columns, "label")
 
     def compact(self, *tables: Table, beyond: int = 32) -> None:
-        """Merge a table's latest commits into one whenever more than ``beyond`` have been compacted equally often.
+        """Write a table anew, merged and sorted, once it consists of more than ``beyond`` commits.
 
-        Older and larger parts are left alone. So after n commits, a row has been rewritten about log(n) times
-        and the table has about ``beyond`` times log(n) parts, both to the base ``beyond``.
+        That limit grows by one for every eight commits, so that rewriting stays in proportion to what is loaded.
         """
         for table in tables:
-            while tiers := self._last_manifest().get(table.name):
-                tier = min(tiers.values())
-                merged = [name for name in tiers if tiers[name] == tier]
-                if len(merged) <= beyond:
-                    break
-                older = {name: tiers[name] for name in tiers if name not in merged}
+            parts = len(self.current(table))
+            if parts > beyond and parts > beyond + len(self.commits(table)) // 8:
+                rows = self.read(table)
                 with self._commit(_COMPACTION) as commit:
-                    commit.write(table, self._merge(table, merged, is_whole=not older))
-                    commit.manifest[table.name] = older | {commit.name: tier + 1}
+                    spread = rows.repartitionByRange(*table.keys, F.xxhash64(*table.columns)) if table.keys else rows
+                    commit.write(table, spread, replace=True)
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that only :meth:`history` still needs, for a retention policy to remove."""
@@ -230,28 +210,6 @@ class TableStore:
         folders = (self.folder(table, name) for name in self.commits(table) if name not in current)
         return [folder for folder in folders if filesystem.exists(self.spark, folder)]
 
-    def _merge(self, table: Table, commits: Sequence[str], is_whole: bool) -> DataFrame:
-        rows = self.scan(table, [self.folder(table, name) for name in commits])
-        if table.fold is not None:
-            rows = table.fold(rows, table.keys)
-        # A row that deletes its key has to stay as long as an older part may hold that key.
-        if table.live is not None and is_whole:
-            rows = rows.where(table.live)
-        return rows.repartitionByRange(*table.keys, F.xxhash64(*table.columns)) if table.keys else rows
-
-    def _name_of(self, number: int) -> str | None:
-        markers = filesystem.list_names(self.spark, f"{self.path}/_commits/{number:010d}")
-        return markers[0].partition("+")[0] if markers else None
-
-    def _last_manifest(self) -> Manifest:
-        """Numbers have no gaps, so the last commit is found by doubling and halving a step."""
-        step, number, last = 1, self._number, None
-        while step:
-            if name := self._name_of(number + step):
-                step, number, last = 2 * step, number + step, name
-            else:
-                step //= 2
-        if last is not None:
-            self._manifest = json.loads(filesystem.read_text(self.spark, f"{self.path}/_manifests/{last}"))
-            self._number = number
-        return self._manifest
+    def _markers(self) -> list[list[str]]:
+        """Per finished commit, oldest first: its name, its note and the tables that it holds."""
+        return [marker.split("+") for marker in filesystem.list_names(self.spark, f"{self.path}/_commits")]
