@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickdex.ads import audience, sketches
+from clickdex.ads import audience, sketches, touches
 from clickdex.plans import inputs
 from clickdex.sources.scratch import scratch_path
 
@@ -28,6 +28,11 @@ def ad_fatigue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.fatigue_curve(_seen(spark, data_dir))
 
 
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each referrer's credit for clicks, shared with all that showed the user the ad in the week before."""
+    return touches.touch_credits(_seen(spark, data_dir))
+
+
 def referrer_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often users go from one referrer straight to another."""
     return audience.referrer_moves(_seen(spark, data_dir))
