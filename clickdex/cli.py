@@ -1,4 +1,4 @@
-"""The command line: the file-to-file jobs, log loading, the ready-made queries and the streaming jobs."""
+"""The command line: the file-to-file jobs, the loads, the ready-made queries and the streaming jobs."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from clickdex.ads.ingest import LogWarehouse
 from clickdex.ads.records import MALFORMED_POLICIES
 from clickdex.ads.report import write_rate_report
+from clickdex.corpus.archive import TextArchive
 from clickdex.corpus.reports import write_index_report, write_offset_report
 from clickdex.plans.catalog import ready_made_queries
 from clickdex.session import session_builder
@@ -35,6 +36,13 @@ def _ingest(spark: SparkSession, data_dir: str, path: str, strict: bool) -> None
     LogWarehouse(spark, path).load(read_logs(spark, data_dir), strict)
 
 
+def _archive(spark: SparkSession, source: str, path: str) -> None:
+    archive = TextArchive(spark, path)
+    archive.load(source)
+    if damaged := archive.quarantine().count():
+        print(f"clickdex: files in quarantine: {damaged}", file=sys.stderr)
+
+
 def _run_stream(spark: SparkSession, every: str | None, final: bool, **options) -> None:
     if final:
         finish_folders(spark, **options)
@@ -59,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("index", write_index_report, "report the files of each token", "source", "output")
     command("offsets", write_offset_report, "list all lines by byte offset", "source", "output")
+    command("archive", _archive, "load text files into a table of lines, and quarantine damaged ones", "source", "path")
 
     ingest = command("ingest", _ingest, "load the log tables into typed daily tables", "data_dir", "path")
     ingest.add_argument("--strict", action="store_true", help="fail on a malformed line and publish nothing")
