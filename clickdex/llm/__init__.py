@@ -4,7 +4,8 @@ Those on documents take a DataFrame with an integer ``doc_id`` and a ``text``, a
 
 - A null text is an empty text, and a null id is an id like any other, lower than all the rest.
 - Rows that share an id but not a text are different documents. Rows that repeat both get the same result.
-- Other columns pass through, except that a column named like a result is replaced by it.
+- Where the documents themselves are returned, other columns pass through, except that a column named like a result
+  is replaced by it. Findings, indexes and reports have only the columns that they name.
 - An empty table gives an empty result with the usual columns.
 - A text of any length that Spark can hold in a row is processed whole.
 """

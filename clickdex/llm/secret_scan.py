@@ -1,9 +1,9 @@
 """Find credentials in texts, with built-in Spark functions only.
 
-Every long run of key-like characters is a candidate, and so, at any length, is every value assigned to a
-secret word and every password in a URL. Most are ordinary words, numbers or digests, and a random forest,
-trained on findings that someone has labelled, removes those. The forest is kept as one SQL expression, so a
-scan runs wholly in the JVM and a model can be stored as text.
+Whatever follows a secret word is a candidate at any length, be it assigned, passed as a flag, sent in a header or
+named in a sentence. So are passwords in URLs, the bodies of private keys, and long runs of key-like characters that
+nothing announces. Most are ordinary words, numbers or digests, and a random forest, trained on labelled findings,
+removes those. The forest is kept as one SQL expression, so a scan runs wholly in the JVM and a model is plain text.
 """
 
 from __future__ import annotations
@@ -12,92 +12,97 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickdex.llm.documents import whole_text
+from clickdex.llm.secret_features import CODE_WORDS, SECRET_WORDS, features
 from clickdex.sources.scratch import materialize, release
 
-# Words that identifiers, paths and placeholders are commonly made of.
-DICTIONARY = tuple(
-    """
-    access account admin and api app auth build cache change class client code com config count create data default
-    delete demo dev docs dummy error event example factory fake file for from get handler here host html http id image
-    index insert item key license list local main manager max message name new node not number object org page pass
-    path place holder private project public read replace request response sample secret server service session set
-    src static string test text that the this time tion token type update url user util value version with word work
-    www xxx your
-    """.split()
-)
-
 CONTEXT_CHARS = 48
 
-# Words that announce a credential, and words that announce something that only looks like one.
-_SECRET_WORDS = "token|secret|passw|pwd|credential|bearer|auth|api.?key|access.?key|private.?key"
-_HARMLESS_WORDS = r"commit|sha-?\d|md5|checksum|digest|hash|uuid|etag|revision|integrity|example|placeholder|[_ -]id\b"
-_SAMPLE_PATHS = r"test|spec|mock|fixture|example|sample|docs?/|\.md$|\.lock$"
-_SETTINGS_PATHS = r"\.env|config|settings|secret|credential|\.ya?ml$|\.ini$|\.properties$"
-
 _LONG_RUN = r"[A-Za-z0-9+/_-]{16,}+={0,2}"
 # A name is read from its last secret word on, so that a run of such words takes linear time.
-_SECRET_NAME = rf"(?i:(?:{_SECRET_WORDS})(?:(?!{_SECRET_WORDS})[\w.-])*+)"
+_SECRET_NAME = rf"(?i:(?:{SECRET_WORDS})(?:(?!{SECRET_WORDS})[\w.-])*+)"
+# Between a name and its value: an operator, the end of a tag, a call, a comma between strings, or mere space.
+_LINK = r"""(?:["'\]]*+[ \t]*+(?::=|=>|[=:>])\s*+(?:[|>]-?\s++)?+|\(|["'],[ \t]*+(?=["'])|[ \t]++)"""
+_FILLER = r"(?i:(?:is|was|to|basic|bearer|token)(?::\s*+|[ \t]++))?+"
 _QUOTED_VALUE = "|".join(rf"(?<={quote})(?:\\.|[^{quote}\r\n])++" for quote in "\"'`")
-_BARE_VALUE = r"""(?<!["'`])(?!=)\S*[^\s,;"'`]"""
-# In these two, group 1 announces the candidate and group 2 is the candidate.
-_ASSIGNED = rf"""({_SECRET_NAME}["'\]]*+[ \t]*+(?::=|=>|[=:])[ \t]*+["'`]?+)({_QUOTED_VALUE}|{_BARE_VALUE})"""
-_URL_PASSWORD = r"""(://[^\s/:"]*+:)([^\s/"]+)(?=@)"""
+# A bare word that announces a value itself is left to do so.
+_BARE_VALUE = rf"""(?<!["'`])(?!=|[\w.-]{{0,32}}?{_SECRET_NAME}{_LINK}\S)(?:[^\s,;"'`<]|[,;"'`]++(?=\w)|<(?!/))++"""
+# In these, group 1 announces the candidate and group 2 is the candidate.
+_ANNOUNCED = (
+    rf"""({_SECRET_NAME}{_LINK}{_FILLER}["'`]?+)({_QUOTED_VALUE}|{_BARE_VALUE})""",
+    r"""(://[^\s/:"]*+:)([^\s/"]+)(?=@)""",
+    r"(-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*+-----\s*+)((?:[\w+/=:,\\]|-(?!-)|\s++(?=[\w+/=]))++)",
+)
 
 
 @dataclass(frozen=True)
 class SecretModel:
-    """A forest as a SQL expression over the features, and the dictionary that it was trained with."""
+    """A forest as a SQL expression over the struct ``feature``, and the dictionary that it was trained with."""
 
     score_sql: str
-    dictionary: tuple[str, ...] = DICTIONARY
+    dictionary: tuple[str, ...] = CODE_WORDS
 
     def score(self, findings: DataFrame) -> DataFrame:
-        """``findings`` with the forest's ``score`` from 0 to 1. They need the columns of :func:`find_candidates`."""
-        features = [column.alias(name) for name, column in _features(self.dictionary).items()]
-        described = findings.select(F.struct("*").dropFields("score").alias("finding"), *features)
-        return described.select("finding.*", F.expr(self.score_sql).alias("score"))
+        """``findings`` of :func:`find_candidates` with the share of the trees that vote for a secret as ``score``."""
+        numbers = [column.alias(name) for name, column in features(self.dictionary).items()]
+        described = findings.withColumn("score", F.array(F.struct(*numbers)))
+        # As a lambda the forest computes each feature once, and is not compiled into one outsized Java method.
+        return described.withColumn("score", F.expr(f"transform(score, feature -> {self.score_sql})[0]"))
 
 
 def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:
     """Each ``candidate`` with its ``doc_id``, ``path``, ``start``, and the text ``before`` and ``after`` it.
 
-    Starts count characters from 0, and the context ends with the line or at the next candidate of the same kind.
-    A value with punctuation is a candidate as a whole, beside any long run in it. Null and empty texts have no
-    candidates, a null path is empty, and rows that repeat id, path and text give theirs once.
+    Starts count characters from 0, and the context goes on across line ends. A value with punctuation is a candidate
+    as a whole, beside any long run in it. Null and empty texts have no candidates, a null path is empty, and rows
+    that repeat id, path and text give theirs once. Other columns are left out.
     """
     texts = docs.select("doc_id", F.coalesce(path, F.lit("")).alias("path"), whole_text().alias("text"))
-    kinds = F.array(_pieces(_LONG_RUN), _pieces(_ASSIGNED, announced=True), _pieces(_URL_PASSWORD, announced=True))
+    kinds = F.array(_pieces(_LONG_RUN), *(_pieces(pattern, announced=True) for pattern in _ANNOUNCED))
     key = ["doc_id", "path", "text_key"]
     cut = texts.withColumn("text_key", F.xxhash64("text")).select(*key, F.posexplode_outer(kinds).alias("kind", "all"))
     pieces = cut.select(*key, "kind", F.posexplode_outer("all").alias("number", "piece"))
-    before = F.concat_ws("", "piece.gap", "piece.intro")
+    before, reach = F.concat_ws("", "piece.gap", "piece.intro"), F.lit(CONTEXT_CHARS)
     found = pieces.where(F.col("piece.candidate").isNotNull()).select(
         *pieces.columns[:-1],
         "piece.candidate",
-        F.substring_index(F.right(before, F.lit(CONTEXT_CHARS)), "\n", -1).alias("before"),
-        F.substring_index(F.left("piece.after", F.lit(CONTEXT_CHARS)), "\n", 1).alias("after"),
+        F.right(before, reach).alias("before"),
+        F.left("piece.after", reach).alias("after"),
         (F.length(before) + F.length("piece.candidate")).alias("advance"),
     )
     so_far = Window.partitionBy(*key, "kind").orderBy("number")
-    start = F.sum("advance").over(so_far) - F.length("candidate")
-    placed = found.distinct().repartition(*key).withColumn("start", start)
+    # A long name is a candidate too, and has to stay in view of the value behind it.
+    earlier = (F.lag(F.concat("before", F.right("candidate", reach)), back).over(so_far) for back in (2, 1))
+    placing = {
+        "start": F.sum("advance").over(so_far) - F.length("candidate"),
+        "before": F.right(F.concat_ws("", *earlier, "before"), reach),
+    }
+    placed = found.distinct().repartition(*key).withColumns(placing)
     first_kind = F.min("kind").over(Window.partitionBy(*key, "start", "candidate"))
     once = placed.withColumn("first_kind", first_kind).where(F.col("kind") == F.col("first_kind"))
     return once.select("doc_id", "path", "start", "candidate", "before", "after")
 
 
+def label_candidates(findings: DataFrame, secrets: DataFrame) -> DataFrame:
+    """``findings`` with ``is_secret``: whether one overlaps a secret, known by ``doc_id``, ``start`` and ``end``."""
+    known = secrets.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("is_secret"))
+    start, end = F.col("start"), F.col("start") + F.length("candidate")
+    overlaps = F.exists("is_secret", lambda secret: (secret["start"] < end) & (start < secret["end"]))
+    joined = findings.drop("is_secret").join(known, "doc_id", "left")
+    return joined.withColumn("is_secret", F.coalesce(overlaps, F.lit(False)))
+
+
 def fit_secret_model(
     findings: DataFrame,
     max_rows: int = 20_000,
-    trees: int = 24,
-    depth: int = 7,
-    dictionary: Sequence[str] = DICTIONARY,
+    trees: int = 25,
+    depth: int = 9,
+    dictionary: Sequence[str] = CODE_WORDS,
 ) -> SecretModel:
     """Train on findings with ``candidate``, ``before``, ``after``, ``path`` and the label ``is_secret``.
 
@@ -109,17 +114,16 @@ def fit_secret_model(
     by_lot = F.xxhash64(*labelled.columns), *labelled.columns
     secret, harmless = (labelled.where(f"label = {each}").orderBy(*by_lot).limit(max_rows // 2) for each in (1, 0))
 
-    features = _features(dictionary)
+    numbers = features(dictionary)
     sample = secret.union(harmless).repartition(1).sortWithinPartitions(*by_lot)
-    rows = materialize(sample.withColumns(features).select(*features, "label"))
+    rows = materialize(sample.withColumns(numbers).select(*numbers, "label"))
     share = rows.agg(F.avg("label")).first()[0]
     if share in (None, 0, 1):
         score = "0D" if share == 0 else "1D"
     else:
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=0).fit(vectors)
-        votes = (_tree_sql(iter(tree.toDebugString.splitlines()[1:]), list(features)) for tree in forest.trees)
-        score = f"({' + '.join(votes)}) / {trees}"
+        vectors = VectorAssembler(inputCols=list(numbers), outputCol="features").transform(rows)
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=0)
+        score = forest_sql(forest.fit(vectors), [f"feature.{name}" for name in numbers])
     release(labelled, rows)
     return SecretModel(score, tuple(dictionary))
 
@@ -127,11 +131,16 @@ def fit_secret_model(
 def scan_secrets(
     docs: DataFrame, model: SecretModel, path: Column | str = "source", min_score: float = 0.5
 ) -> DataFrame:
-    """The candidates of ``docs`` whose ``score`` reaches ``min_score``."""
-    # Written down first, or the filter would be pushed below the features and compute one at every tree node.
+    """The rows of :func:`find_candidates` whose ``score`` reaches ``min_score``, so that a tied vote is reported."""
     return materialize(model.score(find_candidates(docs, path))).where(F.col("score") >= min_score)
 
 
+def forest_sql(forest: RandomForestClassificationModel, columns: Sequence[str]) -> str:
+    """The mean of the trees' votes as an expression over ``columns``, which name the features in order."""
+    votes = [_tree_sql(iter(tree.toDebugString.splitlines()[1:]), columns) for tree in forest.trees]
+    return f"({' + '.join(votes)}) / {len(votes)}"
+
+
 def _pieces(pattern: str, announced: bool = False) -> Column:
     """Per match in ``text``: the ``gap`` since the last, any ``intro``, the ``candidate``, and the gap ``after`` it."""
     gaps = F.split("text", pattern)
@@ -143,41 +152,11 @@ def _pieces(pattern: str, announced: bool = False) -> Column:
     return F.when(F.col("text").rlike(pattern), pieces) if announced else pieces
 
 
-def _features(dictionary: Sequence[str]) -> dict[str, Column]:
-    candidate, before, after, path = (F.coalesce(name, F.lit("")) for name in ("candidate", "before", "after", "path"))
-    length = F.greatest(F.length(candidate), F.lit(1))
-    words = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
-
-    def per_char(pattern: str) -> Column:
-        return F.regexp_count(candidate, F.lit(pattern)) / length
-
-    def has(text: Column, pattern: str) -> Column:
-        return text.rlike(f"(?i){pattern}").cast("double")
-
-    return {
-        "candidate_length": length.cast("double"),
-        "class_transitions": per_char("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+") - 1 / length,
-        "digit_transitions": per_char("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"),
-        "repeated_chars": per_char(r"(.)(?=\1)"),
-        "digits": per_char("[0-9]"),
-        "capitals": per_char("[A-Z]"),
-        "separators": per_char("[-_/]"),
-        "dictionary_coverage": 1 - F.length(F.regexp_replace(candidate, f"(?i){words}", "")) / length,
-        "sample_path": has(path, _SAMPLE_PATHS),
-        "settings_path": has(path, _SETTINGS_PATHS),
-        "secret_word_before": has(before, rf"(?:{_SECRET_WORDS})\w*\W*(?:\w+\W+)?$"),
-        "harmless_word_near": has(F.concat_ws(" ", before, after), _HARMLESS_WORDS),
-        "assigned": has(before, r"""[=:]\W*$"""),
-        "quoted": has(after, r"""^["']"""),
-        "url_password": has(before, r"://[^\s/:]*:$") * has(after, "^@"),
-    }
-
-
-def _tree_sql(rules: Iterator[str], features: list[str]) -> str:
+def _tree_sql(rules: Iterator[str], columns: Sequence[str]) -> str:
     """One tree's vote, from the lines in which MLlib describes it: a test, its left side, "Else", its right side."""
     rule = next(rules).strip()
     if rule.startswith("Predict: "):
         return f"{float(rule.removeprefix('Predict: '))}D"
     feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", rule).groups()
-    left, _, right = _tree_sql(rules, features), next(rules), _tree_sql(rules, features)
-    return f"IF({features[int(feature)]} <= {float(threshold)!r}D, {left}, {right})"
+    left, _, right = _tree_sql(rules, columns), next(rules), _tree_sql(rules, columns)
+    return f"IF({columns[int(feature)]} <= {float(threshold)!r}D, {left}, {right})"

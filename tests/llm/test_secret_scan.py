@@ -5,8 +5,18 @@ import re
 import string
 
 import pytest
-
-from clickdex.llm.secret_scan import find_candidates, fit_secret_model, scan_secrets
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+
+from clickdex.llm.secret_features import CODE_WORDS, learn_dictionary
+from clickdex.llm.secret_scan import (
+    SecretModel,
+    find_candidates,
+    fit_secret_model,
+    forest_sql,
+    label_candidates,
+    scan_secrets,
+)
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support.compare import rows_of
 from tests.support.tables import frame
@@ -47,6 +57,50 @@ def test_false_positives_go_and_secrets_stay_in_unseen_documents(spark, model):
     assert not re.search("Python|MapIn|UDF", plan)
 
 
+def test_forms_and_names_that_were_left_out_of_training(spark):
+    chance = random.Random(7)
+
+    def texts(forms, secret_names, other_names):
+        for doc_id in range(600):
+            key = "".join(chance.choices(string.ascii_letters + string.digits * 2, k=chance.randint(8, 40)))
+            harmless = chance.choice(["null", "${TOKEN}", "your_token_here", "config.value", "default", "600"])
+            names, value = chance.choice([(secret_names, key), (secret_names, harmless), (other_names, key)])
+            text = f"{prose(doc_id, 8)}\n{chance.choice(forms).format(chance.choice(names), value)}\n{prose(doc_id, 2)}"
+            start = text.index(value)
+            yield doc_id, text, "app.py", start, start + len(value), (names, value) == (secret_names, key)
+
+    schema = "doc_id bigint, text string, source string, start bigint, end bigint, planted boolean"
+    seen = texts(['{} = "{}"', "{}: {}", "{}={}", "my {} is {}"], ["password", "API_KEY", "token"], ["md5", "title"])
+    forms = ["{}:\n  {}", "run --{} {}", "<{0}>{1}</{0}>", "set('{}', '{}')"]
+    unseen = list(texts(forms, ["client_secret", "dbPwd", "signing-key"], ["checksum", "Author", "etag"]))
+    seen = frame(spark, seen, schema)
+    model = fit_secret_model(label_candidates(find_candidates(seen), seen.where("planted")), trees=11)
+    found = {row.doc_id for row in scan_secrets(frame(spark, unseen, schema), model).collect()}
+    planted = {row[0] for row in unseen if row[-1]}
+    assert len(found & planted) >= 0.9 * max(len(found), len(planted))
+
+
+def test_the_sql_forest_gives_the_votes_of_the_trees(spark):
+    columns = [f"hash(id, {number}) / 1e{3 * number} AS x{number}" for number in range(5)]
+    rows = spark.range(3000).selectExpr(*columns, "double(x1 > 0 AND x4 < 0 OR hash(x0) > 1e9) AS label")
+    vectors = VectorAssembler(inputCols=rows.columns[:-1], outputCol="features").transform(rows)
+    forest = RandomForestClassifier(numTrees=5, maxDepth=7, seed=1).fit(vectors.limit(500))
+    for number, tree in enumerate(forest.trees):
+        vectors = tree.transform(vectors).selectExpr(*vectors.columns, f"prediction AS vote{number}")
+    mean = "(vote0 + vote1 + vote2 + vote3 + vote4) / 5"
+    votes = vectors.selectExpr(f"{forest_sql(forest, rows.columns)} AS own", mean).collect()
+    assert all(own == theirs for own, theirs in votes) and len(set(votes)) == 6
+
+
+def test_a_tied_vote_is_reported(spark):
+    assert scan_secrets(documents(spark, [(1, "pwd=a")], "source"), SecretModel("(1D + 0D) / 2")).count() == 1
+
+
+def test_the_dictionary_has_the_words_of_most_documents(spark):
+    docs = documents(spark, [(1, "often often often zebra apple"), (2, "zebra, apple"), (3, None), (4, "zebra")])
+    assert learn_dictionary(docs, size=2) == (*CODE_WORDS, "zebra", "apple")
+
+
 def test_candidates_of_odd_rows_lie_at_their_offsets(spark):
     run = "Abcd1234" * 2
     texts = [None, "", run[1:], run, f"😀 {run}== é\n{run}.{run}x", " ".join(f"{run}{at}" for at in range(20_000))]
@@ -59,10 +113,11 @@ def test_candidates_of_odd_rows_lie_at_their_offsets(spark):
     }
     found = rows_of(find_candidates(docs))
     assert len(found) == len(expected) and {row[:4] for row in found} == expected
-    assert [row[4:] for row in found if row[0] == 4] == [("😀 ", " é"), ("", "."), (".", "")]
+    contexts = [("😀 ", " é\n"), (f"😀 {run}== é\n", "."), (f"😀 {run}== é\n{run}.", "")]
+    assert [row[4:] for row in found if row[0] == 4] == contexts
 
 
-def test_assigned_values_and_url_passwords_are_candidates_at_any_length(spark):
+def test_announced_values_and_url_passwords_are_candidates_at_any_length(spark):
     run = "Abcd1234" * 2
     cases = {
         "😀 password = k3Jq9xPz1Lm7\nnext": ["k3Jq9xPz1Lm7"],
@@ -71,13 +126,17 @@ def test_assigned_values_and_url_passwords_are_candidates_at_any_length(spark):
         "see db://joe:p@5s:w!@host/x and redis://:z8@host": ["p@5s:w!", "z8"],
         f'token = "{run}"': [run],
         f"token: x!{run}": [f"x!{run}", run],
-        'password = "" if token == 3 at http://host:80/a@b, a secret word\npwd:\nnothing': [],
+        'password = "" if token == 3 at http://host:80/a@b; Author: Ann, tokenizer: x, compass: y': [],
+        "Authorization: Bearer q7 --password z8 --token\tk9": ["q7", "z8", "k9"],
+        "my secret password is hunter2, pwd:\n  below": ["hunter2", "below"],
+        '<password>a1</password> setToken("b2") put("apiKey", "c3")': ["a1", "b2", "c3"],
+        "-----BEGIN RSA PRIVATE KEY-----\nab+/\ncd==\n-----END": ["ab+/\ncd=="],
         "token" * 50_000: ["token" * 50_000],
     }
     found = rows_of(find_candidates(documents(spark, list(enumerate(cases)) * 2, "source")))
     expected = [(at, text.index(value), value) for at, text in enumerate(cases) for value in cases[text]]
     assert [(doc_id, start, value) for doc_id, _, start, value, _, _ in found] == expected
-    assert found[0][4:] == ("😀 password = ", "")
+    assert found[0][4:] == ("😀 password = ", "\nnext")
 
 
 def test_empty_tables(spark, model):
