@@ -1,13 +1,15 @@
 """From raw documents to training tokens: language ID, exact and near dedup, decontamination and BPE.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but the
-last return the rows that they keep, unchanged and with all their columns. An empty table stays empty.
+last return the rows that they keep, unchanged and with all their columns, whatever these are named. Every stage
+reads a text of any length whole, takes null ids and repeated rows, and leaves an empty table empty.
 """
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,50 +25,53 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 1024 * 1024
 
 
-def _in_small_batches(stage: Stage) -> Stage:
-    """Unless the session says otherwise, it sends texts to Python 4 MB at a time from this stage on.
+def _written_down(stage: Stage) -> Stage:
+    """The stage's result is written to the shared folder as Parquet and read again.
 
-    A task holds several copies of a batch outside the heap, which at the default of 64 MB is most of an
-    executor's overhead.
+    Meanwhile, unless the session says otherwise, texts go to Python 4 MB at a time. A task holds several copies of a
+    batch outside the heap, which at the default of 64 MB is most of an executor's overhead.
     """
 
     @functools.wraps(stage)
-    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        if spark.conf.get(_BATCH_SETTING, None) is None:
-            spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
-        return stage(spark, docs, sf_dir)
+    def written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with ExitStack() as afterwards:
+            if spark.conf.get(_BATCH_SETTING, None) is None:
+                spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+                afterwards.callback(spark.conf.unset, _BATCH_SETTING)
+            return materialize(stage(spark, docs, sf_dir))
 
-    return configured
+    return written
 
 
-@_in_small_batches
+@_written_down
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts in which none of them is likelier than not.
 
-    Null texts and those without a letter go too. If no document has a ``lang``, only these go.
+    Null texts and those without a letter go too. If no document has a ``lang``, only these go. Repeated rows share
+    their fate, and a text in which a language is exactly as likely as not stays.
     """
     return language_id.keep_languages(docs, language_id.fit_languages(docs))
 
 
-@_in_small_batches
+@_written_down
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, that of the largest id. Null and empty are one text."""
     return exact_dedup.drop_copies(docs)
 
 
-@_in_small_batches
+@_written_down
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that links of 80% on five-word shingles connect. Texts without words stay."""
     return near_dedup.drop_near_copies(docs)
 
 
-@_in_small_batches
+@_written_down
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds an item of the table ``benchmark``. Null and empty texts stay."""
+    """Drop every row whose text holds an item of the table ``benchmark``, however short. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
-@_in_small_batches
+@_written_down
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids`` and ``n_tokens``, and whether decoding them gives its text back. Null is empty."""
     decoded = bpe.round_trip(docs, multilingual_vocabulary(), shared_bytes=_BATCH_BYTES)
@@ -87,6 +92,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to the shared folder and read again."""
     docs = read_input(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, stage(spark, docs, sf_dir)
         release(earlier)
     return docs
