@@ -92,6 +92,7 @@ def format_conversations(
     A row is one ``segment``, from 0, of up to ``segment_turns`` of the path's ``n_turns``. So nearly every
     conversation is one row, and none is too long. A span runs from ``start`` to before ``end``, in characters
     of its row from 0, and covers just the text of one turn of a trained role. Null roles and texts are empty.
+    Other columns of ``messages`` are ignored, whatever their names, and an empty table gives no rows.
     """
     large, small = best_branches_by_size(messages, branches, small_messages=segment_turns)
     return _format_turns(large, template, segment_turns).union(_format_turns(small, template, segment_turns))

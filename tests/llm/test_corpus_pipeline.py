@@ -5,6 +5,8 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from clickdex.sources.scratch import materialize
 from tests.llm.support import bag, prose, with_clashing_columns
+from tests.support.compare import rows_of
+from tests.support.concurrent import run_together
 from tests.support.tables import arrow_table, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string"
@@ -34,6 +36,26 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert len(tokens) == 4 and all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in tokens)
 
 
+def test_the_later_stages_take_the_rows_that_the_first_would_drop(spark, tmp_path):
+    rows = [(1, None, None), (2, "", None), (2, "", None), (None, "?", None), (4, prose(4, 30_000), None)]
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS), "kept", "n_tokens")
+    data_dir = write_benchmark(tmp_path, [(None, None), (1, "absent")])
+    *filtered, tokens = run_together(lambda stage: stage[1](spark, docs, data_dir), corpus_pipeline.STAGES[1:])
+
+    survivors = [sorted(doc_id or 0 for (doc_id,) in bag(kept, "doc_id").elements()) for kept in filtered]
+    assert survivors == [[0, 2, 4], [0, 1, 2, 2, 4], [0, 1, 2, 2, 4]]
+    assert rows_of(tokens.where("round_trip AND n_tokens = 0").select("doc_id")) == [(1,), (2,), (2,)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_most_sample_documents_stay_but_no_copy_or_leak(spark, sample_dir):
+    docs, items = (pq.read_table(f"{sample_dir}/{name}.parquet").to_pydict() for name in ("documents", "benchmark"))
+    texts, rows = dict(zip(docs["doc_id"], docs["text"])), corpus_pipeline.run(spark, sample_dir).collect()
+    kept = {texts[row.doc_id] for row in rows if row.round_trip}
+    assert 0.75 * len(texts) < len(kept) == len(rows) < len(set(texts.values()))
+    assert not any(item in text for item in items["text"] for text in kept)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     pq.write_table(arrow_table([], DOCUMENTS), tmp_path / "documents.parquet")
     tokens = corpus_pipeline.run(spark, write_benchmark(tmp_path, []))

@@ -5,12 +5,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from clickdex.llm import queries
-from clickdex.llm.byte_network import ByteNetwork, softmax
-from clickdex.llm.language_id import fit_languages, keep_languages, predict_languages
+from clickdex.llm.byte_network import PADDING, ByteNetwork, softmax
+from clickdex.llm.language_id import WINDOW_BYTES, LanguageModel, fit_languages, keep_languages, predict_languages
 from tests.llm.support import bag, documents, with_clashing_columns
 from tests.support.tables import frame
 
@@ -67,6 +68,30 @@ def test_empty_tables(spark, model):
     assert bag(keep_languages(documents(spark, [(1, "abc"), (2, "1")]), untaught), "doc_id") == {(1,): 1}
 
 
+def test_windows_padding_and_pooling_equal_plain_loops(model):
+    weights, widths = model.network.weights, np.repeat([2, 3, 4], 16)
+
+    def logits(window):
+        symbols, peaks = [*window, *[PADDING] * (WINDOW_BYTES + 3)], []
+        for number, width in enumerate(widths):
+            patches = (weights["embedding"][symbols[at : at + width]].ravel() for at in range(WINDOW_BYTES))
+            peaks.append(max(patch @ weights["filters"][: len(patch), number] for patch in patches))
+        return np.maximum(peaks + weights["filter_bias"], 0) @ weights["output"] + weights["output_bias"]
+
+    texts = ["a", "b" * WINDOW_BYTES, speak("north", 30) + speak("south", 31), "é" * 65]
+    for text, found in zip(texts, model.probabilities(pa.array(texts))):
+        windows = [text.encode()[at : at + WINDOW_BYTES] for at in range(0, len(text.encode()), WINDOW_BYTES)]
+        odds = np.exp(np.average([logits(each) for each in windows], axis=0, weights=[len(each) for each in windows]))
+        assert found == pytest.approx(odds / odds.sum(), rel=1e-3)
+
+
+def test_of_equally_likely_languages_the_first_wins_and_is_kept(spark):
+    undecided, docs = LanguageModel(("north", "south"), ByteNetwork(2)), documents(spark, [(1, "abc")])
+    undecided.network.weights["output"][:] = 0
+    assert bag(predict_languages(docs, undecided), "lang_pred", "score") == {("north", 0.5): 1}
+    assert bag(keep_languages(docs, undecided), "doc_id") == {(1,): 1}
+
+
 def test_gradients_match_finite_differences():
     chance, network = np.random.default_rng(1), ByteNetwork(3, filters=2, dimensions=3)
     network.weights = {name: values.astype(float) for name, values in network.weights.items()}
