@@ -30,7 +30,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickdex.llm.arrays import GOLDEN, bounded_slices, byte_view, eight_bytes, expand, mix, offsets_of, true_runs
+from clickdex.llm.arrays import (
+    GOLDEN,
+    binary_array,
+    bounded_slices,
+    byte_view,
+    eight_bytes,
+    expand,
+    mix,
+    offsets_of,
+    true_runs,
+)
 from clickdex.llm.documents import KEY, KEY_SCHEMA, join_facts, keyed_texts, sized, whole_text
 from clickdex.llm.parcels import PARCEL_SCHEMA, STRETCH_SCHEMA, unwrap, wrap
 from clickdex.llm.suffix_sort import suffix_ranks, tied
@@ -48,6 +58,7 @@ _CHEAP_RANGES = 256
 _SAMPLES_PER_BUCKET = 512
 _WINDOWS_AT_ONCE = 1 << 16
 _STRETCHES_AT_ONCE = 1 << 17
+_STRETCHES_COPIED_AT_ONCE = 1 << 14
 _LOW_HALF = np.uint64(2**32 - 1)
 
 
@@ -124,10 +135,24 @@ class _Texts:
         return self.keys.take(rows).append_column("start", pa.array(positions - self.origins[rows], pa.int32()))
 
     def stretches(self, starts: np.ndarray, ends: np.ndarray, leads: np.ndarray) -> pa.RecordBatch:
-        data = self.data.data
-        content = pa.array([bytes(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
         placed = self.places(starts).append_column("lead", pa.array(leads - starts, pa.int32()))
-        return placed.append_column("bytes", content)
+        return placed.append_column("bytes", self._cut(starts, ends))
+
+    def copies(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which stretches equal another, and which are the first of their bytes. Only look-alikes are copied for it."""
+        eights = eight_bytes(self.data)
+        sketches = mix(mix(eights[starts]) + eights[ends - 8]) + (ends - starts).view(np.uint64)
+        alike = np.flatnonzero(tied(np.unique(sketches, return_inverse=True)[1]))
+        codes = self._cut(starts[alike], ends[alike]).dictionary_encode().indices.to_numpy()
+        has_copy, is_first = np.zeros(len(starts), bool), np.ones(len(starts), bool)
+        has_copy[alike], is_first[alike] = tied(codes), codes > np.maximum.accumulate(np.append(-1, codes))[:-1]
+        return has_copy, is_first
+
+    def _cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        data, content = self.data.data, bytearray()
+        for start, end in zip(starts.data, ends.data):
+            content += data[start:end]
+        return binary_array(np.frombuffer(content, np.uint8), offsets_of(ends - starts)).cast(pa.binary())
 
 
 @dataclass(frozen=True)
@@ -237,15 +262,14 @@ def _deal(
 
     Stretches that are equal are settled at once, and only the first of them is sent on.
     """
-    codes = texts.stretches(starts, ends, leads)["bytes"].dictionary_encode().indices.to_numpy()
-    copies = tied(codes)
-    spans = _settled(texts, starts[copies], ends[copies])
+    has_copy, is_first = texts.copies(starts, ends)
+    spans = _settled(texts, starts[has_copy], ends[has_copy])
     yield from wrap(spans, spans["text_key"].to_numpy() % (len(keys) + 1), _SETTLED)
 
-    firsts = np.unique(codes, return_index=True)[1]
-    addresses, *routed = _route(order, keys, texts, starts[firsts], ends[firsts], leads[firsts])
-    for part in bounded_slices(np.arange(len(addresses) + 1), 2 * _STRETCHES_AT_ONCE):
-        yield from wrap(texts.stretches(*(column[part] for column in routed)), addresses[part], _STRETCHES)
+    routed = _route(order, keys, texts, starts[is_first], ends[is_first], leads[is_first])
+    routed = routed[:, np.argsort(routed[0], kind="stable")]
+    for addresses, *part in np.array_split(routed, routed.shape[1] // _STRETCHES_COPIED_AT_ONCE + 1, axis=1):
+        yield from wrap(texts.stretches(*part), addresses, _STRETCHES)
 
 
 def _in_order(order: _SuffixOrder, parcels: Iterable[bytes]) -> tuple[np.ndarray, pa.RecordBatch]:
@@ -303,42 +327,42 @@ def _settled(texts: _Texts, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBa
     return texts.stretches(starts[opens], starts[opens], ends[np.roll(opens, -1)])
 
 
-def _spans_from(places: pa.RecordBatch, skip: np.ndarray | int, reach: np.ndarray) -> pa.RecordBatch:
-    """The spans from ``skip`` to ``reach`` bytes behind each place."""
-    starts = places["start"].to_numpy()
-    spans = places.select(list(KEY)).append_column("start", pa.array(starts + skip, pa.int32()))
-    return spans.append_column("end", pa.array(starts + reach, pa.int32()))
+def _spans(places: pa.RecordBatch, lengths: np.ndarray) -> pa.RecordBatch:
+    ends = pa.array(places["start"].to_numpy() + lengths, pa.int32())
+    return places.select([*KEY, "start"]).append_column("end", ends)
 
 
 def _receive(order: _SuffixOrder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated spans in one range, whose parcels come sorted by kind and bucket."""
-    rows = (row for batch in batches for row in batch.to_pylist())
+    rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
     splitters = unwrap([])
     for kind, of_kind in itertools.groupby(rows, key=lambda row: row["kind"]):
         if kind == _SPLITTERS:
             splitters = _in_order(order, (row["parcel"] for row in of_kind))[1]
         elif kind == _SETTLED:
             while len(spans := unwrap(row["parcel"] for row in itertools.islice(of_kind, 64))):
-                yield _spans_from(spans, 0, spans["lead"].to_numpy())
+                yield _spans(spans, spans["lead"].to_numpy())
         else:
             for bucket, of_bucket in itertools.groupby(of_kind, key=lambda row: row["address"]):
-                stretches = unwrap(row["parcel"] for row in of_bucket)
-                stretches = pa.concat_batches([stretches, *_neighbours(order, splitters, bucket, stretches)])
-                yield from _repeats(order, stretches)
+                yield from _repeats(order, *_with_neighbours(order, splitters, bucket, of_bucket))
 
 
-def _neighbours(
-    order: _SuffixOrder, splitters: pa.RecordBatch, bucket: int, stretches: pa.RecordBatch
-) -> Iterator[pa.RecordBatch]:
-    """The nearest splitter on either side of a bucket that is not among its ``stretches``.
+def _with_neighbours(
+    order: _SuffixOrder, splitters: pa.RecordBatch, bucket: int, parcels: Iterable[dict]
+) -> tuple[_Texts, np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches of a bucket, and on either side the nearest splitter that is not among them.
 
     The lower splitter belongs to the bucket, but never arrives if it was settled on its way. If it did
     arrive it must not meet itself, and the splitter before it stands for the windows below.
     """
-    lower = bucket - 1
-    if lower >= 0 and _holds(order, stretches, splitters.slice(lower, 1).to_pylist()[0]):
-        lower -= 1
-    return (splitters.slice(number, 1) for number in (lower, bucket) if 0 <= number < len(splitters))
+    first = max(bucket - 2, 0)
+    around = splitters[first : bucket + 1]
+    wrapped = (row for batch in wrap(around, np.zeros(len(around)), _SPLITTERS) for row in batch.to_pylist())
+    stretches = unwrap(row["parcel"] for row in itertools.chain(wrapped, parcels))
+    arrived = bucket > 0 and _holds(order, stretches[len(around) :], splitters.slice(bucket - 1, 1).to_pylist()[0])
+    wanted = first + np.arange(len(stretches)) != (bucket - 1 if arrived else bucket - 2)
+    texts, *columns = _Texts.of_stretches(stretches)
+    return texts, *(column[wanted] for column in columns)
 
 
 def _holds(order: _SuffixOrder, stretches: pa.RecordBatch, window: dict) -> bool:
@@ -349,24 +373,23 @@ def _holds(order: _SuffixOrder, stretches: pa.RecordBatch, window: dict) -> bool
     return window["doc_id"] in stretches["doc_id"].filter(covers).to_pylist()
 
 
-def _repeats(order: _SuffixOrder, stretches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    coded = stretches["bytes"].dictionary_encode()
-    codes, (data, bounds) = coded.indices.to_numpy(), byte_view(coded.dictionary)
-    places, copies = stretches.drop_columns("bytes"), tied(codes)
-    yield _spans_from(places.filter(copies), 0, np.diff(bounds)[codes[copies]])
-
-    places = places.take(np.unique(codes, return_index=True)[1])
-    firsts, ends = true_runs(_repeated_windows(order, data, bounds, bounds[:-1] + places["lead"].to_numpy()))
-    stretch = np.searchsorted(bounds, firsts, "right") - 1
-    yield _spans_from(places.take(stretch), firsts - bounds[stretch], ends + order.window_bytes - 1 - bounds[stretch])
+def _repeats(
+    order: _SuffixOrder, texts: _Texts, starts: np.ndarray, ends: np.ndarray, leads: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    has_copy, is_first = texts.copies(starts, ends)
+    yield _spans(texts.places(starts[has_copy]), (ends - starts)[has_copy])
+    firsts, ends = true_runs(_repeated_windows(order, texts.data, starts[is_first], ends[is_first], leads[is_first]))
+    yield _spans(texts.places(firsts), ends - firsts + order.window_bytes - 1)
 
 
-def _repeated_windows(order: _SuffixOrder, data: np.ndarray, bounds: np.ndarray, leads: np.ndarray) -> np.ndarray:
+def _repeated_windows(
+    order: _SuffixOrder, data: np.ndarray, firsts: np.ndarray, ends: np.ndarray, leads: np.ndarray
+) -> np.ndarray:
     """Marks where the windows start that equal another. A lead that no other stretch has ends their sort early."""
     ranks = suffix_ranks(data, leads, order.lead_bytes)
     shared = tied(ranks)
     groups, leads = np.unique(ranks[shared], return_inverse=True)[1], leads[shared]
-    firsts, lasts = bounds[:-1][shared], bounds[1:][shared] - order.window_bytes
+    firsts, lasts = firsts[shared], ends[shared] - order.window_bytes
 
     repeated = np.zeros(len(data), bool)
     width = max(_WINDOWS_AT_ONCE // max(len(leads), 1), 1)

@@ -110,7 +110,7 @@ def test_more_buckets_add_nothing_to_the_shuffle_of_text_and_are_sorted_one_by_o
     few, many = shuffled(8), shuffled(1024)
     assert [parcels[1:] for parcels in many] == [parcels[1:] for parcels in few]
     sizes = []
-    monkeypatch.setattr(suffix_dedup, "_repeats", lambda _, stretches: sizes.append(len(stretches)) or ())
+    monkeypatch.setattr(suffix_dedup, "_repeats", lambda *bucket: sizes.append(len(bucket[-1])) or ())
     list(suffix_dedup._receive(order, by_bucket(order, many[3])))
     assert len(sizes) == 128 and max(sizes) < sum(sizes) / 50
 
