@@ -143,32 +143,41 @@ def _contenders(seekers: DataFrame, partners: DataFrame, block_size: int) -> Dat
     """Pairs that may reach the seeker's ``floor`` on the cut contexts alone, some of them several times.
 
     In the smallest context that two terms share, their cosine is at most the product of their weights plus that
-    of their rests (Cauchy-Schwarz), and rests without a common mark add nothing. This bound is tried on whole
-    blocks of partners first. The seekers of a large context are divided into lanes, each of which gets every block.
+    of their rests (Cauchy-Schwarz), and rests without a common mark add nothing. The seekers of a context are sorted
+    into lanes and its partners into blocks. The bound is tried on their summaries first, and the members of a block
+    are sent only to the lanes that it leaves some hope.
     """
 
-    def may_reach(other: str) -> Column:
-        overlap = F.col("marks").bitwiseAND(F.col(f"{other}.marks")) != 0
-        rests = F.when(overlap, F.col("rest") * F.col(f"{other}.rest")).otherwise(0.0)
-        return F.abs(F.col("weight") * F.col(f"{other}.weight")) + rests >= F.col("floor")
-
-    lanes = F.ceil(F.col("terms") / _LANE_TERMS)
-    utmost = F.max(F.abs("weight")).alias("weight"), F.max("rest").alias("rest"), F.bit_or("marks").alias("marks")
-    members = F.collect_list(F.struct("term", "weight", "rest", "marks"))
-    blocks = (
-        sums_before(partners, ["context"], ["weight", "term"], {"earlier": F.lit(1)})
-        .groupBy("context", "terms", period_no(F.col("earlier"), block_size))
-        .agg(F.struct(*utmost).alias("utmost"), members.alias("members"))
-        .select("context", "utmost", "members", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
-    )
+    def may_reach(own: str, other: str) -> Column:
+        overlap = F.col(f"{own}.marks").bitwiseAND(F.col(f"{other}.marks")) != 0
+        rests = F.when(overlap, F.col(f"{own}.rest") * F.col(f"{other}.rest")).otherwise(0.0)
+        return F.abs(F.col(f"{own}.weight") * F.col(f"{other}.weight")) + rests >= F.col(f"{own}.floor")
+
+    def grouped(rows: DataFrame, size: int, name: str) -> DataFrame:
+        utmost = F.max(F.abs("weight")).alias("weight"), F.max("rest").alias("rest"), F.bit_or("marks").alias("marks")
+        members = F.collect_list(F.struct("term", "weight", "rest", "marks", "floor"))
+        return materialize(
+            sums_before(rows, ["context"], ["floor", "weight", "term"], {"earlier": F.lit(1)})
+            .groupBy("context", period_no(F.col("earlier"), size).alias(f"{name}_no"))
+            .agg(F.struct(*utmost, F.min("floor").alias("floor")).alias(name), members.alias(f"{name}_members"))
+        )
+
+    # Scaled to a floor of 1, seekers that ask as much of a partner sort together.
+    scale = F.when(F.col("floor") > 0, F.col("floor")).otherwise(1.0)
     hopeful = seekers.where(F.hypot("weight", "rest") >= F.col("floor"))
+    scaled = hopeful.withColumns({name: F.col(name) / scale for name in ("weight", "rest", "floor")})
+    lanes = grouped(scaled, _LANE_TERMS, "lane")
+    blocks = grouped(partners.withColumn("floor", F.lit(0.0)), block_size, "block")
+    summaries = lanes.drop("lane_members").join(blocks.drop("block_members"), "context")
+    sent = summaries.where(may_reach("lane", "block")).drop("lane", "block").join(blocks, ["context", "block_no"])
     return (
-        _spread(hopeful.withColumn("lane", F.pmod(F.xxhash64("term"), lanes)), "context", "lane")
-        .join(blocks.hint("merge"), ["context", "lane"])
-        .where(may_reach("utmost"))
-        .withColumn("partner", F.explode("members"))
-        .where(may_reach("partner") & (F.col("term") != F.col("partner.term")))
-        .select("term", F.col("partner.term").alias("related_term"))
+        _spread(sent, "context", "lane_no")
+        .join(lanes.drop("lane").hint("merge"), ["context", "lane_no"])
+        .withColumn("seeker", F.explode("lane_members"))
+        .where(may_reach("seeker", "block"))
+        .withColumn("partner", F.explode("block_members"))
+        .where(may_reach("seeker", "partner") & (F.col("seeker.term") != F.col("partner.term")))
+        .select("seeker.term", F.col("partner.term").alias("related_term"))
     )
 
 
