@@ -48,9 +48,8 @@ def write_rate_report(
     if TableStore(spark, attribution_path).labels()[-1:] != [label]:
         lines = textfiles.read_lines(spark, first_log, second_log).toDF("raw_line")
         save_attribution(attribute_clicks(parse_lines(lines, RATE_FIELDS, on_malformed)), attribution_path, label)
-    attributed = load_attribution(spark, attribution_path)
-    line_feeds = attributed.agg(F.bool_or(F.concat_ws("", "referrer", "ad_id").contains("\n"))).first()[0]
-    textfiles.write_report(rate_report(attributed), "pair_label", "rate_text", output, line_feeds_in_key=line_feeds)
+    report = rate_report(load_attribution(spark, attribution_path))
+    textfiles.write_report(report, "pair_label", "rate_text", output, line_feeds_in_key=True)
 
 
 def read_rate_report(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickdex.functions.text import is_hidden
@@ -69,9 +69,12 @@ def write_report(
     with drafted(rows.sparkSession, path) as draft:
         ordered = rows.orderBy(key) if tie_breaker is None else sort_stored(rows, key, tie_breaker)
         line = F.concat_ws("\t", key, value).alias("value")
-        ordered.select(line).write.text(draft)
+        seen, is_split = Observation(), F.col(key).contains("\n")
         if line_feeds_in_key:
-            rows.where(F.col(key).contains("\n")).select(line).write.parquet(f"{draft}/{_SPLIT_ROWS}")
+            ordered = ordered.observe(seen, F.count_if(is_split).alias("split"))
+        ordered.select(line).write.text(draft)
+        if line_feeds_in_key and seen.get["split"]:
+            rows.where(is_split).select(line).write.parquet(f"{draft}/{_SPLIT_ROWS}")
 
 
 def read_report(spark: SparkSession, path: str, key: str, value: str, tabs_in_key: bool = False) -> DataFrame:
