@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # Tasks carry the code of this package with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
