@@ -34,6 +34,8 @@ _PHRASES = {
     "sidebar": ("Related articles", "Most read", "About us", "Read more"),
 }
 
+_OTHER_PARAGRAPHS = ("<p>{}", "<p><span>{}</span></p>", "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>")
+
 # Names of wrappers around the article, some of which sound like boilerplate.
 _WRAPPERS = ("page", "container", "wrapper", "row", "content", "main", "has-sidebar", "nav-open", "with-ads")
 
@@ -71,20 +73,23 @@ class Layout:
         if self._maybe(0.2):
             headline = self._line(headline, "header", 'div class="entry-header"', "div")
 
-        shape = self._pick(*["<p>{}</p>"] * 7, "<p>{}", "<div>{}</div>", f"<div{self._code()}>{{}}</div>", "{}<br><br>")
+        shape = self._pick(*["<p>{}</p>"] * 8, *_OTHER_PARAGRAPHS, f"<div{self._code()}>{{}}</div>")
         inserts, variety = self._pick(0, 0, 0.1, 0.25), self._pick(0, 0.15, 0.4)
 
         def passage() -> str:
             insert = self._pick(self._advert, self._advert, self._sidebar, self._form, self._notice, self._extra)
-            paragraph = shape.format(self._inline(self._prose(150)))
-            return paragraph + self._some((variety, self._feature), (inserts, lambda: insert(marked=True)))
+            paragraph = shape.format(self._inline(self._prose(self._pick(100, 200, 400))))
+            strays = (inserts, lambda: insert(marked=True)), (inserts / 3, lambda: self._links(8))
+            return paragraph + self._some((variety, self._feature), *strays)
 
         def section() -> str:
-            return f"<h2>{self._keep(self._text(1, 8))}</h2>{self._several(1, 4, passage)}"
+            title = f"<h2>{self._keep(self._text(1, 8))}</h2>" if has_titles else ""
+            between = self._some((inserts, lambda: self._advert(marked=True)))
+            return self._line(title + self._several(1, 4, passage), tag) + between
 
-        if self._maybe(0.15):
-            tag = self._pick("section", "div")
-            body = self._some((0.5, passage)) + self._several(2, 4, lambda: f"<{tag}>{section()}</{tag}>")
+        if self._maybe(0.2):
+            tag, has_titles = self._pick("section", "div"), self._maybe(0.6)
+            body = self._some((0.5, passage)) + self._several(2, 4, section)
         else:
             body = self._several(1, 20, passage)
         body = self._part("article", body, tags=False) if self._maybe(0.35) else body
