@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickdex.operators.joins import broadcast_if_small, measure_keys
 from clickdex.sources.codecs import suffix_of
 from clickdex.sources.fileranges import SPLIT_BYTES, placed_lines
-from clickdex.sources.inputfiles import InputFiles, file_columns
+from clickdex.sources.inputfiles import InputFiles, file_columns, packing_small_files
 from clickdex.sources.scratch import materialize, release
 from clickdex.sources.store import COMMIT, Table, TableStore, newest
 
@@ -35,23 +35,8 @@ class TextArchive:
         Hidden and empty files are passed over. Files older than all that are new are not opened, and if none is new
         nothing is written.
         """
-        files = InputFiles(self.store.spark, source)
-        listings = [files.strays, None if files.ordinary is None else files.ordinary.select(file_columns())]
-        if not (listings := [each for each in listings if each is not None]):
-            return
-        listing = reduce(DataFrame.union, listings)
-        oldest = listing.join(self.store.read(_FILES), listing.columns, "left_anti").agg(F.min("modified")).first()[0]
-        if oldest is None:
-            return
-
-        wanted = F.col("modified") >= oldest
-        columns = ["path", "start", "line_no", "byte_offset", "line_text", "line_end", "damage"]
-        found = materialize(placed_lines(files, columns, split_bytes, wanted))
-        lines = _numbered_by_file(found.where(F.col("damage").isNull()))
-        with self.store.commit("load") as commit:
-            commit.write(_LINES, lines.withColumns({"file_path": F.col("path"), "suffix": suffix_of("path")}))
-            commit.write(_FILES, listing.where(wanted).join(found.select("path", "damage").dropna(), "path", "left"))
-        release(found)
+        with packing_small_files(self.store.spark):
+            self._load(InputFiles(self.store.spark, source), split_bytes)
 
     def lines(self) -> DataFrame:
         """Per ``file_path`` and ``line_no``: ``suffix``, ``byte_offset``, ``line_text``, and ``line_end`` or null.
@@ -70,6 +55,24 @@ class TextArchive:
         """The ``file_path`` of each file that could not be decoded, with the ``reason``. It has no lines."""
         return self.store.read(_FILES).select("path", "damage").dropna().toDF("file_path", "reason")
 
+    def _load(self, files: InputFiles, split_bytes: int) -> None:
+        listings = [files.strays, None if files.ordinary is None else files.ordinary.select(file_columns())]
+        if not (listings := [each for each in listings if each is not None]):
+            return
+        listing = reduce(DataFrame.union, listings)
+        oldest = listing.join(self.store.read(_FILES), listing.columns, "left_anti").agg(F.min("modified")).first()[0]
+        if oldest is None:
+            return
+
+        wanted = F.col("modified") >= oldest
+        columns = ["path", "start", "line_no", "byte_offset", "line_text", "line_end", "damage"]
+        found = materialize(placed_lines(files, columns, split_bytes, wanted))
+        lines = _numbered_by_file(found.where(F.col("damage").isNull()))
+        with self.store.commit("load") as commit:
+            commit.write(_LINES, lines.withColumns({"file_path": F.col("path"), "suffix": suffix_of("path")}))
+            commit.write(_FILES, listing.where(wanted).join(found.select("path", "damage").dropna(), "path", "left"))
+        release(found)
+
 
 def _numbered_by_file(lines: DataFrame) -> DataFrame:
     """Continue the line numbers of each piece where the file's earlier pieces end."""

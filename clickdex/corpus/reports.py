@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickdex.corpus.index import postings_of
 from clickdex.sources import fileranges, textfiles
+from clickdex.sources.inputfiles import packing_small_files
 from clickdex.sources.longlines import FRAGMENT_BYTES, write_long_lines
 from clickdex.sources.scratch import materialize, release
 
@@ -21,7 +22,8 @@ def write_index_report(
     """
     textfiles.require_absent(spark, output)
     lines = fileranges.read_named_lines(spark, source).withColumn("doc", F.col("file_name") if doc is None else doc)
-    write_long_lines(postings_of(lines, column="line_text").toDF("key", "item", "count"), output, fragment_bytes)
+    with packing_small_files(spark):
+        write_long_lines(postings_of(lines, column="line_text").toDF("key", "item", "count"), output, fragment_bytes)
 
 
 def read_index_report(spark: SparkSession, path: str) -> DataFrame:
@@ -33,7 +35,8 @@ def write_offset_report(spark: SparkSession, source: str, output: str) -> None:
     """Write ``offset<TAB>line`` for the text files at ``source`` to the new folder ``output``."""
     textfiles.require_absent(spark, output)
     # Written down, so that the sort draws its sample from the offsets and each file is read and decoded once.
-    lines = materialize(fileranges.read_lines_with_offsets(spark, source))
+    with packing_small_files(spark):
+        lines = materialize(fileranges.read_lines_with_offsets(spark, source))
     # Every file has a line at offset 0, and the file's number lets the sort divide that key.
     textfiles.write_report(lines, "byte_offset", "line_text", output, tie_breaker="file_no")
     release(lines)

@@ -5,6 +5,9 @@ The jobs do not depend on any of these settings and run in whichever session the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -29,3 +32,13 @@ def local_builder(cores: int, memory: str = "8g") -> SparkSession.Builder:
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.ui.showConsoleProgress", "false")
     )
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """For the length of the block, give a setting another default. One that the session has set stays as it is."""
+    with ExitStack() as afterwards:
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, str(value))
+            afterwards.callback(spark.conf.unset, name)
+        yield

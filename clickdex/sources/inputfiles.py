@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -18,6 +19,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickdex.session import default_setting
 from clickdex.sources import filesystem
 from clickdex.sources.direct import DirectFolder, direct_folder
 from clickdex.sources.scratch import materialize
@@ -44,6 +46,11 @@ def unquoted(name: str) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Scans in the block give a task up to some five hundred small files, where Spark's default stops at 32."""
+    return default_setting(spark, "spark.sql.files.openCostInBytes", "256k")
+
+
 class InputFiles:
     """``path`` names a file, a folder with all its subfolders, or else a pattern of these."""
 
@@ -79,12 +86,13 @@ class InputFiles:
         for _ in range(_SPREAD_LEVELS):
             entries = entries.mapInArrow(partial(search.open_folders, False), entries.schema)
             entries = entries.repartition(self.spark.sparkContext.defaultParallelism)
-        suspects = materialize(entries.mapInArrow(partial(search.open_folders, True), entries.schema))
+        suspects = entries.mapInArrow(partial(search.open_folders, True), entries.schema)
         if not suspects.count():
             return None
         if self.ordinary is not None:
-            suspects = materialize(suspects.join(self.scan("binaryFile").select(file_columns()), "path", "left_anti"))
-        return suspects if suspects.count() else None
+            suspects = suspects.join(self.scan("binaryFile").select(file_columns()), "path", "left_anti")
+        strays = materialize(suspects)
+        return strays if strays.count() else None
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,7 @@ from clickdex.cli import main
 from clickdex.corpus import reports
 from clickdex.corpus.archive import TextArchive
 from clickdex.operators.ordering import sort_stored
+from clickdex.session import default_setting
 from clickdex.sources import direct, fileranges, inputfiles, longlines
 from clickdex.sources.scratch import materialize
 from tests.support.compare import rows_of
@@ -103,6 +104,14 @@ def test_the_listing_job_reads_each_file_once(spark, tmp_path):
     assert (bytes_read_from_local_files(spark) - before) / (4 * len(data)) == pytest.approx(1, abs=0.1)
 
 
+def test_neither_large_files_nor_loaded_ones_are_fetched_whole(spark, tmp_path, any_storage):
+    archive = TextArchive(spark, str(tmp_path / "archive"))
+    with default_setting(spark, "spark.sql.sources.binaryFile.maxLength", 1000):
+        archive.load(write_files(tmp_path / "in", {"large": "line\n" * 600, "small": "a"}), split_bytes=1000)
+        archive.load(write_files(tmp_path / "in", {"new": "b"}))
+    assert archive.lines().count() == 602
+
+
 def test_a_stored_sort_divides_a_hot_key(spark, many_tasks):
     rows = materialize(spark.range(30_000).selectExpr("if(id % 2 = 0, 7, id % 999) AS key", "id AS file"))
     placed = sort_stored(rows, "key", "file").select("key", F.spark_partition_id()).collect()
