@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from clickdex.llm import bpe, decontamination, exact_dedup, language_id, near_dedup
 from clickdex.llm.documents import whole_text
 from clickdex.llm.tables import multilingual_vocabulary, read_input
+from clickdex.session import default_setting
 from clickdex.sources.scratch import materialize, release
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -34,10 +34,7 @@ def _written_down(stage: Stage) -> Stage:
 
     @functools.wraps(stage)
     def written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        with ExitStack() as afterwards:
-            if spark.conf.get(_BATCH_SETTING, None) is None:
-                spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
-                afterwards.callback(spark.conf.unset, _BATCH_SETTING)
+        with default_setting(spark, _BATCH_SETTING, _BATCH_BYTES):
             return materialize(stage(spark, docs, sf_dir))
 
     return written
