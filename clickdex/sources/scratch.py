@@ -59,6 +59,11 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     return table
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether ``rows`` is itself a result of :func:`materialize`."""
+    return rows in _FOLDERS
+
+
 def release(*tables: DataFrame) -> None:
     """Free results of :func:`materialize` that nothing will read again. Any other DataFrame is left alone."""
     for table in tables:
