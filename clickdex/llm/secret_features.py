@@ -26,6 +26,8 @@ SECRET_WORDS = (
     r"token(?!i[sz])|secret(?!ar|ion|ly)|passw|passphrase|passcode|pwd|credential|bearer|auth(?!or(?!i[sz]ation))"
     r"|pass(?<![a-z]pass)(?![a-z])|key(?<=(?:api|access|private|license)\skey|[\w.-]key)(?<!monkey|turkey)(?![a-z])"
 )
+# Each of those holds one of these in lower case.
+SECRET_STEMS = ("token", "secret", "pass", "pwd", "credential", "bearer", "auth", "key")
 
 # Words that announce something that only looks like one, and the ends of names that tell about one without holding it.
 _HARMLESS_WORDS = (

@@ -9,6 +9,7 @@ removes those. The forest is kept as one SQL expression, so a scan runs wholly i
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,12 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickdex.llm.documents import whole_text
-from clickdex.llm.secret_features import CODE_WORDS, SECRET_WORDS, features
+from clickdex.llm.secret_features import CODE_WORDS, SECRET_STEMS, SECRET_WORDS, features
 from clickdex.sources.scratch import materialize, release
 
 CONTEXT_CHARS = 48
 
-_LONG_RUN = r"[A-Za-z0-9+/_-]{16,}+={0,2}"
+# Java tests a list of characters several times faster than a list of ranges.
+_LONG_RUN = f"[{string.ascii_letters}{string.digits}+/_-]{{16,}}+={{0,2}}"
 # A name is read from its last secret word on, so that a run of such words takes linear time.
 _SECRET_NAME = rf"(?i:(?:{SECRET_WORDS})(?:(?!{SECRET_WORDS})[\w.-])*+)"
 # Between a name and its value: an operator, the end of a tag, a call, a comma between strings, or mere space.
@@ -32,12 +34,12 @@ _FILLER = r"(?i:(?:is|was|to|basic|bearer|token)(?::\s*+|[ \t]++))?+"
 _QUOTED_VALUE = "|".join(rf"(?<={quote})(?:\\.|[^{quote}\r\n])++" for quote in "\"'`")
 # A bare word that announces a value itself is left to do so.
 _BARE_VALUE = rf"""(?<!["'`])(?!=|[\w.-]{{0,32}}?{_SECRET_NAME}{_LINK}\S)(?:[^\s,;"'`<]|[,;"'`]++(?=\w)|<(?!/))++"""
-# In these, group 1 announces the candidate and group 2 is the candidate.
-_ANNOUNCED = (
-    rf"""({_SECRET_NAME}{_LINK}{_FILLER}["'`]?+)({_QUOTED_VALUE}|{_BARE_VALUE})""",
-    r"""(://[^\s/:"]*+:)([^\s/"]+)(?=@)""",
-    r"(-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*+-----\s*+)((?:[\w+/=:,\\]|-(?!-)|\s++(?=[\w+/=]))++)",
-)
+# In these, group 1 announces the candidate and group 2 is the candidate. A match holds one of the stems beside it.
+_ANNOUNCED = {
+    rf"""({_SECRET_NAME}{_LINK}{_FILLER}["'`]?+)({_QUOTED_VALUE}|{_BARE_VALUE})""": SECRET_STEMS,
+    r"""(://[^\s/:"]*+:)([^\s/"]+)(?=@)""": ("://",),
+    r"(-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*+-----\s*+)((?:[\w+/=:,\\]|-(?!-)|\s++(?=[\w+/=]))++)": ("-----begin",),
+}
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame
     that repeat id, path and text give theirs once. Other columns are left out.
     """
     texts = docs.select("doc_id", F.coalesce(path, F.lit("")).alias("path"), whole_text().alias("text"))
-    kinds = F.array(_pieces(_LONG_RUN), *(_pieces(pattern, announced=True) for pattern in _ANNOUNCED))
+    kinds = F.transform(F.array(F.lower("text")), _pieces_by_kind)[0]
     key = ["doc_id", "path", "text_key"]
     cut = texts.withColumn("text_key", F.xxhash64("text")).select(*key, F.posexplode_outer(kinds).alias("kind", "all"))
     pieces = cut.select(*key, "kind", F.posexplode_outer("all").alias("number", "piece"))
@@ -115,8 +117,10 @@ def fit_secret_model(
     secret, harmless = (labelled.where(f"label = {each}").orderBy(*by_lot).limit(max_rows // 2) for each in (1, 0))
 
     numbers = features(dictionary)
-    sample = secret.union(harmless).repartition(1).sortWithinPartitions(*by_lot)
-    rows = materialize(sample.withColumns(numbers).select(*numbers, "label"))
+    sample = secret.union(harmless).repartition(findings.sparkSession.sparkContext.defaultParallelism)
+    # One file in a fixed order, so that the forest does not depend on how the findings were divided.
+    in_order = sample.withColumns(numbers).repartition(1).sortWithinPartitions(*by_lot)
+    rows = materialize(in_order.select(*numbers, "label"))
     share = rows.agg(F.avg("label")).first()[0]
     if share in (None, 0, 1):
         score = "0D" if share == 0 else "1D"
@@ -141,15 +145,22 @@ def forest_sql(forest: RandomForestClassificationModel, columns: Sequence[str])
     return f"({' + '.join(votes)}) / {len(votes)}"
 
 
+def _pieces_by_kind(lowered: Column) -> Column:
+    """Few texts announce a value, and looking for a stem costs far less than matching a pattern."""
+    announced = (
+        F.when(F.exists(F.lit(list(stems)), lambda stem: lowered.contains(stem)), _pieces(pattern, announced=True))
+        for pattern, stems in _ANNOUNCED.items()
+    )
+    return F.array(_pieces(_LONG_RUN), *announced)
+
+
 def _pieces(pattern: str, announced: bool = False) -> Column:
     """Per match in ``text``: the ``gap`` since the last, any ``intro``, the ``candidate``, and the gap ``after`` it."""
     gaps = F.split("text", pattern)
     intros = F.regexp_extract_all("text", F.lit(pattern), 1) if announced else F.array().cast("array<string>")
     candidates = F.regexp_extract_all("text", F.lit(pattern), 2 if announced else 0)
     after = F.slice(gaps, 2, F.octet_length("text"))
-    pieces = F.arrays_zip(gaps.alias("gap"), intros.alias("intro"), candidates.alias("candidate"), after.alias("after"))
-    # Few texts announce a value, so one search spares them the others.
-    return F.when(F.col("text").rlike(pattern), pieces) if announced else pieces
+    return F.arrays_zip(gaps.alias("gap"), intros.alias("intro"), candidates.alias("candidate"), after.alias("after"))
 
 
 def _tree_sql(rules: Iterator[str], columns: Sequence[str]) -> str:
