@@ -17,7 +17,7 @@ from clickdex.llm import bpe, decontamination, exact_dedup, language_id, near_de
 from clickdex.llm.documents import whole_text
 from clickdex.llm.tables import multilingual_vocabulary, read_input
 from clickdex.session import default_setting
-from clickdex.sources.scratch import materialize, release
+from clickdex.sources.scratch import is_materialized, materialize, release
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -25,55 +25,56 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 1024 * 1024
 
 
-def _written_down(stage: Stage) -> Stage:
-    """The stage's result is written to the shared folder as Parquet and read again.
+def _in_small_batches(stage: Stage) -> Stage:
+    """While the stage runs, texts go to Python 4 MB at a time, unless the session says otherwise.
 
-    Meanwhile, unless the session says otherwise, texts go to Python 4 MB at a time. A task holds several copies of a
-    batch outside the heap, which at the default of 64 MB is most of an executor's overhead.
+    A task holds several copies of a batch outside the heap, which at the default of 64 MB is most of an executor's
+    overhead. So a stage has to do its work in Python before it returns.
     """
 
     @functools.wraps(stage)
-    def written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         with default_setting(spark, _BATCH_SETTING, _BATCH_BYTES):
-            return materialize(stage(spark, docs, sf_dir))
+            return stage(spark, docs, sf_dir)
 
-    return written
+    return configured
 
 
-@_written_down
+@_in_small_batches
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts in which none of them is likelier than not.
 
     Null texts and those without a letter go too. If no document has a ``lang``, only these go. Repeated rows share
     their fate, and a text in which a language is exactly as likely as not stays.
     """
-    return language_id.keep_languages(docs, language_id.fit_languages(docs))
+    return materialize(language_id.keep_languages(docs, language_id.fit_languages(docs)))
 
 
-@_written_down
+@_in_small_batches
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, that of the largest id. Null and empty are one text."""
     return exact_dedup.drop_copies(docs)
 
 
-@_written_down
+@_in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that links of 80% on five-word shingles connect. Texts without words stay."""
     return near_dedup.drop_near_copies(docs)
 
 
-@_written_down
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds an item of the table ``benchmark``, however short. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
-@_written_down
+@_in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids`` and ``n_tokens``, and whether decoding them gives its text back. Null is empty."""
     decoded = bpe.round_trip(docs, multilingual_vocabulary(), shared_bytes=_BATCH_BYTES)
     round_trip = (F.col("decoded") == whole_text().cast("binary")).alias("round_trip")
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), round_trip)
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return materialize(decoded.select("doc_id", "token_ids", n_tokens, round_trip))
 
 
 STAGES = [
@@ -89,6 +90,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to the shared folder and read again."""
     docs = read_input(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, stage(spark, docs, sf_dir)
+        result = stage(spark, docs, sf_dir)
+        earlier, docs = docs, result if is_materialized(result) else materialize(result)
         release(earlier)
     return docs
