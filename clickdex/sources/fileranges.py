@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickdex.functions.text import base_name
 from clickdex.sources import codecs
@@ -33,19 +34,19 @@ SPLIT_BYTES = 128 * 1024 * 1024
 
 # What can be had of a line. ``line_no`` counts from 1 within the piece that begins at ``start``.
 LINE_COLUMNS = {
-    "path": "string",
-    "file_no": "bigint",
-    "start": "bigint",
-    "line_no": "bigint",
-    "byte_offset": "bigint",
-    "line_text": "binary",
-    "line_end": "string",
-    "damage": "string",
+    "path": pa.string(),
+    "file_no": pa.int64(),
+    "start": pa.int64(),
+    "line_no": pa.int64(),
+    "byte_offset": pa.int64(),
+    "line_text": pa.binary(),
+    "line_end": pa.string(),
+    "damage": pa.string(),
 }
 
 _SMALL_BYTES = 16 * 1024 * 1024
 _RUN_LINES = 1024
-_BYTE_ORDER_MARK = "﻿".encode()
+_BYTE_ORDER_MARK = "\ufeff".encode()
 _LF, _CR = b"\n\r"
 
 
@@ -95,16 +96,17 @@ def _pieces(rows: DataFrame, start: Column, end: Column | None = None, content:
 
 
 def _ranges(spark: SparkSession, listings: Sequence[DataFrame | None], split_bytes: int) -> DataFrame:
+    """The pieces of the listed files that tasks open themselves, dealt out over enough tasks."""
     nothing = spark.range(0).selectExpr("'' AS path", "id AS size", "id AS modified").limit(0)
     listing = reduce(DataFrame.union, (each for each in listings if each is not None), nothing)
     total = listing.agg(F.sum("size")).first()[0]
     if not total:
         return _pieces(nothing, F.lit(0))
-    step = F.lit(length := min(split_bytes, max(total // spark.sparkContext.defaultParallelism, codecs.CHUNK_BYTES)))
+    step = min(split_bytes, max(total // spark.sparkContext.defaultParallelism, codecs.CHUNK_BYTES))
     is_plain = ~codecs.is_compressed("path")
-    starts = F.sequence(F.lit(0), F.when(is_plain, F.col("size") - 1).otherwise(0), step)
+    starts = F.sequence(F.lit(0), F.when(is_plain, F.col("size") - 1).otherwise(0), F.lit(step))
     ranges = listing.withColumn("start", F.explode(starts))
-    tasks = -(-total // max(length, codecs.CHUNK_BYTES))
+    tasks = -(-total // max(step, codecs.CHUNK_BYTES))
     return _pieces(ranges, F.col("start"), F.when(is_plain, F.col("start") + step)).repartition(tasks)
 
 
@@ -136,28 +138,28 @@ def _runs_of_lines(files: InputFiles, wanted: Column) -> DataFrame:
 
 def _cut(files: InputFiles, pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = {"file_no": F.xxhash64("path"), "suffix": F.when(codecs.is_compressed("path"), codecs.suffix_of("path"))}
-    schema = ", ".join(f"{name} {LINE_COLUMNS[name]}" for name in columns)
-    lines = pieces.withColumns(names).mapInArrow(_Cutter(files.folder, tuple(columns)).lines, schema)
+    schema = pa.schema((name, LINE_COLUMNS[name]) for name in columns)
+    lines = pieces.withColumns(names).mapInArrow(_Cutter(files.folder, schema).lines, from_arrow_schema(schema))
     return lines.withColumn("line_text", F.col("line_text").cast("string"))
 
 
 @dataclass(frozen=True)
 class _Cutter:
     folder: DirectFolder | None
-    columns: tuple[str, ...]
+    schema: pa.Schema
 
     def lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for piece in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
             chunks = self._chunks(piece)
-            if piece["suffix"] and "damage" in self.columns:
+            if piece["suffix"] and "damage" in self.schema.names:
                 chunks, damage = self._tested(piece)
                 if damage:
-                    yield self._damage(piece | {"damage": damage})
+                    yield pa.RecordBatch.from_pylist([piece | {"damage": damage}], self.schema)
             line_no = 1
             for offset, block in _whole_lines(chunks, _first_byte(piece), piece["start"], piece["end"] or 2**62):
                 held.append((piece["path"], piece["file_no"], piece["start"], line_no, offset, block))
-                if "line_no" in self.columns:
+                if "line_no" in self.schema.names:
                     line_no += block.count(_LF) + block.count(_CR) - block.count(b"\r\n")
                 if (size := size + len(block)) >= codecs.CHUNK_BYTES:
                     yield self._split(*zip(*held))
@@ -190,9 +192,6 @@ class _Cutter:
             return [], str(error.__cause__)
         return held if size <= 2 * _SMALL_BYTES else self._chunks(piece), None
 
-    def _damage(self, piece: dict) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([piece], self._split([""], [0], [0], [0], [0], [b"\n"]).schema)
-
     def _split(self, *per_block: Sequence) -> pa.RecordBatch:
         paths, file_numbers, piece_starts, line_numbers, offsets, blocks = per_block
         data, bounds = np.frombuffer(b"".join(blocks), np.uint8), np.cumsum([0, *map(len, blocks)])
@@ -214,7 +213,7 @@ class _Cutter:
             "line_end": lambda: pa.array([None, "\n", "\r\n", "\r"]).take(np.diff(skipped) + 2 * is_cr[starts[1:] - 1]),
             "damage": lambda: pa.nulls(len(block), pa.string()),
         }
-        return pa.record_batch({name: columns[name]() for name in self.columns})
+        return pa.record_batch({name: columns[name]() for name in self.schema.names})
 
 
 def _first_byte(piece: dict) -> int:

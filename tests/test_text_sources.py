@@ -123,7 +123,7 @@ def test_a_stored_sort_divides_a_hot_key(spark, many_tasks):
 def test_an_archive_restores_every_file(spark, tmp_path, written_by_spark, mounted, any_storage, split_bytes):
     chance = random.Random(1)
     texts = {f"f{suffix}": TEXT for suffix in written_by_spark if suffix != ".txt"}
-    for number, (mark, end) in enumerate(itertools.product(["", "﻿"], ["x", "\n", "\r", "\r\n"])):
+    for number, (mark, end) in enumerate(itertools.product(["", "\ufeff"], ["x", "\n", "\r", "\r\n"])):
         texts[f"{number}.txt"] = mark + "".join(chance.choices("é \n\n\r", k=5000)) + end
     files = texts | {f"f{suffix}": data for suffix, data in written_by_spark.items() if suffix != ".txt"}
     # These files are damaged on purpose, the cut ones after many good lines.
