@@ -97,7 +97,7 @@ class Page:
         One ``<br>`` is white space, and two in a row end a block. Scripts, styles, form controls, embedded objects
         and hidden elements have no blocks.
         """
-        pieces, reader = _MARKUP.split((html or "").removeprefix("﻿")), _Reader()
+        pieces, reader = _MARKUP.split((html or "").removeprefix("\ufeff")), _Reader()
         for text, raw, slash, tag, rest in zip(*(pieces[place::5] for place in range(5))):
             if text:
                 reader.add_text(text)

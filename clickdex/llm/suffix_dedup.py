@@ -205,6 +205,7 @@ def _choose_splitters(
     release(sample)
 
     borders = chosen.where(F.col("number") % (step * width) == 0).select("sort_key").toArrow()["sort_key"]
+    # Splitter n, counted from 1, is needed by the buckets n - 1 to n + 1.
     first, last = (F.expr(f"least(number DIV {step} + {shift}, {buckets - 1}) DIV {width}") for shift in (-1, 1))
     splitters = chosen.withColumn("address", F.explode(F.sequence(first, last))).drop("number", "sort_key")
     return np.sort(np.array(borders.to_pylist(), f"S{order.lead_bytes + order.window_bytes + 12}")), splitters

@@ -81,10 +81,10 @@ def network(spark):
     [
         ("<p>a <b>b</b>c\n\t d&nbsp;&amp;amp; &#x1F600;<p>1 < 2 &c", ["a bc d &amp; 😀", "1 < 2 &c"]),
         ("<div>a<br>b<br> <br/>c<hr>d<my-box>e</my-box>f</div>", ["a b", "c", "d", "e", "f"]),
-        ('﻿<!DOCTYPE html><title>no</title><script>x="</p><!--"</script><p title="a>b">yes<!-- <p>no -->', ["yes"]),
+        ('\ufeff<!DOCTYPE html><title>no</title><script>x="</p><!--"</script><p id="a>b">yes<!-- <p>no -->', ["yes"]),
         ("<p hidden>no<p style='display: none'>no<p>a<svg><g>no</g></svg><button><div>no</div></button>b", ["ab"]),
         ("</div></b><ul><li>a<li><b>b</ul>c<![if x]><?php no ?><p class='cut", ["a", "b", "c"]),
-        (f"&#{'0' * 9000}65; &#{'9' * 9000};", ["A �"]),
+        (f"&#{'0' * 9000}65; &#{'9' * 9000};", ["A \ufffd"]),
     ],
 )
 def test_blocks_of_untidy_markup(page, expected):
