@@ -16,7 +16,7 @@ from clickdex.sources.scratch import materialize, release
 # The headers that a 304 answer may update. All others describe the stored bytes or one connection.
 PERMITTED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
-_AFTER_BLANK_LINE = r"(?<=\n\r?\n)"
+_AFTER_BLANK_LINE = r"(?<=\n)(?<=\n\r?\n)"
 _URL = r"(?s)^(?:([A-Za-z][A-Za-z0-9+.-]*)://)?(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 _TRACKING_PARAMETER = r"^(?:$|utm_|(?:fbclid|gclid)=)"
 _VALIDATORS = ("etag", "last-modified")
@@ -46,7 +46,7 @@ def parse_records(rows: DataFrame, record: str = "record") -> DataFrame:
     def field(name: str) -> Column:
         return F.nullif(F.btrim(F.regexp_extract("warc", rf"(?i)\n{name}:([^\r\n]*)", 1), F.lit(" \t")), F.lit(""))
 
-    stored, size = F.encode("rest", "ISO-8859-1"), field("Content-Length").try_cast("int") - F.length("http")
+    size = field("Content-Length").try_cast("int") - F.length("http")
     return cut.select(
         field("WARC-Record-ID").alias("record_id"),
         field("WARC-Type").alias("warc_type"),
@@ -55,7 +55,7 @@ def parse_records(rows: DataFrame, record: str = "record") -> DataFrame:
         field("WARC-Date").try_cast("timestamp").alias("fetched_at"),
         F.regexp_extract("http", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
         _header_map(F.col("http")).alias("headers"),
-        F.when(size <= F.length(stored), F.substr(stored, F.lit(1), size)).alias("payload"),
+        F.when(size <= F.length("rest"), F.encode(F.left("rest", size), "ISO-8859-1")).alias("payload"),
     )
 
 
@@ -65,13 +65,9 @@ def canonical_url(url: Column | str) -> Column:
     That form has scheme and host in lower case, no default port and no dot segments, and escapes in upper case, for
     every character that needs one and for no letter or digit.
     """
-    scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL, group) for group in range(1, 5))
-    site = F.lower(F.concat(scheme, F.lit("://"), _with_normal_escapes(F.lower(host))))
-    site = F.regexp_replace(site, r"^(http://.*):80$|^(https://.*):443$|^(.*):$", "$1$2$3")
-    parameters = F.filter(F.split(_with_normal_escapes(query), "&"), lambda each: ~each.rlike(_TRACKING_PARAMETER))
-    address = F.concat(site, F.when(path == "", "/").otherwise(_without_dot_segments(_with_normal_escapes(path))))
-    sorted_query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    return F.when(host != "", F.concat_ws("?", address, sorted_query))
+    parts = F.array(*(F.regexp_extract(F.trim(url), _URL, group) for group in range(1, 5)))
+    # As the one element of an array, the URL is taken apart once and not in every branch.
+    return F.transform(F.array(parts), _joined_in_normal_form)[0]
 
 
 def resolve_revisits(records: DataFrame, lane_bytes: int = 16 * 1024 * 1024) -> DataFrame:
@@ -179,6 +175,16 @@ def _with_latest_original(events: DataFrame) -> DataFrame:
     return revisits
 
 
+def _joined_in_normal_form(parts: Column) -> Column:
+    scheme, host, path, query = (parts[place] for place in range(4))
+    site = F.lower(F.concat(scheme, F.lit("://"), _with_normal_escapes(F.lower(host))))
+    site = F.regexp_replace(site, r"^(http://.*):80$|^(https://.*):443$|^(.*):$", "$1$2$3")
+    parameters = F.filter(F.split(_with_normal_escapes(query), "&"), lambda each: ~each.rlike(_TRACKING_PARAMETER))
+    address = F.concat(site, F.when(path == "", "/").otherwise(_without_dot_segments(_with_normal_escapes(path))))
+    sorted_query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
+    return F.when(host != "", F.concat_ws("?", address, sorted_query))
+
+
 def _with_normal_escapes(part: Column) -> Column:
     def normal(piece: Column) -> Column:
         character = F.decode(F.unhex(F.substr(piece, F.lit(2))), "ISO-8859-1")
