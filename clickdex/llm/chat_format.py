@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -146,17 +146,37 @@ def conversation_digests(conversations: DataFrame, template: ChatTemplate = Chat
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def total(conv_id: int | None, segments: Iterator[dict]) -> tuple:
-        sizes, hashes = [0, 0, 0], [hashlib.sha256(), hashlib.sha256()]
-        for segment in segments:
-            sizes = list(map(sum, zip(sizes, segment["sizes"])))
-            for running, text in zip(hashes, segment["texts"] or ()):
-                running.update(text)
-        turns, loss = segment["digests"] or (running.hexdigest() for running in hashes)
-        return conv_id, sizes[0], turns, sizes[1], loss, sizes[2]
-
-    rows = (row for batch in batches for row in batch.to_pylist())
-    grouped = itertools.groupby(rows, key=lambda row: (row["conv_id"], row["branch"]))
-    totals = (total(conv_id, segments) for (conv_id, _), segments in grouped)
-    while some := list(itertools.islice(totals, 10_000)):
-        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_DIGESTS)))
+    """Conversations that have their digests pass through as columns. Only the segments of long ones are visited."""
+    running = None
+    for batch in batches:
+        whole = batch.filter(batch["digests"].is_valid())
+        n_turns, loss_chars, formatted_chars = (pc.list_element(whole["sizes"], place) for place in range(3))
+        turns, loss = (pc.list_element(whole["digests"], place) for place in range(2))
+        yield pa.record_batch([whole["conv_id"], n_turns, turns, loss_chars, loss, formatted_chars], schema=_DIGESTS)
+
+        for segment in batch.filter(batch["digests"].is_null()).to_pylist():
+            key = segment["conv_id"], segment["branch"]
+            if running and running.key != key:
+                yield running.result()
+                running = None
+            running = running or _RunningDigests(key)
+            running.add(segment["sizes"], *segment["texts"])
+    if running:
+        yield running.result()
+
+
+class _RunningDigests:
+    """The sizes and hashes of one branch of a conversation, over its segments so far."""
+
+    def __init__(self, key: tuple[int | None, int]):
+        self.key, self._sizes, self._turns, self._loss = key, [0, 0, 0], hashlib.sha256(), hashlib.sha256()
+
+    def add(self, sizes: list[int], turns: bytes, loss: bytes) -> None:
+        self._sizes = list(map(sum, zip(self._sizes, sizes)))
+        self._turns.update(turns)
+        self._loss.update(loss)
+
+    def result(self) -> pa.RecordBatch:
+        n_turns, loss_chars, formatted_chars = self._sizes
+        row = self.key[0], n_turns, self._turns.hexdigest(), loss_chars, self._loss.hexdigest(), formatted_chars
+        return pa.record_batch([[value] for value in row], schema=_DIGESTS)

@@ -2,7 +2,7 @@
 
 A message has a ``conv_id``, a ``message_id`` within it, the ``parent_id`` that it answers, a ``role``,
 a ``text`` and a ``score``. A tree of depth d takes about log2(d) passes, in which only ids are shuffled.
-No step gathers a large tree, so one tree may be of any size.
+No step gathers a large tree, or all replies to one message, so one tree may be of any size and shape.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickdex.functions.clock import period_no
-from clickdex.operators.joins import join_null_safe
+from clickdex.operators.joins import join_null_safe, look_up
 from clickdex.operators.ranking import top_per_group
 from clickdex.sources.scratch import materialize, release
 
@@ -19,6 +19,7 @@ from clickdex.sources.scratch import materialize, release
 BROADCAST_IDS = 1 << 18
 
 _MESSAGE = ["conv_id", "message_id"]
+_ABOVE = ["conv_id", "above"]
 _IDS_PER_TASK = 1_000_000
 
 
@@ -68,7 +69,8 @@ def best_branches_by_size(
     largest = materialize(sizes.orderBy(F.desc("count"), "conv_id").limit(BROADCAST_IDS).drop("count"))
 
     contents = rows.select(*_MESSAGE, F.struct("score", "parent_id", "role", "text").alias("content"))
-    large, small = _set_apart(contents.unionByName(_best_paths(rows, branches), allowMissingColumns=True), largest)
+    steps = _best_paths(rows, branches, has_large_trees=not largest.isEmpty())
+    large, small = _set_apart(contents.unionByName(steps, allowMissingColumns=True), largest)
     return _fill_steps(large), _fill_steps(small.repartition("conv_id"))
 
 
@@ -105,11 +107,11 @@ def _renumber(turns: DataFrame, slice_turns: int) -> DataFrame:
     return joined.select("slice.conv_id", (F.col("first") + place).alias("message_id"), "role", "text")
 
 
-def _best_paths(rows: DataFrame, branches: int) -> DataFrame:
+def _best_paths(rows: DataFrame, branches: int, has_large_trees: bool) -> DataFrame:
     """Each message on a chosen path, with that ``step``: the path's rank, score and length, and the place on it."""
     links = rows.groupBy(*_MESSAGE).agg(F.max(F.struct("score", "parent_id")).alias("link"))
     writers = _writers_for(rows)
-    levels = _climb(links.select(*_MESSAGE, "link.*"), writers)
+    levels = _climb(links.select(*_MESSAGE, "link.*"), writers, has_large_trees)
     parents = levels[0].select("conv_id", F.col("above").alias("message_id")).distinct()
     leaves = join_null_safe(levels[-1].where(F.col("above").isNull()), parents, _MESSAGE, "left_anti")
     leaves = leaves.withColumn("branch_score", F.col("total") / F.col("depth"))
@@ -131,7 +133,7 @@ def _fill_steps(rows: DataFrame) -> DataFrame:
     return messages.select("conv_id", F.inline("steps"), "message_id", "content.role", "content.text")
 
 
-def _climb(messages: DataFrame, writers: int) -> list[DataFrame]:
+def _climb(messages: DataFrame, writers: int, has_large_trees: bool) -> list[DataFrame]:
     """Level k has the ancestor 2**k steps ``above`` each message, and the ``depth`` and ``total`` score below it."""
     first = messages.select(*_MESSAGE, "parent_id", F.lit(1).cast("long"), "score")
     levels = [materialize(first.toDF(*_MESSAGE, "above", "depth", "total").coalesce(writers))]
@@ -139,14 +141,25 @@ def _climb(messages: DataFrame, writers: int) -> list[DataFrame]:
     # If a pass brings no message to its root, those still climbing are caught in a cycle.
     while (climbing := levels[-1].dropna(subset="above").count()) not in (0, before):
         level, before = levels[-1], climbing
-        higher = level.toDF("conv_id", "above", "higher", "more_depth", "more_total")
-        joined = join_null_safe(level.dropna(subset="above"), higher, ["conv_id", "above"], "left")
+        joined = _with_higher(level, has_large_trees)
         sums = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in ("depth", "total"))
         doubled = level.where(F.col("above").isNull()).union(joined.select(*_MESSAGE, "higher", *sums))
         levels.append(materialize(doubled.coalesce(writers)))
     return levels
 
 
+def _with_higher(level: DataFrame, has_large_trees: bool) -> DataFrame:
+    """Each message that is still climbing, with what ``level`` knows of the one above it.
+
+    Only in a large tree can very many messages lie below one. They are then scattered over all tasks.
+    """
+    climbing, higher = level.dropna(subset="above"), level.toDF(*_ABOVE, "higher", "more_depth", "more_total")
+    if not has_large_trees:
+        return join_null_safe(climbing, higher, _ABOVE, "left")
+    sought = join_null_safe(climbing.groupBy(*_ABOVE).count(), higher, _ABOVE, "left")
+    return look_up(climbing, sought, _ABOVE, weight="count")
+
+
 def _with_ancestors(path: DataFrame, level: DataFrame) -> DataFrame:
     """Each message known to be on a path, and with it the one that ``level`` has above it."""
     joined = join_null_safe(path, level.dropna(subset="above"), _MESSAGE, "left")

@@ -8,9 +8,11 @@ from collections import defaultdict
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickdex.llm.chat_format import ChatTemplate, conversation_digests, format_conversations
-from clickdex.llm.reply_trees import as_replies, best_branches
+from clickdex.llm.reply_trees import _with_higher, as_replies, best_branches
+from clickdex.session import default_setting
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import rows_of
 from tests.support.tables import frame
@@ -38,6 +40,14 @@ def ranked_paths(rows):
     return {conv_id: [path for *_, path in sorted(walk(conv_id, [], 0))] for conv_id in {row[0] for row in rows}}
 
 
+def digests(conv_id, said):
+    """What is read back of turns that each have one control string to escape."""
+    whole = "".join(f"{role}\n{text}\n" for role, text in said)
+    loss = "".join(text for role, text in said if role == "assistant")
+    whole_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+    return conv_id, len(said), whole_digest, len(loss), loss_digest, len(whole) + 10 * len(said)
+
+
 @pytest.mark.parametrize("branches", [2, 1000])
 def test_branches_of_random_trees(spark, many_tasks, branches):
     chance, scores = random.Random(7), [None, 1.0, 2.0]
@@ -57,6 +67,25 @@ def test_branches_of_random_trees(spark, many_tasks, branches):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_branches_of_a_large_tree_whose_replies_crowd_below_few_messages(spark, many_tasks):
+    chance = random.Random(9)
+    parents = [None, 0, 1, *(chance.choice([0, 2, 2, chance.randrange(min(at, 9))]) for at in range(3, 5000))]
+    rows = [(None, at, parent, "user", "hi", float(chance.randrange(50))) for at, parent in enumerate(parents)]
+    paths = enumerate(ranked_paths(rows)[None][:40], 1)
+    found = best_branches(messages(spark, rows), 40).select("branch", "position", "message_id")
+    assert rows_of(found) == [(branch, *step) for branch, path in paths for step in enumerate(path, 1)]
+
+
+@pytest.mark.parametrize("parent, higher", [(0, 77), (-1, None)], ids=["known", "missing"])
+def test_the_replies_to_one_message_are_shared_by_all_tasks(spark, many_tasks, parent, higher):
+    ids = "id DIV 7000 AS conv_id", "id AS message_id", f"if(id = 0, 77L, {parent}) AS above"
+    level = spark.range(7000).selectExpr(*ids, "1 AS depth", "0 AS total")
+    replies = _with_higher(level, has_large_trees=True).withColumn("task", F.spark_partition_id())
+    shares = replies.where("message_id > 0").groupBy("task", "higher").count().collect()
+    assert {share["higher"] for share in shares} == {higher}
+    assert sum(share["count"] for share in shares) == 6999 and max(share["count"] for share in shares) < 1500
+
+
 def test_orphans_cycles_and_repeated_messages(spark):
     rows = [
         *[(1, 1, 99, "user", "Hi", 0.0), (1, 1, 99, "user", "Hi", 0.0), (1, None, 1, "assistant", "nameless", 9.0)],
@@ -99,14 +128,16 @@ def test_a_very_long_conversation_is_built_in_segments_and_read_back_whole(spark
     turns = frame(spark, [(2, 0, *said[0]), *((1, turn - 7, *each) for turn, each in enumerate(said))], TURNS)
     formatted = format_conversations(as_replies(turns, slice_turns=70), segment_turns=100)
     assert formatted.count() == 31
+    assert rows_of(conversation_digests(formatted)) == [digests(1, said), digests(2, said[:1])]
 
-    def digests(conv_id, said):
-        whole = "".join(f"{role}\n{text}\n" for role, text in said)
-        loss = "".join(text for role, text in said if role == "assistant")
-        whole_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
-        return conv_id, len(said), whole_digest, len(loss), loss_digest, len(whole) + 10 * len(said)
 
-    assert rows_of(conversation_digests(formatted)) == [digests(1, said), digests(2, said[:1])]
+def test_whole_and_segmented_conversations_may_share_and_span_batches(spark):
+    said = [(("user", "assistant")[turn % 2], f"é{turn}</s>") for turn in range(8)]
+    rows = [(conv_id, turn, *said[turn]) for conv_id in range(24) for turn in range(1 + conv_id % 8)]
+    formatted = format_conversations(as_replies(frame(spark, rows, TURNS)), segment_turns=2)
+    with default_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 3):
+        found = rows_of(conversation_digests(formatted))
+    assert found == [digests(conv_id, said[: 1 + conv_id % 8]) for conv_id in range(24)]
 
 
 @pytest.mark.parametrize("broadcast_ids", [0, 100])
