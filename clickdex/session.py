@@ -20,6 +20,8 @@ def session_builder(app_name: str = "clickdex") -> SparkSession.Builder:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the Python call site of every expression slows the building of plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A job of many steps generates more than the 100 classes that Spark keeps, and would compile them each time.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
 
 
