@@ -14,7 +14,7 @@ from clickdex.ads.records import RATE_FIELDS, parse_lines
 from clickdex.functions.clock import week_of
 from clickdex.functions.distinct import checksum_of
 from clickdex.sources.scratch import materialize, release
-from clickdex.sources.store import Table, TableStore, newest, summed
+from clickdex.sources.store import Commit, Table, TableStore, newest, summed
 
 
 def _greatest_pair(among: Column) -> Column:
@@ -53,9 +53,7 @@ class RateLedger:
         with self.store.commit(load, note) as commit:
             arrived = commit.write(IMPRESSIONS, attribute_clicks(parse_lines(lines, RATE_FIELDS)))
             known = self.store.parts(IMPRESSIONS, matching=arrived.select("impression_id")).select(*arrived.columns)
-            corrections = materialize(summed(_corrections(known, arrived), PAIR))
-            commit.write(RATES, _changed_rates(self.store.read(RATES, matching=corrections.select(*PAIR)), corrections))
-            release(corrections)
+            correct_rates(commit, _moves(known, arrived))
         self.store.compact(IMPRESSIONS, RATES)
 
     def merge_weeks(self, lines: DataFrame) -> None:
@@ -93,10 +91,20 @@ class RateLedger:
         return self.store.history(RATES).withColumnRenamed("label", "load")
 
 
-def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """What each arrived id adds to its new pair and takes from its old one."""
+def correct_rates(commit: Commit, moves: DataFrame) -> None:
+    """Write the rates that change as ids go from ``old_pair`` and ``old_clicks`` to ``new_pair`` and ``new_clicks``.
+
+    A pair is null while the id has no impression, and ``old_clicks`` is null for a new id.
+    """
+    corrections = materialize(summed(_corrections(moves), PAIR))
+    commit.write(RATES, _changed_rates(commit.store.read(RATES, matching=corrections.select(*PAIR)), corrections))
+    release(corrections)
+
+
+def _moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The pair and clicks of each arrived id, before and after the load."""
     earlier, has_impression = F.col("earlier"), F.col("has_impression")
-    states = (
+    return (
         known.withColumn("earlier", F.lit(True))
         .unionByName(arrived.withColumn("earlier", F.lit(False)))
         .groupBy("impression_id")
@@ -108,6 +116,10 @@ def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
         )
     )
 
+
+def _corrections(moves: DataFrame) -> DataFrame:
+    """What each id adds to its new pair and takes from its old one."""
+
     def share(pair: str, clicks: str, sign: int) -> Column:
         return F.struct(
             *credited_pair(F.col(pair)),
@@ -116,7 +128,7 @@ def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
         )
 
     shares = F.array(share("old_pair", "old_clicks", -1), share("new_pair", "new_clicks", 1))
-    return states.select(F.inline(shares)).dropna(subset="clicks")
+    return moves.select(F.inline(shares)).dropna(subset="clicks")
 
 
 def _changed_rates(rates: DataFrame, corrections: DataFrame) -> DataFrame:

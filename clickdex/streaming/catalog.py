@@ -8,11 +8,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickdex.sources.tables import stream_table
-from clickdex.streaming import clicks, texts, traffic
+from clickdex.streaming import clicks, rates, texts, traffic
 
 # Each job, and the input table whose columns its files have. Both ad logs have the same columns.
 JOBS = {
-    "click-rates": (traffic.LiveRates, "impression_log"),
+    "click-rates": (rates.LiveRates, "impression_log"),
     "distinct-events": (traffic.DistinctEvents, "impression_log"),
     "hourly-traffic": (traffic.HourlyTraffic, "impression_log"),
     "frequency-caps": (traffic.FrequencyCaps, "impression_log"),

@@ -1,11 +1,10 @@
-"""Live tables of the ad logs: click rates, distinct events, hourly counts and frequency caps."""
+"""Live tables of the ad logs: distinct events, hourly counts and frequency caps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickdex.ads.ledger import RateLedger
 from clickdex.ads.records import parse_lines, timeliness
 from clickdex.functions.clock import HOUR_MS, day_of_millis, period_no
 from clickdex.operators.ranking import top_per_group
@@ -14,20 +13,6 @@ from clickdex.streaming.event_time import timed_records, with_watermark
 from clickdex.streaming.job import StreamingJob, cached
 
 
-class LiveRates(StreamingJob):
-    """The click-rate table, corrected after every batch. No line is too late for it."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.ledger = RateLedger(spark, path)
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        self.ledger.merge(batch, label)
-
-    def result(self) -> DataFrame:
-        return self.ledger.rates()
-
-
 class DistinctEvents(StreamingJob):
     """On-time records as typed events, each once. An event is forgotten once it cannot recur on time.
 

@@ -2,6 +2,8 @@
 
 import datetime
 import functools
+import itertools
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from clickdex.cli import main
 from clickdex.sources.store import TableStore
 from clickdex.sources.tables import stream_table
-from clickdex.streaming import clicks, texts, traffic
+from clickdex.streaming import clicks, rates, texts, traffic
 from tests.support.compare import rows_of
 from tests.support.stops import stopping_after_commit, stopping_before_commit
 from tests.support.tables import DAY, HOUR, MINUTE, START, arrow_table, click, corpus, impression, log_rows, moment
@@ -73,11 +75,50 @@ def state_rows(query):
 
 
 def test_click_rates_follow_late_impressions(spark, inbox, path):
-    job = traffic.LiveRates(spark, path)
+    job = rates.LiveRates(spark, path)
     feed(job, inbox(), [click("1"), impression("2")], [impression("1", "q"), click("1")], [impression("1"), click("1")])
     assert rows_of(job.result()) == [("r", "a", 3, 1, 0.75)]
 
 
+def test_click_rates_are_right_after_each_batch_of_every_short_history(spark, inbox, path):
+    """In each of four batches an id is clicked (None), shown on some referrers, both or neither."""
+    steps = [(), (None,), ("p",), ("q", "q"), ("p", "r", None), ("s",)]
+    histories = {str(number): history for number, history in enumerate(itertools.product(steps, repeat=4))}
+    job, log = rates.LiveRates(spark, path), inbox()
+    for batch in range(4):
+        arrived = ((name, referrer) for name, history in histories.items() for referrer in history[batch])
+        log.deliver([impression(name, referrer + name) if referrer else click(name) for name, referrer in arrived])
+        if batch == 2:
+            with stopping_before_commit():
+                run(job, log)
+        run(job, log)
+        clicked, unclicked = Counter(), Counter()
+        for name, history in histories.items():
+            if so_far := sum(history[: batch + 1], ()):
+                pair = max(((referrer + name, "a") for referrer in so_far if referrer), default=("", ""))
+                clicked[pair] += so_far.count(None)
+                unclicked[pair] += None not in so_far
+        expected = [(*pair, clicked[pair], unclicked[pair]) for pair in clicked]
+        assert sorted(rows_of(job.result().drop("rate"))) == sorted(expected)
+
+
+def test_click_rates_touch_only_the_ids_of_a_batch(spark, inbox, path, monkeypatch):
+    job, log = rates.LiveRates(spark, path), inbox()
+    log.deliver([impression(str(number)) for number in range(5000)])
+    run(job, log)
+
+    tables_read, parts = set(), job.store.parts
+    monkeypatch.setattr(job.store, "compact", lambda *tables: None)
+    monkeypatch.setattr(job.store, "parts", lambda table, keys: tables_read.add(table.name) or parts(table, keys))
+    log.deliver([*(click(str(number)) for number in range(300)), *[click("0")] * 700, impression("1", "s")])
+    state = run(job, log).lastProgress["stateOperators"][0]
+
+    assert (state["numRowsUpdated"], state["numRowsTotal"]) == (300, 5000)
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert tables_read == {"rates"}
+    assert rows_of(job.result().drop("rate")) == [("r", "a", 999, 4700), ("s", "a", 1, 0)]
+
+
 def test_a_redelivery_two_hours_later_is_recognized_and_then_forgotten(spark, inbox, path):
     job = traffic.DistinctEvents(spark, path)
     ahead = (START + HOUR, click("ahead", ts=START + 2 * HOUR))
