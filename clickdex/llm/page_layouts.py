@@ -62,13 +62,18 @@ class Layout:
             return f"<table>{''.join(rows)}</table>"
         if self._maybe(0.05):
             self._article.clear()
-            return self._story()
+            return self._note() if self._maybe(0.3) else self._story()
         page = self._wrapped(top + self._wrapped("".join(columns)) + bottom)
         return f"<form>{page}</form>" if self._maybe(0.03) else page
 
+    def _note(self) -> str:
+        """A page of nothing but a few paragraphs."""
+        return self._several(1, 3, lambda: self._line(self._inline(self._prose(100)), "p", "p", "div"))
+
     def _story(self) -> str:
         heading = self._pick(*["h1"] * 8, "h2", "h2", "div", None)
-        headline = f"<{heading}>{self._keep(self._text(2, 14))}</{heading}>" if heading else ""
+        permalink = 'a href="/"' if heading != "div" and self._maybe(0.12) else None
+        headline = self._line(self._line(self._keep(self._text(2, 14)), permalink), heading) if heading else ""
         headline += self._some((0.15, lambda: self._extra(marked=True)))
         if self._maybe(0.2):
             headline = self._line(headline, "header", 'div class="entry-header"', "div")

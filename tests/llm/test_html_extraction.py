@@ -17,39 +17,11 @@ from clickdex.llm.block_vectors import block_vectors
 from clickdex.llm.html_blocks import Page
 from clickdex.llm.html_extraction import extract_main_text, fit_extractor, label_blocks, training_pages
 from clickdex.llm.page_layouts import Layout
+from tests.llm.page_templates import LINKS, TEMPLATES
 from tests.llm.support import bag, prose, with_clashing_columns, words
 from tests.support.compare import rows_of
 from tests.support.tables import frame
 
-# In these templates {H} is a heading and {P} a paragraph of the article; {s} and {w} are other sentences and words.
-LINKS = "<ul>" + '<li><a href="/x">{w}</a></li>' * 5 + "</ul>"
-TEMPLATES = {
-    "news": (
-        '<body class="single has-comments"><div id="gdpr"><p>{s}</p><button>{w}</button></div>'
-        f'<header><a href="/">{{w}}</a><nav>{LINKS}</nav></header><main><article><header><h1>{{H}}</h1></header>'
-        '<p>{P}</p><div class="inline-ad"><p>{s}</p></div><h2>{H}</h2><p>{P}</p><ul><li>{P}<li>{P}</ul><p>{P}</p>'
-        '</article><section id="comments"><h2>{w}</h2><article><p>{s}</p></article><article><p>{s}</p></article>'
-        "</section></main><aside><h3>{w}</h3><p>{s}</p></aside><footer><p>{s}</p></footer>"
-    ),
-    "blog": (
-        '<div id="wrap"><div id="header"><h1><a href="/">{w}</a></h1><div class="description">{s}</div></div>'
-        '<div id="content"><div class="post"><h2>{H}</h2><div class="entry"><p>{P}</p><blockquote><p>{P}</p>'
-        '</blockquote><p>{P}</p></div></div><ol class="commentlist"><li><cite>{w}</cite><p>{s}</p><p>{s}</p></li></ol>'
-        '<form><p>{s}</p><textarea>{s}</textarea></form></div><div id="sidebar"><h2>{w}</h2><p>{s}</p>'
-        f'{LINKS}</div><div id="footer">{{s}}</div></div>'
-    ),
-    "minified": (
-        f'<div class="_1x">{LINKS}</div><div class="_9k"><div class="_4f"><h1>{{H}}</h1><p>{{P}}</p><p>{{P}}</p>'
-        '<p>{P}</p></div><div class="_2q"><h3>{w}</h3>'
-        + '<div class="_7z"><b>{w}</b><p>{s}</p><a href="#">{w}</a></div>' * 4
-        + '</div></div><div class="_5m">&copy; {s}</div>'
-    ),
-    "table": (
-        '<TABLE><TR><TD><A HREF=/a>{w}</A><BR><A HREF=/b>{w}</A><TD><H1>{H}</H1><FONT SIZE=2>{P}<BR><BR>{P}<BR><BR>{P}'
-        "</FONT><TR><TD COLSPAN=2><A HREF=/c>{w}</A> | <A HREF=/d>{w}</A></TABLE>"
-    ),
-}
-
 
 def filled(template, seed):
     article = []
