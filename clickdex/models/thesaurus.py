@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickdex.corpus.documents import token_positions
-from clickdex.functions.clock import period_no
 from clickdex.functions.stats import ranking_score
 from clickdex.operators.joins import look_up
-from clickdex.operators.ordering import sums_before
 from clickdex.operators.ranking import top_per_group
+from clickdex.operators.sizing import tasks_for_texts
 from clickdex.sources.scratch import materialize, release
 
-_SKETCHES = 8
-_DOMINANT_WEIGHT = 0.3
-_SHORTLIST_FACTOR = 4
-_LANE_TERMS = 256
-# Wider than the rounding of scores, so that a partner that ties with the floor is still compared.
-_ROUNDING_SLACK = 1e-8
-_PAIR = ("term", "related_term")
+_BUCKET_ENTRIES = 4_000_000
+_NEIGHBOURS = "term string, related_term string, similarity double, shared_contexts bigint"
 
 
 def telling_contexts(files: DataFrame, reach: int = 2, min_lift: float = 3.0) -> DataFrame:
@@ -29,6 +28,7 @@ def telling_contexts(files: DataFrame, reach: int = 2, min_lift: float = 3.0) ->
     chance. ``weight`` is the pointwise mutual information.
     """
     followers = [f"next_{step}" for step in range(1, reach + 1)]
+    files = files.repartition(tasks_for_texts(files), "file_path")
     meetings = token_positions(files, "word", *followers).select("word", F.explode(F.array(*followers)).alias("other"))
     counted = materialize(
         meetings.where(F.col("word") != F.col("other"))
@@ -38,9 +38,11 @@ def telling_contexts(files: DataFrame, reach: int = 2, min_lift: float = 3.0) ->
     pairs = counted.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("term", "context"), "count")
     totals = materialize(pairs.groupBy("term").agg(F.sum("count").alias("total")))
 
-    repeated = pairs.where(F.col("count") > 1)
-    for side in ("term", "context"):
+    repeated = counted.where(F.col("count") > 1)
+    for side in "ab":
         repeated = look_up(repeated, totals.toDF(side, f"{side}_total"), [side], weight=f"{side}_total")
+    both_ways = F.stack(F.lit(2), "a", "b", "a_total", "b_total", "b", "a", "b_total", "a_total")
+    repeated = repeated.select(both_ways.alias("term", "context", "term_total", "context_total"), "count")
     lift = (F.col("count") / F.col("term_total")) * (totals.agg(F.sum("total")).scalar() / F.col("context_total"))
     return (
         repeated.withColumn("lift", lift)
@@ -49,151 +51,80 @@ def telling_contexts(files: DataFrame, reach: int = 2, min_lift: float = 3.0) ->
     )
 
 
-def related_terms(contexts: DataFrame, count: int = 5, min_shared: int = 1, bucket_size: int = 64) -> DataFrame:
+def related_terms(contexts: DataFrame, count: int = 5, min_shared: int = 1, bucket_size: int = 2**18) -> DataFrame:
     """Per term, exactly the ``count`` terms whose :func:`telling_contexts` have the highest cosine. Ties go by name.
 
-    Every context is a bucket of its terms, and a larger one than ``bucket_size`` is cut into several. The terms
-    that meet in a bucket give each term a floor, which its last neighbour is known to reach. A second pass looks
-    across the cuts, and passes over a partner only if it is proven to stay below that floor. So ``bucket_size``
-    affects only the work, which is quadratic in a context's terms where the bounds rule nobody out.
+    The terms are hashed into buckets of at most about ``bucket_size``, and of fewer if their vectors are long. Every
+    two buckets meet in a tile, whose task sums their products and passes on only each term's best partners. So no
+    product is ever shuffled, and ``bucket_size`` affects only the work, which is quadratic in a context's terms.
     """
-    vectors = materialize(_unit_vectors(contexts))
-    large = materialize(vectors.groupBy("context").agg(F.count("*").alias("terms")).where(F.col("terms") > bucket_size))
-    cut = materialize(_with_rest(vectors.join(large, "context")))
-
-    def best(pairs: DataFrame) -> DataFrame:
-        similar = pairs.where(F.col("shared_contexts") >= min_shared)
-        similar = similar.withColumn("similarity", F.least("cosine", F.lit(1.0)))
-        return top_per_group(similar, ["term"], [ranking_score("similarity").desc(), "related_term"], count)
-
-    placed = sums_before(vectors, ["context"], ["sketch", "weight", "term"], {"earlier": F.lit(1)})
-    met = _summed(_meetings(placed, "context", period_no(F.col("earlier"), bucket_size)))
-    weightiest = [ranking_score("cosine").desc(), "related_term"]
-    shortlist = top_per_group(met, ["term"], weightiest, _SHORTLIST_FACTOR * count)
-    last = best(_summed(_products(shortlist, vectors))).where(F.col("place") == count)
-    floors = last.select("term", (F.col("similarity") - _ROUNDING_SLACK).alias("floor"))
-    lengths = cut.groupBy("term").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("cut_length"))
-    limits = vectors.select("term").distinct().join(floors, "term", "left").join(lengths, "term", "left")
-    limits = materialize(limits.fillna({"floor": float("-inf"), "cut_length": 0.0}))
-
-    partners = cut.join(_spare_twins(vectors, count, bucket_size), "term", "left_anti")
-    across = _contenders(cut.join(limits, "term"), partners, bucket_size)
-    uncut = _meetings(vectors.join(large, "context", "left_anti"), "context")
-    their_limits = limits.select(F.col("term").alias("related_term"), F.col("cut_length").alias("their_length"))
-    pairs = materialize(
-        _summed(uncut.unionByName(across, allowMissingColumns=True))
-        .join(limits, "term")
-        .join(their_limits, "related_term")
-        .where(F.col("cosine") + F.col("cut_length") * F.col("their_length") >= F.col("floor"))
-        .select(*_PAIR, "cosine", "shared_contexts")
+    entries = F.sort_array(F.collect_list(F.struct("context", "weight")))
+    vectors = materialize(
+        contexts.groupBy("term").agg(entries["context"].alias("contexts"), entries["weight"].alias("weights"))
     )
-    found = best(_summed(_products(_spread(pairs, "term"), cut).unionByName(pairs)))
-    result = materialize(found.select("term", "place", "related_term", "similarity", "shared_contexts"))
-    release(vectors, large, cut, limits, pairs)
-    return result
-
-
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Rows that are about to multiply, in all shuffle partitions however small they still are."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
-def _summed(parts: DataFrame) -> DataFrame:
-    """Per pair, the total of these parts of its ``cosine`` and ``shared_contexts``. A null part is 0."""
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("cosine", "shared_contexts"))
-    return parts.groupBy(*_PAIR).agg(*totals)
-
-
-def _as_parts(rows: DataFrame) -> DataFrame:
-    product = F.col("weight") * F.col("their_weight")
-    return rows.select(*_PAIR, product.alias("cosine"), F.lit(1).alias("shared_contexts"))
-
-
-def _meetings(vectors: DataFrame, *bucket: Column | str) -> DataFrame:
-    """What each bucket adds to the cosine of every two of its terms."""
-    buckets = vectors.groupBy(*bucket).agg(F.collect_list(F.struct("term", "weight")).alias("users"))
-    own = _spread(buckets.select("users", F.inline("users")), "term")
-    met = own.select("term", "weight", F.inline("users").alias("related_term", "their_weight"))
-    return _as_parts(met.where(F.col("term") != F.col("related_term")))
-
-
-def _products(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """What each context in ``vectors`` adds to the cosine of these pairs."""
-    theirs = vectors.select(F.col("term").alias("related_term"), "context", F.col("weight").alias("their_weight"))
-    return _as_parts(pairs.select(*_PAIR).join(vectors, "term").join(theirs, ["related_term", "context"]))
-
-
-def _with_rest(vectors: DataFrame) -> DataFrame:
-    """Add the length of the ``rest`` of the term's vector, in larger contexts, and ``marks``: a hashed bit of each."""
-    larger = Window.partitionBy("term").orderBy(F.desc("terms"), "context").rowsBetween(Window.unboundedPreceding, -1)
-    rest = F.sqrt(F.sum(F.col("weight") ** 2).over(larger))
-    marks = F.bit_or(F.expr("shiftleft(1L, pmod(hash(context), 64))")).over(larger)
-    described = vectors.select("term", "context", "terms", "weight", rest.alias("rest"), marks.alias("marks"))
-    return described.fillna(0, ["rest", "marks"])
-
-
-def _spare_twins(vectors: DataFrame, count: int, max_contexts: int) -> DataFrame:
-    """Terms that lose every tie, since ``count + 1`` earlier ones have the same vector. Short vectors often do."""
-    short = vectors.where(F.col("contexts") <= max_contexts).groupBy("term")
-    whole = short.agg(F.sort_array(F.collect_list(F.struct("context", "weight"))).alias("vector"))
-    return whole.select("term").join(top_per_group(whole, ["vector"], ["term"], count + 1), "term", "left_anti")
-
-
-def _contenders(seekers: DataFrame, partners: DataFrame, block_size: int) -> DataFrame:
-    """Pairs that may reach the seeker's ``floor`` on the cut contexts alone, some of them several times.
-
-    In the smallest context that two terms share, their cosine is at most the product of their weights plus that
-    of their rests (Cauchy-Schwarz), and rests without a common mark add nothing. The seekers of a context are sorted
-    into lanes and its partners into blocks. The bound is tried on their summaries first, and the members of a block
-    are sent only to the lanes that it leaves some hope.
-    """
-
-    def may_reach(own: str, other: str) -> Column:
-        overlap = F.col(f"{own}.marks").bitwiseAND(F.col(f"{other}.marks")) != 0
-        rests = F.when(overlap, F.col(f"{own}.rest") * F.col(f"{other}.rest")).otherwise(0.0)
-        return F.abs(F.col(f"{own}.weight") * F.col(f"{other}.weight")) + rests >= F.col(f"{own}.floor")
-
-    def grouped(rows: DataFrame, size: int, name: str) -> DataFrame:
-        utmost = F.max(F.abs("weight")).alias("weight"), F.max("rest").alias("rest"), F.bit_or("marks").alias("marks")
-        members = F.collect_list(F.struct("term", "weight", "rest", "marks", "floor"))
-        return materialize(
-            sums_before(rows, ["context"], ["floor", "weight", "term"], {"earlier": F.lit(1)})
-            .groupBy("context", period_no(F.col("earlier"), size).alias(f"{name}_no"))
-            .agg(F.struct(*utmost, F.min("floor").alias("floor")).alias(name), members.alias(f"{name}_members"))
-        )
-
-    # Scaled to a floor of 1, seekers that ask as much of a partner sort together.
-    scale = F.when(F.col("floor") > 0, F.col("floor")).otherwise(1.0)
-    hopeful = seekers.where(F.hypot("weight", "rest") >= F.col("floor"))
-    scaled = hopeful.withColumns({name: F.col(name) / scale for name in ("weight", "rest", "floor")})
-    lanes = grouped(scaled, _LANE_TERMS, "lane")
-    blocks = grouped(partners.withColumn("floor", F.lit(0.0)), block_size, "block")
-    summaries = lanes.drop("lane_members").join(blocks.drop("block_members"), "context")
-    sent = summaries.where(may_reach("lane", "block")).drop("lane", "block").join(blocks, ["context", "block_no"])
-    return (
-        _spread(sent, "context", "lane_no")
-        .join(lanes.drop("lane").hint("merge"), ["context", "lane_no"])
-        .withColumn("seeker", F.explode("lane_members"))
-        .where(may_reach("seeker", "block"))
-        .withColumn("partner", F.explode("block_members"))
-        .where(may_reach("seeker", "partner") & (F.col("seeker.term") != F.col("partner.term")))
-        .select("seeker.term", F.col("partner.term").alias("related_term"))
+    terms, total = vectors.agg(F.count("*"), F.coalesce(F.sum(F.array_size("weights")), F.lit(0))).first()
+    cores = contexts.sparkSession.sparkContext.defaultParallelism
+    least = math.ceil(max(total / _BUCKET_ENTRIES, math.sqrt(2 * cores)))
+    buckets = max(least, math.ceil(terms / bucket_size))
+
+    low, high = F.least("bucket", "facing"), F.greatest("bucket", "facing")
+    tiles = (
+        vectors.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+        .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
+        .repartitionById(least * (least + 1) // 2, "tile")
     )
 
+    def neighbours(tile: pa.Table) -> pa.Table:
+        return _tile_neighbours(tile, count, min_shared)
 
-def _unit_vectors(contexts: DataFrame) -> DataFrame:
-    """The weights scaled to length 1 per term, and a ``sketch`` on which similar terms of a context tend to agree.
-
-    Terms that a context dominates are all alike, and have none. For the others it is a weighted MinHash.
-    ``contexts`` is the number of the term's contexts.
-    """
-    own, weight = Window.partitionBy("term"), F.col("weight")
+    found = tiles.groupBy("tile").applyInArrow(neighbours, _NEIGHBOURS)
+    best = top_per_group(found, ["term"], [ranking_score("similarity").desc(), "related_term"], count)
+    result = materialize(best.select("term", "place", "related_term", "similarity", "shared_contexts"))
+    release(vectors)
+    return result
 
-    def min_hash(seed: int) -> Column:
-        draw = F.xxhash64(F.lit(seed), "context")
-        return F.max_by(draw, F.log((F.pmod(draw, F.lit(2**52)) + 1) / 2**52) / weight**2).over(own)
 
-    sketch = F.get(F.array(*map(min_hash, range(_SKETCHES))), F.pmod(F.hash("context"), F.lit(_SKETCHES)))
-    unit_weight = weight / F.sqrt(F.sum(weight**2).over(own))
-    scaled = contexts.withColumns({"sketch": sketch, "weight": unit_weight, "contexts": F.count("*").over(own)})
-    return scaled.withColumn("sketch", F.when(weight < _DOMINANT_WEIGHT, F.col("sketch")))
+def _tile_neighbours(tile: pa.Table, count: int, min_shared: int) -> pa.Table:
+    """For each term of a tile, its best partners in the bucket that it is ``facing``."""
+    tile = tile.sort_by("term")
+    kinds = [("term", np.int64), ("related_term", np.int64), ("similarity", float), ("shared_contexts", np.int64)]
+    found = np.fromiter(_best_partners(tile, count, min_shared), kinds)
+    columns = {name: pa.array(found[name]) for name, _ in kinds}
+    return pa.table(columns | {name: tile["term"].take(columns[name]) for name in ("term", "related_term")})
+
+
+def _best_partners(tile: pa.Table, count: int, min_shared: int) -> Iterator[tuple[int, int, float, int]]:
+    """Two row numbers, their cosine and their shared contexts. The products of one term are held at a time."""
+    lists = tile["weights"].combine_chunks()
+    sizes, weight = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    owner, bounds = np.repeat(np.arange(len(tile)), sizes), np.append(0, np.cumsum(sizes))
+    weight = weight / np.sqrt(np.bincount(owner, weight**2))[owner]
+    context = tile["contexts"].combine_chunks().flatten().dictionary_encode().indices.to_numpy()
+
+    # Each context has two lists of entries, one for either bucket.
+    bucket, facing = tile["bucket"].to_numpy(), tile["facing"].to_numpy()
+    listed, sought = 2 * context + (bucket > facing)[owner], 2 * context + (bucket < facing)[owner]
+    order, lengths = np.argsort(listed, kind="stable"), np.bincount(listed, minlength=sought.max() + 1)
+    users, their_weight, ends = owner[order], weight[order], np.cumsum(lengths)
+
+    slots = np.zeros(len(tile), np.int64)
+    for row, own in enumerate(map(slice, bounds[:-1], bounds[1:])):
+        spans = lengths[sought[own]]
+        numbers = np.arange(spans.sum())
+        if not len(numbers):
+            continue
+        met = np.repeat(ends[sought[own]] - spans.cumsum(), spans) + numbers
+        others = users[met]
+        # Numbers the distinct partners without sorting them or touching the other terms.
+        slots[others] = numbers
+        partners = others[slots[others] == numbers]
+        slots[partners] = numbers[: len(partners)]
+        slot = slots[others]
+        shared = np.bincount(slot)
+        cosine = np.minimum(np.bincount(slot, np.repeat(weight[own], spans) * their_weight[met]), 1.0)
+        score, kept = cosine.round(9), np.flatnonzero((shared >= min_shared) & (partners != row))
+        if len(kept) > count:
+            kept = kept[score[kept] >= np.partition(score[kept], -count)[-count]]
+        for at in kept[np.lexsort((partners[kept], -score[kept]))[:count]]:
+            yield row, partners[at], cosine[at], shared[at]
