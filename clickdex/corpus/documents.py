@@ -5,7 +5,9 @@ A document is a base name: it stands for all files of that name, in whichever fo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickdex.functions import text
@@ -18,12 +20,13 @@ def visible_files(files: DataFrame) -> DataFrame:
     return named.where(~text.is_hidden(F.col("doc")))
 
 
-def shared_names(files: DataFrame) -> DataFrame:
-    """The documents that have several files. Finding them reads no text.
+def shared_names(files: DataFrame, *unit: str) -> DataFrame:
+    """The documents, or values of the columns ``unit``, that have several files. Finding them reads no text.
 
     They are materialized, so Spark broadcasts them if they are few, and else can split a hot name.
     """
-    return materialize(files.groupBy("doc").count().where(F.col("count") > 1).select("doc"))
+    unit = unit or ("doc",)
+    return materialize(files.groupBy(*unit).count().where(F.col("count") > 1).select(*unit))
 
 
 def tokenize(texts: DataFrame, *keep: str, column: str = "file_text") -> DataFrame:
@@ -31,6 +34,29 @@ def tokenize(texts: DataFrame, *keep: str, column: str = "file_text") -> DataFra
     return texts.select(*keep, F.explode(text.tokens(column)).alias("term"))
 
 
+def term_counts(texts: DataFrame, *keep: str, column: str = "file_text") -> DataFrame:
+    """Per row and distinct ``term`` of its text: the columns ``keep``, and ``occurrences``. Nothing is shuffled."""
+    words = texts.select(*keep, F.sort_array(text.tokens(column)).alias("words"))
+    counts = _per_run(lambda start, length: length.cast("long").alias("occurrences"))
+    return _with_run_ends(words).select(*keep, counts)
+
+
+def _with_run_ends(rows: DataFrame) -> DataFrame:
+    """Add ``ends``: for each run of equal ``words``, the number of words up to its end."""
+    ends = F.transform("words", lambda word, at: F.when(~word.eqNullSafe(F.get("words", at + 1)), at + 1))
+    return rows.withColumn("ends", F.array_compact(ends))
+
+
+def _per_run(value: Callable[[Column, Column], Column]) -> Column:
+    """A row for each run of :func:`_with_run_ends`: its ``term``, and a ``value`` of its start, from 0, and length."""
+
+    def entry(end: Column, at: Column) -> Column:
+        start = F.coalesce(F.get("ends", at - 1), F.lit(0))
+        return F.struct(F.get("words", start).alias("term"), value(start, end - start))
+
+    return F.inline(F.transform("ends", entry))
+
+
 def token_positions(files: DataFrame, *names: str) -> DataFrame:
     """Per token: ``file_path``, ``token_pos`` from 1, and under ``names`` its text and the next ones'.
 

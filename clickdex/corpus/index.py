@@ -6,25 +6,52 @@ Its rows stay small for the commonest terms, and the other shapes are derived fr
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickdex.corpus.documents import shared_names, token_positions, tokenize
+from clickdex.corpus.documents import shared_names, term_counts, token_positions, tokenize
 from clickdex.functions import text
 from clickdex.functions.clock import period_no
-from clickdex.operators.joins import look_up
+from clickdex.operators.joins import broadcast_if_small, join_null_safe, look_up, measure_keys
 from clickdex.operators.ordering import number_rows, sums_before, sums_before_position
-from clickdex.sources.scratch import materialize
+from clickdex.operators.sizing import tasks_for_texts
+from clickdex.sources.scratch import materialize, release
 
 PART_BYTES = 16 * 1024 * 1024
 
 
 def postings_of(texts: DataFrame, *unit: str, column: str = "file_text") -> DataFrame:
-    """Count each term's ``occurrences`` per ``unit`` of text, by default per ``doc``."""
+    """Count each term's ``occurrences`` per ``unit`` of text, by default per ``doc``.
+
+    A unit of one row is counted within that row, so only the postings of the others are shuffled.
+    ``texts`` is read more than once.
+    """
+    unit = unit or ("doc",)
+    lone, shared = _lone_and_shared(texts, unit, column)
+    postings = term_counts(lone, *unit, column=column).select("term", *unit, "occurrences")
+    return postings if shared is None else postings.unionByName(pooled_postings(shared, *unit, column=column))
+
+
+def pooled_postings(texts: DataFrame, *unit: str, column: str = "file_text") -> DataFrame:
+    """:func:`postings_of` for units of several rows, such as a file's lines. It reads ``texts`` once."""
     unit = unit or ("doc",)
     return tokenize(texts, *unit, column=column).groupBy("term", *unit).agg(F.count("*").alias("occurrences"))
 
 
+def _lone_and_shared(texts: DataFrame, unit: Sequence[str], column: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that are alone in their ``unit``, and the others, if there are any, dealt out in small tasks."""
+    names = shared_names(texts, *unit)
+    count, size = measure_keys(names.select(F.concat_ws("", *unit).alias("name")), "name")
+    if not count:
+        release(names)
+        return texts, None
+    names = broadcast_if_small(names, size)
+    lone, shared = (join_null_safe(texts, names, unit, how) for how in ("left_anti", "left_semi"))
+    return lone, shared.repartition(tasks_for_texts(shared, column))
+
+
 def term_totals(postings: DataFrame) -> DataFrame:
     """Per term, its ``occurrences`` and the number of ``docs`` that hold it."""
     return postings.groupBy("term").agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("docs"))
@@ -43,10 +70,10 @@ def vocabulary_of(files: DataFrame) -> DataFrame:
         F.posexplode(F.concat("words", F.array_distinct("words"))).alias("index", "term"),
     )
     is_token = (F.col("index") < F.col("tokens")).cast("long")
-    pooled = postings_of(files.join(shared, "doc", "left_semi")).select("term", "occurrences", F.lit(1).alias("docs"))
+    pooled = pooled_postings(files.join(shared, "doc", "left_semi"))
     return (
         listed.select("term", is_token.alias("occurrences"), (1 - is_token).alias("docs"))
-        .unionByName(pooled)
+        .unionByName(pooled.select("term", "occurrences", F.lit(1).alias("docs")))
         .groupBy("term")
         .agg(F.sum("occurrences").alias("occurrences"), F.sum("docs").alias("docs"))
     )
@@ -159,10 +186,10 @@ def document_numbers(files: DataFrame) -> DataFrame:
 def posting_blocks(files: DataFrame, numbers: DataFrame, block_size: int = 128) -> DataFrame:
     """Each term's documents as blocks of ``block_size`` gaps between :func:`document_numbers`."""
     numbered_files = look_up(files.select("file_path", "doc", "file_text"), numbers, ["doc"], weight="file_count")
-    postings = postings_of(numbered_files, "doc_no")
-    # Always 1. By using the count, both readers of the postings need the same columns and share one shuffle.
-    one = F.least("occurrences", F.lit(1))
-    ranked = sums_before_position(postings, ["term"], "doc_no", {"docs_before": one}, slice_positions=2**18)
+    texts = materialize(numbered_files.select("doc_no", "file_text"))
+    postings = materialize(postings_of(texts, "doc_no"))
+    release(texts)
+    ranked = sums_before_position(postings, ["term"], "doc_no", {"docs_before": F.lit(1)}, slice_positions=2**18)
     blocks = ranked.groupBy("term", (period_no(F.col("docs_before"), block_size) + 1).alias("block_no")).agg(
         F.sort_array(F.collect_list(F.struct("doc_no", "occurrences"))).alias("entries")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickdex.corpus.index import postings_of
+from clickdex.corpus.index import pooled_postings
 from clickdex.sources import fileranges, textfiles
 from clickdex.sources.inputfiles import packing_small_files
 from clickdex.sources.longlines import FRAGMENT_BYTES, write_long_lines
@@ -23,7 +23,8 @@ def write_index_report(
     textfiles.require_absent(spark, output)
     lines = fileranges.read_named_lines(spark, source).withColumn("doc", F.col("file_name") if doc is None else doc)
     with packing_small_files(spark):
-        write_long_lines(postings_of(lines, column="line_text").toDF("key", "item", "count"), output, fragment_bytes)
+        postings = pooled_postings(lines, column="line_text")
+        write_long_lines(postings.toDF("key", "item", "count"), output, fragment_bytes)
 
 
 def read_index_report(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickdex.corpus.index import document_numbers, posting_blocks, term_totals
 from clickdex.operators.ordering import sums_before
+from clickdex.operators.sizing import tasks_for_rows
 from clickdex.sources.scratch import materialize, release
 from clickdex.sources.store import Table, TableStore
 
@@ -54,12 +55,14 @@ class IndexFolder:
         """Write ``POSTINGS`` or ``POSITIONS`` for :meth:`fetch`.
 
         Rows are sorted within hash buckets of the term. The sort goes on to the document, so a
-        common term spreads over several tasks and files. It reads ``rows`` twice from their last shuffle on.
+        common term spreads over several tasks and files. The sort takes more tasks for more ``rows``.
         """
         layout = ["term_bucket", *table.keys]
-        bucketed = rows.withColumn("term_bucket", _term_bucket(F.col("term")))
+        bucketed = materialize(rows.withColumn("term_bucket", _term_bucket(F.col("term"))))
+        spread = bucketed.repartitionByRange(tasks_for_rows(bucketed), *layout)
         with self.store.commit(table.name) as commit:
-            commit.write(table, bucketed.repartitionByRange(*layout).sortWithinPartitions(*layout))
+            commit.write(table, spread.sortWithinPartitions(*layout))
+        release(bucketed)
 
     def fetch(self, term: str, table: Table = POSTINGS) -> DataFrame:
         """One term's rows. This opens one bucket, and there only the pages whose range has the term."""

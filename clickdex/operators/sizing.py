@@ -8,9 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TASK_ROWS = 1_000_000
 TASK_TEXT_BYTES = 12 * 1024 * 1024
 
 
+def tasks_for_rows(rows: DataFrame) -> int:
+    """The tasks for a table of short rows. They are counted, so they should be stored."""
+    return _tasks(rows, rows.count(), TASK_ROWS)
+
+
 def tasks_for_texts(texts: DataFrame, column: str = "file_text") -> int:
     """The tasks for the tokens of a text column. Measuring it reads the column once."""
     return _tasks(texts, texts.agg(F.sum(F.octet_length(column))).first()[0] or 0, TASK_TEXT_BYTES)

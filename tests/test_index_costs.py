@@ -2,10 +2,23 @@
 
 import pytest
 
+from clickdex.corpus import index, stored
 from clickdex.models import thesaurus
+from clickdex.operators import sizing
 from tests.support.compare import rows_of
 from tests.support.costs import costs
-from tests.support.tables import frame
+from tests.support.tables import corpus, frame
+
+TEXTS = {f"d{doc:02}": " ".join(f"w{word:03}" for word in [*range(100), 0]) for doc in range(60)}
+POSTINGS = [(f"w{word:03}", doc, 1 + (word == 0)) for word in range(100) for doc in TEXTS]
+TASKS = 12
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """``TEXTS`` and their postings fill ``TASKS`` tasks."""
+    monkeypatch.setattr(sizing, "TASK_ROWS", len(POSTINGS) // TASKS)
+    monkeypatch.setattr(sizing, "TASK_TEXT_BYTES", sum(map(len, TEXTS.values())) // TASKS)
 
 
 def test_related_terms_shuffle_no_pairs_of_a_context(spark):
@@ -16,3 +29,19 @@ def test_related_terms_shuffle_no_pairs_of_a_context(spark):
     others = {term: [other for other in terms[:6] if other != term][:5] for term in terms}
     assert found == [(term, *each, pytest.approx(1), 70) for term in terms for each in enumerate(others[term], 1)]
     assert cost["shuffled"] < len(rows)
+
+
+def test_only_the_postings_of_shared_names_are_shuffled(spark):
+    odd = [("n", "b a b"), ("n", "b"), (None, "a"), (None, "a"), ("null", None), ("blank", " \n")]
+    with costs(spark) as cost:
+        found = rows_of(index.postings_of(frame(spark, [*TEXTS.items(), *odd], "doc string, file_text string")))
+    assert found == [("a", None, 2), ("a", "n", 1), ("b", "n", 3), *POSTINGS]
+    assert cost["shuffled"] < len(POSTINGS) / 10
+
+
+def test_a_larger_index_is_sorted_in_more_tasks(spark, small_tasks, tmp_path):
+    folder = stored.IndexFolder(spark, str(tmp_path))
+    with costs(spark) as cost:
+        folder.write_by_term(stored.POSTINGS, index.postings_of(corpus(spark, TEXTS)))
+    assert rows_of(folder.read(stored.POSTINGS)) == POSTINGS
+    assert cost["tasks"] >= TASKS
