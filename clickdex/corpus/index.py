@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickdex.corpus.documents import shared_names, term_counts, token_positions, tokenize
@@ -93,19 +93,24 @@ def _expanded(runs: Column) -> Column:
     return F.flatten(F.transform(runs, lambda run: F.array_repeat(run["doc"], run["n"]))).alias("postings")
 
 
-def posting_chunks(postings: DataFrame, chunk_ids: int) -> DataFrame:
+def posting_chunks(postings: DataFrame, chunk_ids: int, tasks: int | None = None) -> DataFrame:
     """Per term and ``chunk`` of so many consecutive values of ``doc_id``, its sorted ``runs`` and ``occurrences``."""
-    chunks = postings.groupBy("term", period_no(F.col("doc_id"), chunk_ids).alias("chunk"))
+    chunks = _grouped(postings.withColumn("chunk", period_no(F.col("doc_id"), chunk_ids)), tasks, "term", "chunk")
     return chunks.agg(_runs("doc_id").alias("runs"), F.sum("occurrences").alias("occurrences"))
 
 
-def posting_lists(postings: DataFrame, chunk_ids: int = 2**18) -> DataFrame:
+def _grouped(rows: DataFrame, tasks: int | None, *keys: str) -> GroupedData:
+    """Groups for collecting lists. Shuffling first spares the tasks that produce the rows a sort of them all."""
+    return (rows.repartition(*keys) if tasks is None else rows.repartition(tasks, *keys)).groupBy(*keys)
+
+
+def posting_lists(postings: DataFrame, chunk_ids: int = 2**18, tasks: int | None = None) -> DataFrame:
     """Per term, the sorted array ``postings`` with its ``doc_id`` for each occurrence. A list must fit in a row.
 
-    Many tasks sort the chunks of a long list, and one only puts them end to end.
+    Many ``tasks`` sort the chunks of a long list, and one only puts them end to end.
     """
     runs = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "runs")))["runs"])
-    terms = posting_chunks(postings, chunk_ids).groupBy("term")
+    terms = _grouped(posting_chunks(postings, chunk_ids, tasks), tasks, "term")
     return terms.agg(_expanded(runs), F.sum("occurrences").alias("occurrences"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickdex.corpus import documents, index, sketches, stored
 from clickdex.corpus.maintenance import LiveIndex
+from clickdex.operators.sizing import tasks_for_texts
 from clickdex.plans import inputs
 from clickdex.sources.scratch import scratch_path
 from clickdex.sources.tables import read_table
@@ -27,9 +28,10 @@ def index_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same index over a text column: for each term, the ids of its rows, once per occurrence."""
-    # Ids are unique, so this shuffle of the texts is even, and it saves the larger one of their postings.
-    texts = read_table(spark, data_dir, "documents").repartition("doc_id")
-    return index.posting_lists(index.postings_of(texts, "doc_id", column="text"))
+    texts = read_table(spark, data_dir, "documents")
+    tasks = tasks_for_texts(texts, "text")
+    postings = index.postings_of(texts.repartition(tasks, "doc_id"), "doc_id", column="text")
+    return index.posting_lists(postings, tasks=tasks)
 
 
 def tokenize_with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ import pytest
 from clickdex.corpus import index, stored
 from clickdex.models import thesaurus
 from clickdex.operators import sizing
+from clickdex.plans import indexing
 from tests.support.compare import rows_of
 from tests.support.costs import costs
-from tests.support.tables import corpus, frame
+from tests.support.tables import corpus, frame, write_tables
 
 TEXTS = {f"d{doc:02}": " ".join(f"w{word:03}" for word in [*range(100), 0]) for doc in range(60)}
 POSTINGS = [(f"w{word:03}", doc, 1 + (word == 0)) for word in range(100) for doc in TEXTS]
@@ -45,3 +46,10 @@ def test_a_larger_index_is_sorted_in_more_tasks(spark, small_tasks, tmp_path):
         folder.write_by_term(stored.POSTINGS, index.postings_of(corpus(spark, TEXTS)))
     assert rows_of(folder.read(stored.POSTINGS)) == POSTINGS
     assert cost["tasks"] >= TASKS
+
+
+def test_posting_lists_of_more_text_take_more_tasks(spark, small_tasks, tmp_path):
+    lists = indexing.posting_lists(spark, write_tables(tmp_path, documents=enumerate(TEXTS.values())))
+    ids = list(range(len(TEXTS)))
+    assert rows_of(lists) == [("w000", sorted(ids * 2), 120), *((f"w{word:03}", ids, 60) for word in range(1, 100))]
+    assert lists.rdd.getNumPartitions() == TASKS
