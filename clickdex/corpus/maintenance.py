@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickdex.corpus.documents import tokenize, visible_files
+from clickdex.corpus.documents import term_counts, visible_files
 from clickdex.corpus.index import postings_of, term_totals
 from clickdex.functions.text import base_name
+from clickdex.operators.joins import broadcast_if_small, measure_keys
+from clickdex.operators.sizing import tasks_for_rows, tasks_for_texts
 from clickdex.sources.scratch import materialize, release
 from clickdex.sources.store import Table, TableStore, newest, summed
 
@@ -41,7 +43,8 @@ class LiveIndex:
         if self.store.current(FILE_POSTINGS):
             return
         with self.store.commit("build") as commit:
-            stored = commit.write(FILE_POSTINGS, postings_of(files.repartition("file_path"), "doc", "file_path"))
+            spread = files.repartition(tasks_for_texts(files), "file_path")
+            stored = commit.write(FILE_POSTINGS, postings_of(spread, "doc", "file_path"))
             if with_dictionary:
                 commit.write(DICTIONARY, term_totals(_pool_files(stored)))
 
@@ -55,9 +58,11 @@ class LiveIndex:
         with self.store.commit(label) as commit:
             accepted = commit.write(LAST_CHANGE, self._accept(changes))
             touched = accepted.select(base_name("file_path").alias("doc")).distinct()
+            touched = broadcast_if_small(touched, measure_keys(touched, "doc")[1])
             before = materialize(self.store.parts(FILE_POSTINGS, matching=touched).select(*FILE_POSTINGS.columns))
-            differences = commit.write(FILE_POSTINGS, _differences(before, changes, accepted))
-            changed = commit.write(CHANGED_POSTINGS, _changed_postings(before, differences))
+            tasks = max(tasks_for_rows(before), tasks_for_texts(changes))
+            differences = commit.write(FILE_POSTINGS, _differences(before, changes, accepted, tasks))
+            changed = commit.write(CHANGED_POSTINGS, _changed_postings(before, differences, tasks))
             release(before)
             if self.store.current(DICTIONARY):
                 commit.write(DICTIONARY, _dictionary_differences(changed))
@@ -78,22 +83,25 @@ class LiveIndex:
         return latest.join(applied, "file_path", "left").where("applied IS NULL OR change_id > applied")
 
 
-def _differences(before: DataFrame, changes: DataFrame, accepted: DataFrame) -> DataFrame:
+def _differences(before: DataFrame, changes: DataFrame, accepted: DataFrame, tasks: int) -> DataFrame:
     new_texts = (
         changes.where(F.col("change_kind") != "delete")
         .join(accepted, ["file_path", "change_id"], "left_semi")
         .select("doc", "file_path", "file_text")
+        .repartition(tasks, "file_path")
         .distinct()
     )
-    added = tokenize(new_texts, "doc", "file_path").withColumn("occurrences", F.lit(1))
+    added = term_counts(new_texts, "doc", "file_path")
     removed = before.join(accepted, "file_path", "left_semi").withColumn("occurrences", -F.col("occurrences"))
-    return summed(added.unionByName(removed), FILE_POSTINGS.keys).where(F.col("occurrences") != 0)
+    both = added.unionByName(removed).repartition(tasks, "doc", "file_path")
+    return summed(both, FILE_POSTINGS.keys).where(F.col("occurrences") != 0)
 
 
-def _changed_postings(before: DataFrame, differences: DataFrame) -> DataFrame:
+def _changed_postings(before: DataFrame, differences: DataFrame, tasks: int) -> DataFrame:
     old = F.coalesce(F.sum("occurrences"), F.lit(0))
     return (
         before.unionByName(differences.withColumnRenamed("occurrences", "difference"), allowMissingColumns=True)
+        .repartition(tasks, "term", "doc")
         .groupBy("term", "doc")
         .agg(old.alias("old_occurrences"), (old + F.sum("difference")).alias("new_occurrences"))
         .where(F.col("old_occurrences") != F.col("new_occurrences"))

@@ -3,12 +3,13 @@
 import pytest
 
 from clickdex.corpus import index, stored
+from clickdex.corpus.maintenance import FILE_POSTINGS, LiveIndex
 from clickdex.models import thesaurus
 from clickdex.operators import sizing
 from clickdex.plans import indexing
 from tests.support.compare import rows_of
 from tests.support.costs import costs
-from tests.support.tables import corpus, frame, write_tables
+from tests.support.tables import START, corpus, frame, moment, write_tables
 
 TEXTS = {f"d{doc:02}": " ".join(f"w{word:03}" for word in [*range(100), 0]) for doc in range(60)}
 POSTINGS = [(f"w{word:03}", doc, 1 + (word == 0)) for word in range(100) for doc in TEXTS]
@@ -53,3 +54,12 @@ def test_posting_lists_of_more_text_take_more_tasks(spark, small_tasks, tmp_path
     ids = list(range(len(TEXTS)))
     assert rows_of(lists) == [("w000", sorted(ids * 2), 120), *((f"w{word:03}", ids, 60) for word in range(1, 100))]
     assert lists.rdd.getNumPartitions() == TASKS
+
+
+def test_a_larger_live_index_is_built_and_changed_in_more_tasks(spark, small_tasks, tmp_path):
+    live = LiveIndex(spark, str(tmp_path))
+    live.build(corpus(spark, TEXTS))
+    assert len(live.store.read(FILE_POSTINGS).inputFiles()) > TASKS / 2
+    changed = live.apply(frame(spark, [(1, doc, "put", "w000", moment(START)) for doc in TEXTS], "corpus_changes"))
+    assert rows_of(changed) == [(*posting, posting[2] - 1) for posting in POSTINGS]
+    assert len(changed.inputFiles()) == TASKS
