@@ -28,8 +28,10 @@ CHANGED_POSTINGS = Table(
 )
 
 
-def _pool_files(file_postings: DataFrame) -> DataFrame:
-    return file_postings.groupBy("term", "doc").agg(F.sum("occurrences").alias("occurrences"))
+def _pool_files(file_postings: DataFrame, tasks: int) -> DataFrame:
+    """Few postings of a task share a document, so summing them before the shuffle would only fill its memory."""
+    spread = file_postings.repartition(tasks, "term", "doc")
+    return spread.groupBy("term", "doc").agg(F.sum("occurrences").alias("occurrences"))
 
 
 class LiveIndex:
@@ -46,7 +48,7 @@ class LiveIndex:
             spread = files.repartition(tasks_for_texts(files), "file_path")
             stored = commit.write(FILE_POSTINGS, postings_of(spread, "doc", "file_path"))
             if with_dictionary:
-                commit.write(DICTIONARY, term_totals(_pool_files(stored)))
+                commit.write(DICTIONARY, term_totals(_pool_files(stored, tasks_for_rows(stored))))
 
     def apply(self, changes: DataFrame, label: str = "changes") -> DataFrame:
         """Merge file changes, and return each term and document whose count they changed.
@@ -71,7 +73,7 @@ class LiveIndex:
 
     def postings(self) -> DataFrame:
         """The current ``occurrences`` per ``term`` and ``doc``."""
-        return _pool_files(self.store.read(FILE_POSTINGS))
+        return _pool_files(self.store.read(FILE_POSTINGS), tasks_for_rows(self.store.parts(FILE_POSTINGS)))
 
     def dictionary(self) -> DataFrame:
         """The current ``occurrences`` and ``docs`` per ``term``: stored if so built, else computed."""

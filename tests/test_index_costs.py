@@ -7,6 +7,7 @@ from clickdex.corpus.maintenance import FILE_POSTINGS, LiveIndex
 from clickdex.models import thesaurus
 from clickdex.operators import sizing
 from clickdex.plans import indexing
+from clickdex.streaming.texts import LiveDictionary
 from tests.support.compare import rows_of
 from tests.support.costs import costs
 from tests.support.tables import START, corpus, frame, moment, write_tables
@@ -63,3 +64,10 @@ def test_a_larger_live_index_is_built_and_changed_in_more_tasks(spark, small_tas
     changed = live.apply(frame(spark, [(1, doc, "put", "w000", moment(START)) for doc in TEXTS], "corpus_changes"))
     assert rows_of(changed) == [(*posting, posting[2] - 1) for posting in POSTINGS]
     assert len(changed.inputFiles()) == TASKS
+
+
+def test_a_live_dictionary_pools_more_files_in_more_tasks(spark, small_tasks, tmp_path):
+    job = LiveDictionary(spark, str(tmp_path))
+    job.seed(corpus(spark, TEXTS))
+    assert rows_of(job.result()) == [(f"w{word:03}", 60 if word else 120, 60) for word in range(100)]
+    assert job.index.postings().rdd.getNumPartitions() == TASKS
