@@ -41,6 +41,22 @@ def term_counts(texts: DataFrame, *keep: str, column: str = "file_text") -> Data
     return _with_run_ends(words).select(*keep, counts)
 
 
+def term_positions(files: DataFrame) -> DataFrame:
+    """Per row and distinct ``term`` of its text: ``file_path`` and ascending ``positions``. Nothing is shuffled."""
+    placed = F.transform(
+        text.tokens("file_text"), lambda word, at: F.struct(word.alias("word"), (at.cast("long") + 1).alias("place"))
+    )
+    ordered = files.select("file_path", F.sort_array(placed).alias("placed"))
+    # Spark takes a plain field access for cheap, and would repeat it over the whole array for every token.
+    words = ordered.select(
+        "file_path",
+        F.transform("placed", lambda each: each["word"]).alias("words"),
+        F.transform("placed", lambda each: each["place"]).alias("places"),
+    )
+    positions = _per_run(lambda start, length: F.slice("places", start + 1, length).alias("positions"))
+    return _with_run_ends(words).select("file_path", positions).select("term", "file_path", "positions")
+
+
 def _with_run_ends(rows: DataFrame) -> DataFrame:
     """Add ``ends``: for each run of equal ``words``, the number of words up to its end."""
     ends = F.transform("words", lambda word, at: F.when(~word.eqNullSafe(F.get("words", at + 1)), at + 1))

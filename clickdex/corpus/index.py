@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from clickdex.corpus.documents import shared_names, term_counts, token_positions, tokenize
+from clickdex.corpus.documents import shared_names, term_counts, term_positions, token_positions, tokenize
 from clickdex.functions import text
 from clickdex.functions.clock import period_no
 from clickdex.operators.joins import broadcast_if_small, join_null_safe, look_up, measure_keys
@@ -166,9 +166,12 @@ def term_dictionary(vocabulary: DataFrame) -> DataFrame:
 
 
 def positional_postings(files: DataFrame) -> DataFrame:
-    """Per term and file, the ascending ``positions``. Texts are shuffled in place of their tokens."""
-    positions = token_positions(files.repartition("file_path"), "term")
-    return positions.groupBy("term", "file_path").agg(F.sort_array(F.collect_list("token_pos")).alias("positions"))
+    """Per term and file, the ascending ``positions``. Only those of a path that has several rows are shuffled."""
+    lone, shared = _lone_and_shared(files, ["file_path"], "file_text")
+    if shared is None:
+        return term_positions(lone)
+    merged = F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions")
+    return term_positions(lone).unionByName(term_positions(shared).groupBy("term", "file_path").agg(merged))
 
 
 def folded_postings(postings: DataFrame) -> DataFrame:

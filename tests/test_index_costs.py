@@ -71,3 +71,13 @@ def test_a_live_dictionary_pools_more_files_in_more_tasks(spark, small_tasks, tm
     job.seed(corpus(spark, TEXTS))
     assert rows_of(job.result()) == [(f"w{word:03}", 60 if word else 120, 60) for word in range(100)]
     assert job.index.postings().rdd.getNumPartitions() == TASKS
+
+
+def test_positions_are_listed_without_a_shuffle_unless_a_path_repeats(spark):
+    positions = index.positional_postings(corpus(spark, TEXTS | {"null": None, "blank": " "}))
+    with costs(spark) as cost:
+        found = rows_of(positions)
+    assert found == [(term, doc, [int(term[1:]) + 1, 101][:count]) for term, doc, count in POSTINGS]
+    assert cost["shuffled"] == 0
+    repeated = frame(spark, [("p", "a b a"), ("p", "b a"), ("q", "a")], "corpus_files")
+    assert rows_of(index.positional_postings(repeated)) == [("a", "p", [1, 2, 3]), ("a", "q", [1]), ("b", "p", [1, 2])]
