@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickdex.operators.joins import join_null_safe
+from clickdex.operators.sizing import tasks_for_rows
 from clickdex.sources import filesystem
 
 COMMIT = "commit"
@@ -178,6 +179,9 @@ class TableStore:
         """The current rows of a table, or of its keys in ``matching``."""
         rows = self.parts(table, matching)
         if table.fold is not None and len(self.current(table)) > 1:
+            if matching is None and table.keys:
+                # A commit has a key once, so merging before the shuffle would fill a task's memory and save little.
+                rows = rows.repartition(tasks_for_rows(rows), *table.keys)
             rows = table.fold(rows, table.keys)
         rows = rows.select(*table.columns)
         return rows if table.live is None else rows.where(table.live)

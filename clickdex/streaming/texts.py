@@ -11,6 +11,7 @@ from clickdex.corpus.maintenance import LiveIndex
 from clickdex.corpus.offsets import LINE_COLUMNS, line_bytes
 from clickdex.functions.clock import period_no
 from clickdex.operators.ordering import SLICE_POSITIONS, sums_before_position
+from clickdex.operators.sizing import tasks_for_texts
 from clickdex.sources.scratch import materialize, release
 from clickdex.sources.store import Table, newest, summed
 from clickdex.streaming.job import StreamingJob, cached
@@ -27,8 +28,10 @@ class GrowingIndex(StreamingJob):
         return visible_files(stream)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        per_file = postings_of(batch.repartition("file_path"), "doc", "file_path")
-        segment = per_file.groupBy("term", "doc").agg(
+        tasks = tasks_for_texts(batch)
+        per_file = postings_of(batch.repartition(tasks, "file_path"), "doc", "file_path")
+        spread = per_file.repartition(tasks, "term", "doc")
+        segment = spread.groupBy("term", "doc").agg(
             F.sum("occurrences").alias("occurrences"), F.count("*").alias("file_count")
         )
         with self.store.commit(label) as commit:

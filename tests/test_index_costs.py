@@ -7,7 +7,7 @@ from clickdex.corpus.maintenance import FILE_POSTINGS, LiveIndex
 from clickdex.models import thesaurus
 from clickdex.operators import sizing
 from clickdex.plans import indexing
-from clickdex.streaming.texts import LiveDictionary
+from clickdex.streaming.texts import GrowingIndex, LiveDictionary
 from tests.support.compare import rows_of
 from tests.support.costs import costs
 from tests.support.tables import START, corpus, frame, moment, write_tables
@@ -81,3 +81,12 @@ def test_positions_are_listed_without_a_shuffle_unless_a_path_repeats(spark):
     assert cost["shuffled"] == 0
     repeated = frame(spark, [("p", "a b a"), ("p", "b a"), ("q", "a")], "corpus_files")
     assert rows_of(index.positional_postings(repeated)) == [("a", "p", [1, 2, 3]), ("a", "q", [1]), ("b", "p", [1, 2])]
+
+
+def test_a_growing_index_writes_and_merges_more_postings_in_more_tasks(spark, small_tasks, tmp_path):
+    job = GrowingIndex(spark, str(tmp_path))
+    for folder in "ab":
+        job.process(corpus(spark, {f"{folder}/{doc}": text for doc, text in TEXTS.items()}), folder)
+    result = job.result()
+    assert rows_of(result) == [(term, doc, 2 * count, 2) for term, doc, count in POSTINGS]
+    assert len(result.inputFiles()) == result.rdd.getNumPartitions() == 2 * TASKS
