@@ -88,7 +88,8 @@ class IndexFolder:
             routing = commit.write(ROUTING, shard_routing(postings, shard_count))
             first_terms = [row.first_term for row in routing.select("first_term").collect()]
             shard_no = sum(((F.col("term") >= first).cast("int") for first in first_terms), F.lit(0))
-            sharded = postings.repartitionByRange("term", "doc").withColumn("shard_no", shard_no)
+            spread = postings.repartitionByRange(tasks_for_rows(postings), "term", "doc")
+            sharded = spread.withColumn("shard_no", shard_no)
             commit.write(SHARDS, sharded.sortWithinPartitions("shard_no", "term", "doc"))
         release(postings)
 

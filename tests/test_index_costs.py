@@ -90,3 +90,11 @@ def test_a_growing_index_writes_and_merges_more_postings_in_more_tasks(spark, sm
     result = job.result()
     assert rows_of(result) == [(term, doc, 2 * count, 2) for term, doc, count in POSTINGS]
     assert len(result.inputFiles()) == result.rdd.getNumPartitions() == 2 * TASKS
+
+
+def test_larger_shards_are_sorted_in_more_tasks(spark, small_tasks, tmp_path):
+    folder = stored.IndexFolder(spark, str(tmp_path))
+    folder.write_shards(index.postings_of(corpus(spark, TEXTS)), shard_count=2)
+    shards = folder.read(stored.SHARDS)
+    assert rows_of(shards.drop("shard_no")) == POSTINGS
+    assert len(shards.inputFiles()) >= TASKS
