@@ -16,7 +16,7 @@ from clickdex.functions import text
 from clickdex.functions.clock import period_no
 from clickdex.operators.joins import broadcast_if_small, join_null_safe, look_up, measure_keys
 from clickdex.operators.ordering import number_rows, sums_before, sums_before_position
-from clickdex.operators.sizing import tasks_for_texts
+from clickdex.operators.sizing import tasks_for_rows, tasks_for_texts
 from clickdex.sources.scratch import materialize, release
 
 PART_BYTES = 16 * 1024 * 1024
@@ -116,7 +116,8 @@ def posting_lists(postings: DataFrame, chunk_ids: int = 2**18, tasks: int | None
 
 def inverted_index(postings: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Per term and ``part`` of :func:`split_long_lists`, the sorted ``postings`` with a name for each occurrence."""
-    parts = split_long_lists(postings, part_bytes).groupBy("term", "part")
+    split = split_long_lists(postings, part_bytes)
+    parts = _grouped(split, tasks_for_rows(split), "term", "part")
     return parts.agg(_expanded(_runs("doc")), F.sum("occurrences").alias("occurrences"))
 
 

@@ -98,3 +98,9 @@ def test_larger_shards_are_sorted_in_more_tasks(spark, small_tasks, tmp_path):
     shards = folder.read(stored.SHARDS)
     assert rows_of(shards.drop("shard_no")) == POSTINGS
     assert len(shards.inputFiles()) >= TASKS
+
+
+def test_more_lists_are_collected_in_more_tasks(spark, small_tasks):
+    lists = index.inverted_index(index.postings_of(corpus(spark, TEXTS)))
+    assert [row[2] for row in rows_of(lists)] == [sorted([*TEXTS] * 2), *[[*TEXTS]] * 99]
+    assert lists.rdd.getNumPartitions() == TASKS
