@@ -124,7 +124,8 @@ def inverted_index(postings: DataFrame, part_bytes: int = PART_BYTES) -> DataFra
 def index_report(postings: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """:func:`inverted_index` in order, as ``postings_text`` with a space after each name. Only counts are shuffled."""
     names = F.transform(_runs("doc"), lambda run: F.repeat(F.concat(run["doc"], F.lit(" ")), run["n"]))
-    parts = split_long_lists(postings, part_bytes).repartitionByRange("term", "part").groupBy("term", "part")
+    split = split_long_lists(postings, part_bytes)
+    parts = split.repartitionByRange(tasks_for_rows(split), "term", "part").groupBy("term", "part")
     return parts.agg(F.array_join(names, "").alias("postings_text")).sortWithinPartitions("term", "part")
 
 

@@ -104,3 +104,10 @@ def test_more_lists_are_collected_in_more_tasks(spark, small_tasks):
     lists = index.inverted_index(index.postings_of(corpus(spark, TEXTS)))
     assert [row[2] for row in rows_of(lists)] == [sorted([*TEXTS] * 2), *[[*TEXTS]] * 99]
     assert lists.rdd.getNumPartitions() == TASKS
+
+
+def test_a_longer_report_is_put_in_order_by_more_tasks(spark, small_tasks):
+    report = index.index_report(index.postings_of(corpus(spark, TEXTS)))
+    listed = [(row.term, doc) for row in report.collect() for doc in row.postings_text.split()]
+    assert listed == [(term, doc) for term, doc, count in POSTINGS for _ in range(count)]
+    assert report.rdd.getNumPartitions() == TASKS
