@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from clickdex.corpus.documents import shared_names, term_counts, term_positions, token_positions, tokenize
 from clickdex.functions import text
 from clickdex.functions.clock import period_no
-from clickdex.operators.joins import broadcast_if_small, join_null_safe, look_up, measure_keys
+from clickdex.operators.joins import BROADCAST_BYTES, broadcast_if_small, join_null_safe, look_up, measure_keys
 from clickdex.operators.ordering import number_rows, sums_before, sums_before_position
 from clickdex.operators.sizing import tasks_for_rows, tasks_for_texts
 from clickdex.sources.scratch import materialize, release
 
 PART_BYTES = 16 * 1024 * 1024
 
+_COUNT_ENTRY_BYTES = 96
+
 
 def postings_of(texts: DataFrame, *unit: str, column: str = "file_text") -> DataFrame:
     """Count each term's ``occurrences`` per ``unit`` of text, by default per ``doc``.
@@ -79,9 +81,22 @@ def vocabulary_of(files: DataFrame) -> DataFrame:
     )
 
 
-def with_document_frequency(postings: DataFrame) -> DataFrame:
-    """Add to materialized postings the number of ``docs`` that hold each term."""
-    return look_up(postings, postings.groupBy("term").agg(F.count("*").alias("docs")), ["term"], weight="docs")
+def with_document_frequency(postings: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Add to materialized postings the number of ``docs`` that hold each term.
+
+    The counts of the commonest terms are broadcast, as many as fit in ``broadcast_bytes``. Those terms have most of
+    the postings, and only the postings of the others are shuffled.
+    """
+    counts = materialize(postings.groupBy("term").agg(F.count("*").alias("docs")))
+    # Eight bands to each doubling of the count, so there are a few hundred at most.
+    band = F.floor(8 * F.log2("docs"))
+    sizes = counts.groupBy(band).agg(F.sum(F.coalesce(F.octet_length("term"), F.lit(0)) + _COUNT_ENTRY_BYTES))
+    for number, size in sorted(sizes.collect(), reverse=True):
+        if (broadcast_bytes := broadcast_bytes - size) < 0:
+            common, rare = F.broadcast(counts.where(band > number)), counts.where(band <= number).hint("merge")
+            others = join_null_safe(postings, common, ["term"], "left_anti")
+            return join_null_safe(postings, common, ["term"]).unionByName(join_null_safe(others, rare, ["term"]))
+    return join_null_safe(postings, F.broadcast(counts), ["term"])
 
 
 def _runs(doc: str) -> Column:

@@ -9,9 +9,11 @@ from clickdex.corpus.documents import token_positions
 from clickdex.corpus.index import with_document_frequency
 from clickdex.functions import text
 from clickdex.functions.stats import ranking_score
-from clickdex.operators.joins import look_up
+from clickdex.operators.joins import broadcast_if_small, look_up, measure_keys
+from clickdex.operators.ordering import number_rows
 from clickdex.operators.ranking import top_per_group
-from clickdex.sources.scratch import materialize
+from clickdex.operators.sizing import tasks_for_rows
+from clickdex.sources.scratch import materialize, release
 
 
 def tf_idf(postings: DataFrame) -> DataFrame:
@@ -23,7 +25,9 @@ def tf_idf(postings: DataFrame) -> DataFrame:
 
 def keywords(postings: DataFrame, count: int = 5) -> DataFrame:
     """Each document's terms of highest TF-IDF."""
-    best = top_per_group(tf_idf(materialize(postings)), ["doc"], [ranking_score("score").desc(), "term"], count)
+    postings = materialize(postings)
+    scores = tf_idf(postings).repartition(tasks_for_rows(postings), "doc")
+    best = top_per_group(scores, ["doc"], [ranking_score("score").desc(), "term"], count)
     return best.select("doc", "place", "term", "occurrences", "docs", "score")
 
 
@@ -46,20 +50,27 @@ def related_documents(postings: DataFrame, rare_docs: int = 50, count: int = 5)
 
     Common terms are counted and removed before any list is built, so a list has at most ``rare_docs``
     entries and the work is linear in the postings. Terms with the same documents are expanded once.
+    Lists hold numbers in place of names, and pairs are formed only in the task that ranks them.
     """
     held = materialize(postings.select("term", "doc"))
-    rare = with_document_frequency(held).where(F.col("docs").between(2, rare_docs))
-    holders = rare.groupBy("term").agg(F.sort_array(F.collect_list("doc")).alias("holders"))
+    numbers = materialize(number_rows(held.select("doc").distinct().dropna(), ["doc"], "doc_no"))
+    numbers = broadcast_if_small(numbers, measure_keys(numbers, "doc")[1])
+    rare = with_document_frequency(held).where(F.col("docs").between(2, rare_docs)).join(numbers, "doc")
+    holders = rare.groupBy("term").agg(F.sort_array(F.collect_list("doc_no")).alias("holders"))
+    lists = materialize(holders.groupBy("holders").agg(F.count("*").alias("terms")))
+    release(held)
+
+    members = lists.withColumn("doc_no", F.explode("holders"))
+    others = F.explode(F.array_remove("holders", F.col("doc_no"))).alias("related_no")
     shared = (
-        holders.groupBy("holders")
-        .agg(F.count("*").alias("terms"))
-        .withColumn("doc", F.explode("holders"))
-        .select("doc", F.explode(F.array_remove("holders", F.col("doc"))).alias("related_doc"), "terms")
-        .groupBy("doc", "related_doc")
+        members.repartition(tasks_for_rows(members.select(others)), "doc_no")
+        .select("doc_no", others, "terms")
+        .groupBy("doc_no", "related_no")
         .agg(F.sum("terms").alias("shared_terms"))
     )
-    best = top_per_group(shared, ["doc"], [F.desc("shared_terms"), "related_doc"], count)
-    return best.select("doc", "place", "related_doc", "shared_terms")
+    best = top_per_group(shared, ["doc_no"], [F.desc("shared_terms"), "related_no"], count)
+    names = numbers.select(F.col("doc").alias("related_doc"), F.col("doc_no").alias("related_no"))
+    return best.join(numbers, "doc_no").join(names, "related_no").select("doc", "place", "related_doc", "shared_terms")
 
 
 def matching_ads(postings: DataFrame, ads: DataFrame, count: int = 3) -> DataFrame:

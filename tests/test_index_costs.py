@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickdex.corpus import index, stored
+from clickdex.corpus import index, mining, stored
 from clickdex.corpus.maintenance import FILE_POSTINGS, LiveIndex
 from clickdex.models import thesaurus
 from clickdex.operators import sizing
@@ -111,3 +111,20 @@ def test_a_longer_report_is_put_in_order_by_more_tasks(spark, small_tasks):
     listed = [(row.term, doc) for row in report.collect() for doc in row.postings_text.split()]
     assert listed == [(term, doc) for term, doc, count in POSTINGS for _ in range(count)]
     assert report.rdd.getNumPartitions() == TASKS
+
+
+def test_related_documents_shuffle_no_pairs(spark):
+    docs = {f"d{row:02}{column:02}": (row, column) for row in range(40) for column in range(40)}
+    rows = [(term, doc) for doc, (row, column) in docs.items() for term in (f"row{row}", f"column{column}")]
+    with costs(spark) as cost:
+        found = rows_of(mining.related_documents(frame(spark, rows, "term string, doc string")))
+    assert found[:5] == [("d0000", place, f"d00{place:02}", 1) for place in range(1, 6)]
+    assert len(found) == 5 * len(docs)
+    assert cost["shuffled"] < len(docs) * 78 / 2
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 500, 10**6])
+def test_document_frequencies_do_not_depend_on_how_many_are_broadcast(spark, broadcast_bytes):
+    rows = [(f"w{docs:02}", f"d{doc:02}", docs) for docs in range(1, 20) for doc in range(docs)]
+    postings = frame(spark, rows, "term string, doc string")
+    assert rows_of(index.with_document_frequency(postings, broadcast_bytes)) == rows
