@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from clickdex.corpus.index import with_document_frequency
 from clickdex.models.matrices import Bags, sum_over
-from clickdex.sources.scratch import materialize, release
+from clickdex.operators.sizing import tasks_for_rows
+from clickdex.sources.scratch import materialize
 
 _SEEDS_PER_CLUSTER = 20
 
@@ -24,22 +25,23 @@ class BagsOfWords:
         postings: each ``term`` and ``doc`` with the term's feature ``index``, its TF-IDF ``weight``, and
             ``tokens``: its occurrences, discounted if over a third of the documents have the term.
         documents: each ``doc`` with its ``term_count`` and ``entries`` of ``index``, ``tokens`` and ``weight``.
+        tasks: the number of tasks among which the postings fit in memory.
     """
 
     def __init__(self, postings: DataFrame, size: int = 2**15):
         self.size = size
         postings = materialize(postings)
+        self.tasks = tasks_for_rows(postings)
         rarity = F.log(postings.select("doc").distinct().count() / F.col("docs"))
-        self.postings = materialize(
-            with_document_frequency(postings).select(
-                "term",
-                "doc",
-                F.pmod(F.xxhash64("term"), F.lit(size)).alias("index"),
-                (F.col("occurrences") * F.least(rarity, F.lit(1.0))).alias("tokens"),
-                (F.col("occurrences") * rarity).alias("weight"),
-            )
+        # The one shuffle that all later steps by document need. It moves small counts, which compress unlike weights.
+        counts = with_document_frequency(postings).withColumn("index", F.pmod(F.xxhash64("term"), F.lit(size)))
+        self.postings = counts.repartition(self.tasks, "doc").select(
+            "term",
+            "doc",
+            "index",
+            (F.col("occurrences") * F.least(rarity, F.lit(1.0))).alias("tokens"),
+            (F.col("occurrences") * rarity).alias("weight"),
         )
-        release(postings)
         sums = (F.sum(name).alias(name) for name in ("tokens", "weight"))
         features = self.postings.groupBy("doc", "index").agg(F.count("*").alias("terms"), *sums)
         entries = F.sort_array(F.collect_list(F.struct("index", "tokens", "weight"))).alias("entries")

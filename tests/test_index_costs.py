@@ -5,6 +5,7 @@ import pytest
 from clickdex.corpus import index, mining, stored
 from clickdex.corpus.maintenance import FILE_POSTINGS, LiveIndex
 from clickdex.models import thesaurus
+from clickdex.models.clusters import BagsOfWords
 from clickdex.operators import sizing
 from clickdex.plans import indexing
 from clickdex.streaming.texts import GrowingIndex, LiveDictionary
@@ -128,3 +129,11 @@ def test_document_frequencies_do_not_depend_on_how_many_are_broadcast(spark, bro
     rows = [(f"w{docs:02}", f"d{doc:02}", docs) for docs in range(1, 20) for doc in range(docs)]
     postings = frame(spark, rows, "term string, doc string")
     assert rows_of(index.with_document_frequency(postings, broadcast_bytes)) == rows
+
+
+def test_bags_of_words_shuffle_their_postings_once(spark):
+    with costs(spark) as cost:
+        bags = BagsOfWords(index.postings_of(corpus(spark, TEXTS)))
+    assert rows_of(bags.documents.select("doc", "term_count")) == [(doc, 100) for doc in TEXTS]
+    assert cost["shuffled"] < 1.5 * len(POSTINGS)
+    assert cost["wrote"] < 1.5 * len(POSTINGS)
