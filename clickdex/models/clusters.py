@@ -72,15 +72,20 @@ def fit_centres(bags: BagsOfWords, cluster_count: int, restarts: int = 5, passes
 
 
 def nearest(centres: np.ndarray, bags: Bags) -> np.ndarray:
-    """The row of ``centres`` that each document has the greatest cosine with."""
-    return bags.sum_by_doc(centres[:, bags.index] * bags.weight).argmax(axis=0)
+    """The row of ``centres`` that each document has the greatest cosine with. A stack of runs gives a row for each."""
+    by_feature = np.ascontiguousarray(centres.reshape(-1, centres.shape[-1]).T)
+    products = np.empty((len(bags.docs), by_feature.shape[1]))
+    for rows, entries, weights in bags.padded(bags.weight):
+        # Unlike a BLAS product, this rounds alike for equal centres, so their tie goes to the first.
+        products[rows] = np.einsum("de,dec->dc", weights, by_feature.take(bags.index[entries], axis=0).astype(float))
+    return products.T.reshape(*centres.shape[:-1], -1).argmax(axis=-2)
 
 
 def _add_to_nearest(runs: np.ndarray, sums: np.ndarray, bags: Bags) -> None:
     lengths = np.sqrt(bags.sum_by_doc([bags.weight**2])[0])
     unit_weights = (bags.weight / np.maximum(lengths, 1e-30)[bags.owner]).astype(sums.dtype)
-    for centres, own_sums in zip(runs, sums):
-        np.add.at(own_sums.ravel(), nearest(centres, bags)[bags.owner] * centres.shape[1] + bags.index, unit_weights)
+    for chosen, own_sums in zip(nearest(runs, bags), sums):
+        np.add.at(own_sums.ravel(), chosen[bags.owner] * runs.shape[2] + bags.index, unit_weights)
 
 
 def _first_centres(bags: BagsOfWords, cluster_count: int, restarts: int) -> np.ndarray:

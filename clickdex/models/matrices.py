@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _DOCS_AT_ONCE = 256
+_ENTRIES_AT_ONCE = 4096
 _BLOCK_CELLS = 1 << 16
 
 
@@ -37,6 +38,21 @@ class Bags:
         """Rows with a column per entry, summed to rows with a column per document."""
         return np.array([np.bincount(self.owner, row, len(self.docs)) for row in values])
 
+    def padded(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Documents of similar length, few enough to stay in the processor's cache, as matrices with a row for each.
+
+        A group is the documents' rows, the numbers of their entries, and the entries' ``values``, filled up with 0.
+        """
+        lengths = np.bincount(self.owner, minlength=len(self.docs))
+        starts, classes = np.cumsum(lengths) - lengths, np.ceil(2 * np.log2(lengths + 1))
+        for each in np.unique(classes):
+            alike = np.flatnonzero(classes == each)
+            places = np.arange(lengths[alike].max())
+            for rows in np.array_split(alike, min(len(alike), len(alike) * len(places) // _ENTRIES_AT_ONCE + 1)):
+                is_entry = places < lengths[rows, None]
+                entries = starts[rows, None] + places * is_entry
+                yield rows, entries, values[entries] * is_entry
+
 
 def sum_over(documents: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, Bags], None]) -> np.ndarray:
     """A matrix of zeros to which ``add`` has added all documents. The tasks' matrices are summed block by block."""

@@ -41,7 +41,9 @@ def topic_mixtures(bags: BagsOfWords, topic_count: int = 12, passes: int = 4, la
             yield pa.record_batch({"doc": some.docs["doc"], "weights": _fit_documents(topics, some)[0].T.tolist()})
 
     mixtures = materialize(bags.documents.mapInArrow(weigh, "doc string, weights array<double>"))
-    labels = _labels(bags.postings.join(mixtures, "doc"), topic_count, label_terms)
+    # A task has no more documents than postings, so their mixtures fit in a hash table.
+    alongside = mixtures.repartition(bags.tasks, "doc").hint("shuffle_hash")
+    labels = _labels(bags.postings.join(alongside, "doc"), topic_count, label_terms)
     weights = mixtures.select("doc", F.posexplode("weights").alias("topic", "weight"))
     return weights.select(
         "doc", (F.col("topic") + 1).alias("topic_no"), "weight", F.get(labels, "topic").alias("topic_terms")
@@ -62,13 +64,21 @@ def _add_shares(topics: np.ndarray, totals: np.ndarray, bags: Bags) -> None:
 
 
 def _fit_documents(topics: np.ndarray, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
-    """Per topic (row), its weight in each document and its share of each entry's tokens."""
-    likelihoods, mixtures = topics[:, bags.index], np.ones((len(topics), len(bags.docs)))
-    for _ in range(_STEPS_PER_DOCUMENT):
-        shares = likelihoods * mixtures[:, bags.owner]
-        shares *= bags.tokens / shares.sum(axis=0)
-        mixtures = _TOPIC_PRIOR + bags.sum_by_doc(shares)
-    return mixtures / mixtures.sum(axis=0), shares
+    """Per topic (row), its weight in each document and its share of each entry's tokens.
+
+    A step needs only the sums of the shares, which are two matrix products. The shares are spelt out once, at the end.
+    """
+    weights, shares = np.empty((len(bags.docs), len(topics))), np.zeros((len(bags.index), len(topics)))
+    by_feature = np.ascontiguousarray(topics.T)
+    for rows, entries, tokens in bags.padded(bags.tokens):
+        likelihoods = by_feature.take(bags.index[entries], axis=0).astype(float)
+        mixtures = np.ones((len(rows), 1, len(topics)))
+        for _ in range(_STEPS_PER_DOCUMENT):
+            before, scales = mixtures, tokens[:, :, None] / (likelihoods @ mixtures.mT)
+            mixtures = _TOPIC_PRIOR + before * (scales.mT @ likelihoods)
+        weights[rows] = mixtures[:, 0] / mixtures.sum(axis=2)
+        shares[entries[tokens > 0]] = (likelihoods * before * scales)[tokens > 0]
+    return weights.T, shares.T
 
 
 def _labels(postings: DataFrame, topic_count: int, label_terms: int) -> Column:

@@ -1,11 +1,16 @@
 """The text jobs move few rows, and take more tasks for more input. All texts are made up for the tests."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickdex.corpus import index, mining, stored
 from clickdex.corpus.maintenance import FILE_POSTINGS, LiveIndex
-from clickdex.models import thesaurus
+from clickdex.models import thesaurus, topics
 from clickdex.models.clusters import BagsOfWords
+from clickdex.models.matrices import Bags
 from clickdex.operators import sizing
 from clickdex.plans import indexing
 from clickdex.streaming.texts import GrowingIndex, LiveDictionary
@@ -137,3 +142,24 @@ def test_bags_of_words_shuffle_their_postings_once(spark):
     assert rows_of(bags.documents.select("doc", "term_count")) == [(doc, 100) for doc in TEXTS]
     assert cost["shuffled"] < 1.5 * len(POSTINGS)
     assert cost["wrote"] < 1.5 * len(POSTINGS)
+
+
+def test_topic_steps_equal_their_definition_without_spelling_out_every_share():
+    random = np.random.default_rng(0)
+    owner = np.repeat(np.arange(256), random.integers(1, 800, 256))
+    features, tokens = random.integers(0, 500, len(owner)), random.integers(0, 4, len(owner)).astype(float)
+    bags = Bags(pa.record_batch({"doc": np.arange(256)}), owner, features, tokens, tokens)
+    chances = random.dirichlet(np.ones(500), 12)
+    mixtures = np.ones((12, 256))
+    for _ in range(12):
+        shares = chances[:, features] * mixtures[:, owner]
+        shares *= tokens / shares.sum(axis=0)
+        mixtures = 0.1 + bags.sum_by_doc(shares)
+
+    tracemalloc.start()
+    found = topics._fit_documents(chances, bags)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(found[0], mixtures / mixtures.sum(axis=0), rtol=1e-10)
+    np.testing.assert_allclose(found[1], shares, rtol=1e-10)
+    assert peak < 1.5 * shares.nbytes
