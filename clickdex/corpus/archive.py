@@ -62,6 +62,7 @@ class TextArchive:
         listing = reduce(DataFrame.union, listings)
         oldest = listing.join(self.store.read(_FILES), listing.columns, "left_anti").agg(F.min("modified")).first()[0]
         if oldest is None:
+            release(*listings)
             return
 
         wanted = F.col("modified") >= oldest
@@ -71,15 +72,18 @@ class TextArchive:
         with self.store.commit("load") as commit:
             commit.write(_LINES, lines.withColumns({"file_path": F.col("path"), "suffix": suffix_of("path")}))
             commit.write(_FILES, listing.where(wanted).join(found.select("path", "damage").dropna(), "path", "left"))
-        release(found)
+        release(found, *listings)
 
 
 def _numbered_by_file(lines: DataFrame) -> DataFrame:
     """Continue the line numbers of each piece where the file's earlier pieces end."""
+    later = lines.where("start > 0")
+    if later.isEmpty():
+        return lines
     pieces = lines.groupBy("path", "start").agg(F.max("line_no").alias("lines"))
     earlier = F.sum("lines").over(Window.partitionBy("path").orderBy("start")) - F.col("lines")
     carried = materialize(pieces.select("path", "start", earlier.alias("earlier")).where("start > 0"))
     carried = broadcast_if_small(carried, measure_keys(carried, "path")[1])
-    later = lines.where("start > 0").join(carried, ["path", "start"])
+    later = later.join(carried, ["path", "start"])
     later = later.withColumn("line_no", F.col("line_no") + F.col("earlier")).drop("earlier")
     return lines.where("start = 0").unionByName(later)

@@ -2,7 +2,7 @@
 
 Files become a table of *pieces*, and tasks cut each piece into lines:
 
-- A small file is one piece, whose bytes Spark's binary source delivers.
+- A small file is one piece, whose bytes Spark's binary source delivers. Of very many files, tasks open these too.
 - A large plain file is a ``sequence`` of byte ranges, and a large compressed one a single stream, which tasks open.
 - Where tasks cannot open files themselves, Spark's text source delivers large plain files in runs of lines, and its
   binary source compressed ones, which it can up to 2 GB.
@@ -45,6 +45,7 @@ LINE_COLUMNS = {
 }
 
 _SMALL_BYTES = 16 * 1024 * 1024
+_TASK_FILES = 10_000
 _RUN_LINES = 1024
 _BYTE_ORDER_MARK = "\ufeff".encode()
 _LF, _CR = b"\n\r"
@@ -99,14 +100,14 @@ def _ranges(spark: SparkSession, listings: Sequence[DataFrame | None], split_byt
     """The pieces of the listed files that tasks open themselves, dealt out over enough tasks."""
     nothing = spark.range(0).selectExpr("'' AS path", "id AS size", "id AS modified").limit(0)
     listing = reduce(DataFrame.union, (each for each in listings if each is not None), nothing)
-    total = listing.agg(F.sum("size")).first()[0]
+    total, count = listing.agg(F.sum("size"), F.count("*")).first()
     if not total:
         return _pieces(nothing, F.lit(0))
-    step = min(split_bytes, max(total // spark.sparkContext.defaultParallelism, codecs.CHUNK_BYTES))
+    step = min(split_bytes, max(-(-total // spark.sparkContext.defaultParallelism), codecs.CHUNK_BYTES))
     is_plain = ~codecs.is_compressed("path")
     starts = F.sequence(F.lit(0), F.when(is_plain, F.col("size") - 1).otherwise(0), F.lit(step))
     ranges = listing.withColumn("start", F.explode(starts))
-    tasks = -(-total // max(step, codecs.CHUNK_BYTES))
+    tasks = max(-(-total // max(step, codecs.CHUNK_BYTES)), -(-count // _TASK_FILES))
     return _pieces(ranges, F.col("start"), F.when(is_plain, F.col("start") + step)).repartition(tasks)
 
 
@@ -150,7 +151,7 @@ class _Cutter:
 
     def lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for piece in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+        for piece in _one_by_one(batches):
             chunks = self._chunks(piece)
             if piece["suffix"] and "damage" in self.schema.names:
                 chunks, damage = self._tested(piece)
@@ -216,6 +217,13 @@ class _Cutter:
         return pa.record_batch({name: columns[name]() for name in self.schema.names})
 
 
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The pieces, each with a ``content`` that is copied out of its batch only when its turn comes."""
+    for batch in batches:
+        for piece, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+            yield piece | {"content": content.as_py()}
+
+
 def _first_byte(piece: dict) -> int:
     """A range is read from the byte before it, which tells whether a line begins at its start."""
     return max(piece["start"] - (piece["content"] is None), 0)

@@ -3,10 +3,14 @@
 Spark lists and reads these files, on any file system that the session is set up for. It does so for all but a few
 *strays*: it skips hidden folders and names that end in ``._COPYING_``, and cannot open a local file with a colon in
 its name. Where tasks can reach the folder directly, they look for those. Elsewhere Spark's listing stands.
+
+Spark holds its listing on the driver and plans each scan file by file. So where that search meets very many files
+whose bytes are bound for Python tasks anyway, Spark does not list them again, and all of them count as strays.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
@@ -16,7 +20,7 @@ from functools import cached_property, partial
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickdex.session import default_setting
@@ -26,7 +30,11 @@ from clickdex.sources.scratch import materialize
 from clickdex.sources.textfiles import scan_files
 
 _PATTERN_CHARACTER = r"[\\*?\[\]{}]"
-_ENTRY = pa.schema({"path": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+_ENTRY = pa.schema({"path": pa.string(), "size": pa.int64(), "modified": pa.int64(), "is_suspect": pa.bool_()})
+_BATCH_ENTRIES = 4096
+
+# The most files that go through Spark's binary source, if tasks could open them instead.
+_FEW_FILES = 10_000
 
 # The search for strays is dealt out anew after each of this many levels of folders.
 _SPREAD_LEVELS = 2
@@ -63,8 +71,9 @@ class InputFiles:
             self._base = re.split(_PATTERN_CHARACTER, self._pattern)[0].rpartition("/")[0] + "/"
             self._below = self._pattern.removeprefix(self._base)
         self.folder = direct_folder(spark, self._base)
+        are_many = file_format == "binaryFile" and self.folder is not None and self._counts.files > _FEW_FILES
         try:
-            self.ordinary = self.scan(file_format)
+            self.ordinary = None if are_many else self.scan(file_format)
         except IllegalArgumentException:
             # Hadoop cannot match a pattern in a folder where any name has a colon, so there all files are strays.
             if self.folder is None:
@@ -79,20 +88,26 @@ class InputFiles:
     @cached_property
     def strays(self) -> DataFrame | None:
         """The :func:`file_columns` of the strays that are not empty, or None if there are none."""
-        if self.folder is None:
+        if self.folder is None or not (self._counts.files if self.ordinary is None else self._counts.suspects):
             return None
-        search = _Search(self.folder, filesystem.pattern_steps(self.spark, self._below), self.ordinary is None)
+        found = self._search()
+        if self.ordinary is not None:
+            found = found.where("is_suspect").join(self.scan("binaryFile").select(file_columns()), "path", "left_anti")
+        strays = materialize(found.drop("is_suspect"))
+        return strays if strays.count() else None
+
+    @cached_property
+    def _counts(self) -> Row:
+        return self._search().agg(F.count("*").alias("files"), F.count_if("is_suspect").alias("suspects")).first()
+
+    def _search(self) -> DataFrame:
+        """Each file that is not empty, as tasks find it, and whether it ``is_suspect`` of being skipped by Spark."""
+        search = _Search(self.folder, filesystem.pattern_steps(self.spark, self._below))
         entries = self.spark.createDataFrame(pa.Table.from_pylist([{"path": self.folder.path}], _ENTRY))
         for _ in range(_SPREAD_LEVELS):
             entries = entries.mapInArrow(partial(search.open_folders, False), entries.schema)
             entries = entries.repartition(self.spark.sparkContext.defaultParallelism)
-        suspects = entries.mapInArrow(partial(search.open_folders, True), entries.schema)
-        if not suspects.count():
-            return None
-        if self.ordinary is not None:
-            suspects = suspects.join(self.scan("binaryFile").select(file_columns()), "path", "left_anti")
-        strays = materialize(suspects)
-        return strays if strays.count() else None
+        return entries.mapInArrow(partial(search.open_folders, True), entries.schema)
 
 
 @dataclass(frozen=True)
@@ -101,10 +116,9 @@ class _Search:
 
     folder: DirectFolder
     steps: list[list[str]]
-    takes_all: bool
 
     def open_folders(self, to_the_end: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace the entries that have no size by what they hold: the suspect files, and further folders."""
+        """Replace the entries that have no size by what they hold: files, and further folders."""
         for batch in batches:
             yield batch.filter(batch["size"].is_valid())
             waiting = [self.folder.location_of(entry["path"]) for entry in batch.to_pylist() if entry["size"] is None]
@@ -112,24 +126,25 @@ class _Search:
                 found = [info for info in self._list(waiting.pop()) if self._matters(info)]
                 if to_the_end:
                     waiting += (info.path for info in found if not info.is_file)
-                entries = [self._entry(info) for info in found if info.is_file or not to_the_end]
-                if entries:
-                    yield pa.RecordBatch.from_pylist(entries, batch.schema)
+                entries = (self._entry(info) for info in found if info.is_file or not to_the_end)
+                while some := list(itertools.islice(entries, _BATCH_ENTRIES)):
+                    yield pa.RecordBatch.from_pylist(some, batch.schema)
 
     def _list(self, location: str) -> list[FileInfo]:
         info = self.folder.system.get_file_info(location)
         return [info] if info.is_file else self.folder.system.get_file_info(FileSelector(location))
 
+    def _inside(self, info: FileInfo) -> str:
+        return info.path.removeprefix(self.folder.location).strip("/")
+
     def _matters(self, info: FileInfo) -> bool:
-        inside = info.path.removeprefix(self.folder.location).strip("/")
-        if info.type != FileType.Directory:
-            is_suspect = self.takes_all or re.search(r"(^|/)[_.]|\._COPYING_|:", inside or info.base_name)
-            if not (is_suspect and info.size) or info.base_name.startswith(("_", ".")):
-                return False
-        names = inside.split("/")
+        if info.type != FileType.Directory and (not info.size or info.base_name.startswith(("_", "."))):
+            return False
+        names = self._inside(info).split("/")
         deep_enough = (steps for steps in self.steps if len(steps) <= len(names) or not info.is_file)
         return any(all(re.fullmatch(*pair, re.DOTALL) for pair in zip(steps, names)) for steps in deep_enough)
 
     def _entry(self, info: FileInfo) -> dict:
         modified = info.mtime_ns // 1_000_000 if info.is_file else None
-        return {"path": self.folder.path_of(info.path), "size": info.size, "modified": modified}
+        suspect = bool(re.search(r"(^|/)[_.]|\._COPYING_|:", self._inside(info) or info.base_name))
+        return {"path": self.folder.path_of(info.path), "size": info.size, "modified": modified, "is_suspect": suspect}

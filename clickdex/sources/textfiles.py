@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 
 from clickdex.functions.text import is_hidden
 from clickdex.operators.ordering import sort_stored
+from clickdex.session import default_setting
 from clickdex.sources import filesystem
 
 _SPLIT_ROWS = "_split/rows"
+_LISTING_TASKS_PER_CORE = 4
 
 
 def scan_files(spark: SparkSession, file_format: str, paths: Sequence[str], **options: str) -> DataFrame:
     """The visible files under any of ``paths``, through one of Spark's sources."""
-    files = spark.read.load(list(paths), file_format, recursiveFileLookup="true", **options)
+    # By default each of up to 10,000 folders is listed in a task of its own, which costs more than the listing.
+    tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    with default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        files = spark.read.load(list(paths), file_format, recursiveFileLookup="true", **options)
     # Spark's own listing lets a few hidden names through, such as _metadata and _key=value.
     return files.where(~is_hidden(F.col("_metadata.file_name")))
 
